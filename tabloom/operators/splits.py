@@ -24,6 +24,11 @@ DEFAULT_SEED = 42
 Sizes = Mapping[Hashable, int]
 
 
+def uniform_draw(*values: Column | str) -> Column:
+    """A number in [0, 1] that looks random but depends only on the values, so retried tasks repeat it."""
+    return F.xxhash64(*values) / 2.0**64 + 0.5
+
+
 def ordered_train_size(n_rows: int, test_share: float) -> int:
     """How many leading rows train. The product is a double on purpose: 90 rows at 0.3 give 62."""
     return math.floor(n_rows * (1 - _checked(test_share)))

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.functions.arrays import first_greatest
+from tabloom.models.examples import LabelledTable
 from tabloom.operators.cells import complete_rows
 from tabloom.operators.joins import attach_by_position
+from tabloom.operators.ordering import with_row_number
 from tabloom.sources.datasets import ADDITIONAL_TRAITS, DIGITS, TRAITS, USER_TRAITS, read_table
 
 RUN = ("title", "run_no")
@@ -43,6 +45,23 @@ def flat_digits(spark: SparkSession, data_dir: str) -> DataFrame:
     return images.select("image_id", "source_set", F.flatten("pixels").alias("features"), "label")
 
 
+def stacked_digits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flat scans in order, the shipped train set before the test set, with ``row_no`` from 0."""
+    order = [F.col("source_set") != "train", "image_id"]
+    return with_row_number(flat_digits(spark, data_dir), order, "row_no", start=0)
+
+
+def labelled_respondents(spark: SparkSession, data_dir: str) -> LabelledTable:
+    """The respondents' unscaled traits as predictors of their personality type."""
+    return LabelledTable(respondents(spark, data_dir), "personality_type", "id")
+
+
+def labelled_digits(spark: SparkSession, data_dir: str) -> LabelledTable:
+    """The scans' unscaled pixels as predictors of their digit."""
+    digits = flat_digits(spark, data_dir).withColumn("label", F.col("label").cast("int"))
+    return LabelledTable(digits, "label", "image_id", "features", DIGITS)
+
+
 def logged_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged example once, with its ``prediction``, if it has a digit label and ten probabilities."""
     in_range = " AND ".join(f"get(probability, {digit}) BETWEEN 0 AND 1" for digit in DIGITS)

@@ -13,16 +13,13 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tabloom.runtime.session import core_count
 from tabloom.runtime.storage import SharedPath, fresh_folder
 
 PACKAGE_ROOT = Path(__file__).resolve().parents[1]
 # Partial arrays are merged in pieces of this many numbers, so that many reducers share a large one.
 PIECE_LENGTH = 1 << 15
-TASKS_PER_CORE = 8
 
 _shipping_lock = threading.Lock()
 _shipped_to: set[str] = set()
@@ -84,25 +81,6 @@ def with_batch_columns(
     return frame.mapInArrow(extend, schema)
 
 
-def apply_to_tiles(
-    frame: DataFrame, n_tiles: int, compute: Callable[[int, pa.Table], pa.Table], schema: str
-) -> DataFrame:
-    """Run ``compute`` on each tile: the rows sharing a ``tile`` number, which the caller keeps bounded.
-
-    Tiles are dealt to partitions in turn. They are light in bytes and heavy in work, so hashing would
-    balance them badly and adaptive execution would merge them.
-    """
-    spark = frame.sparkSession
-    ship_package(spark)
-    most = max(TASKS_PER_CORE * core_count(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-    def run(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        return compute(key[0].as_py(), table)
-
-    dealt = frame.withColumn("tile", F.col("tile").cast("int")).repartitionById(min(n_tiles, most), "tile")
-    return dealt.groupBy("tile").applyInArrow(run, schema)
-
-
 def aggregate_arrays(
     frame: DataFrame,
     measure: Callable[[pa.RecordBatch, Any], Iterable[np.ndarray]],
