@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from tabloom.functions.columns import column
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Group 1 runs up to the next opening quote, and group 2 from there to the closing one.
+NEXT_STRING_PATTERN = r'(?s)\G([^"]*+")((?:[^"\\]++|\\.)*+")'
+TEXT_MARK = "="
 
 
 def to_json_record(names: Sequence[str]) -> Column:
@@ -18,21 +21,24 @@ def to_json_record(names: Sequence[str]) -> Column:
 
 
 def json_members(text: Column) -> Column:
-    """The top-level members of a JSON object as ``array<struct<key, value variant>>``.
+    """The top-level members of a JSON object as ``array<struct<name, text, number>>``.
 
-    Of a repeated name only the last member stays. Anything but one complete object gives null.
+    ``text`` is set for strings and ``number`` for numbers. Of a repeated name only the last member stays.
+    Anything but one complete object gives null.
     """
-    # Spark stops reading after the first value and would accept trailing text. So the object is parsed
-    # as the head of a list that has to end with a marker, which the text cannot contain: its own hash.
-    marker = F.xxhash64(text).cast("string")
-    listed = F.concat(F.lit("["), text, F.lit(',{"'), marker, F.lit('":0}]'))
-    parsed = F.from_json(listed, "array<map<string,variant>>", STRICT_JSON)
+    # Spark's variant type refuses repeated names, and in a map of strings "3" looks like 3. A mark at the
+    # start of every string keeps the two apart.
+    marked = F.regexp_replace(text, NEXT_STRING_PATTERN, f"$1{TEXT_MARK}$2")
+    # The parser ignores what follows the first value. So the object is made the head of a list that has to
+    # end with an unmarked name, which the marked text cannot hold.
+    listed = F.concat(F.lit("["), marked, F.lit(',{"end":0}]'))
 
     def members_if_complete(objects: Column) -> Column:
-        complete = (F.array_size(objects) == 2) & F.map_contains_key(F.get(objects, 1), marker)
-        return F.when(complete, _last_per_key(F.get(objects, 0)))
+        complete = (F.array_size(objects) == 2) & F.map_contains_key(F.get(objects, 1), "end")
+        return F.when(complete, F.transform(_last_per_key(F.get(objects, 0)), _typed_member))
 
     # Binding the parsed value to a lambda variable parses each text once.
+    parsed = F.from_json(listed, "array<map<string,string>>", STRICT_JSON)
     return F.transform(F.array(parsed), members_if_complete)[0]
 
 
@@ -44,19 +50,23 @@ def _last_per_key(members: Column) -> Column:
     return F.filter(F.map_entries(members), is_last)
 
 
-def numeric_members(members: Column) -> Column:
-    """The members that are JSON numbers, as ``array<struct<name, number double>>``."""
-    numbers = F.filter(members, lambda m: F.schema_of_variant(m["value"]).rlike("^(BIGINT|DECIMAL|DOUBLE)"))
-    return F.transform(
-        numbers, lambda m: F.struct(m["key"].alias("name"), m["value"].cast("double").alias("number"))
+def _typed_member(entry: Column) -> Column:
+    value, after_mark = entry["value"], F.lit(len(TEXT_MARK) + 1)
+    # A number beyond the range of doubles arrives as a quoted infinity.
+    number = F.btrim(value, F.lit('"')).try_cast("double")
+    return F.struct(
+        F.substr(entry["key"], after_mark).alias("name"),
+        F.when(value.startswith(TEXT_MARK), F.substr(value, after_mark)).alias("text"),
+        F.when(value.rlike('^[-0-9"]'), number).alias("number"),
     )
 
 
-def keys_with_text_containing(members: Column, part: str) -> Column:
-    """Sorted names of the members whose value is a string that contains ``part``."""
+def numeric_members(members: Column) -> Column:
+    """The members that are JSON numbers, as ``array<struct<name, number>>``."""
+    numbers = F.filter(members, lambda member: member["number"].isNotNull())
+    return F.transform(numbers, lambda member: member.dropFields("text"))
 
-    def matches(member: Column) -> Column:
-        value = member["value"]
-        return (F.schema_of_variant(value) == "STRING") & value.cast("string").contains(part)
 
-    return F.sort_array(F.filter(members, matches)["key"])
+def names_with_text_containing(members: Column, part: str) -> Column:
+    """Sorted names of the members whose value is a string that contains ``part``."""
+    return F.sort_array(F.filter(members, lambda member: member["text"].contains(part))["name"])

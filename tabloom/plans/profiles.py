@@ -29,7 +29,7 @@ BOX_PLOT_TRAITS = (
 )
 
 
-def quality_report_of(spark: SparkSession, data_dir: str, dataset: str) -> QualityReport:
+def _quality_report(spark: SparkSession, data_dir: str, dataset: str) -> QualityReport:
     """The findings, first rows and first duplicates of one of the ``REGRESSION_DATASETS``."""
     return QualityReport(all_sales(spark, data_dir) if dataset == "retail" else read_table(spark, data_dir, dataset))
 
@@ -38,7 +38,7 @@ def dataset_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, duplicates, missing values, non-numeric columns and outliers of each regression dataset."""
 
     def findings(dataset: str) -> DataFrame:
-        return quality_report_of(spark, data_dir, dataset).findings().select(F.lit(dataset).alias("dataset"), "*")
+        return _quality_report(spark, data_dir, dataset).findings().select(F.lit(dataset).alias("dataset"), "*")
 
     return stack(concurrently(spark, findings, REGRESSION_DATASETS))
 

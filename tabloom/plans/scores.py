@@ -78,13 +78,13 @@ def approx_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def results_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save every run under its title, later runs replacing earlier ones, and return the store's content."""
-    store = ResultStore(spark, output_dir or fresh_folder(spark, "outcomes"))
+    store = ResultStore(spark, f"{output_dir or fresh_folder(spark, 'logged')}/logged_outcomes")
     store.save(_outcomes(spark, data_dir), order_by="run_no")
     return store.load().select(*RUN, "n", "accuracy", "confusion")
 
 
 def _store_of_results(spark: SparkSession, data_dir: str, output_dir: str | None) -> ResultStore:
-    store = ResultStore(spark, output_dir or fresh_folder(spark, "results"))
+    store = ResultStore(spark, f"{output_dir or fresh_folder(spark, 'logged')}/logged_results")
     with cached(logged_scores(spark, data_dir)) as scored:
         store.save(metrics.model_results(scored, RUN, DIGITS), order_by="run_no")
     return store

@@ -83,5 +83,5 @@ def json_numeric_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_keys_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names of each trial's attributes whose text contains the Cyrillic letter 'к'."""
-    names = records.keys_with_text_containing(records.json_members(F.col("attrs")), "к")
+    names = records.names_with_text_containing(records.json_members(F.col("attrs")), "к")
     return read_table(spark, data_dir, "tuning_trials").select("trial_id", names.alias("names"))

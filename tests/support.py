@@ -13,6 +13,8 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from tabloom.functions.columns import column
+
 
 def data_dir(scale: str = "sf0.001") -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
@@ -56,7 +58,7 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 
 def rows_of(frame: DataFrame) -> list[tuple]:
     """The rows as tuples, sorted by all columns."""
-    return [tuple(row) for row in frame.orderBy(*range(1, len(frame.columns) + 1)).collect()]
+    return [tuple(row) for row in frame.orderBy(*map(column, frame.columns)).collect()]
 
 
 def plan_of(frame: DataFrame) -> str:
