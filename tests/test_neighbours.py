@@ -55,7 +55,7 @@ def test_respondents_get_their_exact_neighbours_and_votes(spark, odd_dir):
         assert rows[train][["neighbours", "uniform_prediction", "distance_prediction"]].isna().all(axis=None)
         for row, point in zip(rows[~train].itertuples(), traits[~train]):
             best, distances = brute_force.neighbours(point, traits[train], 5, metric)
-            assert row.neighbours.tolist() == users.index[train][best].tolist()
+            assert list(row.neighbours) == users.index[train][best].tolist()
             for weights in ("uniform", "distance"):
                 shares = brute_force.vote_shares(labels[train][best], distances, weights, len(names))
                 assert getattr(row, f"{weights}_prediction") == names[shares.argmax()]
@@ -89,7 +89,7 @@ def test_scaled_neighbours_use_training_deviations(spark, odd_dir):
     scaled = pixels / np.where(deviations > 0, deviations, 1)
     for row, point in zip(rows[~train].itertuples(), scaled[~train]):
         best = images[train].iloc[brute_force.neighbours(point, scaled[train], 5, "euclidean")[0]]
-        assert row.neighbours.tolist() == best.image_id.tolist()
+        assert list(row.neighbours) == best.image_id.tolist()
         np.testing.assert_allclose(row.probability, np.bincount(best.label, minlength=10) / 5)
 
 
