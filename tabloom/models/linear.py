@@ -1,6 +1,6 @@
-"""Linear classifiers, trained by MLlib: softmax, one-versus-rest logistic and one-versus-one SVM.
+"""Logistic classifiers, trained by MLlib: multinomial and one-versus-rest.
 
-All minimise ``c`` times the summed loss plus half the squared weights, on the features as they are and with
+Both minimise ``c`` times the summed loss plus half the squared weights, on the features as they are and with
 free intercepts. In MLlib's terms that is ``regParam = 1 / (c * n)`` without standardisation.
 """
 
@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import combinations
 from typing import Self
 
 import numpy as np
@@ -30,20 +29,20 @@ from tabloom.models.base import (
 )
 from tabloom.models.examples import NO_FOLD, Examples
 from tabloom.operators.ranking_metrics import pair_areas
-from tabloom.runtime.frames import cached, concurrently
-from tabloom.runtime.tasks import to_matrix, to_vector, with_batch_columns
+from tabloom.runtime.frames import concurrently
+from tabloom.runtime.storage import checkpoint
+from tabloom.runtime.tasks import to_matrix, with_batch_columns
 
 # A solver iteration is a Spark job; below this many values per task, starting tasks is most of its cost.
 CELLS_PER_TASK = 2_000_000
 # The score of a model whose training rows all lie on one side, where the optimum is infinite.
 CERTAIN_SCORE = 30.0
-# The solver works on the primal problem, so rows on the margin miss 1 by a little.
-SUPPORT_MARGIN = 1.001
 
 
 def _vectors(train: Examples) -> DataFrame:
+    """The rows as MLlib wants them, with their lineage cut, since every iteration's tasks would carry it."""
     rows = train.rows.select("label", "fold", array_to_vector(F.col("features")).alias("features"))
-    return rows.coalesce(train.partitions_for(CELLS_PER_TASK))
+    return checkpoint(rows.coalesce(train.partitions_for(CELLS_PER_TASK)))
 
 
 @dataclass(frozen=True)
@@ -58,11 +57,11 @@ class Planes:
         return np.einsum("rf,pf->rp", features.astype(np.float64), self.weights) + self.intercepts
 
 
-def _fit_binary_planes(
+def fit_binary_planes(
     train: Examples, solver: LogisticRegression | LinearSVC, c: float, sides: Sequence[tuple[int, list[int]]]
 ) -> Planes:
     """One plane for each (positive class, negative classes), fitted side by side."""
-    sizes = train.class_sizes()
+    sizes, vectors = train.class_sizes(), _vectors(train)
 
     def fit(side: tuple[int, list[int]]) -> np.ndarray:
         positive, negatives = side
@@ -74,8 +73,7 @@ def _fit_binary_planes(
         model = solver.copy({solver.regParam: 1 / (c * (n_positive + n_negative))}).fit(binary)
         return np.append(model.coefficients.toArray(), model.intercept)
 
-    with cached(_vectors(train)) as vectors:
-        fitted = np.reshape(concurrently(vectors.sparkSession, fit, sides), (len(sides), train.width + 1))
+    fitted = np.reshape(concurrently(vectors.sparkSession, fit, sides), (len(sides), train.width + 1))
     return Planes(fitted[:, :-1], fitted[:, -1])
 
 
@@ -110,14 +108,12 @@ class SoftmaxRegression(Classifier):
     tolerance: float = 1e-6
 
     def fit(self, train: Examples) -> SoftmaxModel:
-        with cached(_vectors(train)) as vectors:
-            return self._fit(train, vectors, NO_FOLD)
+        return self._fit(train, _vectors(train), NO_FOLD)
 
     @classmethod
     def out_of_fold(cls, candidates: Sequence[Self], train: Examples) -> DataFrame:
-        jobs, spark = fold_jobs(candidates, train), train.rows.sparkSession
-        with cached(_vectors(train)) as vectors:
-            models = concurrently(spark, lambda job: candidates[job[0]]._fit(train, vectors, job[1]), jobs)
+        jobs, spark, vectors = fold_jobs(candidates, train), train.rows.sparkSession, _vectors(train)
+        models = concurrently(spark, lambda job: candidates[job[0]]._fit(train, vectors, job[1]), jobs)
         predictors = {job: model.probabilities for job, model in zip(jobs, models)}
         return score_held_out(train, lambda batch: to_matrix(batch["features"]), predictors)
 
@@ -172,48 +168,4 @@ class OneVsRestLogistic(Classifier):
         classes = range(len(train.classes))
         sides = [(own, [other for other in classes if other != own]) for own in classes]
         solver = LogisticRegression(standardization=False, maxIter=self.max_iter, tol=self.tolerance)
-        return OneVsRestModel(_fit_binary_planes(train, solver, self.c, sides))
-
-
-@dataclass(frozen=True)
-class PairwiseSvmModel(Model):
-    """A positive margin votes for the earlier class of its pair, and ties go to the first class.
-
-    There are no probabilities. Scored rows get their ``margins``, and ``within_margin`` says whether a row
-    is on or inside the margin of a pair that holds its class; such training rows are the support vectors.
-    """
-
-    planes: Planes
-    n_classes: int
-
-    def score(self, rows: DataFrame) -> DataFrame:
-        earlier, later = np.triu_indices(self.n_classes, 1)
-        ballots = np.eye(self.n_classes)
-
-        def predict(batch: pa.RecordBatch) -> list[np.ndarray]:
-            margins, labels = self.planes(to_matrix(batch["features"])), to_vector(batch["label"])[:, None]
-            votes = (margins > 0) @ ballots[earlier] + (margins <= 0) @ ballots[later]
-            toward_own = np.select([labels == earlier, labels == later], [margins, -margins], np.inf)
-            within_margin = (toward_own <= SUPPORT_MARGIN).any(axis=1)
-            return [margins, within_margin, votes.argmax(axis=1).astype(np.int32)]
-
-        columns = "margins array<double>, within_margin boolean, prediction int"
-        scored = with_batch_columns(rows, predict, columns, ["features"])
-        return scored.withColumn("probability", F.lit(None).cast("array<double>"))
-
-    def details(self, scored: DataFrame) -> dict[str, DataFrame]:
-        return {"support_vectors": scored.selectExpr("count_if(within_margin AND NOT is_test) AS n_support")}
-
-
-@dataclass(frozen=True)
-class LinearSvm(Classifier):
-    """One hinge-loss model per pair of classes."""
-
-    c: float = 1.0
-    max_iter: int = 200
-    tolerance: float = 1e-7
-
-    def fit(self, train: Examples) -> PairwiseSvmModel:
-        sides = [(earlier, [later]) for earlier, later in combinations(range(len(train.classes)), 2)]
-        solver = LinearSVC(standardization=False, maxIter=self.max_iter, tol=self.tolerance)
-        return PairwiseSvmModel(_fit_binary_planes(train, solver, self.c, sides), len(train.classes))
+        return OneVsRestModel(fit_binary_planes(train, solver, self.c, sides))

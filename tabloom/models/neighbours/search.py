@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 from tabloom.models.examples import NO_FOLD, Examples
 from tabloom.models.neighbours.distances import Points, distance_matrix, nearest
 from tabloom.operators.splits import uniform_draw
+from tabloom.runtime.aggregation import aggregate_arrays
 from tabloom.runtime.frames import cached
 from tabloom.runtime.storage import checkpoint
-from tabloom.runtime.tasks import aggregate_arrays, to_matrix, to_vector, with_batch_columns
+from tabloom.runtime.tasks import to_matrix, to_vector, with_batch_columns
 from tabloom.runtime.tiling import apply_to_pairings
 
 MAX_CELLS = 2048

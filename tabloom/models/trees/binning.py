@@ -87,8 +87,10 @@ class Coding:
         return with_batch_columns(plain, lambda b: [as_binary(self.encode(b))], "codes binary", ["features"])
 
     def read_codes(self, batch: pa.RecordBatch | pa.Table) -> np.ndarray:
-        """The matrix held in a batch's ``codes``."""
-        return np.frombuffer(b"".join(to_vector(batch["codes"])), self.dtype).reshape(len(batch), -1)
+        """The matrix held in a batch's ``codes``, in single bytes if that loses nothing."""
+        codes = np.frombuffer(b"".join(to_vector(batch["codes"])), self.dtype).reshape(len(batch), -1)
+        fits_bytes = codes.dtype.kind == "i" and codes.min() >= 0 and codes.max() < MAX_BINS
+        return codes.astype(np.uint8) if fits_bytes else codes
 
     def read_block(self, batch: pa.RecordBatch | pa.Table) -> Block:
         """A batch of coded example rows as arrays."""

@@ -10,7 +10,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
-from itertools import count
+from itertools import count, groupby
 
 import numpy as np
 
@@ -22,6 +22,7 @@ GRADIENT, HESSIAN, ROWS = range(3)
 # Sums of multiples of this step are exact up to 2 ** 23, so their order cannot change a tree.
 GRADIENT_STEP = 2.0**-30
 MIN_GAIN = 1e-9
+ROWS_PER_STEP = 512
 
 # A node is named by its class followed by a (cut, lies beyond it) pair for each step from the root.
 Path = tuple
@@ -48,14 +49,31 @@ class BoostingRule:
 
 
 class CutLayout:
-    """The numbering of all cuts of all features, feature by feature."""
+    """The numbering of all cuts: every feature's first, then every second one, and so on.
+
+    Features with more cuts come first, so each tier lines up with the start of the tier below it.
+    """
 
     def __init__(self, cut_counts: np.ndarray):
         self.width = len(cut_counts)
-        self.first_cut = np.cumsum(cut_counts) - cut_counts
-        self.feature = np.repeat(np.arange(self.width), cut_counts)
-        self.code = np.arange(len(self.feature)) - self.first_cut[self.feature]
-        self.last_cut = (self.first_cut + cut_counts - 1)[self.feature]
+        by_count = np.argsort(-cut_counts, kind="stable")
+        self.code, ranks = np.nonzero(np.arange(cut_counts.max())[:, None] < cut_counts[by_count])
+        self.feature = by_count[ranks]
+        self._rank = np.argsort(by_count)
+        self._tier_starts = np.searchsorted(self.code, np.arange(cut_counts.max() + 1))
+
+    def __len__(self) -> int:
+        return len(self.feature)
+
+    def highest_passed(self, features: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        """The highest cut that each non-zero code lies beyond."""
+        return self._tier_starts[codes - 1] + self._rank[features]
+
+    def pass_down(self, sums: np.ndarray) -> None:
+        """Add, in place along the last axis, what lies beyond each cut to the lower cuts of its feature."""
+        starts = self._tier_starts.tolist()[::-1]
+        for end, start, below in zip(starts, starts[1:], starts[2:]):
+            sums[..., below : below + end - start] += sums[..., start:end]
 
 
 class BlockGradients:
@@ -64,47 +82,52 @@ class BlockGradients:
     def __init__(self, block: Block, layout: CutLayout, held_out: int):
         self._block, self._layout = block, layout
         self._training = np.flatnonzero(block.folds != held_out)
-        rows, features = np.nonzero(block.codes)
-        highest_cut_passed = layout.first_cut[features] + block.codes[rows, features] - 1
-        self._cut_type = np.min_scalar_type(len(layout.feature))
-        self._lengths = np.bincount(rows, minlength=len(block.codes))
+        self._columns = np.ascontiguousarray(block.codes.T)
+        self._cut_type = np.min_scalar_type(len(layout))
+        self._lengths = np.count_nonzero(block.codes, axis=1)
+        cells = np.flatnonzero(block.codes != 0)
+        passed = layout.highest_passed(cells % layout.width, block.codes.take(cells)).astype(self._cut_type)
         # Joining byte strings gathers ragged rows several times faster than index arithmetic does.
-        flat, ends = highest_cut_passed.astype(self._cut_type), np.cumsum(self._lengths)
-        self._cuts = np.array([flat[end - n : end].tobytes() for end, n in zip(ends, self._lengths)], object)
+        packed, ends = passed.tobytes(), (np.cumsum(self._lengths) * passed.itemsize).tolist()
+        self._cuts = np.array([packed[start:end] for start, end in zip([0, *ends], ends)], object)
 
     def begin_stage(self, rule: BoostingRule, stage_no: int, margins: np.ndarray) -> None:
         """Take the gradients of the log loss at ``margins`` and draw the stage's rows."""
         probabilities = softmax(margins).T
         is_label = self._block.labels == np.arange(len(probabilities))[:, None]
         derivatives = np.stack([probabilities - is_label, probabilities * (1 - probabilities)], axis=1)
-        self._derivatives = np.ascontiguousarray(np.round(derivatives / GRADIENT_STEP) * GRADIENT_STEP)
+        self._derivatives = np.ascontiguousarray(np.rint(derivatives / GRADIENT_STEP) * GRADIENT_STEP)
         draws = uniform(scramble(scramble(self._block.keys[self._training], rule.seed), stage_no))
-        sampled = self._training[draws < rule.row_share]
-        self._members = {(label,): sampled for label in range(len(probabilities))}
-
-    def histograms(self, paths: Sequence[Path]) -> list[np.ndarray]:
-        n_cuts, histograms, gathered = len(self._layout.feature), [], None
-        for path in paths:
-            rows = self._rows_at(path)
-            if rows is not gathered:
-                cuts = np.frombuffer(b"".join(self._cuts[rows]), self._cut_type).astype(np.intp)
-                lengths, row_counts, gathered = self._lengths[rows], np.bincount(cuts, None, n_cuts), rows
-            derivatives = self._derivatives[path[0]].take(rows, axis=1)
-            sums = [np.bincount(cuts, values.repeat(lengths), n_cuts) for values in derivatives]
-            at_cut = np.array([*sums, row_counts])
-            running = at_cut.cumsum(axis=1)
-            histogram = np.empty((3, n_cuts + 1))
-            histogram[:, :-1] = running.take(self._layout.last_cut, axis=1) - running + at_cut
-            histogram[:, -1] = *derivatives.sum(axis=1), len(rows)
-            histograms.append(histogram)
+        self._members = {(): self._training[draws < rule.row_share]}
+
+    def histograms(self, paths: Sequence[Path]) -> np.ndarray:
+        """The histogram of each node. Neighbouring nodes with the same rows, such as roots, share a gather."""
+        histograms = np.zeros((len(paths), 3, len(self._layout) + 1))
+        for steps, nodes in groupby(zip(paths, histograms), lambda node: node[0][1:]):
+            nodes, members = list(nodes), self._rows_after(steps)
+            for start in range(0, len(members), ROWS_PER_STEP):
+                self._add_rows(members[start : start + ROWS_PER_STEP], nodes)
+        self._layout.pass_down(histograms)
         return histograms
 
-    def _rows_at(self, path: Path) -> np.ndarray:
-        if path not in self._members:
-            rows, (cut, beyond) = self._rows_at(path[:-1]), path[-1]
-            codes = self._block.codes[rows, self._layout.feature[cut]]
-            self._members[path] = rows[(codes > self._layout.code[cut]) == beyond]
-        return self._members[path]
+    def _add_rows(self, rows: np.ndarray, nodes: list[tuple[Path, np.ndarray]]) -> None:
+        cuts = np.frombuffer(b"".join(self._cuts[rows].tolist()), self._cut_type).astype(np.intp)
+        lengths, n_columns = self._lengths[rows], len(self._layout) + 1
+        row_counts = np.bincount(cuts, None, n_columns)
+        row_counts[-1] = len(rows)
+        for (label, *_), histogram in nodes:
+            derivatives = self._derivatives[label].take(rows, axis=1)
+            histogram[GRADIENT] += np.bincount(cuts, derivatives[GRADIENT].repeat(lengths), n_columns)
+            histogram[HESSIAN] += np.bincount(cuts, derivatives[HESSIAN].repeat(lengths), n_columns)
+            histogram[:ROWS, -1] += derivatives.sum(axis=1)
+            histogram[ROWS] += row_counts
+
+    def _rows_after(self, steps: tuple) -> np.ndarray:
+        if steps not in self._members:
+            rows, (cut, beyond) = self._rows_after(steps[:-1]), steps[-1]
+            codes, code = self._columns[self._layout.feature[cut]].take(rows), int(self._layout.code[cut])
+            self._members[steps] = rows.compress(codes > code if beyond else codes <= code)
+        return self._members[steps]
 
 
 @dataclass(eq=False)
@@ -158,7 +181,7 @@ def grow_stage(
     layout: CutLayout,
     n_classes: int,
     stage_no: int,
-    measure: Callable[[Sequence[Path]], list[np.ndarray]],
+    measure: Callable[[Sequence[Path]], np.ndarray],
 ) -> tuple[Trees, np.ndarray]:
     """One tree per class, and the gain of their splits by feature.
 

@@ -26,9 +26,10 @@ from tabloom.models.trees.boosting_growth import BlockGradients, BoostingRule, C
 from tabloom.models.trees.nodes import Trees
 from tabloom.operators.metrics import PROBABILITY_MARGIN, row_log_loss
 from tabloom.operators.ranking_metrics import macro_areas
+from tabloom.runtime.aggregation import aggregate_arrays
 from tabloom.runtime.frames import cached, concurrently
 from tabloom.runtime.storage import checkpoint
-from tabloom.runtime.tasks import aggregate_arrays, pack, to_matrix, unpack, with_batch_columns
+from tabloom.runtime.tasks import pack, to_matrix, unpack, with_batch_columns
 from tabloom.runtime.tiling import apply_to_tiles
 
 # Stored class scores lag by up to this many stages, which each pass applies on the fly.
@@ -69,7 +70,7 @@ def _after(stages: Sequence[Trees], codes: np.ndarray, margins: np.ndarray) -> n
 class _TrainingRows(Protocol):
     """The rows of one fit, at the class scores that its stages so far give them."""
 
-    def histograms(self, paths: Sequence[Path]) -> list[np.ndarray]: ...
+    def histograms(self, paths: Sequence[Path]) -> np.ndarray: ...
 
     def add_stage(self, trees: Trees) -> None: ...
 
@@ -86,17 +87,17 @@ class _PartitionedRows:
         self._pending = list(fit.stages)
         self._store_if_due()
 
-    def histograms(self, paths: Sequence[Path]) -> list[np.ndarray]:
+    def histograms(self, paths: Sequence[Path]) -> np.ndarray:
         coding, rule, held_out, stage_no = self._coding, self._rule, self._held_out, self._stage_no
 
         def measure(batch: pa.RecordBatch, pending: list[Trees]) -> list[np.ndarray]:
             block = coding.read_block(batch)
             gradients = BlockGradients(block, CutLayout(coding.cut_counts), held_out)
             gradients.begin_stage(rule, stage_no, _after(pending, block.codes, to_matrix(batch["margins"])))
-            return [np.array(gradients.histograms(paths))]
+            return [gradients.histograms(paths)]
 
         (sums,) = aggregate_arrays(self._rows, measure, self._pending)
-        return list(sums.reshape(len(paths), 3, -1))
+        return sums.reshape(len(paths), 3, -1)
 
     def add_stage(self, trees: Trees) -> None:
         self._pending.append(trees)
@@ -136,7 +137,7 @@ class _BlockRows:
         self._gradients = BlockGradients(block, layout, fit.held_out)
         self._gradients.begin_stage(fit.rule, self._stage_no, self._margins)
 
-    def histograms(self, paths: Sequence[Path]) -> list[np.ndarray]:
+    def histograms(self, paths: Sequence[Path]) -> np.ndarray:
         return self._gradients.histograms(paths)
 
     def add_stage(self, trees: Trees) -> None:

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tabloom.models.examples import Examples
 from tabloom.models.trees.binning import Coding
 from tabloom.models.trees.nodes import LEAF, Trees
+from tabloom.runtime.aggregation import aggregate_arrays
 from tabloom.runtime.frames import local_frame
-from tabloom.runtime.tasks import aggregate_arrays, to_vector
+from tabloom.runtime.tasks import to_vector
 
 # The weakest features that together carry no more than this share are the unimportant ones.
 NEGLIGIBLE_SHARE = 0.1

@@ -20,9 +20,10 @@ from tabloom.models.examples import Examples
 from tabloom.models.trees.binning import Block, Coding, as_binary
 from tabloom.models.trees.forest_growth import BlockMeasures, Frontier, Grove, GrowthRule
 from tabloom.models.trees.nodes import Trees
+from tabloom.runtime.aggregation import aggregate_arrays
 from tabloom.runtime.frames import cached, concurrently
 from tabloom.runtime.session import core_count
-from tabloom.runtime.tasks import aggregate_arrays, with_batch_columns
+from tabloom.runtime.tasks import with_batch_columns
 from tabloom.runtime.tiling import apply_to_tiles
 
 # Histogram cells per pass over the cluster, and per step inside a task, where they should stay in cache.

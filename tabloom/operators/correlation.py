@@ -15,8 +15,9 @@ from tabloom.functions.numbers import finite_or_null
 from tabloom.operators.distributions import binned_cells
 from tabloom.operators.joins import lookup
 from tabloom.operators.ordering import with_running_totals
+from tabloom.runtime.aggregation import aggregate_arrays
 from tabloom.runtime.frames import local_frame
-from tabloom.runtime.tasks import aggregate_arrays, to_matrix
+from tabloom.runtime.tasks import to_matrix
 
 HIGH_CORRELATION = 0.7
 LOW_CORRELATION = 0.1

@@ -10,6 +10,7 @@ TASK_BYTES_SETTING = "spark.tabloom.taskBytes"
 BROADCAST_BYTES_SETTING = "spark.tabloom.broadcastBytes"
 DEFAULT_TASK_BYTES = 64 << 20
 DEFAULT_BROADCAST_BYTES = 64 << 20
+TASKS_PER_CORE = 8
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -41,3 +42,8 @@ def broadcast_bytes(spark: SparkSession) -> int:
 def core_count(spark: SparkSession) -> int:
     """How many tasks the cluster can run at once."""
     return spark.sparkContext.defaultParallelism
+
+
+def ample_tasks(spark: SparkSession) -> int:
+    """A number of tasks that keeps the cluster busy even if they are uneven or executors are still to come."""
+    return max(TASKS_PER_CORE * core_count(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))

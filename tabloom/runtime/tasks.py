@@ -1,4 +1,4 @@
-"""Vectorised work inside Spark tasks: shipping the package, Arrow conversions and partial sums."""
+"""Vectorised work inside Spark tasks: shipping the package and converting Arrow batches."""
 
 from __future__ import annotations
 
@@ -18,8 +18,6 @@ from pyspark.sql.types import StructType
 from tabloom.runtime.storage import SharedPath, fresh_folder
 
 PACKAGE_ROOT = Path(__file__).resolve().parents[1]
-# Partial arrays are merged in pieces of this many numbers, so that many reducers share a large one.
-PIECE_LENGTH = 1 << 15
 
 _shipping_lock = threading.Lock()
 _shipped_to: set[str] = set()
@@ -81,55 +79,6 @@ def with_batch_columns(
     return frame.mapInArrow(extend, schema)
 
 
-def aggregate_arrays(
-    frame: DataFrame,
-    measure: Callable[[pa.RecordBatch, Any], Iterable[np.ndarray]],
-    parameters: Any = None,
-    merge: np.ufunc = np.add,
-) -> list[np.ndarray]:
-    """Merge, over all rows, the fixed-size arrays that ``measure(batch, parameters)`` gives per batch.
-
-    Each partition folds its batches into one partial; the partials are shuffled piece by piece and merged
-    on the executors. What comes back is one flat vector per array, whose size does not depend on the
-    number of rows or partitions. A frame without rows gives an empty list.
-    """
-    spark = frame.sparkSession
-    ship_package(spark)
-    shared = spark.sparkContext.broadcast(parameters)
-
-    def fold(pieces: Iterable[tuple[int, int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-        totals: dict[tuple[int, int], np.ndarray] = {}
-        for array_no, start, values in pieces:
-            known = totals.get((array_no, start))
-            totals[array_no, start] = values if known is None else merge(known, values)
-        for (array_no, start), values in totals.items():
-            yield pa.record_batch({"array_no": [array_no], "start": [start], "values": [values.tobytes()]})
-
-    def measured(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, int, np.ndarray]]:
-        for batch in filter(len, batches):
-            for array_no, array in enumerate(measure(batch, shared.value)):
-                flat = np.asarray(array, dtype=np.float64).ravel()
-                for start in range(0, max(len(flat), 1), PIECE_LENGTH):
-                    yield array_no, start, flat[start : start + PIECE_LENGTH]
-
-    def received(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, int, np.ndarray]]:
-        for batch in batches:
-            for piece in batch.to_pylist():
-                yield piece["array_no"], piece["start"], np.frombuffer(piece["values"])
-
-    schema = "array_no bigint, start bigint, values binary"
-    partials = frame.mapInArrow(lambda batches: fold(measured(batches)), schema)
-    shuffled = partials.repartition("array_no", "start")
-    try:
-        merged = shuffled.mapInArrow(lambda batches: fold(received(batches)), schema).collect()
-    finally:
-        shared.destroy()
-    arrays: dict[int, list[np.ndarray]] = {}
-    for array_no, _, values in sorted(merged):
-        arrays.setdefault(array_no, []).append(np.frombuffer(values))
-    return [np.concatenate(pieces) for pieces in arrays.values()]
-
-
 def pack(model: Any) -> bytes:
     """A model part as the value of a binary column, for the way between two stages of one job."""
     return pickle.dumps(model, protocol=pickle.HIGHEST_PROTOCOL)

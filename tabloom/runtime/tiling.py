@@ -13,11 +13,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tabloom.functions.columns import constant
-from tabloom.runtime.session import core_count
+from tabloom.runtime.session import ample_tasks, core_count
 from tabloom.runtime.tasks import ship_package
 
-TASKS_PER_CORE = 8
-
 
 def apply_to_tiles(
     frame: DataFrame, n_tiles: int, compute: Callable[[int, pa.Table], pa.Table], schema: str
@@ -29,13 +27,13 @@ def apply_to_tiles(
     """
     spark = frame.sparkSession
     ship_package(spark)
-    most = max(TASKS_PER_CORE * core_count(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    n_tasks = min(n_tiles, ample_tasks(spark)) or 1
 
     def run(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         return compute(key[0].as_py(), table)
 
     numbered = frame.withColumn("tile", F.col("tile").cast("int"))
-    return numbered.repartitionById(min(n_tiles, most) or 1, "tile").groupBy("tile").applyInArrow(run, schema)
+    return numbered.repartitionById(n_tasks, "tile").groupBy("tile").applyInArrow(run, schema)
 
 
 def apply_to_pairings(

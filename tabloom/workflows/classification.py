@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from tabloom.models.base import Classifier, MajorityClass, Model
 from tabloom.models.examples import Examples, LabelledTable
-from tabloom.models.linear import LinearSvm, OneVsRestLogistic, SoftmaxRegression
+from tabloom.models.linear import OneVsRestLogistic, SoftmaxRegression
 from tabloom.models.neighbours.classifier import KNearestNeighbours
+from tabloom.models.svm import LinearSvm
 from tabloom.models.trees.boosting import GradientBoosting, LeafwiseBoosting, SecondOrderBoosting
 from tabloom.models.trees.forests import DecisionTree, ExtraTrees, RandomForest
 from tabloom.operators.cells import stack

@@ -9,7 +9,8 @@ import numpy as np
 import pytest
 
 from tabloom.models.examples import LabelledTable
-from tabloom.models.linear import LinearSvm, OneVsRestLogistic, SoftmaxRegression
+from tabloom.models.linear import OneVsRestLogistic, SoftmaxRegression
+from tabloom.models.svm import LinearSvm
 from tabloom.plans import personality_models
 from tabloom.sources.datasets import TRAITS
 from tabloom.sources.snapshots import read_snapshot
