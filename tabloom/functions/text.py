@@ -23,7 +23,7 @@ def length_without_spaces(text: Column) -> Column:
 
 def vowel_count(text: Column) -> Column:
     """How many code points are lower-case vowels."""
-    return F.length(text) - F.length(F.regexp_replace(text, f"[{VOWELS}]++", ""))
+    return F.length(text) - F.length(F.translate(text, VOWELS, ""))
 
 
 def is_palindrome(text: Column) -> Column:

@@ -66,9 +66,9 @@ class NeighbourModel(Model):
     n_classes: int
 
     def score(self, rows: DataFrame) -> DataFrame:
-        k, recall = self.settings.n_neighbors, self.settings.recall
+        recall = self.settings.recall
         queries = rows.where("is_test") if "is_test" in rows.columns else rows
-        found = self.index.exact(queries, k) if recall is None else self.index.approximate(queries, k, recall)
+        found = self.index.exact(queries) if recall is None else self.index.approximate(queries, recall)
         joined = rows.drop("features").join(found, "key", "left")
         return with_votes(joined, self.n_classes, F.lit(self.settings.weights == "distance"))
 
@@ -94,7 +94,7 @@ class KNearestNeighbours(Classifier):
     def fit(self, train: Examples) -> NeighbourModel:
         space = Space(self.metric, _deviations(train) if self.standardise else 1.0)
         build = NeighbourIndex.for_approximate_search if self.recall else NeighbourIndex.for_exact_search
-        return NeighbourModel(self, build(train, space), len(train.classes))
+        return NeighbourModel(self, build(train, space, self.n_neighbors), len(train.classes))
 
     @classmethod
     def out_of_fold(cls, candidates: Sequence[Self], train: Examples) -> DataFrame:
@@ -130,8 +130,8 @@ class FoldNeighbours:
         return voted.select(*OUT_OF_FOLD_COLUMNS)
 
     def _search(self, metric: str) -> DataFrame:
-        index = NeighbourIndex.for_exact_search(self._train, Space(metric))
-        found = index.exact(self._train.rows, self._k, across_folds=True)
+        index = NeighbourIndex.for_exact_search(self._train, Space(metric), self._k)
+        found = index.exact(self._train.rows, across_folds=True)
         return checkpoint(self._train.rows.select("key", "fold", "label").join(found, "key"))
 
 

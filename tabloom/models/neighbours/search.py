@@ -117,50 +117,60 @@ def _hash_sample(rows: DataFrame, n_rows: int, count: int) -> DataFrame:
     return rows.where(draw <= (2 * count + 50) / max(n_rows, 1)).orderBy(draw).limit(count)
 
 
+def _without_surplus_copies(stored: Examples, k: int) -> DataFrame:
+    """Of equal rows in a fold only the ``k`` lowest keys can be anyone's neighbours, as ties go by key.
+
+    Spark applies the limit before the shuffle too, so a huge group of copies never meets in one task.
+    """
+    copies = Window.partitionBy(F.xxhash64("features"), "fold", "features").orderBy("key")
+    numbered = stored.rows.select("key", "label", "fold", "features", F.row_number().over(copies).alias("copy"))
+    return numbered.where(F.col("copy") <= k).drop("copy")
+
+
 class NeighbourIndex:
-    """Stored examples grouped into cells.
+    """Stored examples grouped into cells, for searches of ``k`` neighbours.
 
     Searches return (key, neighbours): a list of (distance, neighbour key, label, cell), nearest first,
     with distances rounded to nine decimals and ties going to the lower key.
     """
 
-    def __init__(self, stored: Examples, space: Space, n_cells: int):
-        self._cells = Cells.fit(stored, space, n_cells)
+    def __init__(self, stored: Examples, space: Space, k: int, n_cells: int):
+        self._cells, self._k = Cells.fit(stored, space, n_cells), k
         self._tile_rows = stored.rows_per_task(COORDINATE_BYTES)
-        self._rows = self._cells.with_own_cell(stored.rows.select("key", "label", "fold", "features"))
+        self._rows = self._cells.with_own_cell(_without_surplus_copies(stored, k))
         self._sizes = np.array([stored.n_rows])
-        if len(self._cells) > 1:
+        if n_cells > 1:
             self._rows = checkpoint(self._rows)
             sizes = dict(self._rows.groupBy("cell").count().collect())
             self._sizes = np.array([sizes.get(cell, 0) for cell in range(len(self._cells))])
 
     @classmethod
-    def for_exact_search(cls, stored: Examples, space: Space) -> NeighbourIndex:
+    def for_exact_search(cls, stored: Examples, space: Space, k: int) -> NeighbourIndex:
         """Cells as large as a task allows, so that queries are copied as seldom as possible."""
-        return cls(stored, space, math.ceil(stored.n_rows / stored.rows_per_task(COORDINATE_BYTES)))
+        return cls(stored, space, k, math.ceil(stored.n_rows / stored.rows_per_task(COORDINATE_BYTES)))
 
     @classmethod
-    def for_approximate_search(cls, stored: Examples, space: Space) -> NeighbourIndex:
+    def for_approximate_search(cls, stored: Examples, space: Space, k: int) -> NeighbourIndex:
         """As many cells as rows per cell, which balances choosing cells against searching them."""
-        return cls(stored, space, math.isqrt(stored.n_rows))
+        return cls(stored, space, k, math.isqrt(stored.n_rows))
 
-    def exact(self, queries: DataFrame, k: int, across_folds: bool = False) -> DataFrame:
-        """The ``k`` nearest stored rows of each query; with ``across_folds``, those outside its own fold."""
+    def exact(self, queries: DataFrame, across_folds: bool = False) -> DataFrame:
+        """The nearest stored rows of each query; with ``across_folds``, those outside its own fold."""
         fold = F.col("fold") if across_folds else F.lit(NO_FOLD)
         at_home = self._cells.with_own_cell(queries.select("key", fold.alias("fold"), "features"))
         if len(self._cells) == 1:
-            return _best(self._matches(at_home, k), k)
+            return self._best(self._matches(at_home))
         with cached(at_home):
-            first = checkpoint(_best(self._matches(at_home, k), k))
-            reach = F.coalesce(F.get("neighbours", k - 1)["distance"], F.lit(math.inf))
-            bounded = at_home.join(first.select("key", reach.alias("reach")), "key", "left")
-            further = self._matches(_sent_to(bounded, self._cells.within_reach), k)
-        return _best(first.select("key", F.inline("neighbours")).unionByName(further), k)
-
-    def approximate(self, queries: DataFrame, k: int, recall: float) -> DataFrame:
-        """``k`` near rows for each query, from as many cells as a sample of them needs for the ``recall``."""
+            first = checkpoint(self._best(self._matches(at_home)))
+            reach = F.get("neighbours", self._k - 1)["distance"].alias("reach")
+            bounded = at_home.join(first.select("key", reach), "key", "left").fillna(math.inf, ["reach"])
+            further = self._matches(_sent_to(bounded, self._cells.within_reach))
+        return self._best(first.select("key", F.inline("neighbours")).unionByName(further))
+
+    def approximate(self, queries: DataFrame, recall: float) -> DataFrame:
+        """Near rows for each query, from as many cells as a sample of the queries needs for the ``recall``."""
         queries = queries.select("key", F.lit(NO_FOLD).alias("fold"), "features")
-        cells, sizes, probes = self._cells, self._sizes, self._probes_needed(queries, k, recall)
+        cells, sizes, k, probes = self._cells, self._sizes, self._k, self._probes_needed(queries, recall)
 
         def nearest_cells(batch: Rows) -> np.ndarray:
             order = cells.distances(batch).argsort(axis=1, kind="stable")
@@ -169,28 +179,35 @@ class NeighbourIndex:
             np.put_along_axis(chosen, order, too_few_before | (np.arange(len(cells)) < probes), axis=1)
             return chosen
 
-        return _best(self._matches(_sent_to(queries, nearest_cells), k), k)
+        return self._best(self._matches(_sent_to(queries, nearest_cells)))
 
-    def _probes_needed(self, queries: DataFrame, k: int, recall: float) -> int:
+    def _probes_needed(self, queries: DataFrame, recall: float) -> int:
         """One scan finds a bounded sample's true neighbours, and shows how far down their cells rank."""
-        sample, space = _hash_sample(queries, queries.count(), CALIBRATION_QUERIES).toArrow(), self._cells.space
+        sample = _hash_sample(queries, queries.count(), CALIBRATION_QUERIES).toArrow()
         if not len(sample):
             return 1
+        match = partial(self._cells.space.matches, self._k, sample)
 
         def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in filter(len, batches):
-                yield from space.matches(k, sample, batch).to_batches()
+                yield from match(batch).to_batches()
 
-        truth = _best(self._rows.mapInArrow(scan, MATCH_SCHEMA), k)
+        truth = self._best(self._rows.mapInArrow(scan, MATCH_SCHEMA))
         true_cells = dict(truth.select("key", "neighbours.cell").collect())
         places = self._cells.distances(sample).argsort(axis=1, kind="stable").argsort(axis=1)
         needed = [place[true_cells[key]] for key, place in zip(sample["key"].to_pylist(), places)]
         return 1 + int(np.quantile(np.concatenate(needed), recall, method="higher"))
 
-    def _matches(self, visitors: DataFrame, k: int) -> DataFrame:
-        match = partial(self._cells.space.matches, k)
+    def _matches(self, visitors: DataFrame) -> DataFrame:
+        match = partial(self._cells.space.matches, self._k)
         return apply_to_pairings(visitors, self._rows, self._sizes, self._tile_rows, match, MATCH_SCHEMA)
 
+    def _best(self, matches: DataFrame) -> DataFrame:
+        nearest_first = Window.partitionBy("key").orderBy("distance", "neighbour")
+        top = matches.withColumn("place", F.row_number().over(nearest_first)).where(F.col("place") <= self._k)
+        neighbour = F.struct("distance", "neighbour", "label", "cell")
+        return top.groupBy("key").agg(F.sort_array(F.collect_list(neighbour)).alias("neighbours"))
+
 
 def _sent_to(queries: DataFrame, choose: Callable[[Rows], np.ndarray]) -> DataFrame:
     """Each query once for every ``cell`` that ``choose`` marks for it."""
@@ -202,10 +219,3 @@ def _sent_to(queries: DataFrame, choose: Callable[[Rows], np.ndarray]) -> DataFr
 
     listed = checkpoint(with_batch_columns(queries, cell_lists, "cells array<int>"))
     return listed.select("key", "fold", "features", F.explode("cells").alias("cell"))
-
-
-def _best(matches: DataFrame, k: int) -> DataFrame:
-    nearest_first = Window.partitionBy("key").orderBy("distance", "neighbour")
-    top = matches.withColumn("place", F.row_number().over(nearest_first)).where(F.col("place") <= k)
-    neighbour = F.struct("distance", "neighbour", "label", "cell")
-    return top.groupBy("key").agg(F.sort_array(F.collect_list(neighbour)).alias("neighbours"))

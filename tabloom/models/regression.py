@@ -6,19 +6,20 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabloom.functions.columns import column, data_columns, numeric_columns, quoted, require_columns, sum_of
 from tabloom.operators.cells import complete_rows, non_finite_to_null
 from tabloom.operators.chain import Chain, StepList, TrainingTable
-from tabloom.operators.correlation import cross_products
+from tabloom.operators.correlation import scatter
 from tabloom.operators.metrics import regression_errors
 from tabloom.operators.preprocessing import Step
-from tabloom.runtime.frames import cached
 
 # Directions of the correlation matrix with a smaller share of its largest eigenvalue count as dependent.
 RANK_TOLERANCE = 1e-13
+ORIGIN_ROWS = 101
 
 
 class NotFittedError(RuntimeError):
@@ -72,7 +73,7 @@ class LinearRegression:
         unusable = sorted(set(features) - set(numeric_columns(prepared)))
         if unusable or not features:
             raise ValueError(f"Numeric features are needed; drop or encode {unusable}")
-        weights, intercept, n_rows = least_squares(complete_rows(prepared, features), features, self.target)
+        weights, intercept, n_rows = least_squares(prepared, features, self.target)
         self._model = LinearModel(chain, dict(zip(features, weights.tolist())), intercept, n_rows)
         return self
 
@@ -88,21 +89,22 @@ class LinearRegression:
 
 
 def least_squares(rows: DataFrame, features: Sequence[str], target: str) -> tuple[np.ndarray, float, int]:
-    """Smallest-norm coefficients, intercept and row count, from the centred cross-products of the rows.
+    """Smallest-norm coefficients, intercept and row count of the complete rows, from one pass over them.
 
     MLlib's solver is not used because it picks no particular solution when features are dependent.
     """
-    values = F.array(*[column(name).cast("double") for name in [*features, target]]).alias("values")
-    with cached(rows.select(values)) as points:
-        # The mean of a constant may be off in its last digit, which would pass for variation.
-        centre = F.expr("if(min(col) = max(col), min(col), avg(col))")
-        moments = sorted(points.select(F.posexplode("values")).groupBy("pos").agg(centre, F.count("*")).collect())
-        if not moments:
-            raise ValueError("No complete row to train on")
-        means = np.array([mean for _, mean, _ in moments])
-        products = cross_products(points, means)
+    points = rows.select(F.array(*[column(name).cast("double") for name in [*features, target]]))
+    n_rows, means, products = scatter(points, _typical_point(points))
+    if not n_rows:
+        raise ValueError("No complete row to train on")
     weights = _smallest_norm_solution(products[:-1, :-1], products[:-1, -1])
-    return weights, float(means[-1] - means[:-1] @ weights), moments[0][2]
+    return weights, float(means[-1] - means[:-1] @ weights), n_rows
+
+
+def _typical_point(points: DataFrame) -> np.ndarray:
+    """An origin among the data. It keeps sums of products small and has no other effect on the fit."""
+    some = pd.DataFrame([point for (point,) in points.take(ORIGIN_ROWS)], dtype=float)
+    return np.nan_to_num(some.median().to_numpy(), posinf=0, neginf=0)
 
 
 def _smallest_norm_solution(gram: np.ndarray, moments: np.ndarray) -> np.ndarray:

@@ -31,7 +31,8 @@ WIDTH_FACTOR = 0.5
 FINAL_WIDTH = 1e-4
 # A width is done when the Newton decrement is below this share of the objective times the width.
 DECREMENT_SHARE = 0.5
-MAX_HESSIAN_CELLS = 1 << 23
+MAX_NEWTON_WIDTH = 256
+HESSIAN_CELLS_PER_PASS = 1 << 23
 # Smoothing lets rows on the margin miss 1 by a little.
 SUPPORT_MARGIN = 1.001
 
@@ -75,6 +76,19 @@ class _PairSearch:
     plane: np.ndarray
     step: np.ndarray | float = 0.0
     width: float = 1.0
+    passes: int = 0
+
+    @classmethod
+    def starting(cls, earlier: int, later: int, train: Examples) -> _PairSearch:
+        """A search from the zero plane, or a finished one if a class has no training rows."""
+        plane, present = np.zeros(train.width + 1), train.class_sizes() > 0
+        if present[earlier] and present[later]:
+            return cls(earlier, later, plane)
+        plane[-1] = CERTAIN_SCORE if present[earlier] else -CERTAIN_SCORE
+        return cls(earlier, later, plane, width=0.0)
+
+    def is_done(self, max_passes: int) -> bool:
+        return self.width <= FINAL_WIDTH or self.passes >= max_passes
 
     @property
     def trials(self) -> np.ndarray:
@@ -85,7 +99,7 @@ class _PairSearch:
         penalised = np.append(np.ones(len(self.plane) - 1), 0)
         objectives = c * losses + np.square(self.trials) @ penalised / 2
         best = objectives.argmin()
-        self.plane = self.trials[best]
+        self.plane, self.passes = self.trials[best], self.passes + 1
         gradient = c * gradients.reshape(len(losses), -1)[best] + penalised * self.plane
         hessian = c * hessians.reshape(len(losses), len(gradient), -1)[best] + np.diag(penalised + 1e-6)
         newton = -np.linalg.solve(hessian, gradient)
@@ -116,7 +130,7 @@ class LinearSvm(Classifier):
 
     def fit(self, train: Examples) -> PairwiseSvmModel:
         pairs = list(combinations(range(len(train.classes)), 2))
-        if len(pairs) * len(STEP_LENGTHS) * (train.width + 1) ** 2 <= MAX_HESSIAN_CELLS:
+        if train.width <= MAX_NEWTON_WIDTH:
             planes = self._newton_planes(train, pairs)
         else:
             solver = LinearSVC(standardization=False, maxIter=self.max_iter)
@@ -124,17 +138,11 @@ class LinearSvm(Classifier):
         return PairwiseSvmModel(planes, len(train.classes))
 
     def _newton_planes(self, train: Examples, pairs: Sequence[tuple[int, int]]) -> Planes:
-        present = train.class_sizes() > 0
-        searches = [_PairSearch(*pair, np.zeros(train.width + 1)) for pair in pairs]
-        for search in searches:
-            if not (present[search.earlier] and present[search.later]):
-                search.plane[-1], search.width = CERTAIN_SCORE if present[search.earlier] else -CERTAIN_SCORE, 0
+        searches = [_PairSearch.starting(*pair, train) for pair in pairs]
+        per_pass = HESSIAN_CELLS_PER_PASS // (len(STEP_LENGTHS) * (train.width + 1) ** 2)
         n_tasks = train.partitions_for(CELLS_PER_TASK // len(STEP_LENGTHS))
         with cached(train.rows.select("label", "features").coalesce(n_tasks)) as rows:
-            for _ in range(self.max_iter):
-                running = [search for search in searches if search.width > FINAL_WIDTH]
-                if not running:
-                    break
+            while running := [search for search in searches if not search.is_done(self.max_iter)][:per_pass]:
                 sums = aggregate_arrays(rows, _smoothed_hinge, running, max_tasks=n_tasks)
                 for search, *measured in zip(running, sums[::3], sums[1::3], sums[2::3]):
                     search.advance(self.c, *measured)

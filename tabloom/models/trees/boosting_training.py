@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import dataclasses
 from collections.abc import Sequence
-from contextlib import ExitStack
+from contextlib import closing
 from dataclasses import dataclass
 from typing import NamedTuple, Protocol
 
@@ -32,8 +32,7 @@ from tabloom.runtime.storage import checkpoint
 from tabloom.runtime.tasks import pack, to_matrix, unpack, with_batch_columns
 from tabloom.runtime.tiling import apply_to_tiles
 
-# Stored class scores lag by up to this many stages, which each pass applies on the fly.
-STAGES_PER_CHECKPOINT = 8
+STAGES_PER_CHECKPOINT = 10
 
 
 class HeldOutScore(NamedTuple):
@@ -78,54 +77,52 @@ class _TrainingRows(Protocol):
 
 
 class _PartitionedRows:
-    """Rows on the cluster. Their scores are checkpointed every few stages, which also cuts the lineage."""
+    """Rows on the cluster, cached with their scores after each stage and checkpointed every few stages."""
 
-    def __init__(self, coded: DataFrame, coding: Coding, fit: BoostedFit, caches: ExitStack):
-        self._coding, self._caches, self._stage_no = coding, caches, len(fit.stages)
-        self._rule, self._held_out = fit.rule, fit.held_out
-        self._rows = coded.withColumn("margins", constant(fit.initial_margins.tolist(), "array<double>"))
-        self._pending = list(fit.stages)
-        self._store_if_due()
+    def __init__(self, coded: DataFrame, coding: Coding, fit: BoostedFit):
+        self._coding, self._rule, self._held_out = coding, fit.rule, fit.held_out
+        self._stage_no = len(fit.stages)
+        initial = coded.withColumn("margins", constant(fit.initial_margins.tolist(), "array<double>"))
+        self._rows = checkpoint(_with_stages(initial, coding, fit.stages)).persist()
 
     def histograms(self, paths: Sequence[Path]) -> np.ndarray:
         coding, rule, held_out, stage_no = self._coding, self._rule, self._held_out, self._stage_no
 
-        def measure(batch: pa.RecordBatch, pending: list[Trees]) -> list[np.ndarray]:
-            block = coding.read_block(batch)
-            gradients = BlockGradients(block, CutLayout(coding.cut_counts), held_out)
-            gradients.begin_stage(rule, stage_no, _after(pending, block.codes, to_matrix(batch["margins"])))
+        def measure(batch: pa.RecordBatch, layout: CutLayout) -> list[np.ndarray]:
+            gradients = BlockGradients(coding.read_block(batch), layout, held_out)
+            gradients.begin_stage(rule, stage_no, to_matrix(batch["margins"]))
             return [gradients.histograms(paths)]
 
-        (sums,) = aggregate_arrays(self._rows, measure, self._pending)
+        (sums,) = aggregate_arrays(self._rows, measure, CutLayout(coding.cut_counts))
         return sums.reshape(len(paths), 3, -1)
 
     def add_stage(self, trees: Trees) -> None:
-        self._pending.append(trees)
         self._stage_no += 1
-        self._store_if_due()
+        rows = _with_stages(self._rows, self._coding, [trees])
+        if self._stage_no % STAGES_PER_CHECKPOINT == 0:
+            rows = checkpoint(rows)
+        rows.persist().count()
+        self.close()
+        self._rows = rows
 
     def held_out_score(self) -> HeldOutScore:
         def probabilities(batch: pa.RecordBatch) -> list[np.ndarray]:
             return [softmax(to_matrix(batch["margins"]))]
 
-        rows = self._caught_up(self._rows.where(F.col("fold") == self._held_out)).select("label", "margins")
+        rows = self._rows.where(F.col("fold") == self._held_out).select("label", "margins")
         with cached(with_batch_columns(rows, probabilities, "probability array<double>")) as scored:
             log_loss = scored.agg(F.avg(row_log_loss())).first()[0]
             return HeldOutScore(log_loss, macro_areas(scored, []).first().pr_trapezoid)
 
-    def _caught_up(self, rows: DataFrame) -> DataFrame:
-        coding, pending = self._coding, list(self._pending)
+    def close(self) -> None:
+        self._rows.unpersist()
 
-        def advance(batch: pa.RecordBatch) -> list[np.ndarray]:
-            return [_after(pending, coding.read_codes(batch), to_matrix(batch["margins"]))]
 
-        return with_batch_columns(rows, advance, "margins array<double>", drop=["margins"])
+def _with_stages(rows: DataFrame, coding: Coding, stages: Sequence[Trees]) -> DataFrame:
+    def advance(batch: pa.RecordBatch) -> list[np.ndarray]:
+        return [_after(stages, coding.read_codes(batch), to_matrix(batch["margins"]))]
 
-    def _store_if_due(self) -> None:
-        if len(self._pending) >= STAGES_PER_CHECKPOINT:
-            stored = checkpoint(self._caught_up(self._rows))
-            self._caches.close()
-            self._rows, self._pending = self._caches.enter_context(cached(stored)), []
+    return with_batch_columns(rows, advance, "margins array<double>", drop=["margins"])
 
 
 class _BlockRows:
@@ -179,12 +176,12 @@ def advance_fits(
     layout, coded = CutLayout(coding.cut_counts), coding.with_codes(train.rows)
 
     def on_partitions(goal: tuple[BoostedFit, int]) -> BoostedFit:
-        with ExitStack() as caches:
-            return _advance(*goal, layout, _PartitionedRows(coded, coding, goal[0], caches))
+        fit, until = goal
+        with closing(_PartitionedRows(coded, coding, fit)) as rows:
+            return _advance(fit, until, layout, rows)
 
     if train.n_rows > train.rows_per_task(coding.dtype.itemsize):
-        with cached(coded):
-            return concurrently(coded.sparkSession, on_partitions, goals)
+        return concurrently(coded.sparkSession, on_partitions, goals)
 
     packed_goals = [pack(goal) for goal in goals]
 

@@ -34,7 +34,7 @@ def importance_table(spark: SparkSession, names: Sequence[str], gains: np.ndarra
     return local_frame(spark, rows, IMPORTANCE_SCHEMA)
 
 
-def node_table(tree: Trees, coding: Coding, train: Examples) -> DataFrame:
+def node_table(tree: Trees, coding: Coding, train: Examples, class_weights: np.ndarray) -> DataFrame:
     """One row per node of a single tree, with its rule and its training rows per class.
 
     ``path`` is 'root' followed by '.L' or '.R' for each step; values up to the threshold go left.
@@ -58,7 +58,8 @@ def node_table(tree: Trees, coding: Coding, train: Examples) -> DataFrame:
         feature, n_rows, rule = tree.feature[node], int(counts[node].sum()), (None, None)
         if feature != LEAF:
             rule = train.feature_names[feature], float(coding.cuts[feature][int(tree.threshold[node])])
-        gini, prediction = float(1 - np.square(counts[node] / n_rows).sum()), int(tree.value[node].argmax())
+        gini = float(1 - np.square(counts[node] / n_rows).sum())
+        prediction = int(np.argmax(counts[node] * class_weights))
         return path, path.count("."), *rule, n_rows, counts[node].tolist(), gini, prediction
 
     nodes = local_frame(train.rows.sparkSession, [describe(*entry) for entry in paths.items()], NODE_SCHEMA)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -32,7 +33,8 @@ CELLS_PER_STEP = 1 << 17
 # A tile tracks each of its rows once per tree.
 MAX_TILE_ENTRIES = 1 << 19
 TILES_PER_CORE = 2
-MAX_TRUNK_NODES = 1 << 21
+# Trunks travel with every task, so the nodes of all fits together are limited.
+MAX_TRUNK_NODES = 1 << 22
 
 
 def leaf_votes(
@@ -106,8 +108,8 @@ class Trunks:
     def grow(cls, train: Examples, coding: Coding, rules: Sequence[GrowthRule]) -> Trunks:
         spark, task_rows = train.rows.sparkSession, train.rows_per_task(coding.dtype.itemsize)
         with cached(coding.with_codes(train.rows)) as rows:
-            grown = concurrently(spark, lambda rule: _grow_trunk(train, rows, coding, rule, task_rows), rules)
-        groves, open_leaves = zip(*grown)
+            grow = partial(_grow_trunk, train, rows, coding, task_rows, MAX_TRUNK_NODES // len(rules))
+            groves, open_leaves = zip(*concurrently(spark, grow, rules))
         entries = sum(int(leaves.sizes.sum()) for leaves in open_leaves)
         capacity = min(MAX_TILE_ENTRIES, entries // (TILES_PER_CORE * core_count(spark)))
         if train.n_rows > task_rows:
@@ -171,7 +173,7 @@ class Trunks:
 
 
 def _grow_trunk(
-    train: Examples, rows: DataFrame, coding: Coding, rule: GrowthRule, task_rows: int
+    train: Examples, rows: DataFrame, coding: Coding, task_rows: int, max_nodes: int, rule: GrowthRule
 ) -> tuple[Grove, Frontier]:
     """Split all nodes with more than ``task_rows`` rows; return the trunk and the open leaves of the rest."""
     trunk = Grove.of_roots(rule.n_trees, len(train.classes), train.width)
@@ -182,7 +184,7 @@ def _grow_trunk(
         large = frontier.subset(frontier.sizes > task_rows)
         if not len(large.nodes):
             break
-        if len(trunk.trees) + 2 * len(large.nodes) > MAX_TRUNK_NODES:
+        if len(trunk.trees) + 2 * len(large.nodes) > max_nodes:
             raise ValueError("The trunk is too large to broadcast; limit max_depth or allow larger tasks")
         measures = ClusterMeasures(rows, coding, rule, trunk.trees, large)
         frontier = trunk.grow_level(rule, large, measures, step)

@@ -103,7 +103,7 @@ class ForestModel(Model):
         if rule.bootstrap:
             tables["out_of_bag"] = scored.where("NOT is_test").agg(accuracy("oob_prediction").alias("accuracy"))
         elif rule.n_trees == 1 and not rule.random_cuts and self.whole_trees is not None:
-            tables["nodes"] = node_table(self.whole_trees, self.trunks.coding, self.train)
+            tables["nodes"] = node_table(self.whole_trees, self.trunks.coding, self.train, rule.class_weights)
         return tables
 
     def _with_shuffled_votes(self, rows: DataFrame) -> DataFrame:

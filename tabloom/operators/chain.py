@@ -14,15 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, NumericType, StringType
 
 from tabloom.functions.columns import columns_of_type, require_columns
-from tabloom.operators.preprocessing import (
-    DropColumns,
-    DropDuplicates,
-    Imputer,
-    OneHotEncoder,
-    OrdinalEncoder,
-    StandardScaler,
-    Step,
-)
+from tabloom.operators.encoding import OneHotEncoder, OrdinalEncoder
+from tabloom.operators.preprocessing import DropColumns, DropDuplicates, Imputer, StandardScaler, Step
 from tabloom.runtime.frames import cached, local_frame
 from tabloom.sources.snapshots import find_snapshot, read_snapshot, write_snapshot
 

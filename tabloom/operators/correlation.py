@@ -22,6 +22,7 @@ from tabloom.runtime.tasks import to_matrix
 HIGH_CORRELATION = 0.7
 LOW_CORRELATION = 0.1
 TIE_DECIMALS = 9
+ROUNDING_SHARE = 1e-12
 
 
 def _with_average_ranks(values: DataFrame, subsets: Sequence[Column]) -> DataFrame:
@@ -42,10 +43,6 @@ def _finite_list(names: Sequence[str]) -> Column:
     return F.array(*[finite_or_null(column(name)).cast("double") for name in names])
 
 
-def _in_position_order(*fields: str | Column) -> Column:
-    return F.sort_array(F.collect_list(F.struct("position", *fields)))
-
-
 def pairwise_correlations(frame: DataFrame, names: Sequence[str], key: str) -> DataFrame:
     """(column_a, column_b, n, pearson, spearman) for each pair, over the rows where both are finite.
 
@@ -55,8 +52,8 @@ def pairwise_correlations(frame: DataFrame, names: Sequence[str], key: str) -> D
     rows = frame.select(column(key).alias("row_key"), _finite_list(names).alias("row"))
     values = rows.select("*", F.posexplode("row").alias("position", "value"))
     partner_present = [F.expr(f"value IS NOT NULL AND row[{i}] IS NOT NULL") for i in range(len(names))]
-    ranked = _with_average_ranks(values, partner_present)
-    ranked_rows = ranked.groupBy("row_key").agg(_in_position_order("value", "ranks").alias("cells"))
+    cells_in_order = F.sort_array(F.collect_list(F.struct("position", "value", "ranks"))).alias("cells")
+    ranked_rows = _with_average_ranks(values, partner_present).groupBy("row_key").agg(cells_in_order)
 
     pairs = list(combinations(range(len(names)), 2))
     positions = constant([{"a": a, "b": b} for a, b in pairs], "array<struct<a: int, b: int>>")
@@ -82,15 +79,25 @@ def _correlation(x: str, y: str) -> Column:
     return F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
 
 
-def _batch_products(batch: pa.RecordBatch, centre: np.ndarray) -> list[np.ndarray]:
-    deviations = to_matrix(batch.column(0)) - centre
-    return [deviations.T @ deviations]
+def _batch_products(batch: pa.RecordBatch, origin: np.ndarray) -> list[np.ndarray]:
+    points = to_matrix(batch.column(0))
+    offsets = points[np.isfinite(points).all(axis=1)] - origin
+    with_ones = np.column_stack([offsets, np.ones(len(offsets))])
+    return [with_ones.T @ with_ones]
 
 
-def cross_products(points: DataFrame, centre: np.ndarray) -> np.ndarray:
-    """The summed outer products of the deviations from ``centre`` of a frame's one list column."""
-    sums = aggregate_arrays(points, _batch_products, centre)
-    return (sums[0] if sums else np.zeros(len(centre) ** 2)).reshape(len(centre), -1)
+def scatter(points: DataFrame, origin: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
+    """Count, means and centred cross-products of the finite lists in a frame's only column.
+
+    Sums are taken from ``origin``, which should lie among the points so that few digits cancel.
+    """
+    totals = aggregate_arrays(points, _batch_products, origin) or [np.zeros((len(origin) + 1) ** 2)]
+    raw = totals[0].reshape(len(origin) + 1, -1)
+    count, sums = int(raw[-1, -1]), raw[-1, :-1]
+    products = raw[:-1, :-1] - np.outer(sums, sums) / max(count, 1)
+    # All that is left of a constant column is rounding, which must not pass for variation.
+    varies = products.diagonal() > ROUNDING_SHARE * raw.diagonal()[:-1]
+    return count, origin + sums / max(count, 1), products * np.outer(varies, varies)
 
 
 def rank_correlation_matrix(frame: DataFrame, names: Sequence[str], key: str) -> DataFrame:
@@ -100,9 +107,9 @@ def rank_correlation_matrix(frame: DataFrame, names: Sequence[str], key: str) ->
     """
     row = F.array(*[column(name).cast("double") for name in names])
     values = frame.select(column(key).alias("row_key"), F.posexplode(row).alias("position", "value"))
-    ranks = _in_position_order(F.col("ranks")[0].alias("rank"))["rank"].alias("ranks")
-    ranked_rows = _with_average_ranks(values, [F.lit(True)]).groupBy("row_key").agg(ranks)
-    products = cross_products(ranked_rows.select("ranks"), np.full(len(names), (frame.count() + 1) / 2))
+    ranks = F.array(*[F.expr(f"max(if(position = {i}, ranks[0], 0))") for i in range(len(names))])
+    ranked_rows = _with_average_ranks(values, [F.lit(True)]).groupBy("row_key").agg(ranks.alias("ranks"))
+    _, _, products = scatter(ranked_rows.select("ranks"), np.full(len(names), (frame.count() + 1) / 2))
     norms = np.sqrt(products.diagonal())
     entries = [
         (names[a], names[b], float(np.clip(products[a, b] / (norms[a] * norms[b]), -1, 1)))

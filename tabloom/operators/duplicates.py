@@ -6,14 +6,14 @@ still reaches its reducer as one row per partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tabloom.functions.columns import column, data_columns, quoted
 from tabloom.operators.cells import nan_to_null
 
 
-def _equal_records(frame: DataFrame, key: str):
+def _equal_records(frame: DataFrame, key: str) -> GroupedData:
     return nan_to_null(frame).groupBy(*map(quoted, data_columns(frame, key)))
 
 
@@ -22,27 +22,28 @@ def drop_duplicates(frame: DataFrame, key: str) -> DataFrame:
     return _equal_records(frame, key).agg(F.min(key).alias(key)).select(*map(quoted, frame.columns))
 
 
-def repeated_groups(frame: DataFrame, key: str) -> DataFrame:
-    """Per group of two or more equal rows: first and last key, ``members`` and ``surplus`` copies."""
+def repeated_records(frame: DataFrame, key: str) -> DataFrame:
+    """Each record that occurs more than once, with its first key, last key and members in ``_group``."""
     extent = F.struct(
         F.min(key).alias(f"first_{key}"), F.max(key).alias(f"last_{key}"), F.count("*").alias("members")
     )
-    groups = _equal_records(frame, key).agg(extent.alias("_group")).select("_group.*")
-    return groups.where("members > 1").withColumn("surplus", F.col("members") - 1)
+    return _equal_records(frame, key).agg(extent.alias("_group")).where("_group.members > 1")
 
 
-def repeat_totals(frame: DataFrame, key: str) -> DataFrame:
-    """One row: how many rows have an equal row (``members``), and how many follow one (``surplus``)."""
-    return repeated_groups(frame, key).agg(
-        *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("members", "surplus")]
-    )
+def repeated_groups(frame: DataFrame, key: str) -> DataFrame:
+    """Per group of two or more equal rows: first and last key, ``members`` and ``surplus`` copies."""
+    return repeated_records(frame, key).select("_group.*").withColumn("surplus", F.col("members") - 1)
+
+
+def repeat_totals(groups: DataFrame) -> DataFrame:
+    """One row with the total ``members`` and ``surplus`` of :func:`repeated_groups`."""
+    return groups.agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in ("members", "surplus")])
 
 
 def first_repeated_rows(frame: DataFrame, key: str, count: int = 5) -> DataFrame:
     """The first ``count`` rows that have an equal row; empty if there are none."""
     record = F.struct(*map(column, data_columns(frame, key)))
-    rows = nan_to_null(frame).withColumn("_record", record)
-    groups = rows.groupBy("_record").agg(F.min(key).alias("first"), F.count("*").alias("members"))
     # The first rows can only belong to the groups that begin first, which bounds the broadcast.
-    earliest = groups.where("members > 1").orderBy("first").limit(count)
-    return rows.join(F.broadcast(earliest), "_record", "left_semi").drop("_record").orderBy(key).limit(count)
+    earliest = repeated_records(frame, key).orderBy(f"_group.first_{key}").limit(count)
+    wanted = F.broadcast(earliest.select(record.alias("_record")))
+    return nan_to_null(frame).join(wanted, record == F.col("_record"), "left_semi").orderBy(key).limit(count)

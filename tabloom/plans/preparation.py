@@ -9,11 +9,14 @@ from tabloom.functions.columns import null_count, numeric_columns
 from tabloom.operators.cells import non_finite_to_null
 from tabloom.operators.chain import Chain, TrainingTable
 from tabloom.operators.duplicates import drop_duplicates
+from tabloom.operators.encoding import OneHotEncoder, OrdinalEncoder
 from tabloom.operators.labels import with_class_encoding
 from tabloom.operators.ordering import with_row_number
-from tabloom.operators.preprocessing import Imputer, OneHotEncoder, OrdinalEncoder, StandardScaler
+from tabloom.operators.preprocessing import Imputer, StandardScaler
 from tabloom.operators.splits import ordered_train_size, split_at_random, with_folds
+from tabloom.runtime.storage import fresh_folder
 from tabloom.sources.datasets import RETAIL_FEATURES, RETAIL_MEASURES, RETAIL_TEXTS, TAXI_TEXTS, read_table
+from tabloom.sources.snapshots import write_snapshot
 
 RETAIL_PREPARATION = (
     ("drop_duplicates", {}),
@@ -48,10 +51,12 @@ def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     return Imputer.fit(sales, names, "most_frequent").transform(sales)
 
 
-def ordinal_encode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The till records' texts replaced by their positions in sorted order."""
+def ordinal_encode(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The till records' texts replaced by their sorted positions; each value's code is written too."""
     texts = read_table(spark, data_dir, "retail_train").select("row_id", *RETAIL_TEXTS)
-    return OrdinalEncoder.fit(texts, RETAIL_TEXTS).transform(texts)
+    encoder = OrdinalEncoder.fit(texts, RETAIL_TEXTS)
+    write_snapshot(encoder.codes(), f"{output_dir or fresh_folder(spark, 'encoding')}/codes")
+    return encoder.transform(texts)
 
 
 def ordinal_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,10 +64,12 @@ def ordinal_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return OrdinalEncoder.fit(read_table(spark, data_dir, "retail_train"), RETAIL_TEXTS).codes()
 
 
-def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each taxi trip's text columns as a list of 0/1 indicators, with the names of those that are set."""
+def one_hot_encode(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each taxi trip's texts as 0/1 indicators and the names of those set; all names are written too."""
     trips = read_table(spark, data_dir, "taxi_trips")
-    return OneHotEncoder.fit(trips, TAXI_TEXTS).with_indicator_list(trips).select("row_id", "indicators", "active")
+    encoder = OneHotEncoder.fit(trips, TAXI_TEXTS)
+    write_snapshot(encoder.indicator_names(), f"{output_dir or fresh_folder(spark, 'encoding')}/indicators")
+    return encoder.with_indicator_list(trips).select("row_id", "indicators", "active")
 
 
 def one_hot_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,10 +12,12 @@ from tabloom.plans.inputs import all_sales, flat_digits, respondents
 from tabloom.runtime.frames import concurrently, spread
 from tabloom.runtime.storage import checkpoint, fresh_folder
 from tabloom.sources.datasets import PIXEL_COUNT, RETAIL_MEASURES, RETAIL_TEXTS, TRAITS, USER_TRAITS, read_table
+from tabloom.sources.snapshots import write_snapshot
 from tabloom.workflows.profile import write_profile
-from tabloom.workflows.quality import QualityReport
+from tabloom.workflows.quality import STANDARD_SECTIONS, QualityReport, Sections
 
 REGRESSION_DATASETS = ("retail", "diabetes_exams", "taxi_trips", "housing_tracts")
+OVERVIEW_TABLES = ("user_info", "additional_user_info", "taxi_trips")
 # The traits whose box plots are shown.
 BOX_PLOT_TRAITS = (
     "social_energy",
@@ -29,16 +31,19 @@ BOX_PLOT_TRAITS = (
 )
 
 
-def _quality_report(spark: SparkSession, data_dir: str, dataset: str) -> QualityReport:
-    """The findings, first rows and first duplicates of one of the ``REGRESSION_DATASETS``."""
-    return QualityReport(all_sales(spark, data_dir) if dataset == "retail" else read_table(spark, data_dir, dataset))
+def dataset_quality_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, sections: Sections = STANDARD_SECTIONS
+) -> DataFrame:
+    """Size, duplicates, missing values, non-numeric columns and outliers of each regression dataset.
 
-
-def dataset_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size, duplicates, missing values, non-numeric columns and outliers of each regression dataset."""
+    Each dataset's findings are also written, with its first five rows and first five duplicated rows.
+    """
+    folder, chosen = output_dir or fresh_folder(spark, "quality"), dict(sections)
 
     def findings(dataset: str) -> DataFrame:
-        return _quality_report(spark, data_dir, dataset).findings().select(F.lit(dataset).alias("dataset"), "*")
+        table = all_sales(spark, data_dir) if dataset == "retail" else read_table(spark, data_dir, dataset)
+        written = QualityReport(table).write(f"{folder}/{dataset}", chosen)
+        return written.select(F.lit(dataset).alias("dataset"), "*")
 
     return stack(concurrently(spark, findings, REGRESSION_DATASETS))
 
@@ -55,14 +60,33 @@ def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.approximate_profile(sales, data_columns(sales, "row_id"), RETAIL_MEASURES)
 
 
-def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of fully repeated till records, with their members and surplus copies."""
-    return duplicates.repeated_groups(read_table(spark, data_dir, "retail_train"), "row_id")
+def duplicate_groups(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The groups of fully repeated till records, written together with their total members and surplus."""
+    folder, sales = output_dir or fresh_folder(spark, "duplicates"), read_table(spark, data_dir, "retail_train")
+    groups = write_snapshot(duplicates.repeated_groups(sales, "row_id"), f"{folder}/groups")
+    write_snapshot(duplicates.repeat_totals(groups), f"{folder}/totals")
+    return groups
 
 
 def duplicate_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many till records have an equal record, and how many are surplus copies."""
-    return duplicates.repeat_totals(read_table(spark, data_dir, "retail_train"), "row_id")
+    sales = read_table(spark, data_dir, "retail_train")
+    return duplicates.repeat_totals(duplicates.repeated_groups(sales, "row_id"))
+
+
+def table_overviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per input table: shape, missing cells, copies of earlier rows and columns per type."""
+    tables = {name: read_table(spark, data_dir, name) for name in OVERVIEW_TABLES}
+    return stack(
+        profiling.table_overview(table, key=table.columns[0]).select(F.lit(name).alias("table_name"), "*")
+        for name, table in tables.items()
+    )
+
+
+def diabetes_describe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, deviation, extremes and exact quartiles of every diabetes measurement."""
+    exams = read_table(spark, data_dir, "diabetes_exams")
+    return profiling.describe(exams, numeric_columns(exams, "row_id"))
 
 
 def category_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:

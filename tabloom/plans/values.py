@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.functions import arrays, numbers, records, text
+from tabloom.runtime.frames import spread
 from tabloom.sources.datasets import read_table
 
 
 def text_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's length without spaces and its number of lower-case vowels."""
-    return read_table(spark, data_dir, "documents").select(
+    return spread(read_table(spark, data_dir, "documents"), "doc_id").select(
         "doc_id",
         text.length_without_spaces(F.col("text")).alias("length_without_spaces"),
         text.vowel_count(F.col("text")).alias("vowels"),

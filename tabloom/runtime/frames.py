@@ -9,7 +9,7 @@ from typing import TypeVar
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -32,7 +32,7 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
 
 def collect_at_most(frame: DataFrame, limit: int, what: str) -> list[Row]:
     """All rows of a summary that has to be small; a larger one is an error, never a truncated answer."""
-    rows = frame.coalesce(1).take(limit + 1)
+    rows = frame.take(limit + 1)
     if len(rows) > limit:
         raise ValueError(f"More than {limit} {what}")
     return rows
@@ -40,7 +40,13 @@ def collect_at_most(frame: DataFrame, limit: int, what: str) -> list[Row]:
 
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``frame`` on the executors inside the block. Lost blocks are rebuilt from lineage."""
+    """Keep ``frame`` on the executors inside the block. Lost blocks are rebuilt from lineage.
+
+    A cache that the caller made is used and left alone.
+    """
+    if frame.storageLevel != StorageLevel.NONE:
+        yield frame
+        return
     frame.persist()
     try:
         yield frame

@@ -66,7 +66,6 @@ class Scorer:
 ACCURACY = Scorer.of_aggregate("accuracy", accuracy)
 LOG_LOSS = Scorer.of_aggregate("log_loss", lambda: F.avg(row_log_loss()), higher_is_better=False)
 PR_AUC = Scorer.of_area("pr_auc")
-ROC_AUC = Scorer.of_area("roc_auc")
 
 
 def mean_score(scores: Iterable[float | None]) -> float | None:

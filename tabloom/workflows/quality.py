@@ -12,8 +12,10 @@ from pyspark.sql.types import TimestampNTZType, TimestampType
 from tabloom.functions.columns import column, columns_of_type, data_columns, numeric_columns
 from tabloom.operators.cells import cells, nan_to_null, stack
 from tabloom.operators.distributions import box_statistics
-from tabloom.operators.duplicates import first_repeated_rows, repeat_totals
-from tabloom.runtime.frames import concurrently, local_frame
+from tabloom.operators.duplicates import first_repeated_rows, repeat_totals, repeated_groups, repeated_records
+from tabloom.runtime.frames import cached, concurrently, local_frame
+from tabloom.runtime.storage import checkpoint
+from tabloom.sources.snapshots import write_tables
 
 FINDING_SCHEMA = "section string, column_name string, n bigint, example string"
 WHOLE_TABLE = "*"
@@ -22,6 +24,7 @@ SECONDS_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # A section maps a table and the name of its key to rows of column_name with ``n`` or ``example``,
 # or to None if it does not apply.
 Section = Callable[[DataFrame, str], DataFrame | None]
+Sections = Mapping[str, Section] | Iterable[tuple[str, Section]]
 
 
 def total_section(table: DataFrame, key: str) -> DataFrame:
@@ -31,7 +34,8 @@ def total_section(table: DataFrame, key: str) -> DataFrame:
 
 def duplicates_section(table: DataFrame, key: str) -> DataFrame:
     """The number of rows that have an equal row, first ones included."""
-    return repeat_totals(table, key).select(F.lit(WHOLE_TABLE).alias("column_name"), F.col("members").alias("n"))
+    totals = repeat_totals(repeated_groups(table, key))
+    return totals.select(F.lit(WHOLE_TABLE).alias("column_name"), F.col("members").alias("n"))
 
 
 def missing_section(table: DataFrame, key: str) -> DataFrame:
@@ -75,9 +79,7 @@ class QualityReport:
     table: DataFrame
     key: str = "row_id"
 
-    def findings(
-        self, sections: Mapping[str, Section] | Iterable[tuple[str, Section]] = STANDARD_SECTIONS
-    ) -> DataFrame:
+    def findings(self, sections: Sections = STANDARD_SECTIONS) -> DataFrame:
         """The rows of the named sections in the given order. A repeated name replaces the earlier section."""
         spark, chosen = self.table.sparkSession, dict(sections)
         results = concurrently(spark, lambda section: section(self.table, self.key), chosen.values())
@@ -91,3 +93,12 @@ class QualityReport:
     def first_duplicates(self, count: int = 5) -> DataFrame:
         """The first rows that have an equal row; empty if there are none."""
         return first_repeated_rows(self.table, self.key, count)
+
+    def write(self, folder: str, sections: Sections = STANDARD_SECTIONS) -> DataFrame:
+        """Write 'findings', 'first_rows' and 'first_duplicates', and return the findings in order."""
+        # The duplicates section and the sample of duplicates share this grouping.
+        with cached(repeated_records(self.table, self.key)):
+            findings = checkpoint(self.findings(sections))
+            samples = {"first_rows": self.first_rows(), "first_duplicates": self.first_duplicates()}
+            write_tables(self.table.sparkSession, {"findings": findings, **samples}, folder)
+        return findings

@@ -36,8 +36,8 @@ def test_pruned_search_over_many_cells_is_exact_with_a_third_of_copies(spark, me
     table = LabelledTable(local_frame(spark, rows, "id bigint, y int, x array<double>"), "y", "id", "x")
     with settings(spark, {TASK_BYTES_SETTING: 10_000}), table.examples() as examples:
         folded = examples.with_folds()
-        index = NeighbourIndex.for_exact_search(folded, Space(metric))
-        found = dict(index.exact(folded.rows, 7, across_folds=True).select("key", "neighbours.neighbour").collect())
+        index = NeighbourIndex.for_exact_search(folded, Space(metric), 7)
+        found = dict(index.exact(folded.rows, across_folds=True).select("key", "neighbours.neighbour").collect())
         folds = np.array([row.fold for row in folded.rows.orderBy("key").collect()])
     for key, point in enumerate(points):
         others = np.flatnonzero(folds != folds[key])

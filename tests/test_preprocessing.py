@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabloom.operators.chain import Chain, TrainingTable, load_step, register_step, save_step
-from tabloom.operators.preprocessing import Imputer, OneHotEncoder, OrdinalEncoder, StandardScaler, Step
+from tabloom.operators.encoding import OneHotEncoder, OrdinalEncoder
+from tabloom.operators.preprocessing import Imputer, StandardScaler, Step
 from tabloom.plans.preparation import preprocess_fit_apply
 from tabloom.runtime.frames import local_frame
 from tabloom.sources.datasets import RETAIL_FEATURES, RETAIL_TEXTS

@@ -67,7 +67,8 @@ def test_samples_of_rows_and_of_duplicates(degenerate):
 
 def test_the_profile_folder_holds_every_table(spark, tmp_path):
     columns = ["id", "least(id, 6) AS capped", "exp(-least(id, 6)) AS falling", "1 AS same", "'k' AS kind"]
-    written = write_profile(spark.range(10).selectExpr(*columns), "id", ["capped", "falling", "same"], "kind", str(tmp_path))
+    table = spark.range(10).selectExpr(*columns)
+    written = write_profile(table, "id", ["capped", "falling", "same"], "kind", str(tmp_path))
     assert sorted(path.name for path in tmp_path.iterdir()) == sorted(written)
     overview = (10, 4, 0, 3, "bigint(1), double(1), int(1), string(1)")
     assert rows_of(read_snapshot(spark, str(tmp_path / "overview"))) == [overview]
