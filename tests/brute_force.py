@@ -74,8 +74,8 @@ def softmax_optimum(x: np.ndarray, y: np.ndarray, weights: np.ndarray, penalty:
     return planes
 
 
-def svm_dual_bound(x: np.ndarray, signs: np.ndarray, steps: int = 200_000) -> float:
-    """A lower bound on the SVM objective with c = 1, from pairwise ascent on the dual problem."""
+def svm_dual_bound(x: np.ndarray, signs: np.ndarray, enough: float, steps: int = 200_000) -> float:
+    """A lower bound on the SVM objective with c = 1, raised by pairwise ascent on the dual until ``enough``."""
     kernel, alpha, slope = x @ x.T, np.zeros(len(x)), signs.astype(float)
     low, high = np.minimum(signs, 0), np.maximum(signs, 0)
     for _ in range(steps):
@@ -83,7 +83,7 @@ def svm_dual_bound(x: np.ndarray, signs: np.ndarray, steps: int = 200_000) -> fl
         curvature = np.maximum(kernel[up, up] + kernel.diagonal() - 2 * kernel[up], 1e-9)
         down = np.where((alpha > low) & (slope < slope[up]), (slope[up] - slope) ** 2 / curvature, 0).argmax()
         step = min(high[up] - alpha[up], alpha[down] - low[down], (slope[up] - slope[down]) / curvature[down])
-        if step <= 0:
+        if step <= 0 or alpha @ (signs + slope) / 2 > enough:
             break
         alpha[[up, down]] += step, -step
         slope -= step * (kernel[up] - kernel[down])

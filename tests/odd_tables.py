@@ -109,13 +109,13 @@ ADDITIONS = {
 
 
 def write_odd_tables(source: str, target: Path) -> None:
-    """Write each table with its additions under new keys, shuffled and divided among three files."""
+    """Write each table with its additions under new keys at both ends, shuffled into three files."""
     for name in SCHEMAS:
         table = pq.read_table(f"{source}/{name}.parquet")
         rows, key = table.to_pylist(), table.column_names[0]
         added = ADDITIONS[name](rows, table.schema)
         random.Random(0).shuffle(added)
-        rows += [{**row, key: new_key} for new_key, row in enumerate(added, NEW_KEYS)]
+        rows += [{**row, key: (-1) ** number * number} for number, row in enumerate(added, NEW_KEYS)]
         random.Random(1).shuffle(rows)
         folder = target / f"{name}.parquet"
         folder.mkdir()

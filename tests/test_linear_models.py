@@ -62,7 +62,8 @@ def test_linear_svm(spark, respondents, tmp_path):
         used, signs = (~rows.is_test & np.isin(y, (earlier, later))).to_numpy(), np.where(y == earlier, 1, -1)
         weights, _ = brute_force.least_squares(x, margin)
         objective = np.maximum(1 - signs * margin, 0)[used].sum() + weights @ weights / 2
-        assert objective <= 1.002 * brute_force.svm_dual_bound(x[used] - x.mean(axis=0), signs[used])
+        nearly = objective / 1.002
+        assert brute_force.svm_dual_bound(x[used] - x.mean(axis=0), signs[used], nearly) >= nearly
         is_support |= used & (signs * margin <= 1.001)
     assert rows.is_support.tolist() == is_support.tolist()
     reported = read_snapshot(spark, f"{tmp_path}/models/support_vector_machine/support_vectors")
