@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import importlib
 import inspect
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 
@@ -46,6 +47,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.job not in jobs or options.data_dir is None:
         parser.error("give a listed job and its data folder")
 
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tabloom").setLevel(logging.INFO)
     job, folder = jobs[options.job], options.output_dir
     takes_folder = "output_dir" in inspect.signature(job).parameters
     result = job(build_session(), options.data_dir, **({"output_dir": folder} if takes_folder else {}))

@@ -6,6 +6,7 @@ therefore leaves the previous content readable. Old versions are left to the sto
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Mapping
 
@@ -14,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tabloom.runtime.frames import concurrently
 from tabloom.runtime.storage import SharedPath
 
+logger = logging.getLogger(__name__)
+
 VERSION_NAME = re.compile(r"v[0-9]{6}")
 
 
@@ -46,6 +49,7 @@ def write_snapshot(frame: DataFrame, folder: str) -> DataFrame:
     spark = frame.sparkSession
     path = next_snapshot(spark, folder)
     frame.write.parquet(path)
+    logger.info("Wrote %s", path)
     return spark.read.schema(frame.schema).parquet(path)
 
 

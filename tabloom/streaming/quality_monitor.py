@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -17,7 +18,7 @@ class QualityMonitor:
     """A report table in ``folder`` with one row per combination of the ``groups`` expressions.
 
     No record is too late to count, so there is no watermark and the state keeps a 32-byte digest of each
-    distinct record. Long-lived streams should use Spark's RocksDB state store.
+    distinct record. Sessions from ``build_session`` keep that state in RocksDB, off the heap.
     """
 
     def __init__(self, spark: SparkSession, folder: str, groups: Mapping[str, Column]):
@@ -35,7 +36,8 @@ class QualityMonitor:
         rows = nan_to_null(records)
         arrivals = rows.select(*groups, null_count(names).alias("missing"))
         # Deduplicating by digest spreads the state evenly, however large one group is.
-        first_arrivals = rows.select(*groups, _digest(rows, names).alias("digest")).dropDuplicates(["digest"])
+        digests = rows.select(*groups, _digest(rows, names).alias("digest"))
+        first_arrivals = _without_nearby_copies(digests).dropDuplicates(["digest"])
         events = arrivals.unionByName(first_arrivals, allowMissingColumns=True)
         totals = events.groupBy(*self._groups).agg(
             F.count("missing").alias("n_rows"),
@@ -51,6 +53,16 @@ class QualityMonitor:
         return self._report.read()
 
 
+def _without_nearby_copies(rows: DataFrame) -> DataFrame:
+    """The map-side combine that streaming deduplication lacks, so that a hot record floods no task."""
+
+    def distinct(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def _digest(rows: DataFrame, names: list[str]) -> Column:
     """SHA-256 of a record's values. Adding 0 makes the two signed zeros one value."""
     numeric = set(numeric_columns(rows))

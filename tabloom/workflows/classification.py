@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import dataclasses
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any, NamedTuple
@@ -26,6 +27,8 @@ from tabloom.sources.snapshots import write_tables
 from tabloom.tuning.grid import GridSearch
 from tabloom.workflows.results import ResultStore
 
+logger = logging.getLogger(__name__)
+
 # The neighbour settings that the grid search compares, in the order that breaks ties.
 NEIGHBOUR_GRID = {
     "metric": ("euclidean", "manhattan"),
@@ -137,6 +140,7 @@ class Evaluator:
 
     def _train(self, contestant: Contestant) -> tuple[Examples, Model, DataFrame, dict[str, DataFrame]]:
         marked, train = self.split(contestant.holdout)
+        logger.info("Training %s as %s on %d rows", contestant.classifier, contestant.title, train.n_rows)
         model = contestant.classifier.fit(train)
         scored = checkpoint(model.score(marked.rows))
         folder = f"{self.folder}/models/{quote(contestant.title, safe='')}"
