@@ -13,7 +13,7 @@ from typing import NamedTuple, Protocol
 import numpy as np
 
 from tabloom.models.trees.binning import Block
-from tabloom.models.trees.nodes import Trees, scramble, uniform
+from tabloom.models.trees.nodes import LEAF, Trees, scramble, uniform
 
 POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(16)])
 VALUES_PER_STEP = 1 << 16
@@ -151,14 +151,28 @@ class Splits(NamedTuple):
 
 @dataclass
 class Grove:
-    """Trees whose leaves hold class shares, and the impurity that each feature has removed in them."""
+    """Growing trees whose nodes hold class shares.
+
+    ``owners`` and ``depths`` give each node's tree and depth, and ``gains`` the impurity that each feature
+    has removed.
+    """
 
     trees: Trees
+    owners: np.ndarray
+    depths: np.ndarray
     gains: np.ndarray
 
     @classmethod
-    def of_roots(cls, n_roots: int, n_classes: int, width: int) -> Grove:
-        return cls(Trees.of_leaves(np.zeros((n_roots, n_classes), np.float32)), np.zeros(width))
+    def of_roots(cls, roots: Frontier, n_classes: int, width: int) -> Grove:
+        """One single-leaf tree for each node of a frontier."""
+        no_shares = np.zeros((len(roots.nodes), n_classes), np.float32)
+        return cls(Trees.of_leaves(no_shares), roots.trees, roots.depths, np.zeros(width))
+
+    def cut_to(self, n_trees: int, max_depth: float) -> Trees:
+        """The trees as they would have grown under smaller limits; nodes beyond those cast no vote."""
+        beyond = (self.owners >= n_trees) | (self.depths > max_depth)
+        feature = np.where(beyond | (self.depths == max_depth), LEAF, self.trees.feature)
+        return Trees(feature, self.trees.threshold, self.trees.left, self.trees.value * ~beyond[:, None])
 
     def grow_level(self, rule: GrowthRule, frontier: Frontier, measures: NodeMeasures, step: int) -> Frontier:
         """Split the frontier where possible, measuring ``step`` nodes at a time, and return the next one."""
@@ -181,6 +195,8 @@ class Grove:
             scramble(parents.seeds[:, None], np.arange(2)).ravel(),
             sides[:, -1].astype(np.int64),
         )
+        self.owners = np.concatenate([self.owners, children.trees])
+        self.depths = np.concatenate([self.depths, children.depths])
         impure = np.count_nonzero(sides[:, :-1], axis=1) > 1
         has_room = (children.depths < rule.max_depth) & (children.sizes >= 2 * rule.min_leaf)
         return children.subset(impure & has_room)

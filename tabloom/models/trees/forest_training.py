@@ -146,7 +146,7 @@ class Trunks:
             rule, width = self.rules[tile.fit], block.codes.shape[1]
             measures = BlockMeasures(block, rule, *self._branch_roots(tile, block.codes))
             frontier = tile.leaves._replace(nodes=np.arange(len(tile.leaves.nodes)))
-            branches = Grove.of_roots(len(frontier.nodes), len(rule.class_weights), width)
+            branches = Grove.of_roots(frontier, len(rule.class_weights), width)
             step = max(1, CELLS_PER_STEP // max(rule.cells_per_node, width))
             while len(frontier.nodes):
                 frontier = branches.grow_level(rule, frontier, measures, step)
@@ -176,8 +176,8 @@ def _grow_trunk(
     train: Examples, rows: DataFrame, coding: Coding, task_rows: int, max_nodes: int, rule: GrowthRule
 ) -> tuple[Grove, Frontier]:
     """Split all nodes with more than ``task_rows`` rows; return the trunk and the open leaves of the rest."""
-    trunk = Grove.of_roots(rule.n_trees, len(train.classes), train.width)
     frontier, small = Frontier.of_roots(rule, train.n_rows), []
+    trunk = Grove.of_roots(frontier, len(train.classes), train.width)
     step = max(1, CELLS_PER_PASS // max(rule.cells_per_node, 2 * train.width))
     while True:
         small.append(frontier.subset(frontier.sizes <= task_rows))

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import copy
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import cached_property
-from typing import ClassVar, Self
+from typing import ClassVar, NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -163,29 +163,41 @@ class ClassificationTrees(Classifier):
 
     @classmethod
     def out_of_fold(cls, candidates: Sequence[Self], train: Examples) -> DataFrame:
-        """All fits share one shuffle, and branches vote on the held-out rows in the task that grew them."""
-        if len({candidate.max_bins for candidate in candidates}) > 1:
+        """All fits share one shuffle, and branches vote on the held-out rows in the task that grew them.
+
+        Candidates that differ only in their number of trees or their depth are cut from one grown forest.
+        """
+        if len({(type(candidate), candidate.max_bins) for candidate in candidates}) > 1:
             return super().out_of_fold(candidates, train)
-        coding, jobs = candidates[0]._coding(train), fold_jobs(candidates, train)
-        rules = [candidates[number]._rule(train, coding, fold) for number, fold in jobs]
-        trunks, n_classes = Trunks.grow(train, coding, rules), len(train.classes)
+        families, n_classes = _nested_families(candidates), len(train.classes)
+        coding, jobs = candidates[0]._coding(train), fold_jobs(families, train)
+        rules = [families[family].largest._rule(train, coding, fold) for family, fold in jobs]
+        trunks = Trunks.grow(train, coding, rules)
 
         def vote(tile: int, branches: Grove, block: Block) -> pa.Table:
-            number, fold = jobs[trunks.tiles[tile].fit]
+            family, fold = jobs[trunks.tiles[tile].fit]
             keys, labels, folds, codes = (values[block.folds == fold] for values in block)
-            votes = trunks.branch_votes(tile, branches.trees, keys, codes)[:, :n_classes]
-            columns = [np.full_like(folds, number), folds, keys, labels, to_arrow(votes)]
-            return pa.table(columns, ["candidate", "fold", "key", "label", "votes"])
+            tables = []
+            for number, trees in families[family].cut(branches):
+                votes = trunks.branch_votes(tile, trees, keys, codes)[:, :n_classes]
+                columns = [np.full_like(folds, number), folds, keys, labels, to_arrow(votes)]
+                tables.append(pa.table(columns, ["candidate", "fold", "key", "label", "votes"]))
+            return pa.concat_tables(tables)
 
         schema = "candidate int, fold int, key bigint, label int, votes array<double>"
         votes = [trunks.grow_branches(train, vote, schema)]
-        for (number, fold), trunk, rule in zip(jobs, trunks.groves, rules):
-            if trunk.trees.value[trunk.trees.feature == LEAF].any():
-                held_out = train.rows.where(F.col("fold") == fold).withColumn("candidate", F.lit(number))
-                votes.append(_with_votes(held_out, trunk.trees, coding, rule))
+        for (family, fold), trunk, rule in zip(jobs, trunks.groves, rules):
+            for number, trees in families[family].cut(trunk):
+                if trees.value[trees.feature == LEAF].any():
+                    held_out = train.rows.where(F.col("fold") == fold).withColumn("candidate", F.lit(number))
+                    votes.append(_with_votes(held_out, trees, coding, rule))
         voted = stack(votes).groupBy("candidate", "fold", "key", "label").agg(_summed_votes(n_classes))
         return _with_scores(voted, n_classes).select(*OUT_OF_FOLD_COLUMNS)
 
+    @property
+    def depth_limit(self) -> float:
+        return self.max_depth or math.inf
+
     def _coding(self, train: Examples) -> Coding:
         return Coding.raw(train) if self.random_cuts else Coding.by_quantile(train, self.max_bins)
 
@@ -193,7 +205,7 @@ class ClassificationTrees(Classifier):
         return GrowthRule(
             n_trees=self.n_estimators,
             criterion=self.criterion,
-            max_depth=self.max_depth or math.inf,
+            max_depth=self.depth_limit,
             min_leaf=self.min_samples_leaf,
             n_candidates=train.width if self.all_features else math.isqrt(train.width),
             n_bins=2 if self.random_cuts else int(coding.cut_counts.max()) + 1,
@@ -205,6 +217,29 @@ class ClassificationTrees(Classifier):
         )
 
 
+class _Family(NamedTuple):
+    """Candidates, by number, whose forests are all contained in that of the ``largest`` settings."""
+
+    largest: ClassificationTrees
+    members: dict[int, ClassificationTrees]
+
+    def cut(self, grove: Grove) -> Iterator[tuple[int, Trees]]:
+        for number, member in self.members.items():
+            yield number, grove.cut_to(member.n_estimators, member.depth_limit)
+
+
+def _nested_families(candidates: Sequence[ClassificationTrees]) -> list[_Family]:
+    alike: dict[ClassificationTrees, dict[int, ClassificationTrees]] = {}
+    for number, candidate in enumerate(candidates):
+        alike.setdefault(replace(candidate, n_estimators=1, max_depth=None), {})[number] = candidate
+    families = []
+    for members in alike.values():
+        deepest = max(members.values(), key=lambda member: member.depth_limit)
+        most_trees = max(member.n_estimators for member in members.values())
+        families.append(_Family(replace(deepest, n_estimators=most_trees), members))
+    return families
+
+
 @dataclass(frozen=True)
 class DecisionTree(ClassificationTrees):
     """One greedy tree that considers every feature at each node."""

@@ -70,7 +70,7 @@ def test_partitioned_growth_and_shuffled_scoring_change_nothing(spark, clustered
 
 
 def test_shared_folds_equal_separate_fits(spark, clustered):
-    candidates = [ExtraTrees(3, max_depth=1), ExtraTrees(2, max_depth=3, min_samples_leaf=4)]
+    candidates = [ExtraTrees(3, max_depth=1), ExtraTrees(2, max_depth=4), ExtraTrees(2, "entropy", max_depth=2)]
     with examples_of(spark, clustered) as examples:
         folded = examples.with_folds(2)
         separate = Classifier.out_of_fold(candidates, folded).toArrow()
