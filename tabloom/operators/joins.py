@@ -23,10 +23,12 @@ ROW_OVERHEAD_BYTES = 48
 def attach_by_position(frame: DataFrame, other: DataFrame, key: str, position: str) -> DataFrame:
     """Give the k-th row of ``frame`` the columns of the k-th row of ``other``, each in its own key order.
 
-    The result also has k, from 1, as ``position``. Rows beyond the end of ``other`` get null.
+    The result also has k, from 1, as ``position``. Rows beyond the end of ``other`` get null. Only the
+    keys of ``frame`` are sorted.
     """
     attached = with_row_number(other, [key], position).drop(key)
-    return with_row_number(frame, [key], position).join(attached, position, "left")
+    by_key = with_row_number(frame.select(key), [key], position).join(attached, position, "left")
+    return frame.join(by_key, key)
 
 
 def total_bytes(frame: DataFrame) -> Column:

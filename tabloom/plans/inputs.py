@@ -10,6 +10,7 @@ from tabloom.models.examples import LabelledTable
 from tabloom.operators.cells import complete_rows
 from tabloom.operators.joins import attach_by_position
 from tabloom.operators.ordering import with_row_number
+from tabloom.runtime.storage import checkpoint
 from tabloom.sources.datasets import ADDITIONAL_TRAITS, DIGITS, TRAITS, USER_TRAITS, read_table
 
 RUN = ("title", "run_no")
@@ -29,7 +30,7 @@ def all_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     train = read_table(spark, data_dir, "retail_train")
     last_key = train.agg(F.zeroifnull(F.max("row_id"))).first()[0]
     test = submitted_test_sales(spark, data_dir).drop("row_id").withColumnRenamed("position", "row_id")
-    return train.withColumn("row_id", F.col("row_id") - last_key).unionByName(test)
+    return train.withColumn("row_id", F.col("row_id") - last_key).unionByName(checkpoint(test))
 
 
 def respondents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ NON_FINITE = (math.nan, math.inf, -math.inf)
 ODD_TEXTS = (
     *("", " ", "   ", "NA", "null", "ab", " padded ", "Never odd or even", "А роза упала на лапу Азора"),
     *('say "hi", \\ twice', '"', '""', "\\", "line\nbreak", "carriage\rreturn", "both\r\nbreaks", "\n", "#hash"),
-    *("🍨🍨🍨", "é" * 51, "ée", "～", "﻿mark", "tab\tbat", "x" * 9000),
+    *("🍨🍨🍨", "é" * 51, "e\u0301e", "～", "\ufeffmark", "tab\tbat", "x" * 9000),
 )
 ODD_FIELDS = (
     *("", "NA", " NA", '""', '"N/A"', "8d", "1f", "0x10", "Infinity", "1e999", "-1e-999", "٣", "5\n", "\t5"),
@@ -99,7 +99,7 @@ ADDITIONS = {
     "class_scores": _scores,
     "tuning_trials": _trials,
     "digit_images": lambda rows, _: [rows[0], rows[0], {**rows[0], "label": 9}, {**rows[1], "source_set": "test"}],
-    "documents": lambda rows, _: _varied(rows, [{"text": text} for text in (*ODD_TEXTS, None, "Aеёy ")]),
+    "documents": lambda rows, _: _varied(rows, [{"text": text} for text in (*ODD_TEXTS, None, "Aеёy\u00a0")]),
     "customer": lambda rows, _: _varied(rows, [{"c_name": None, "c_nationkey": None, "c_mktsegment": ""}]),
     "orders": lambda rows, _: _varied(rows, [{"o_custkey": None}, {"o_orderpriority": None}, {"o_orderpriority": ""}]),
     "part": lambda rows, _: _varied(

@@ -34,8 +34,8 @@ def test_masking_keeps_the_length(spark):
 
 
 def test_only_lower_case_vowels_count(spark):
-    check(spark, text.vowel_count, {"Aеёy": 3, "é": 0, "é": 1, "": 0, None: None})
-    check(spark, text.length_without_spaces, {"a b\tc ": 5, "  ": 0, None: None})
+    check(spark, text.vowel_count, {"Aеёy": 3, "é": 0, "e\u0301": 1, "": 0, None: None})
+    check(spark, text.length_without_spaces, {"a b\tc\u00a0": 5, "  ": 0, None: None})
 
 
 def test_decimals_are_parsed_strictly(spark):
