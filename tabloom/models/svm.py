@@ -2,7 +2,7 @@
 
 Each pair's plane minimises ``c`` times the summed hinge loss plus half the squared weights. MLlib's solver
 needs hundreds of passes per pair and still stops percents above that minimum. So the hinge is smoothed to a
-softplus of shrinking width (Zhang et al., 2003) and minimised by Newton's method, in a few dozen passes that
+softplus of shrinking softness (Zhang et al., 2003) and minimised by Newton's method, in a few dozen passes that
 all pairs share. Only tables too wide for the Hessians are left to MLlib.
 """
 
@@ -27,11 +27,13 @@ from tabloom.runtime.tasks import to_matrix, to_vector, with_batch_columns
 
 # Every pass measures these multiples of the last Newton step, which saves a pass for the line search.
 STEP_LENGTHS = np.array([0, 1, 0.6, 0.3, 0.15, 0.05, 0.01, 0.001])
-WIDTH_FACTOR = 0.5
-FINAL_WIDTH = 1e-4
-# A width is done when the Newton decrement is below this share of the objective times the width.
+SOFTNESS_FACTOR = 0.5
+FINAL_SOFTNESS = 1e-4
+# The softness shrinks once the Newton decrement is below this share of the objective times the softness.
 DECREMENT_SHARE = 0.5
-MAX_NEWTON_WIDTH = 256
+# Keeps the Hessian invertible while no row is near the margin.
+RIDGE = 1e-6
+MAX_NEWTON_FEATURES = 256
 HESSIAN_CELLS_PER_PASS = 1 << 23
 # Smoothing lets rows on the margin miss 1 by a little.
 SUPPORT_MARGIN = 1.001
@@ -75,7 +77,7 @@ class _PairSearch:
     later: int
     plane: np.ndarray
     step: np.ndarray | float = 0.0
-    width: float = 1.0
+    softness: float = 1.0
     passes: int = 0
 
     @classmethod
@@ -85,10 +87,10 @@ class _PairSearch:
         if present[earlier] and present[later]:
             return cls(earlier, later, plane)
         plane[-1] = CERTAIN_SCORE if present[earlier] else -CERTAIN_SCORE
-        return cls(earlier, later, plane, width=0.0)
+        return cls(earlier, later, plane, softness=0.0)
 
     def is_done(self, max_passes: int) -> bool:
-        return self.width <= FINAL_WIDTH or self.passes >= max_passes
+        return self.softness <= FINAL_SOFTNESS or self.passes >= max_passes
 
     @property
     def trials(self) -> np.ndarray:
@@ -101,24 +103,26 @@ class _PairSearch:
         best = objectives.argmin()
         self.plane, self.passes = self.trials[best], self.passes + 1
         gradient = c * gradients.reshape(len(losses), -1)[best] + penalised * self.plane
-        hessian = c * hessians.reshape(len(losses), len(gradient), -1)[best] + np.diag(penalised + 1e-6)
+        hessian = c * hessians.reshape(len(losses), len(gradient), -1)[best] + np.diag(penalised + RIDGE)
         newton = -np.linalg.solve(hessian, gradient)
+        # If even the shortest trial of a downhill step was worse than standing still, try it much shorter.
         overshot = best == 0 and np.any(self.step) and gradient @ self.step < 0
         self.step = self.step * STEP_LENGTHS[-1] if overshot else newton
-        if -gradient @ newton <= DECREMENT_SHARE * self.width * objectives[best]:
-            self.step, self.width = newton, self.width * WIDTH_FACTOR
+        if -gradient @ newton <= DECREMENT_SHARE * self.softness * objectives[best]:
+            self.step, self.softness = newton, self.softness * SOFTNESS_FACTOR
 
 
 def _smoothed_hinge(batch: pa.RecordBatch, searches: Sequence[_PairSearch]) -> Iterator[np.ndarray]:
     """For each search: the batch's loss, gradient and Hessian at every trial."""
-    points, labels = np.column_stack([to_matrix(batch["features"]), np.ones(len(batch))]), to_vector(batch["label"])
+    points = np.column_stack([to_matrix(batch["features"]), np.ones(len(batch))])
+    labels = to_vector(batch["label"])
     for search in searches:
         signed = np.vstack([points[labels == search.earlier], -points[labels == search.later]])
-        shortfalls = (1 - search.trials @ signed.T) / search.width
+        shortfalls = (1 - search.trials @ signed.T) / search.softness
         pulls = (1 + np.tanh(shortfalls / 2)) / 2
-        yield search.width * np.logaddexp(0, shortfalls).sum(axis=1)
+        yield search.softness * np.logaddexp(0, shortfalls).sum(axis=1)
         yield -pulls @ signed
-        yield np.array([signed.T * bend @ signed for bend in pulls * (1 - pulls) / search.width])
+        yield np.array([signed.T * bend @ signed for bend in pulls * (1 - pulls) / search.softness])
 
 
 @dataclass(frozen=True)
@@ -130,7 +134,7 @@ class LinearSvm(Classifier):
 
     def fit(self, train: Examples) -> PairwiseSvmModel:
         pairs = list(combinations(range(len(train.classes)), 2))
-        if train.width <= MAX_NEWTON_WIDTH:
+        if train.width <= MAX_NEWTON_FEATURES:
             planes = self._newton_planes(train, pairs)
         else:
             solver = LinearSVC(standardization=False, maxIter=self.max_iter)

@@ -120,21 +120,26 @@ def _with_parts(
 ) -> DataFrame:
     """Cut each label's rows, ranked by ``position``, into parts that begin at the ranks ``starts_of`` gives.
 
-    Adds the row's ``_part`` and its label's ``_starts``.
+    Adds the row's ``_part`` and its label's ``_starts``. The number of labels is checked by ``group_spans``.
     """
     group = column(label) if label else F.lit(0)
     values = frame.select(group, position)
     spans = group_spans(values)
     starts = starts_of({span.group: span.n for span in spans.values()})
-    found = values_at_ranks(values, {s: [rank for rank in starts[s.group] if rank < s.n] for s in spans.values()})
+    occupied = {span: [rank for rank in starts[span.group] if rank < span.n] for span in spans.values()}
+    found = values_at_ranks(values, occupied)
+    # A part that begins beyond a label's last row has no threshold, and no row passes it.
     cuts = [(name, ranks, [found.get((name, rank)) for rank in ranks]) for name, ranks in starts.items()]
+
     if len(cuts) == 1:
-        lists = [constant(numbers, "array<bigint>") for numbers in cuts[0][1:]]
-        rows = frame.withColumns(dict(zip(["_starts", "_thresholds"], lists)))
+        ((_, ranks, thresholds),) = cuts
+        rows = frame.withColumn("_starts", constant(ranks, "array<bigint>"))
+        rows = rows.withColumn("_thresholds", constant(thresholds, "array<bigint>"))
     else:
-        schema = f"_label {values.dtypes[0][1]}, _starts array<bigint>, _thresholds array<bigint>"
+        (_, label_type), _ = values.dtypes
+        schema = f"_label {label_type}, _starts array<bigint>, _thresholds array<bigint>"
         one_per_label = local_frame(frame.sparkSession, cuts, schema)
         rows = frame.join(F.broadcast(one_per_label), group.eqNullSafe(F.col("_label")))
     n_starts = max(map(len, starts.values()), default=0)
-    passed = [F.when(position >= F.col("_thresholds")[i], 1).otherwise(0) for i in range(n_starts)]
+    passed = [F.when(position >= F.col("_thresholds")[start], 1).otherwise(0) for start in range(n_starts)]
     return rows.withColumn("_part", sum(passed, F.lit(0))).drop("_label", "_thresholds")

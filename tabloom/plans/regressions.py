@@ -1,4 +1,7 @@
-"""Linear regression jobs for sales, diabetes, taxi prices and home values. All split in file order."""
+"""Linear regression jobs for sales, diabetes, taxi prices and home values. All split in file order.
+
+Each writes its test predictions, its coefficients and the first 50 points of its chart under ``output_dir``.
+"""
 
 from __future__ import annotations
 
@@ -23,23 +26,27 @@ TAXI_STEPS = (FILL_WITH_COMMONEST, ("ordinal_encode", {"columns": TAXI_TEXTS}))
 
 def retail_sales_regression(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Coefficients and test errors of a model of total sales on filled, coded and scaled till records."""
-    run = run_regression(all_sales(spark, data_dir), "total_sales", 0.3, SALES_STEPS, output_dir)
+    sales = all_sales(spark, data_dir)
+    run = run_regression(sales, "total_sales", test_share=0.3, steps=SALES_STEPS, output_dir=output_dir)
     return run.report.drop("train_rows", "test_rows")
 
 
 def diabetes_outcome_regression(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Coefficients and test errors of a model of the diabetes outcome on the raw measurements."""
-    return run_regression(read_table(spark, data_dir, "diabetes_exams"), "outcome", 0.2, (), output_dir).report
+    exams = read_table(spark, data_dir, "diabetes_exams")
+    return run_regression(exams, "outcome", test_share=0.2, steps=[], output_dir=output_dir).report
 
 
 def taxi_price_regression(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Coefficients and test errors of a model of the trip price on filled and coded trips."""
-    return run_regression(read_table(spark, data_dir, "taxi_trips"), "trip_price", 0.25, TAXI_STEPS, output_dir).report
+    trips = read_table(spark, data_dir, "taxi_trips")
+    return run_regression(trips, "trip_price", test_share=0.25, steps=TAXI_STEPS, output_dir=output_dir).report
 
 
 def housing_value_regression(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Actual against predicted home value for every test tract, with the model's test errors."""
-    run = run_regression(read_table(spark, data_dir, "housing_tracts"), "medv", 0.3, (), output_dir)
+    tracts = read_table(spark, data_dir, "housing_tracts")
+    run = run_regression(tracts, "medv", test_share=0.3, steps=[], output_dir=output_dir)
     points = with_row_number(run.predictions, ["row_id"], "point", start=0)
     errors = [F.lit(run.mse).cast("double").alias("mse"), F.lit(run.r2).cast("double").alias("r2")]
     return points.select("row_id", "point", "actual", "predicted", *errors)

@@ -13,7 +13,7 @@ from tabloom.functions.columns import column, columns_of_type, data_columns, num
 from tabloom.operators.cells import cells, nan_to_null, stack
 from tabloom.operators.distributions import box_statistics
 from tabloom.operators.duplicates import first_repeated_rows, repeat_totals, repeated_groups, repeated_records
-from tabloom.runtime.frames import cached, concurrently, local_frame
+from tabloom.runtime.frames import cached, local_frame
 from tabloom.runtime.storage import checkpoint
 from tabloom.sources.snapshots import write_tables
 
@@ -80,11 +80,10 @@ class QualityReport:
     key: str = "row_id"
 
     def findings(self, sections: Sections = STANDARD_SECTIONS) -> DataFrame:
-        """The rows of the named sections in the given order. A repeated name replaces the earlier section."""
-        spark, chosen = self.table.sparkSession, dict(sections)
-        results = concurrently(spark, lambda section: section(self.table, self.key), chosen.values())
-        named = [rows.withColumn("section", F.lit(name)) for name, rows in zip(chosen, results) if rows is not None]
-        return stack([local_frame(spark, [], FINDING_SCHEMA), *named])
+        """Run the named sections in the given order. A repeated name replaces the earlier section."""
+        results = {name: section(self.table, self.key) for name, section in dict(sections).items()}
+        named = [rows.withColumn("section", F.lit(name)) for name, rows in results.items() if rows is not None]
+        return stack([local_frame(self.table.sparkSession, [], FINDING_SCHEMA), *named])
 
     def first_rows(self, count: int = 5) -> DataFrame:
         """The table's first rows."""

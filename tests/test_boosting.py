@@ -103,6 +103,12 @@ def test_constant_features_leave_the_class_shares(spark):
         assert scored.first().probability == pytest.approx([0.75, 0.25])
 
 
+def test_boosted_trees_recognise_personality_types(spark):
+    rows = personality_models.gradient_boosting(spark, data_dir("sf0.01")).toPandas()
+    assert (rows.prediction == rows.label)[rows.is_test].mean() > 0.8
+    np.testing.assert_allclose(np.stack(rows.probability).sum(axis=1), 1)
+
+
 def test_importances_add_up_and_find_the_telling_traits(spark):
     result = personality_models.feature_importances(spark, data_dir("sf0.01")).toPandas()
     assert len(result) == 58

@@ -79,6 +79,15 @@ def test_shared_folds_equal_separate_fits(spark, clustered):
             assert_same_table(ExtraTrees.out_of_fold(candidates, folded).toArrow(), separate)
 
 
+def test_the_rules_of_the_respondents_tree_add_up(spark):
+    nodes = {row.path: row for row in personality_models.decision_tree_rules(spark, data_dir("sf0.01")).collect()}
+    leaves = [node for node in nodes.values() if node.feature is None]
+    for path in nodes.keys() - {leaf.path for leaf in leaves}:
+        assert nodes[path].class_counts == list(np.add(*(nodes[f"{path}.{side}"].class_counts for side in "LR")))
+    assert max(leaf.depth for leaf in leaves) == 3
+    assert sum(max(leaf.class_counts) for leaf in leaves) > 0.75 * nodes["root"].n_rows
+
+
 def test_out_of_bag_accuracy_tracks_test_accuracy(spark):
     rows = personality_models.random_forest_oob(spark, data_dir("sf0.01")).toPandas()
     train, test = rows[~rows.is_test], rows[rows.is_test]

@@ -8,6 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from tabloom.models import svm
 from tabloom.models.examples import LabelledTable
 from tabloom.models.linear import OneVsRestLogistic, SoftmaxRegression
 from tabloom.models.svm import LinearSvm
@@ -87,6 +88,14 @@ def test_cross_validation_of_a_weighted_model(spark, respondents):
         assert row.mean_pr_auc == pytest.approx(np.mean([other.pr_auc for other in report]))
 
 
+def test_wide_tables_get_nearly_the_same_planes_from_mllib(spark, monkeypatch):
+    table = spark.range(60).selectExpr("id", "id % 2 + hash(id) / 2e9 AS x", "id % 2 AS y")
+    with LabelledTable(table, "y", "id").examples() as examples:
+        expected = LinearSvm().fit(examples).planes.weights
+        monkeypatch.setattr(svm, "MAX_NEWTON_FEATURES", 0)
+        np.testing.assert_allclose(LinearSvm(max_iter=30).fit(examples).planes.weights, expected, rtol=0.05)
+
+
 @pytest.mark.parametrize("classifier", [SoftmaxRegression(), OneVsRestLogistic(), LinearSvm()])
 def test_a_class_without_training_rows_is_never_predicted(spark, classifier):
     table = spark.range(12).selectExpr("id", "id % 2 * 10 AS x", "1 AS same", "if(id % 2 = 0, 'b', 'c') AS kind")

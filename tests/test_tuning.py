@@ -18,7 +18,7 @@ from tabloom.tuning.cross_validation import LOG_LOSS, Scorer, fold_report
 from tabloom.tuning.search import Choice, Interval, adaptive_search
 from tabloom.workflows import tuning
 from tabloom.workflows.classification import compare_classifiers, register_classifier
-from tabloom.workflows.results import ALGORITHMS, ResultStore
+from tabloom.workflows.results import ResultStore
 from tests import brute_force
 from tests.support import data_dir, rows_of
 
@@ -78,13 +78,22 @@ def test_the_neighbour_search_scores_equivalent_settings_alike(spark, odd_dir):
     assert (settings.pr_auc.nunique() == 1).all()
 
 
-@pytest.mark.parametrize("model_type", ALGORITHMS)
-def test_a_study_refits_its_best_trial_and_saves_both_results(spark, tmp_path, model_type):
-    columns = ["id", "id % 3 AS y", "id % 3 + hash(id) / 3e9 AS x", "hash(id, 1) AS noise"]
-    table = LabelledTable(spark.range(300).selectExpr(*columns), "y", "id")
-    fits = tuning.run_study(model_type, table, 2, str(tmp_path)).toPandas().set_index("fit")
+@pytest.mark.parametrize(
+    ("job", "model_type", "least_accuracy"),
+    [
+        (digit_studies.digit_logistic_study, "logistic_regression", 0.75),
+        (digit_studies.digit_random_forest_study, "random_forest", 0.75),
+        (digit_studies.digit_decision_tree_study, "decision_tree", 0.5),
+        (digit_studies.digit_extra_trees_study, "extra_trees", 0.75),
+        (digit_studies.digit_second_order_boosting_study, "extreme_gradient_boosting", 0.75),
+        (digit_studies.digit_leafwise_boosting_study, "light_gradient_boosting_machine", 0.75),
+    ],
+)
+def test_a_study_refits_its_best_trial_and_saves_both_results(spark, tmp_path, job, model_type, least_accuracy):
+    fits = job(spark, data_dir("sf0.01"), str(tmp_path), n_trials=2).toPandas().set_index("fit")
     assert fits.index.tolist() == ["default", "trial_0", "trial_1", "tuned"]
-    assert set(fits.train_rows) == {240} and fits.accuracy.isna().tolist() == [False, True, True, False]
+    assert set(fits.train_rows) == {560} and fits.accuracy.isna().tolist() == [False, True, True, False]
+    assert fits.accuracy.min() > least_accuracy
     names = list(tuning.TUNABLE[model_type].space)
     assert fits.loc["tuned", names].equals(fits.loc[fits.pr_auc[1:3].idxmax(), names])
     saved = ResultStore(spark, f"{tmp_path}/results").load().select("title", "pr_auc")
@@ -92,6 +101,13 @@ def test_a_study_refits_its_best_trial_and_saves_both_results(spark, tmp_path, m
     assert read_snapshot(spark, f"{tmp_path}/studies/{model_type}/importances").count() == len(names)
 
 
+def test_the_learning_curve_marks_its_best_stage(spark):
+    curve = digit_studies.early_stopping_cv(spark, data_dir("sf0.01")).toPandas()
+    assert curve.round_no.tolist() == list(range(1, len(curve) + 1))
+    assert curve.index[curve.is_best].tolist() == [curve.pr_auc.argmax()]
+    assert curve.pr_auc.max() > 0.75 and curve.log_loss[curve.pr_auc.argmax()] < curve.log_loss[0]
+
+
 def test_the_default_result_survives_a_stopped_search(spark, tmp_path, monkeypatch):
     def stop(*_):
         raise InterruptedError
