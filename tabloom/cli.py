@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from tabloom import plans
 from tabloom.runtime.session import build_session
+from tabloom.runtime.storage import checkpoint
 from tabloom.sources.snapshots import write_snapshot
 
 # Modules of tabloom.plans that hold no jobs.
@@ -53,5 +54,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     takes_folder = "output_dir" in inspect.signature(job).parameters
     result = job(build_session(), options.data_dir, **({"output_dir": folder} if takes_folder else {}))
     if folder:
-        result = write_snapshot(result, f"{folder}/returned/{options.job}")
+        result = checkpoint(result)
+        write_snapshot(result, f"{folder}/returned/{options.job}")
     result.show(options.rows)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -20,6 +20,7 @@ from tabloom.operators.preprocessing import Step
 # Directions of the correlation matrix with a smaller share of its largest eigenvalue count as dependent.
 RANK_TOLERANCE = 1e-13
 ORIGIN_ROWS = 101
+FIT_SCOPES = ("train", "each")
 
 
 class NotFittedError(RuntimeError):
@@ -49,13 +50,18 @@ class LinearModel(Step):
 class LinearRegression:
     """Regresses ``target`` on all columns, besides the key, that the preprocessing ``steps`` leave.
 
-    Rows without a target are ignored, and so are rows with a feature that no step has filled.
+    Rows without a target are ignored, and so are rows with a feature that no step has filled. Steps are
+    learnt from the training rows. With ``fit_scope="each"`` they are learnt anew from the rows to predict,
+    which reproduces workflows that prepare both sides separately, although their codes may then disagree.
     """
 
-    def __init__(self, target: str, steps: StepList = (), key: str = "row_id"):
+    def __init__(self, target: str, steps: StepList = (), key: str = "row_id", fit_scope: str = "train"):
+        if fit_scope not in FIT_SCOPES:
+            raise ValueError(f"Unknown fit scope {fit_scope!r}; choose from {FIT_SCOPES}")
         self.target = target
         self.steps = steps
         self.key = key
+        self.fit_scope = fit_scope
         self._model: LinearModel | None = None
 
     @property
@@ -65,21 +71,26 @@ class LinearRegression:
         return self._model
 
     def fit(self, train: DataFrame) -> LinearRegression:
-        require_columns(train, [self.key, self.target])
-        labelled = non_finite_to_null(complete_rows(train, [self.target]))
-        chain = Chain.fit(TrainingTable(labelled, self.key, self.target), self.steps)
+        labelled = self._labelled(train)
+        chain = self._fit_steps(labelled)
         prepared = chain.transform(labelled, training=True)
         features = data_columns(prepared, self.key, self.target)
         unusable = sorted(set(features) - set(numeric_columns(prepared)))
         if unusable or not features:
             raise ValueError(f"Numeric features are needed; drop or encode {unusable}")
-        weights, intercept, n_rows = least_squares(prepared, features, self.target)
+        # Taking the few rows before the steps spares them any shuffle of the whole table.
+        few = train.sparkSession.createDataFrame(labelled.limit(ORIGIN_ROWS).toArrow(), labelled.schema)
+        origin = _median_point(chain.transform(few), [*features, self.target])
+        weights, intercept, n_rows = least_squares(prepared, features, self.target, origin)
         self._model = LinearModel(chain, dict(zip(features, weights.tolist())), intercept, n_rows)
         return self
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """(key, actual, predicted) for the rows that have a target and all features."""
-        scored = self.model.transform(complete_rows(rows, [self.target]))
+        model, labelled = self.model, self._labelled(rows)
+        if self.fit_scope == "each":
+            model = replace(model, preprocessing=self._fit_steps(labelled))
+        scored = model.transform(labelled)
         actual = column(self.target).cast("double").alias("actual")
         return scored.select(self.key, actual, "predicted").where(F.col("predicted").isNotNull())
 
@@ -87,24 +98,33 @@ class LinearRegression:
         """One row (n, mse, r2) for the predictions of ``rows``."""
         return regression_errors(self.predict(rows))
 
+    def _labelled(self, rows: DataFrame) -> DataFrame:
+        require_columns(rows, [self.key, self.target])
+        return non_finite_to_null(complete_rows(rows, [self.target]))
 
-def least_squares(rows: DataFrame, features: Sequence[str], target: str) -> tuple[np.ndarray, float, int]:
+    def _fit_steps(self, rows: DataFrame) -> Chain:
+        return Chain.fit(TrainingTable(rows, self.key, self.target), self.steps)
+
+
+def least_squares(
+    rows: DataFrame, features: Sequence[str], target: str, origin: np.ndarray
+) -> tuple[np.ndarray, float, int]:
     """Smallest-norm coefficients, intercept and row count of the complete rows, from one pass over them.
 
-    MLlib's solver is not used because it picks no particular solution when features are dependent.
+    MLlib's solver is not used because it picks no particular solution when features are dependent. The
+    ``origin`` is any point among the data; it keeps sums of products small and has no other effect.
     """
     points = rows.select(F.array(*[column(name).cast("double") for name in [*features, target]]))
-    n_rows, means, products = scatter(points, _typical_point(points))
+    n_rows, means, products = scatter(points, origin)
     if not n_rows:
         raise ValueError("No complete row to train on")
     weights = _smallest_norm_solution(products[:-1, :-1], products[:-1, -1])
     return weights, float(means[-1] - means[:-1] @ weights), n_rows
 
 
-def _typical_point(points: DataFrame) -> np.ndarray:
-    """An origin among the data. It keeps sums of products small and has no other effect on the fit."""
-    some = pd.DataFrame([point for (point,) in points.take(ORIGIN_ROWS)], dtype=float)
-    return np.nan_to_num(some.median().to_numpy(), posinf=0, neginf=0)
+def _median_point(few_rows: DataFrame, names: Sequence[str]) -> np.ndarray:
+    table = pd.DataFrame(few_rows.select(*map(column, names)).collect(), columns=names, dtype=float)
+    return table.median().fillna(0).to_numpy()
 
 
 def _smallest_norm_solution(gram: np.ndarray, moments: np.ndarray) -> np.ndarray:

@@ -20,7 +20,7 @@ from tabloom.runtime.tasks import to_vector
 NEGLIGIBLE_SHARE = 0.1
 IMPORTANCE_SCHEMA = "feature string, importance double, place int, running_sum double, is_important boolean"
 NODE_SCHEMA = """path string, depth int, feature string, threshold double, n_rows bigint,
-    class_counts array<bigint>, gini double, prediction int"""
+    class_counts array<bigint>, gini double, prediction {class_type}"""
 
 
 def importance_table(spark: SparkSession, names: Sequence[str], gains: np.ndarray) -> DataFrame:
@@ -59,8 +59,8 @@ def node_table(tree: Trees, coding: Coding, train: Examples, class_weights: np.n
         if feature != LEAF:
             rule = train.feature_names[feature], float(coding.cuts[feature][int(tree.threshold[node])])
         gini = float(1 - np.square(counts[node] / n_rows).sum())
-        prediction = int(np.argmax(counts[node] * class_weights))
+        prediction = train.classes[np.argmax(counts[node] * class_weights)]
         return path, path.count("."), *rule, n_rows, counts[node].tolist(), gini, prediction
 
-    nodes = local_frame(train.rows.sparkSession, [describe(*entry) for entry in paths.items()], NODE_SCHEMA)
-    return nodes.withColumn("prediction", train.class_name(nodes.prediction))
+    nodes = sorted(describe(node, path) for node, path in paths.items())
+    return local_frame(train.rows.sparkSession, nodes, NODE_SCHEMA.format(class_type=train.class_type))

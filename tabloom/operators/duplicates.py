@@ -45,5 +45,8 @@ def first_repeated_rows(frame: DataFrame, key: str, count: int = 5) -> DataFrame
     record = F.struct(*map(column, data_columns(frame, key)))
     # The first rows can only belong to the groups that begin first, which bounds the broadcast.
     earliest = repeated_records(frame, key).orderBy(f"_group.first_{key}").limit(count)
+    # Their first and last members are repeated rows themselves, which bounds the keys worth reading.
+    known = sorted(member for (group,) in earliest.select("_group").collect() for member in group[:2])
+    early_rows = nan_to_null(frame.where(F.col(key) <= max(known[:count], default=None)))
     wanted = F.broadcast(earliest.select(record.alias("_record")))
-    return nan_to_null(frame).join(wanted, record == F.col("_record"), "left_semi").orderBy(key).limit(count)
+    return early_rows.join(wanted, record == F.col("_record"), "left_semi").orderBy(key).limit(count)

@@ -57,7 +57,8 @@ def lookup(
     if measured_bytes <= broadcast_bytes(rows.sparkSession):
         return rows.join(F.broadcast(entries), list(on), "left")
 
-    key_hash = F.xxhash64(*map(column, on))
+    # Both sides must agree on which keys are hot, and a hash depends on its argument's type.
+    key_hash = F.xxhash64(*[column(name).try_cast(dictionary.schema[name].dataType) for name in on])
     hottest = dictionary.select("frequency", key_hash).orderBy(F.desc("frequency")).take(HOT_KEYS)
     is_hot = key_hash.isin([hashed for _, hashed in hottest]) | column(on[0]).isNull()
     lanes = F.when(is_hot, HOT_KEY_LANES).otherwise(1)

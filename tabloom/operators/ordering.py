@@ -61,8 +61,17 @@ def with_running_totals(
     return joined.withColumns(shifted).drop("_slice", *carries.columns)
 
 
-def first_rows(frame: DataFrame, key: str, count: int, name: str = "place", start: int = 1) -> DataFrame:
-    """The ``count`` rows with the smallest key, numbered from ``start``. Nothing else is sorted."""
+def first_rows(frame: DataFrame, key: str, count: int) -> DataFrame:
+    """The ``count`` rows with the smallest unique key, in order.
+
+    Only the key is read in full; the other columns are read where Parquet statistics allow such a key.
+    """
+    smallest = [value for (value,) in frame.select(key).orderBy(key).take(count)]
+    return frame.where(F.col(key) <= max(smallest, default=None)).orderBy(key).limit(count)
+
+
+def numbered_first_rows(frame: DataFrame, key: str, count: int, name: str, start: int = 1) -> DataFrame:
+    """The ``count`` rows with the smallest key, numbered from ``start``, from one pass over a narrow table."""
     ordered_record = F.struct(F.col(key), F.struct("*").alias("record"))
     top = frame.orderBy(key).limit(count).agg(F.sort_array(F.collect_list(ordered_record)).alias("top"))
     return top.select(F.posexplode("top.record")).select((F.col("pos") + start).alias(name), "col.*")

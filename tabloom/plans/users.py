@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from tabloom.functions.numbers import two_bands
 from tabloom.functions.records import to_json_record
-from tabloom.operators.ordering import first_rows
+from tabloom.operators.ordering import numbered_first_rows
 from tabloom.sources.datasets import read_table
 
 
 def user_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four columns of the ten users with the smallest ids."""
-    users = read_table(spark, data_dir, "user_info")
-    return first_rows(users.select("id", "personality_type", "deep_reflection", "created_at"), "id", 10)
+    users = read_table(spark, data_dir, "user_info").select("id", "personality_type", "deep_reflection", "created_at")
+    return numbered_first_rows(users, "id", 10, "place")
 
 
 def user_habits_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,7 +48,8 @@ def write_snapshot(frame: DataFrame, folder: str) -> DataFrame:
     """Make ``frame`` the folder's content, as Parquet, and return the written table."""
     spark = frame.sparkSession
     path = next_snapshot(spark, folder)
-    frame.write.parquet(path)
+    # A local relation is a small summary; in a single file it keeps its order.
+    (frame.coalesce(1) if frame.isLocal() else frame).write.parquet(path)
     logger.info("Wrote %s", path)
     return spark.read.schema(frame.schema).parquet(path)
 

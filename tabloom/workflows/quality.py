@@ -13,6 +13,7 @@ from tabloom.functions.columns import column, columns_of_type, data_columns, num
 from tabloom.operators.cells import cells, nan_to_null, stack
 from tabloom.operators.distributions import box_statistics
 from tabloom.operators.duplicates import first_repeated_rows, repeat_totals, repeated_groups, repeated_records
+from tabloom.operators.ordering import first_rows
 from tabloom.runtime.frames import cached, local_frame
 from tabloom.runtime.storage import checkpoint
 from tabloom.sources.snapshots import write_tables
@@ -53,7 +54,7 @@ def non_numeric_section(table: DataFrame, key: str) -> DataFrame | None:
     timestamps = columns_of_type(table, TimestampNTZType | TimestampType)
     texts = {name: column(name).cast("string") for name in names}
     texts.update({name: texts[name].substr(1, len(SECONDS_FORMAT)) for name in timestamps})
-    first_row = table.orderBy(key).limit(1).agg(*[F.first(text).alias(name) for name, text in texts.items()])
+    first_row = first_rows(table, key, 1).agg(*[F.first(text).alias(name) for name, text in texts.items()])
     return cells(first_row, names).withColumnRenamed("value", "example")
 
 
@@ -87,7 +88,7 @@ class QualityReport:
 
     def first_rows(self, count: int = 5) -> DataFrame:
         """The table's first rows."""
-        return self.table.orderBy(self.key).limit(count)
+        return first_rows(self.table, self.key, count)
 
     def first_duplicates(self, count: int = 5) -> DataFrame:
         """The first rows that have an equal row; empty if there are none."""

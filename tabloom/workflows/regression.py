@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from tabloom.models.regression import LinearModel, LinearRegression
 from tabloom.operators.chain import StepList
 from tabloom.operators.metrics import regression_errors
-from tabloom.operators.ordering import first_rows
+from tabloom.operators.ordering import numbered_first_rows
 from tabloom.operators.splits import split_at_random, split_in_order
 from tabloom.runtime.frames import local_frame
 from tabloom.runtime.storage import fresh_folder
@@ -44,8 +44,9 @@ def run_regression(
     output_dir: str | None = None,
     key: str = "row_id",
     split_type: str = "ordered",
+    fit_scope: str = "train",
 ) -> RegressionRun:
-    """Fit ``target`` on the training rows, learning the ``steps`` from them alone, and test on the rest."""
+    """Fit the ``steps`` and a :class:`LinearRegression` of ``target`` on the training rows, and test it."""
     if split_type not in SPLITS:
         raise ValueError(f"Unknown split type {split_type!r}; choose from {list(SPLITS)}")
     spark = table.sparkSession
@@ -53,7 +54,7 @@ def run_regression(
     marked = SPLITS[split_type](table, key, test_share)
     train, test = marked.where("NOT is_test").drop("is_test"), marked.where("is_test").drop("is_test")
 
-    regression = LinearRegression(target, steps, key).fit(train)
+    regression = LinearRegression(target, steps, key, fit_scope).fit(train)
     model = regression.model
     predictions = write_snapshot(regression.predict(test), f"{folder}/predictions")
     test_rows, mse, r2 = regression_errors(predictions).first()
@@ -61,6 +62,6 @@ def run_regression(
     terms = [(*term, model.train_rows, test_rows, mse, r2) for term in model.terms()]
     summaries = {
         "report": local_frame(spark, terms, REPORT_SCHEMA),
-        "chart": first_rows(predictions, key, CHART_POINTS, "point", start=0).drop(key),
+        "chart": numbered_first_rows(predictions, key, CHART_POINTS, "point", start=0).drop(key),
     }
     return RegressionRun(model, mse, r2, predictions, **write_tables(spark, summaries, folder))

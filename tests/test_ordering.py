@@ -68,7 +68,7 @@ def test_a_lookup_too_large_to_broadcast_salts_hot_and_null_keys(spark):
     rows = spark.range(6000).withColumn("word", F.expr("CASE id % 3 WHEN 0 THEN 1 WHEN 1 THEN id END"))
     dictionary = rows.dropna().groupBy("word").agg(F.count("*").alias("frequency"), F.min("id").alias("first"))
     with settings(spark, {BROADCAST_BYTES_SETTING: 0}):
-        joined = lookup(rows, dictionary, ["word"])
+        joined = lookup(rows.withColumn("word", rows.word.cast("int")), dictionary, ["word"])
         expected = [(key, [0, 0 if key == 1 else key, None][key % 3]) for key in range(6000)]
         assert rows_of(joined.select("id", "first")) == expected
         assert "Broadcast" not in plan_of(joined)

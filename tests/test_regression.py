@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tabloom.models.regression import LinearRegression, NotFittedError, least_squares
+from tabloom.models.regression import LinearRegression, NotFittedError
 from tabloom.plans import regressions
 from tabloom.sources.datasets import RETAIL_FEATURES
 from tabloom.workflows.regression import run_regression
@@ -70,7 +70,8 @@ def test_dependent_features_get_the_smallest_norm_solution(spark):
     table = pd.DataFrame(random.integers(0, 99, (300, 2)) + [10**6, 0], columns=["a", "b"]).astype(float)
     table = table.assign(triple=3 * table.a, total=table.a + table.b, same=0.5)
     y = 2 * table.a - table.b + random.normal(size=300)
-    weights, intercept, _ = least_squares(spark.createDataFrame(table.assign(y=y)).repartition(5), list(table), "y")
+    rows = spark.createDataFrame(table.assign(y=y, row_id=table.index)).repartition(5)
+    *weights, intercept = dict(LinearRegression("y").fit(rows).model.terms()).values()
     expected_weights, expected_intercept = brute_force.least_squares(table.to_numpy() - table.iloc[0].to_numpy(), y)
     np.testing.assert_allclose(weights, expected_weights, atol=1e-9)
     assert intercept == pytest.approx(expected_intercept - table.iloc[0] @ expected_weights, abs=1e-3)
@@ -86,6 +87,14 @@ def test_test_rows_never_change_the_model(spark):
     assert [point[:2] for point in rows_of(runs[0].chart)] == [(n, (140 + n) % 7 * 2) for n in range(50)]
 
 
+def test_steps_can_be_learnt_separately_on_each_side(spark):
+    train = spark.range(5).selectExpr("id AS row_id", "id AS x", "id AS y")
+    shifted = train.withColumn("x", train.x + 100)
+    for scope, mse in {"train": 100**2, "each": 0}.items():
+        regression = LinearRegression("y", [("standard_scale", {})], fit_scope=scope).fit(train)
+        assert regression.evaluate(shifted).first().mse == pytest.approx(mse)
+
+
 def test_misuse_is_refused(spark):
     table = spark.range(9).selectExpr("id AS row_id", "string(id) AS word", "id AS y")
     for use in (LinearRegression("y").predict, LinearRegression("y").evaluate):
