@@ -13,7 +13,8 @@ WITH kinds AS (
         count(*) FILTER (kind = 'other') AS n_other
     FROM kinds GROUP BY column_no
 ), header AS (
-    SELECT arg_min(csv_line, line_no) FROM personality_csv WHERE starts_with(csv_line, 'personality_type,')
+    SELECT arg_min(csv_line, line_no) FROM personality_csv
+    WHERE starts_with(csv_line, 'personality_type,') AND len(string_split(csv_line, ',')) = 30
 )
 SELECT column_no, string_split((FROM header), ',')[column_no] AS column_name,
     CASE WHEN n_other > 0 THEN 'string' WHEN n_integer > 0 AND n_decimal = 0 THEN 'bigint' ELSE 'double'
