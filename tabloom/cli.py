@@ -33,6 +33,7 @@ def available_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """List the jobs, or run one and print the start of its result."""
     jobs = available_jobs()
     parser = argparse.ArgumentParser(prog="tabloom", description="Run a job, or list all jobs.")
     parser.add_argument("job", nargs="?", help="the job to run; leave it out to list them")

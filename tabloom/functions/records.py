@@ -51,7 +51,8 @@ def _last_per_key(members: Column) -> Column:
 
 
 def _typed_member(entry: Column) -> Column:
-    value, after_mark = entry["value"], F.lit(len(TEXT_MARK) + 1)
+    value = entry["value"]
+    after_mark = F.lit(len(TEXT_MARK) + 1)
     # A number beyond the range of doubles arrives as a quoted infinity.
     number = F.btrim(value, F.lit('"')).try_cast("double")
     return F.struct(

@@ -69,10 +69,12 @@ def score_held_out(
     predictors: Mapping[tuple[int, int], Callable[[np.ndarray], np.ndarray]],
 ) -> DataFrame:
     """Out-of-fold scores from one pass, given each fold job's function from features to probabilities."""
-    n_candidates, n_classes = 1 + max(number for number, _ in predictors), len(train.classes)
+    n_candidates = 1 + max(number for number, _ in predictors)
+    n_classes = len(train.classes)
 
     def predict(batch: pa.RecordBatch) -> list[np.ndarray]:
-        features, folds = read_features(batch), to_vector(batch["fold"])
+        features = read_features(batch)
+        folds = to_vector(batch["fold"])
         probabilities = np.zeros((len(batch), n_candidates, n_classes))
         for (number, fold), predictor in predictors.items():
             probabilities[folds == fold, number] = predictor(features[folds == fold])
@@ -106,6 +108,7 @@ class PriorModel(Model):
 
     @property
     def guess(self) -> int:
+        """The first of the commonest classes."""
         return self.priors.index(max(self.priors))
 
     def score(self, rows: DataFrame) -> DataFrame:

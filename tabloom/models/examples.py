@@ -38,6 +38,7 @@ class Examples:
 
     @property
     def width(self) -> int:
+        """The number of features."""
         return len(self.feature_names)
 
     @cached_property
@@ -71,6 +72,7 @@ class Examples:
         return constant(list(self.classes), f"array<{self.class_type}>")[number]
 
     def where(self, condition: Column | str) -> Examples:
+        """The examples that meet a condition."""
         return dataclasses.replace(self, rows=self.rows.where(condition))
 
     def with_holdout(
@@ -117,7 +119,8 @@ class LabelledTable:
             vector = column(self.features)
         else:
             names = require_columns(table, self.features or data_columns(table, self.key, self.target))
-            table, vector = complete_rows(table, names), F.array(*map(column, names)).cast("array<double>")
+            table = complete_rows(table, names)
+            vector = F.array(*map(column, names)).cast("array<double>")
         chosen = table.select(column(self.key).cast("bigint"), column(self.target), vector)
         with cached(spread(chosen.toDF("key", "target", "features").dropna(), "key")) as rows:
             classes, width = self._classes_and_width(rows)
@@ -129,7 +132,8 @@ class LabelledTable:
     def _classes_and_width(self, rows: DataFrame) -> tuple[tuple, int]:
         distinct = rows.select("target", F.array_size("features")).distinct()
         shapes = collect_at_most(distinct, MAX_CLASSES, "classes")
-        targets, widths = {target for target, _ in shapes}, {width for _, width in shapes}
+        targets = {target for target, _ in shapes}
+        widths = {width for _, width in shapes}
         classes = tuple(self.classes or sorted(targets))
         if len(widths) != 1:
             raise ValueError(f"Examples with one number of features are needed, found {sorted(widths)}")

@@ -65,7 +65,8 @@ def fit_binary_planes(
 
     def fit(side: tuple[int, list[int]]) -> np.ndarray:
         positive, negatives = side
-        n_positive, n_negative = int(sizes[positive]), int(sizes[negatives].sum())
+        n_positive = int(sizes[positive])
+        n_negative = int(sizes[negatives].sum())
         if not n_positive or not n_negative:
             return np.append(np.zeros(train.width), CERTAIN_SCORE if n_positive else -CERTAIN_SCORE)
         rows = vectors.where(F.col("label").isin(positive, *negatives))
@@ -112,14 +113,17 @@ class SoftmaxRegression(Classifier):
 
     @classmethod
     def out_of_fold(cls, candidates: Sequence[Self], train: Examples) -> DataFrame:
-        jobs, spark, vectors = fold_jobs(candidates, train), train.rows.sparkSession, _vectors(train)
+        jobs = fold_jobs(candidates, train)
+        spark = train.rows.sparkSession
+        vectors = _vectors(train)
         models = concurrently(spark, lambda job: candidates[job[0]]._fit(train, vectors, job[1]), jobs)
         predictors = {job: model.probabilities for job, model in zip(jobs, models)}
         return score_held_out(train, lambda batch: to_matrix(batch["features"]), predictors)
 
     def _fit(self, train: Examples, vectors: DataFrame, held_out: int) -> SoftmaxModel:
         """Classes without training rows are kept from the solver and get a negligible probability."""
-        sizes, weights = train.class_sizes(held_out), train.class_weights(self.balanced, held_out)
+        sizes = train.class_sizes(held_out)
+        weights = train.class_weights(self.balanced, held_out)
         present = sizes > 0
         planes = Planes(np.zeros((len(sizes), train.width)), np.where(present, 0.0, -CERTAIN_SCORE))
         if present.sum() > 1:

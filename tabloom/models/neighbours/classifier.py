@@ -136,6 +136,7 @@ class FoldNeighbours:
 
 
 def _deviations(train: Examples) -> np.ndarray:
+    """Each feature's population deviation, or 1 if it is constant."""
     summary = Summarizer.metrics("variance", "min", "max").summary(array_to_vector(F.col("features")))
     variance, low, high = (vector.toArray() for vector in train.rows.agg(summary).first()[0])
     return np.where(low < high, np.sqrt(variance * (train.n_rows - 1) / train.n_rows), 1.0)

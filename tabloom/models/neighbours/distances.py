@@ -79,7 +79,8 @@ def nearest(queries: Points, rows: Points, k: int, metric: str) -> tuple[np.ndar
     The screen only rules rows out; every row that it cannot is measured in double precision.
     """
     screen, found = Screen(rows.values, metric), []
-    step, last = max(1, VALUES_PER_STEP // len(rows.keys)), min(k, len(rows.keys)) - 1
+    step = max(1, VALUES_PER_STEP // len(rows.keys))
+    last = min(k, len(rows.keys)) - 1
     for start in range(0, len(queries.keys), step):
         lower, upper = screen.bounds(queries.values[start : start + step])
         barred = queries.folds[start : start + step, None] == rows.folds

@@ -82,19 +82,23 @@ class Cells:
         return len(self.centres)
 
     def distances(self, rows: Rows) -> np.ndarray:
+        """The distance of each row (one per line) to each centre."""
         return distance_matrix(self.space.coordinates(rows), self.centres, self.space.metric)
 
     def own_cells(self, rows: Rows) -> np.ndarray:
+        """The number of each row's nearest centre."""
         return self.distances(rows).argmin(axis=1).astype(np.int32)
 
     def with_own_cell(self, rows: DataFrame) -> DataFrame:
+        """Add the ``cell`` that each row lies in."""
         if len(self) == 1:
             return rows.withColumn("cell", F.lit(0))
         return with_batch_columns(rows, lambda batch: [self.own_cells(batch)], "cell int")
 
     def within_reach(self, queries: Rows) -> np.ndarray:
         """By query and cell: whether a cell besides the query's own may hold a row within its ``reach``."""
-        distances, own_cell = self.distances(queries), to_vector(queries["cell"])
+        distances = self.distances(queries)
+        own_cell = to_vector(queries["cell"])
         own = distances[np.arange(len(queries)), own_cell, None]
         slack = PRUNING_SLACK * distances.max(axis=1, keepdims=True)
         least = (distances - own - slack) / 2
@@ -107,6 +111,7 @@ class Cells:
 
 
 def _cell_totals(batch: pa.RecordBatch, cells: Cells) -> list[np.ndarray]:
+    """A batch's summed coordinates and row count per cell."""
     membership = cells.own_cells(batch) == np.arange(len(cells))[:, None]
     return [membership @ cells.space.coordinates(batch), membership.sum(axis=1)]
 
@@ -135,7 +140,8 @@ class NeighbourIndex:
     """
 
     def __init__(self, stored: Examples, space: Space, k: int, n_cells: int):
-        self._cells, self._k = Cells.fit(stored, space, n_cells), k
+        self._cells = Cells.fit(stored, space, n_cells)
+        self._k = k
         self._tile_rows = stored.rows_per_task(COORDINATE_BYTES)
         self._rows = self._cells.with_own_cell(_without_surplus_copies(stored, k))
         self._sizes = np.array([stored.n_rows])
@@ -170,7 +176,10 @@ class NeighbourIndex:
     def approximate(self, queries: DataFrame, recall: float) -> DataFrame:
         """Near rows for each query, from as many cells as a sample of the queries needs for the ``recall``."""
         queries = queries.select("key", F.lit(NO_FOLD).alias("fold"), "features")
-        cells, sizes, k, probes = self._cells, self._sizes, self._k, self._probes_needed(queries, recall)
+        cells = self._cells
+        sizes = self._sizes
+        k = self._k
+        probes = self._probes_needed(queries, recall)
 
         def nearest_cells(batch: Rows) -> np.ndarray:
             order = cells.distances(batch).argsort(axis=1, kind="stable")
@@ -199,10 +208,12 @@ class NeighbourIndex:
         return 1 + int(np.quantile(np.concatenate(needed), recall, method="higher"))
 
     def _matches(self, visitors: DataFrame) -> DataFrame:
+        """For queries sent to a ``cell``, their best rows in each of its tiles."""
         match = partial(self._cells.space.matches, self._k)
         return apply_to_pairings(visitors, self._rows, self._sizes, self._tile_rows, match, MATCH_SCHEMA)
 
     def _best(self, matches: DataFrame) -> DataFrame:
+        """Each query's best matches, as one sorted list."""
         nearest_first = Window.partitionBy("key").orderBy("distance", "neighbour")
         top = matches.withColumn("place", F.row_number().over(nearest_first)).where(F.col("place") <= self._k)
         neighbour = F.struct("distance", "neighbour", "label", "cell")

@@ -66,6 +66,7 @@ class LinearRegression:
 
     @property
     def model(self) -> LinearModel:
+        """The fitted model; asking for it before training is an error."""
         if self._model is None:
             raise NotFittedError("Call fit() before predicting or evaluating")
         return self._model

@@ -55,7 +55,8 @@ class PairwiseSvmModel(Model):
         ballots = np.eye(self.n_classes)
 
         def predict(batch: pa.RecordBatch) -> list[np.ndarray]:
-            margins, labels = self.planes(to_matrix(batch["features"])), to_vector(batch["label"])[:, None]
+            margins = self.planes(to_matrix(batch["features"]))
+            labels = to_vector(batch["label"])[:, None]
             votes = (margins > 0) @ ballots[earlier] + (margins <= 0) @ ballots[later]
             toward_own = np.select([labels == earlier, labels == later], [margins, -margins], np.inf)
             within_margin = (toward_own <= SUPPORT_MARGIN).any(axis=1)
@@ -83,7 +84,8 @@ class _PairSearch:
     @classmethod
     def starting(cls, earlier: int, later: int, train: Examples) -> _PairSearch:
         """A search from the zero plane, or a finished one if a class has no training rows."""
-        plane, present = np.zeros(train.width + 1), train.class_sizes() > 0
+        plane = np.zeros(train.width + 1)
+        present = train.class_sizes() > 0
         if present[earlier] and present[later]:
             return cls(earlier, later, plane)
         plane[-1] = CERTAIN_SCORE if present[earlier] else -CERTAIN_SCORE
@@ -94,6 +96,7 @@ class _PairSearch:
 
     @property
     def trials(self) -> np.ndarray:
+        """The planes that the next pass measures, one per step length."""
         return self.plane + STEP_LENGTHS[:, None] * self.step
 
     def advance(self, c: float, losses: np.ndarray, gradients: np.ndarray, hessians: np.ndarray) -> None:
@@ -101,7 +104,8 @@ class _PairSearch:
         penalised = np.append(np.ones(len(self.plane) - 1), 0)
         objectives = c * losses + np.square(self.trials) @ penalised / 2
         best = objectives.argmin()
-        self.plane, self.passes = self.trials[best], self.passes + 1
+        self.plane = self.trials[best]
+        self.passes = self.passes + 1
         gradient = c * gradients.reshape(len(losses), -1)[best] + penalised * self.plane
         hessian = c * hessians.reshape(len(losses), len(gradient), -1)[best] + np.diag(penalised + RIDGE)
         newton = -np.linalg.solve(hessian, gradient)
@@ -109,7 +113,8 @@ class _PairSearch:
         overshot = best == 0 and np.any(self.step) and gradient @ self.step < 0
         self.step = self.step * STEP_LENGTHS[-1] if overshot else newton
         if -gradient @ newton <= DECREMENT_SHARE * self.softness * objectives[best]:
-            self.step, self.softness = newton, self.softness * SOFTNESS_FACTOR
+            self.step = newton
+            self.softness = self.softness * SOFTNESS_FACTOR
 
 
 def _smoothed_hinge(batch: pa.RecordBatch, searches: Sequence[_PairSearch]) -> Iterator[np.ndarray]:
@@ -142,6 +147,7 @@ class LinearSvm(Classifier):
         return PairwiseSvmModel(planes, len(train.classes))
 
     def _newton_planes(self, train: Examples, pairs: Sequence[tuple[int, int]]) -> Planes:
+        """Advance the pairs' searches together, as many per pass as their Hessians allow."""
         searches = [_PairSearch.starting(*pair, train) for pair in pairs]
         per_pass = HESSIAN_CELLS_PER_PASS // (len(STEP_LENGTHS) * (train.width + 1) ** 2)
         n_tasks = train.partitions_for(CELLS_PER_TASK // len(STEP_LENGTHS))

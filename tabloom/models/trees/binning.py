@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from typing import NamedTuple
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,9 @@ TOTAL_BINS = 16_384
 CUT_SAMPLE_ROWS = 50_000
 FEATURES_PER_TILE = 128
 
+# The batches of a search ask for the same cuts of the same examples again and again.
+_known_cuts: WeakKeyDictionary[Examples, dict[int, list[np.ndarray]]] = WeakKeyDictionary()
+
 
 class Block(NamedTuple):
     """Coded rows held by one task."""
@@ -54,21 +58,14 @@ class Coding:
         bins = max_bins or int(np.clip(TOTAL_BINS // train.width, MIN_BINS, MAX_BINS))
         if not 2 <= bins <= MAX_BINS:
             raise ValueError(f"max_bins must be between 2 and {MAX_BINS}, not {bins}")
-        step = min(FEATURES_PER_TILE, math.ceil(train.width / core_count(train.rows.sparkSession)))
-        slices = [F.slice("features", first + 1, step) for first in range(0, train.width, step)]
-        sample = train.rows.where(uniform_draw("key") * train.n_rows <= CUT_SAMPLE_ROWS)
-
-        def find_cuts(tile: int, table: pa.Table) -> pa.Table:
-            cuts = [_quantile_cuts(values, bins) for values in to_matrix(table["values"]).T]
-            features = range(tile * step, tile * step + len(cuts))
-            return pa.table({"feature": features, "cuts": pa.array(cuts, pa.list_(pa.float64()))})
-
-        tiles = sample.select(F.posexplode(F.array(*slices)).alias("tile", "values"))
-        found = apply_to_tiles(tiles, len(slices), find_cuts, "feature bigint, cuts array<double>").collect()
-        return cls(np.dtype(np.uint8), [np.array(cuts) for _, cuts in sorted(found)])
+        known = _known_cuts.setdefault(train, {})
+        if bins not in known:
+            known[bins] = _sampled_cuts(train, bins)
+        return cls(np.dtype(np.uint8), known[bins])
 
     @property
     def cut_counts(self) -> np.ndarray:
+        """The number of cuts of each feature, which is also its highest code."""
         return np.array([len(cuts) for cuts in self.cuts])
 
     def encode(self, batch: pa.RecordBatch) -> np.ndarray:
@@ -102,6 +99,22 @@ def as_binary(codes: np.ndarray) -> pa.Array:
     return pa.array([row.tobytes() for row in codes], pa.binary())
 
 
+def _sampled_cuts(train: Examples, bins: int) -> list[np.ndarray]:
+    """Every feature's cuts. A task gets a few features of a sample whose size is bounded."""
+    step = min(FEATURES_PER_TILE, math.ceil(train.width / core_count(train.rows.sparkSession)))
+    slices = [F.slice("features", first + 1, step) for first in range(0, train.width, step)]
+    sample = train.rows.where(uniform_draw("key") * train.n_rows <= CUT_SAMPLE_ROWS)
+
+    def find_cuts(tile: int, table: pa.Table) -> pa.Table:
+        cuts = [_quantile_cuts(values, bins) for values in to_matrix(table["values"]).T]
+        features = range(tile * step, tile * step + len(cuts))
+        return pa.table({"feature": features, "cuts": pa.array(cuts, pa.list_(pa.float64()))})
+
+    tiles = sample.select(F.posexplode(F.array(*slices)).alias("tile", "values"))
+    found = apply_to_tiles(tiles, len(slices), find_cuts, "feature bigint, cuts array<double>").collect()
+    return [np.array(cuts) for _, cuts in sorted(found)]
+
+
 def _quantile_cuts(values: np.ndarray, bins: int) -> np.ndarray:
     """Midpoints between the value at each quantile and the next different one."""
     distinct, counts = np.unique(values.astype(np.float64), return_counts=True)

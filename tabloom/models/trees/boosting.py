@@ -65,7 +65,8 @@ class Boosting(Classifier):
     def out_of_fold(cls, candidates: Sequence[Self], train: Examples) -> DataFrame:
         if len({candidate.max_bins for candidate in candidates}) > 1:
             return super().out_of_fold(candidates, train)
-        coding, jobs = Coding.by_quantile(train, candidates[0].max_bins), fold_jobs(candidates, train)
+        coding = Coding.by_quantile(train, candidates[0].max_bins)
+        jobs = fold_jobs(candidates, train)
         goals = [(candidates[n].start(train, fold), candidates[n].n_estimators) for n, fold in jobs]
         fits = advance_fits(train, coding, goals)
         return score_held_out(train, coding.encode, {job: fit.probabilities for job, fit in zip(jobs, fits)})

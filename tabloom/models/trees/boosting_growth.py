@@ -88,7 +88,8 @@ class BlockGradients:
         cells = np.flatnonzero(block.codes != 0)
         passed = layout.highest_passed(cells % layout.width, block.codes.take(cells)).astype(self._cut_type)
         # Joining byte strings gathers ragged rows several times faster than index arithmetic does.
-        packed, ends = passed.tobytes(), (np.cumsum(self._lengths) * passed.itemsize).tolist()
+        packed = passed.tobytes()
+        ends = (np.cumsum(self._lengths) * passed.itemsize).tolist()
         self._cuts = np.array([packed[start:end] for start, end in zip([0, *ends], ends)], object)
 
     def begin_stage(self, rule: BoostingRule, stage_no: int, margins: np.ndarray) -> None:
@@ -111,8 +112,10 @@ class BlockGradients:
         return histograms
 
     def _add_rows(self, rows: np.ndarray, nodes: list[tuple[Path, np.ndarray]]) -> None:
+        """Add rows to the nodes' totals, and to the highest cut that they pass in each feature."""
         cuts = np.frombuffer(b"".join(self._cuts[rows].tolist()), self._cut_type).astype(np.intp)
-        lengths, n_columns = self._lengths[rows], len(self._layout) + 1
+        lengths = self._lengths[rows]
+        n_columns = len(self._layout) + 1
         row_counts = np.bincount(cuts, None, n_columns)
         row_counts[-1] = len(rows)
         for (label, *_), histogram in nodes:
@@ -123,15 +126,20 @@ class BlockGradients:
             histogram[ROWS] += row_counts
 
     def _rows_after(self, steps: tuple) -> np.ndarray:
+        """The stage's rows that follow the steps from a root."""
         if steps not in self._members:
-            rows, (cut, beyond) = self._rows_after(steps[:-1]), steps[-1]
-            codes, code = self._columns[self._layout.feature[cut]].take(rows), int(self._layout.code[cut])
+            rows = self._rows_after(steps[:-1])
+            (cut, beyond) = steps[-1]
+            codes = self._columns[self._layout.feature[cut]].take(rows)
+            code = int(self._layout.code[cut])
             self._members[steps] = rows.compress(codes > code if beyond else codes <= code)
         return self._members[steps]
 
 
 @dataclass(eq=False)
 class _Node:
+    """A growing node. Once measured it has its best ``cut`` and ``gain``, which is 0 if it cannot split."""
+
     path: Path
     totals: np.ndarray | None = None
     histogram: np.ndarray | None = None
@@ -140,26 +148,33 @@ class _Node:
     children: list[_Node] = field(default_factory=list)
 
     def may_split(self, rule: BoostingRule) -> bool:
+        """Whether its size and depth leave room for two children."""
         has_rows = self.totals[ROWS] >= 2 * rule.min_leaf and self.totals[HESSIAN] >= 2 * rule.min_hessian
         return has_rows and len(self.path) <= rule.max_depth
 
     def find_split(self, rule: BoostingRule, histogram: np.ndarray, usable: np.ndarray) -> None:
+        """Choose the best of the ``usable`` cuts that leave both children large enough."""
         self.totals = gradient, hessian, rows = histogram[:, -1].copy()
         if not self.may_split(rule):
             return
-        beyond, total = histogram[:, :-1], self.totals[rule.curvature] + rule.l2
+        beyond = histogram[:, :-1]
+        total = self.totals[rule.curvature] + rule.l2
         allowed = usable & (beyond[ROWS] >= rule.min_leaf) & (beyond[ROWS] <= rows - rule.min_leaf)
         allowed &= (beyond[HESSIAN] >= rule.min_hessian) & (beyond[HESSIAN] <= hessian - rule.min_hessian)
         (cuts,) = allowed.nonzero()
         if len(cuts):
-            right, weight = beyond[GRADIENT].take(cuts), beyond[rule.curvature].take(cuts)
+            right = beyond[GRADIENT].take(cuts)
+            weight = beyond[rule.curvature].take(cuts)
             scores = right**2 / (weight + rule.l2) + (gradient - right) ** 2 / (total - weight)
             best = scores.argmax()
             gain = scores[best] - gradient**2 / total
             if gain > MIN_GAIN:
-                self.gain, self.cut, self.histogram = float(gain), int(cuts[best]), histogram
+                self.gain = float(gain)
+                self.cut = int(cuts[best])
+                self.histogram = histogram
 
     def open(self) -> None:
+        """Create the children on both sides of the best cut."""
         right = self.histogram[:, self.cut].copy()
         sides = {False: self.totals - right, True: right}
         self.children = [_Node((*self.path, (self.cut, beyond)), totals) for beyond, totals in sides.items()]
@@ -215,12 +230,15 @@ def grow_stage(
 def _as_trees(
     rule: BoostingRule, layout: CutLayout, roots: list[_Node], splitting: list[_Node]
 ) -> tuple[Trees, np.ndarray]:
+    """The roots and the children of the ``splitting`` nodes with their Newton steps, and the gains by feature."""
     nodes = [*roots, *(child for node in splitting for child in node.children)]
     number = {node: position for position, node in enumerate(nodes)}
     gradients, hessians, _ = np.transpose([node.totals for node in nodes])
     steps = np.divide(gradients, hessians + rule.l2, out=np.zeros(len(nodes)), where=hessians + rule.l2 > 0)
     trees = Trees.of_leaves(-rule.rate * steps)
-    inner, cuts = [number[node] for node in splitting], [node.cut for node in splitting]
-    trees.feature[inner], trees.threshold[inner] = layout.feature[cuts], layout.code[cuts]
+    inner = [number[node] for node in splitting]
+    cuts = [node.cut for node in splitting]
+    trees.feature[inner] = layout.feature[cuts]
+    trees.threshold[inner] = layout.code[cuts]
     trees.left[inner] = len(roots) + 2 * np.arange(len(inner))
     return trees, np.bincount(layout.feature[cuts], [node.gain for node in splitting], layout.width)

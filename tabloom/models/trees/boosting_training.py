@@ -55,6 +55,7 @@ class BoostedFit:
     scores: tuple[HeldOutScore, ...] = ()
 
     def margins(self, codes: np.ndarray) -> np.ndarray:
+        """The class scores of coded rows."""
         return _after(self.stages, codes, np.tile(self.initial_margins, (len(codes), 1)))
 
     def probabilities(self, codes: np.ndarray) -> np.ndarray:
@@ -62,6 +63,7 @@ class BoostedFit:
 
 
 def _after(stages: Sequence[Trees], codes: np.ndarray, margins: np.ndarray) -> np.ndarray:
+    """The class scores ``margins`` of coded rows after further stages."""
     roots = np.arange(margins.shape[1])
     return sum((trees.value[trees.leaves(codes, roots)].T for trees in stages), start=margins)
 
@@ -69,23 +71,29 @@ def _after(stages: Sequence[Trees], codes: np.ndarray, margins: np.ndarray) -> n
 class _TrainingRows(Protocol):
     """The rows of one fit, at the class scores that its stages so far give them."""
 
-    def histograms(self, paths: Sequence[Path]) -> np.ndarray: ...
+    def histograms(self, paths: Sequence[Path]) -> np.ndarray:
+        """The gradient histogram of each node of the stage being grown."""
 
-    def add_stage(self, trees: Trees) -> None: ...
+    def add_stage(self, trees: Trees) -> None:
+        """Move the class scores on by a finished stage."""
 
-    def held_out_score(self) -> HeldOutScore: ...
+    def held_out_score(self) -> HeldOutScore:
+        """How well the present class scores fit the held-out fold."""
 
 
 class _PartitionedRows:
     """Rows on the cluster, cached with their scores after each stage and checkpointed every few stages."""
 
     def __init__(self, coded: DataFrame, coding: Coding, fit: BoostedFit):
-        self._coding, self._rule, self._held_out = coding, fit.rule, fit.held_out
+        self._coding = coding
+        self._rule = fit.rule
+        self._held_out = fit.held_out
         self._stage_no = len(fit.stages)
         initial = coded.withColumn("margins", constant(fit.initial_margins.tolist(), "array<double>"))
         self._rows = checkpoint(_with_stages(initial, coding, fit.stages)).persist()
 
     def histograms(self, paths: Sequence[Path]) -> np.ndarray:
+        # Tasks get these values rather than ``self``, which holds a DataFrame.
         coding, rule, held_out, stage_no = self._coding, self._rule, self._held_out, self._stage_no
 
         def measure(batch: pa.RecordBatch, layout: CutLayout) -> list[np.ndarray]:
@@ -129,7 +137,9 @@ class _BlockRows:
     """Rows that one task holds."""
 
     def __init__(self, block: Block, layout: CutLayout, fit: BoostedFit):
-        self._block, self._fit, self._stage_no = block, fit, len(fit.stages)
+        self._block = block
+        self._fit = fit
+        self._stage_no = len(fit.stages)
         self._margins = fit.margins(block.codes)
         self._gradients = BlockGradients(block, layout, fit.held_out)
         self._gradients.begin_stage(fit.rule, self._stage_no, self._margins)
@@ -144,7 +154,8 @@ class _BlockRows:
 
     def held_out_score(self) -> HeldOutScore:
         held_out = self._block.folds == self._fit.held_out
-        labels, probabilities = self._block.labels[held_out], softmax(self._margins[held_out])
+        labels = self._block.labels[held_out]
+        probabilities = softmax(self._margins[held_out])
         own = probabilities[np.arange(len(labels)), labels].clip(PROBABILITY_MARGIN, 1 - PROBABILITY_MARGIN)
         areas = [_trapezoid_area(labels == label, probabilities[:, label]) for label in np.unique(labels)]
         return HeldOutScore(float(-np.log(own).mean()), float(np.mean(areas)) if len(areas) > 1 else None)
@@ -158,7 +169,10 @@ def _trapezoid_area(is_positive: np.ndarray, scores: np.ndarray) -> float:
 
 
 def _advance(fit: BoostedFit, until: int, layout: CutLayout, rows: _TrainingRows) -> BoostedFit:
-    stages, scores, gains = list(fit.stages), list(fit.scores), fit.gains
+    """The fit with stages grown on ``rows`` until it has that many."""
+    stages = list(fit.stages)
+    scores = list(fit.scores)
+    gains = fit.gains
     while len(stages) < until:
         trees, gained = grow_stage(fit.rule, layout, len(fit.initial_margins), len(stages), rows.histograms)
         rows.add_stage(trees)
@@ -173,7 +187,8 @@ def advance_fits(
     train: Examples, coding: Coding, goals: Sequence[tuple[BoostedFit, int]]
 ) -> list[BoostedFit]:
     """Each (fit, number of stages) boosted until it has that many."""
-    layout, coded = CutLayout(coding.cut_counts), coding.with_codes(train.rows)
+    layout = CutLayout(coding.cut_counts)
+    coded = coding.with_codes(train.rows)
 
     def on_partitions(goal: tuple[BoostedFit, int]) -> BoostedFit:
         fit, until = goal

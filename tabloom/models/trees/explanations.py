@@ -47,15 +47,19 @@ def node_table(tree: Trees, coding: Coding, train: Examples, class_weights: np.n
 
     (counts,) = aggregate_arrays(train.rows.select("label", "features"), count_in_leaves, tree)
     counts = counts.reshape(len(tree), n_classes).astype(np.int64)
-    inner_nodes, paths = np.flatnonzero(tree.feature != LEAF), {0: "root"}
+    inner_nodes = np.flatnonzero(tree.feature != LEAF)
+    paths = {0: "root"}
     for node in inner_nodes[::-1]:
         counts[node] = counts[tree.left[node]] + counts[tree.left[node] + 1]
     for node in inner_nodes:
         if node in paths:
-            paths[tree.left[node]], paths[tree.left[node] + 1] = f"{paths[node]}.L", f"{paths[node]}.R"
+            paths[tree.left[node]] = f"{paths[node]}.L"
+            paths[tree.left[node] + 1] = f"{paths[node]}.R"
 
     def describe(node: int, path: str) -> tuple:
-        feature, n_rows, rule = tree.feature[node], int(counts[node].sum()), (None, None)
+        feature = tree.feature[node]
+        n_rows = int(counts[node].sum())
+        rule = (None, None)
         if feature != LEAF:
             rule = train.feature_names[feature], float(coding.cuts[feature][int(tree.threshold[node])])
         gini = float(1 - np.square(counts[node] / n_rows).sum())

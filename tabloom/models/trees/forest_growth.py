@@ -44,6 +44,7 @@ class GrowthRule:
 
     @property
     def cells_per_node(self) -> int:
+        """The size of one node's class counts."""
         return self.n_candidates * self.n_bins * (len(self.class_weights) + 1)
 
 
@@ -58,6 +59,7 @@ class Frontier(NamedTuple):
 
     @classmethod
     def of_roots(cls, rule: GrowthRule, n_rows: int) -> Frontier:
+        """The roots of all trees, none of which has more than ``n_rows`` rows."""
         roots = np.arange(rule.n_trees)
         seeds = scramble(~roots, rule.seed)
         return cls(roots, roots, np.zeros_like(roots), seeds, np.full(rule.n_trees, n_rows))
@@ -109,7 +111,9 @@ class BlockMeasures:
         return low, high
 
     def class_counts(self, nodes: np.ndarray, features: np.ndarray, cuts: np.ndarray | None) -> np.ndarray:
-        codes, n_bins, depth = self._block.codes, self._rule.n_bins, len(self._rule.class_weights) + 1
+        codes = self._block.codes
+        n_bins = self._rule.n_bins
+        depth = len(self._rule.class_weights) + 1
         firsts, lasts = self._ranges(nodes)
         lines = np.repeat(np.arange(len(nodes)), lasts - firsts)
         entries = np.arange(len(lines)) + (lasts - np.cumsum(lasts - firsts))[lines]
@@ -117,11 +121,13 @@ class BlockMeasures:
         counts = np.zeros((features.size * n_bins, depth))
         step = max(VALUES_PER_STEP, counts.size) // features.shape[1]
         for start in range(0, len(entries), step):
-            line, entry = lines[start : start + step], entries[start : start + step]
+            line = lines[start : start + step]
+            entry = entries[start : start + step]
             rows = self._rows[entry]
             values = codes.ravel().take(features.take(line, axis=0) + rows[:, None] * codes.shape[1])
             bins = values if cuts is None else values > cuts.take(line, axis=0)
-            cells, samples = first_cells.take(line, axis=0) + bins, None
+            cells = first_cells.take(line, axis=0) + bins
+            samples = None
             if self._rule.bootstrap:
                 samples = np.repeat(self._counts[entry], features.shape[1])
                 counts[:, -1] += np.bincount(cells.ravel(), None, len(counts))
@@ -133,9 +139,12 @@ class BlockMeasures:
 
     def _keep(self, rows: np.ndarray, nodes: np.ndarray, counts: np.ndarray) -> None:
         order = np.argsort(nodes, kind="stable")
-        self._rows, self._nodes, self._counts = rows[order], nodes[order], counts[order]
+        self._rows = rows[order]
+        self._nodes = nodes[order]
+        self._counts = counts[order]
 
     def _ranges(self, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each node's entries begin and end."""
         return np.searchsorted(self._nodes, nodes), np.searchsorted(self._nodes, nodes, side="right")
 
 
@@ -187,7 +196,8 @@ class Grove:
         splits = Splits(*map(np.concatenate, zip(*found)))
         np.add.at(self.gains, splits.features, splits.gains)
 
-        parents, sides = frontier.subset(splits.lines), splits.sides.reshape(-1, splits.sides.shape[2])
+        parents = frontier.subset(splits.lines)
+        sides = splits.sides.reshape(-1, splits.sides.shape[2])
         children = Frontier(
             self.trees.split(parents.nodes, splits.features, splits.thresholds, _class_shares(rule, sides)),
             np.repeat(parents.trees, 2),
@@ -211,7 +221,8 @@ def _draw_candidates(
     rule: GrowthRule, seeds: np.ndarray, low: np.ndarray, high: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray | None]:
     """For each node, random features that vary in it, and a uniform cut for each if the rule wants that."""
-    varies, numbers = low < high, np.arange(low.shape[1], dtype=np.uint64)
+    varies = low < high
+    numbers = np.arange(low.shape[1], dtype=np.uint64)
     count = int(np.clip(varies.sum(axis=1).max(), 1, rule.n_candidates))
     # The highest lots win. A lot is a random number, or 0 for a constant feature, ending in its feature.
     lots = ((seeds[:, None] | 1) * scramble(numbers, rule.seed) & ~np.uint64(FEATURE_MASK)) * varies | numbers
@@ -220,7 +231,8 @@ def _draw_candidates(
     if not rule.random_cuts:
         return features, None
     share = uniform(scramble(seeds[:, None], features + 2))
-    lowest, highest = np.take_along_axis(low, features, axis=1), np.take_along_axis(high, features, axis=1)
+    lowest = np.take_along_axis(low, features, axis=1)
+    highest = np.take_along_axis(high, features, axis=1)
     return features, lowest * (1 - share) + highest * share
 
 
@@ -240,7 +252,8 @@ def _best_splits(
 ) -> Splits:
     """Search the occupied bins of ``counts`` for each node's purest split; ties go to the first candidate."""
     n_nodes, n_candidates, n_bins, depth = counts.shape
-    totals, flat = counts[:, 0].sum(axis=1), counts.reshape(-1, depth)
+    totals = counts[:, 0].sum(axis=1)
+    flat = counts.reshape(-1, depth)
     cells = np.flatnonzero(flat[:, -1] > 0)
     slots = cells // n_bins
     lines = slots // n_candidates

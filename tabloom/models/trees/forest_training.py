@@ -59,7 +59,10 @@ class ClusterMeasures:
     """:class:`NodeMeasures` over all partitions of coded rows: one Spark job per measurement."""
 
     def __init__(self, rows: DataFrame, coding: Coding, rule: GrowthRule, trees: Trees, frontier: Frontier):
-        self._rows, self._coding, self._rule, self._frontier = rows, coding, rule, frontier
+        self._rows = rows
+        self._coding = coding
+        self._rule = rule
+        self._frontier = frontier
         self._routes = Trees(trees.feature, trees.threshold, trees.left, value=np.zeros(0))
 
     def extremes(self, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -75,6 +78,7 @@ class ClusterMeasures:
         return counts.reshape(*features.shape, self._rule.n_bins, -1)
 
     def _merge(self, nodes: np.ndarray, measure: Callable, merge: np.ufunc) -> list[np.ndarray]:
+        """Route every batch through the nodes' trees, measure it, and merge the results."""
         coding, rule = self._coding, self._rule
         roots = np.unique(self._frontier.trees[np.searchsorted(self._frontier.nodes, nodes)])
 
@@ -106,7 +110,9 @@ class Trunks:
 
     @classmethod
     def grow(cls, train: Examples, coding: Coding, rules: Sequence[GrowthRule]) -> Trunks:
-        spark, task_rows = train.rows.sparkSession, train.rows_per_task(coding.dtype.itemsize)
+        """Grow each rule's trunk, and pack the open leaves into enough tiles to occupy the cluster."""
+        spark = train.rows.sparkSession
+        task_rows = train.rows_per_task(coding.dtype.itemsize)
         with cached(coding.with_codes(train.rows)) as rows:
             grow = partial(_grow_trunk, train, rows, coding, task_rows, MAX_TRUNK_NODES // len(rules))
             groves, open_leaves = zip(*concurrently(spark, grow, rules))
@@ -142,7 +148,8 @@ class Trunks:
         """The rows that ``emit(tile number, branches, block)`` gives for the branches of each tile."""
 
         def grow(number: int, table: pa.Table) -> pa.Table:
-            tile, block = self.tiles[number], self.coding.read_block(table)
+            tile = self.tiles[number]
+            block = self.coding.read_block(table)
             rule, width = self.rules[tile.fit], block.codes.shape[1]
             measures = BlockMeasures(block, rule, *self._branch_roots(tile, block.codes))
             frontier = tile.leaves._replace(nodes=np.arange(len(tile.leaves.nodes)))
@@ -166,7 +173,8 @@ class Trunks:
 
     def _branch_roots(self, tile: Tile, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The tile's trees, and for each of them which of the tile's leaves every row reaches, or -1."""
-        trunk, trees = self.groves[tile.fit].trees, np.unique(tile.leaves.trees)
+        trunk = self.groves[tile.fit].trees
+        trees = np.unique(tile.leaves.trees)
         position = np.full(len(trunk), -1)
         position[tile.leaves.nodes] = np.arange(len(tile.leaves.nodes))
         return trees, position[trunk.leaves(codes, trees)]
@@ -176,7 +184,8 @@ def _grow_trunk(
     train: Examples, rows: DataFrame, coding: Coding, task_rows: int, max_nodes: int, rule: GrowthRule
 ) -> tuple[Grove, Frontier]:
     """Split all nodes with more than ``task_rows`` rows; return the trunk and the open leaves of the rest."""
-    frontier, small = Frontier.of_roots(rule, train.n_rows), []
+    frontier = Frontier.of_roots(rule, train.n_rows)
+    small = []
     trunk = Grove.of_roots(frontier, len(train.classes), train.width)
     step = max(1, CELLS_PER_PASS // max(rule.cells_per_node, 2 * train.width))
     while True:

@@ -36,7 +36,8 @@ def _with_votes(rows: DataFrame, trees: Trees, coding: Coding, rule: GrowthRule)
     """Example rows with the ``votes`` of trees that are small enough to travel with the tasks."""
 
     def vote(batch: pa.RecordBatch) -> list[np.ndarray]:
-        codes, keys = coding.encode(batch), to_vector(batch["key"])
+        codes = coding.encode(batch)
+        keys = to_vector(batch["key"])
         n_groups = math.ceil(rule.n_trees * len(keys) / MAX_TILE_ENTRIES)
         groups = np.array_split(np.arange(rule.n_trees), n_groups)
         return [sum(leaf_votes(rule, trees, trees.leaves(codes, roots), roots, keys) for roots in groups)]
@@ -50,7 +51,8 @@ def _summed_votes(length: int) -> Column:
 
 def _with_scores(voted: DataFrame, n_classes: int) -> DataFrame:
     """Votes as shares. Without any, as when every bootstrap of a tiny table is empty, all classes tie."""
-    votes, total = F.slice("votes", 1, n_classes), F.col("_total")
+    votes = F.slice("votes", 1, n_classes)
+    total = F.col("_total")
     shares = F.transform(votes, lambda count: F.when(total > 0, count / total).otherwise(1 / n_classes))
     scored = voted.withColumn("_total", array_sum(votes)).withColumn("probability", shares).drop("_total")
     return scored.withColumn("prediction", first_greatest(F.col("probability")))
@@ -99,7 +101,8 @@ class ForestModel(Model):
         return importance_table(self.branches.sparkSession, self.train.feature_names, gains)
 
     def details(self, scored: DataFrame) -> dict[str, DataFrame]:
-        rule, tables = self.trunks.rules[0], {"importances": self.importances()}
+        rule = self.trunks.rules[0]
+        tables = {"importances": self.importances()}
         if rule.bootstrap:
             tables["out_of_bag"] = scored.where("NOT is_test").agg(accuracy("oob_prediction").alias("accuracy"))
         elif rule.n_trees == 1 and not rule.random_cuts and self.whole_trees is not None:
@@ -108,10 +111,12 @@ class ForestModel(Model):
 
     def _with_shuffled_votes(self, rows: DataFrame) -> DataFrame:
         """Bring rows and branches together tile by tile, for a forest too large to broadcast."""
-        trunks, keyed = self.trunks, rows.select("key", "features")
+        trunks = self.trunks
+        keyed = rows.select("key", "features")
 
         def vote(visitors: pa.Table, grown: pa.Table) -> pa.Table:
-            tile, branches = grown["cell"][0].as_py(), unpack(grown["trees"][0].as_py())
+            tile = grown["cell"][0].as_py()
+            branches = unpack(grown["trees"][0].as_py())
             keys = to_vector(visitors["key"])
             votes = trunks.branch_votes(tile, branches, keys, trunks.coding.read_codes(visitors))
             return pa.table({"key": keys, "votes": to_arrow(votes)})
@@ -169,8 +174,10 @@ class ClassificationTrees(Classifier):
         """
         if len({(type(candidate), candidate.max_bins) for candidate in candidates}) > 1:
             return super().out_of_fold(candidates, train)
-        families, n_classes = _nested_families(candidates), len(train.classes)
-        coding, jobs = candidates[0]._coding(train), fold_jobs(families, train)
+        families = _nested_families(candidates)
+        n_classes = len(train.classes)
+        coding = candidates[0]._coding(train)
+        jobs = fold_jobs(families, train)
         rules = [families[family].largest._rule(train, coding, fold) for family, fold in jobs]
         trunks = Trunks.grow(train, coding, rules)
 
@@ -224,11 +231,13 @@ class _Family(NamedTuple):
     members: dict[int, ClassificationTrees]
 
     def cut(self, grove: Grove) -> Iterator[tuple[int, Trees]]:
+        """Each member's number with its part of the largest settings' trees."""
         for number, member in self.members.items():
             yield number, grove.cut_to(member.n_estimators, member.depth_limit)
 
 
 def _nested_families(candidates: Sequence[ClassificationTrees]) -> list[_Family]:
+    """The candidates grouped by all their settings besides tree count and depth."""
     alike: dict[ClassificationTrees, dict[int, ClassificationTrees]] = {}
     for number, candidate in enumerate(candidates):
         alike.setdefault(replace(candidate, n_estimators=1, max_depth=None), {})[number] = candidate

@@ -24,6 +24,7 @@ class Trees:
 
     @classmethod
     def of_leaves(cls, value: np.ndarray) -> Trees:
+        """One single-leaf tree for each value."""
         count = len(value)
         return cls(np.full(count, LEAF, np.int32), np.zeros(count), np.zeros(count, np.int32), value)
 
@@ -35,7 +36,9 @@ class Trees:
     ) -> np.ndarray:
         """Give each leaf two children, with ``values`` in left-right order, and return the children."""
         children = np.arange(len(self), len(self) + len(values))
-        self.feature[leaves], self.threshold[leaves], self.left[leaves] = features, thresholds, children[::2]
+        self.feature[leaves] = features
+        self.threshold[leaves] = thresholds
+        self.left[leaves] = children[::2]
         self._extend([Trees.of_leaves(values.astype(self.value.dtype))])
         return children
 
@@ -52,7 +55,9 @@ class Trees:
 
     def descend(self, features: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """The leaf that each of the ``rows`` of ``features`` reaches from its node."""
-        nodes, flat, row_starts = nodes.copy(), features.ravel(), rows * features.shape[1]
+        nodes = nodes.copy()
+        flat = features.ravel()
+        row_starts = rows * features.shape[1]
         moving = np.flatnonzero(self.feature[nodes] != LEAF)
         while len(moving):
             at = nodes[moving]

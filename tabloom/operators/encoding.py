@@ -48,7 +48,8 @@ class OrdinalEncoder(Step):
         entry = ["column_name", "string(value) AS value", "place - 1 AS code", "n AS frequency"]
         dictionary = checkpoint(stack(values.selectExpr(*entry) for values in ranked))
 
-        counts, sizes = dict.fromkeys(columns, 0), dict.fromkeys(columns, 0)
+        counts = dict.fromkeys(columns, 0)
+        sizes = dict.fromkeys(columns, 0)
         measured = dictionary.groupBy("column_name").agg(F.count("*"), total_bytes(dictionary))
         for name, count, size in measured.collect():
             counts[name], sizes[name] = count, size

@@ -110,7 +110,8 @@ class StandardScaler(Step):
     def fit(cls, frame: DataFrame, columns: Sequence[str]) -> StandardScaler:
         by_column = finite_cells(frame, columns).groupBy("column_name")
         moments = by_column.agg(F.avg("value"), F.stddev_pop("value"), F.min("value"), F.max("value"))
-        means, deviations = dict.fromkeys(columns, 0.0), dict.fromkeys(columns, 1.0)
+        means = dict.fromkeys(columns, 0.0)
+        deviations = dict.fromkeys(columns, 1.0)
         for name, mean, deviation, low, high in moments.collect():
             means[name], deviations[name] = (mean, deviation) if low < high and deviation else (low, 1.0)
         return cls(means, deviations)

@@ -105,7 +105,8 @@ def exact_quantiles(
     found = values_at_ranks(values, neighbours)
 
     def interpolate(name: str, position: float) -> float:
-        lower, upper = found[name, math.floor(position)], found[name, math.ceil(position)]
+        lower = found[name, math.floor(position)]
+        upper = found[name, math.ceil(position)]
         return lower + (upper / 2 - lower / 2) * (position % 1) * 2
 
     return {span.group: [interpolate(span.group, position) for position in at] for span, at in positions.items()}

@@ -113,7 +113,8 @@ def approximate_macro_areas(scored: DataFrame, by: Sequence[str], tolerance: flo
     """
     estimates = checkpoint(_binned_areas(scored, by))
     is_loose = F.coalesce(F.col("error") > tolerance, F.lit(False))
-    settled, loose = estimates.where(~is_loose).drop("error"), estimates.where(is_loose).select(*by, "n")
+    settled = estimates.where(~is_loose).drop("error")
+    loose = estimates.where(is_loose).select(*by, "n")
     if loose.isEmpty():
         return settled
     remaining = lookup(scored, loose.withColumn("frequency", F.col("n")), by).where("n IS NOT NULL")
@@ -121,6 +122,7 @@ def approximate_macro_areas(scored: DataFrame, by: Sequence[str], tolerance: flo
 
 
 def _binned_areas(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per model: n, both estimated macro areas, and the greatest ``error`` that either can have."""
     log_odds_bin = F.expr(
         f"""CASE WHEN threshold <= 0 THEN double('-inf') WHEN threshold >= 1 THEN double('inf')
             ELSE floor({BINS_PER_LOG_ODDS} * ln(threshold / (1 - threshold))) END AS bin"""

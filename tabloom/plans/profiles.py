@@ -38,7 +38,8 @@ def dataset_quality_report(
 
     Each dataset's findings are also written, with its first five rows and first five duplicated rows.
     """
-    folder, chosen = output_dir or fresh_folder(spark, "quality"), dict(sections)
+    folder = output_dir or fresh_folder(spark, "quality")
+    chosen = dict(sections)
 
     def findings(dataset: str) -> DataFrame:
         table = all_sales(spark, data_dir) if dataset == "retail" else read_table(spark, data_dir, dataset)
@@ -62,7 +63,8 @@ def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_groups(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The groups of fully repeated till records, written together with their total members and surplus."""
-    folder, sales = output_dir or fresh_folder(spark, "duplicates"), read_table(spark, data_dir, "retail_train")
+    folder = output_dir or fresh_folder(spark, "duplicates")
+    sales = read_table(spark, data_dir, "retail_train")
     groups = write_snapshot(duplicates.repeated_groups(sales, "row_id"), f"{folder}/groups")
     write_snapshot(duplicates.repeat_totals(groups), f"{folder}/totals")
     return groups
@@ -96,7 +98,8 @@ def category_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which text values occur in the train file, in the test file or in both."""
-    train, test = read_table(spark, data_dir, "retail_train"), read_table(spark, data_dir, "retail_test")
+    train = read_table(spark, data_dir, "retail_train")
+    test = read_table(spark, data_dir, "retail_test")
     return categories.compare_categories(train, test, RETAIL_TEXTS)
 
 

@@ -61,6 +61,7 @@ def aggregate_arrays(
 
 
 def _fold(pieces: Iterable[Piece], merge: np.ufunc) -> dict[tuple[int, int], np.ndarray]:
+    """The pieces merged by their place."""
     totals = {}
     for place, numbers in pieces:
         totals[place] = merge(totals[place], numbers) if place in totals else numbers
@@ -68,6 +69,7 @@ def _fold(pieces: Iterable[Piece], merge: np.ufunc) -> dict[tuple[int, int], np.
 
 
 def _encode(pieces: Iterable[Piece], merge: np.ufunc) -> Iterator[pa.RecordBatch]:
+    """The merged pieces as rows of ``PIECE_SCHEMA``."""
     for (array_no, start), numbers in _fold(pieces, merge).items():
         yield pa.record_batch({"array_no": [array_no], "start": [start], "numbers": [numbers.tobytes()]})
 

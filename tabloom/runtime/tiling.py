@@ -62,7 +62,8 @@ def apply_to_pairings(
 
     def placed(frame: DataFrame, is_resident: bool) -> DataFrame:
         own, other = (shards, lanes) if is_resident else (lanes, shards)
-        salt, copy = F.pmod(F.hash("key"), of_cell(own)), F.col("_copy")
+        salt = F.pmod(F.hash("key"), of_cell(own))
+        copy = F.col("_copy")
         shard, lane = (salt, copy) if is_resident else (copy, salt)
         return (
             frame.where(of_cell(tile_counts) > 0)

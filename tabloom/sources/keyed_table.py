@@ -24,6 +24,7 @@ class KeyedTable:
     key: Sequence[str]
 
     def exists(self) -> bool:
+        """Whether anything has been written yet."""
         return any(name.endswith(".parquet") for name in SharedPath(self.spark, self.folder).child_names())
 
     def upsert(self, rows: DataFrame, revision: int | None = None, order_by: str | None = None) -> None:

@@ -139,6 +139,7 @@ class Evaluator:
         return {title: Evaluation(*trained[title], saved.where(F.col("title") == title)) for title in trained}
 
     def _train(self, contestant: Contestant) -> tuple[Examples, Model, DataFrame, dict[str, DataFrame]]:
+        """The training examples, the model, all scored rows and the model's written tables."""
         marked, train = self.split(contestant.holdout)
         logger.info("Training %s as %s on %d rows", contestant.classifier, contestant.title, train.n_rows)
         model = contestant.classifier.fit(train)

@@ -52,7 +52,8 @@ def run_regression(
     spark = table.sparkSession
     folder = output_dir or fresh_folder(spark, "regression")
     marked = SPLITS[split_type](table, key, test_share)
-    train, test = marked.where("NOT is_test").drop("is_test"), marked.where("is_test").drop("is_test")
+    train = marked.where("NOT is_test").drop("is_test")
+    test = marked.where("is_test").drop("is_test")
 
     regression = LinearRegression(target, steps, key, fit_scope).fit(train)
     model = regression.model

@@ -76,7 +76,8 @@ class ResultStore:
             F.expr("max(if(tuned, null, score)) AS default_score"),
             F.expr("max(if(tuned, score, null)) AS tuned_score"),
         )
-        default, tuned = F.round("default_score", TIE_DECIMALS), F.round("tuned_score", TIE_DECIMALS)
+        default = F.round("default_score", TIE_DECIMALS)
+        tuned = F.round("tuned_score", TIE_DECIMALS)
         metric = Window.partitionBy("metric")
         ranked_by = F.when(F.max(default).over(metric) > F.max(tuned).over(metric), "default").otherwise("tuned")
         deciding = F.when(F.col("ranked_by") == "default", default).otherwise(tuned)

@@ -65,6 +65,12 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def lose_cached_blocks(spark: SparkSession) -> None:
+    """Drop everything that executors have cached, as their loss would."""
+    for cache in spark.sparkContext._jsc.getPersistentRDDs().values():
+        cache.unpersist(True)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
     """Session settings that hold inside the block."""

@@ -8,11 +8,12 @@ from tabloom.models.examples import LabelledTable
 from tabloom.models.trees import boosting_training
 from tabloom.models.trees.boosting import GradientBoosting, LeafwiseBoosting, SecondOrderBoosting
 from tabloom.plans import digit_models, personality_models
+from tabloom.runtime.aggregation import aggregate_arrays
 from tabloom.runtime.session import TASK_BYTES_SETTING
 from tabloom.tuning.early_stopping import learning_curves
 from tabloom.workflows.results import ResultStore
 from tests import brute_force
-from tests.support import data_dir, settings
+from tests.support import data_dir, lose_cached_blocks, settings
 
 FEATURES = list("abcd")
 
@@ -76,7 +77,12 @@ def test_boosters_equal_their_definitions(spark, noisy, booster, step):
     np.testing.assert_allclose(np.stack(scored.probability), brute_force.softmax(margins), atol=1e-7)
 
 
-def test_partitioned_boosting_equals_boosting_in_tasks(spark, noisy, monkeypatch):
+def test_partitioned_boosting_equals_boosting_in_tasks_despite_lost_caches(spark, noisy, monkeypatch):
+    def aggregate_after_loss(*arguments):
+        lose_cached_blocks(spark)
+        return aggregate_arrays(*arguments)
+
+    monkeypatch.setattr(boosting_training, "aggregate_arrays", aggregate_after_loss)
     monkeypatch.setattr(boosting_training, "STAGES_PER_CHECKPOINT", 2)
     booster = LeafwiseBoosting(3, num_leaves=4, row_share=0.8, feature_share=0.75)
     with examples_of(spark, noisy) as examples:

@@ -60,7 +60,8 @@ def test_linear_svm(spark, respondents, tmp_path):
     rows = run(spark, personality_models.linear_svm, str(tmp_path))
     is_support = np.zeros(len(x), bool)
     for margin, (earlier, later) in zip(np.stack(rows.margins).T, combinations(range(3), 2)):
-        used, signs = (~rows.is_test & np.isin(y, (earlier, later))).to_numpy(), np.where(y == earlier, 1, -1)
+        used = (~rows.is_test & np.isin(y, (earlier, later))).to_numpy()
+        signs = np.where(y == earlier, 1, -1)
         weights, _ = brute_force.least_squares(x, margin)
         objective = np.maximum(1 - signs * margin, 0)[used].sum() + weights @ weights / 2
         nearly = objective / 1.002

@@ -63,7 +63,8 @@ def test_respondents_get_their_exact_neighbours_and_votes(spark, odd_dir):
 
 def test_grid_accuracies_follow_from_the_written_folds(spark, odd_dir, tmp_path):
     users = brute_force.respondents(odd_dir)
-    labels, traits = np.unique(users.personality_type, return_inverse=True)[1], users[list(TRAITS)].to_numpy()
+    labels = np.unique(users.personality_type, return_inverse=True)[1]
+    traits = users[list(TRAITS)].to_numpy()
     grid = personality_models.knn_grid_search(spark, odd_dir, str(tmp_path)).collect()
     sides = read_snapshot(spark, f"{tmp_path}/models/k_neighbors/sides_and_folds").toPandas().sort_values("key")
     is_test, folds = sides.is_test.to_numpy(), sides.fold.to_numpy()

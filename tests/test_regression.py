@@ -17,7 +17,8 @@ def expected_fit(table, target, test_share, features, fill=False, scale=False):
     """Terms, training row count and test rows with their predictions."""
     table, cut = brute_force.finite(table), int(len(table) * (1 - test_share))
     needed = [target] if fill else [*features, target]
-    train, test = table[:cut].dropna(subset=needed), table[cut:].dropna(subset=needed)
+    train = table[:cut].dropna(subset=needed)
+    test = table[cut:].dropna(subset=needed)
     x_train, x_test = brute_force.prepared(train, test, features, scale)
     weights, intercept = brute_force.least_squares(x_train, train[target].to_numpy(float))
     terms = {**dict(zip(features, weights)), "intercept": intercept}

@@ -18,7 +18,7 @@ from tabloom.runtime.storage import CHECKPOINT_SETTING, fresh_folder, shared_roo
 from tabloom.runtime.tasks import to_vector
 from tabloom.runtime.tiling import apply_to_pairings
 from tabloom.sources.snapshots import read_snapshot
-from tests.support import data_dir, rows_of
+from tests.support import data_dir, lose_cached_blocks, rows_of
 
 
 def failing_once(frame):
@@ -47,8 +47,7 @@ def test_arrays_are_summed_once_despite_failed_tasks(spark, max_tasks):
 
 def test_row_numbers_outlive_failed_tasks_and_every_cache(spark, many_partitions):
     numbered = with_row_number(failing_once(spark.range(500)), [F.desc("id")], "number")
-    for cache in spark.sparkContext._jsc.getPersistentRDDs().values():
-        cache.unpersist(True)
+    lose_cached_blocks(spark)
     assert rows_of(numbered) == [(key, 500 - key) for key in range(500)]
 
 

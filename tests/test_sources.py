@@ -53,7 +53,8 @@ def test_an_unfinished_snapshot_hides_nothing_and_other_files_stay(spark, tmp_pa
 
 
 def test_upserts_replace_only_their_own_keys(spark, tmp_path):
-    table, schema = KeyedTable(spark, str(tmp_path / "table"), ["name"]), "name string, turn int"
+    table = KeyedTable(spark, str(tmp_path / "table"), ["name"])
+    schema = "name string, turn int"
     table.upsert(local_frame(spark, [("a", 9), ("a", 2), (None, 1), ("b", 1)], schema), order_by="turn")
     for _ in range(2):
         table.upsert(local_frame(spark, [(None, 0), ("b", None)], schema))
