@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 import numpy as np
@@ -28,6 +29,7 @@ from tabloom.models.base import (
     with_prediction,
 )
 from tabloom.models.examples import NO_FOLD, Examples
+from tabloom.models.shared_softmax import SoftmaxProblem, solve_together
 from tabloom.operators.ranking_metrics import pair_areas
 from tabloom.runtime.frames import concurrently
 from tabloom.runtime.storage import checkpoint
@@ -113,13 +115,21 @@ class SoftmaxRegression(Classifier):
 
     @classmethod
     def out_of_fold(cls, candidates: Sequence[Self], train: Examples) -> DataFrame:
+        """The folds of a single candidate go to MLlib; several candidates share their passes instead."""
         jobs = fold_jobs(candidates, train)
-        spark = train.rows.sparkSession
-        vectors = _vectors(train)
-        models = concurrently(spark, lambda job: candidates[job[0]]._fit(train, vectors, job[1]), jobs)
+        if len(candidates) == 1:
+            fit = partial(candidates[0]._fit, train, _vectors(train))
+            models = concurrently(train.rows.sparkSession, fit, [fold for _, fold in jobs])
+        else:
+            problems = [candidates[number]._problem(train, fold) for number, fold in jobs]
+            models = [SoftmaxModel(Planes(*solution)) for solution in solve_together(train, problems)]
         predictors = {job: model.probabilities for job, model in zip(jobs, models)}
         return score_held_out(train, lambda batch: to_matrix(batch["features"]), predictors)
 
+    def _problem(self, train: Examples, held_out: int) -> SoftmaxProblem:
+        weights = train.class_weights(self.balanced, held_out)
+        return SoftmaxProblem(self.c, weights, held_out, self.max_iter, self.tolerance)
+
     def _fit(self, train: Examples, vectors: DataFrame, held_out: int) -> SoftmaxModel:
         """Classes without training rows are kept from the solver and get a negligible probability."""
         sizes = train.class_sizes(held_out)

@@ -1,0 +1,134 @@
+"""Many softmax regressions trained in the same passes over the data.
+
+MLlib runs one Spark job per iteration of one model, so a search of 100 fits takes over 10,000 scans. Here a
+scan measures the loss and gradient of every unfinished fit with two matrix products per batch, and each fit
+then takes its own L-BFGS step (Liu and Nocedal, 1989).
+"""
+
+from __future__ import annotations
+
+from collections import deque
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+
+from tabloom.models.examples import Examples
+from tabloom.runtime.aggregation import aggregate_arrays
+from tabloom.runtime.frames import cached
+from tabloom.runtime.storage import checkpoint
+from tabloom.runtime.tasks import to_matrix, to_vector
+
+CELLS_PER_TASK = 1_200_000
+REMEMBERED_STEPS = 10
+SUFFICIENT_DECREASE = 1e-4
+BACKTRACKING_FACTOR = 0.25
+# A fit has converged when this many iterations together gain less than its tolerance of the first objective.
+PLATEAU_ITERATIONS = 5
+
+
+class SoftmaxProblem(NamedTuple):
+    """Minimise ``c`` times the weighted log loss outside one fold plus half the squared weights."""
+
+    c: float
+    class_weights: np.ndarray
+    held_out: int
+    max_iter: int
+    tolerance: float
+
+
+class _Descent:
+    """One fit's L-BFGS state. ``trial`` is the point to measure next, and ``point`` the best one so far."""
+
+    def __init__(self, problem: SoftmaxProblem, size: int):
+        self.problem = problem
+        self.point = self.trial = self._gradient = np.zeros(size)
+        self._objectives: list[float] = []
+        self._steps: deque[tuple[np.ndarray, np.ndarray, float]] = deque(maxlen=REMEMBERED_STEPS)
+
+    @property
+    def is_done(self) -> bool:
+        seen = self._objectives
+        if len(seen) > self.problem.max_iter or (seen and np.array_equal(self.trial, self.point)):
+            return True
+        gained = seen[-1 - PLATEAU_ITERATIONS] - seen[-1] if len(seen) > PLATEAU_ITERATIONS else None
+        return gained is not None and gained <= self.problem.tolerance * seen[0]
+
+    def advance(self, objective: float, gradient: np.ndarray) -> None:
+        """Accept the measured trial if it gains enough, or else shorten the step to it."""
+        if not (np.isfinite(objective) and np.isfinite(gradient).all()):
+            raise FloatingPointError("The log loss is not finite; check the features for gaps or huge values")
+        step = self.trial - self.point
+        if self._objectives and objective > self._objectives[-1] + SUFFICIENT_DECREASE * (self._gradient @ step):
+            self.trial = self.point + BACKTRACKING_FACTOR * step
+            return
+        change = gradient - self._gradient
+        if (curvature := step @ change) > 0:
+            self._steps.append((step, change, curvature))
+        self.point, self._gradient = self.trial, gradient
+        self._objectives.append(objective)
+        self.trial = self.point - self._divided_by_curvature(gradient)
+
+    def _divided_by_curvature(self, gradient: np.ndarray) -> np.ndarray:
+        """The two-loop recursion. Without remembered steps, the result has length 1."""
+        if not self._steps:
+            return gradient / (np.linalg.norm(gradient) or 1)
+        direction, factors = gradient.copy(), []
+        for step, change, curvature in reversed(self._steps):
+            factors.append(step @ direction / curvature)
+            direction -= factors[-1] * change
+        _, last_change, last_curvature = self._steps[-1]
+        direction *= last_curvature / (last_change @ last_change)
+        for (step, change, curvature), factor in zip(self._steps, reversed(factors)):
+            direction += (factor - change @ direction / curvature) * step
+        return direction
+
+
+def _moments(batch: pa.RecordBatch, _: None) -> list[np.ndarray]:
+    features = to_matrix(batch["features"]).astype(np.float64)
+    return [features.sum(axis=0), np.square(features).sum(axis=0)]
+
+
+def _losses_and_gradients(
+    batch: pa.RecordBatch, trials: tuple[Sequence[SoftmaxProblem], np.ndarray, np.ndarray, float]
+) -> list[np.ndarray]:
+    """Each problem's loss and gradient on one batch, at ``planes`` indexed by problem, class and feature."""
+    problems, planes, centre, spread = trials
+    labels, folds = to_vector(batch["label"]), to_vector(batch["fold"])
+    points = np.column_stack([to_matrix(batch["features"]) - centre, np.full(len(batch), spread)])
+    weights = np.array([p.c * p.class_weights[labels] * (folds != p.held_out) for p in problems])
+
+    logits = (planes.reshape(-1, points.shape[1]) @ points.T).reshape(len(problems), -1, len(batch))
+    logits -= logits.max(axis=1, keepdims=True)
+    odds = np.exp(logits)
+    totals = odds.sum(axis=1)
+    losses = weights * (np.log(totals) - logits[:, labels, np.arange(len(batch))])
+    residuals = odds * (weights / totals)[:, None]
+    residuals[:, labels, np.arange(len(batch))] -= weights
+    return [losses.sum(axis=1), residuals.reshape(-1, len(batch)) @ points]
+
+
+def solve_together(train: Examples, problems: Sequence[SoftmaxProblem]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The (weights, intercepts) of each problem.
+
+    Features are centred, and the intercept's column is as large as a typical feature. Since intercepts are
+    not penalised, that speeds up the descent without moving its goal.
+    """
+    shape = (len(train.classes), train.width + 1)
+    penalised = np.tile(np.append(np.ones(train.width), 0), len(train.classes))
+    descents = [_Descent(problem, penalised.size) for problem in problems]
+    n_tasks = train.partitions_for(CELLS_PER_TASK)
+    with cached(checkpoint(train.rows.select("label", "fold", "features").coalesce(n_tasks))) as rows:
+        sums, squares = aggregate_arrays(rows, _moments, max_tasks=n_tasks)
+        centre = sums / train.n_rows
+        spread = np.sqrt(np.abs(squares / train.n_rows - np.square(centre)).mean()) or 1.0
+        while running := [descent for descent in descents if not descent.is_done]:
+            planes = np.reshape([descent.trial for descent in running], (-1, *shape))
+            trials = [descent.problem for descent in running], planes, centre, spread
+            losses, gradients = aggregate_arrays(rows, _losses_and_gradients, trials, max_tasks=n_tasks)
+            for descent, loss, gradient in zip(running, losses, gradients.reshape(len(running), -1)):
+                weights = penalised * descent.trial
+                descent.advance(loss + weights @ weights / 2, gradient + weights)
+    fitted = [descent.point.reshape(shape) for descent in descents]
+    return [(planes[:, :-1], spread * planes[:, -1] - planes[:, :-1] @ centre) for planes in fitted]

@@ -89,6 +89,23 @@ def test_cross_validation_of_a_weighted_model(spark, respondents):
         assert row.mean_pr_auc == pytest.approx(np.mean([other.pr_auc for other in report]))
 
 
+def test_fits_that_share_their_passes_each_reach_their_own_optimum(spark):
+    columns = ["id", "id % 5 % 3 AS y", "100 + id % 5 % 3 + hash(id) / 1e9 AS x", "hash(id, 1) / 1e9 AS z", "7 AS same"]
+    candidates = [SoftmaxRegression(0.05, tolerance=1e-12), SoftmaxRegression(2, balanced=True, tolerance=1e-12)]
+    with LabelledTable(spark.range(150).selectExpr(*columns), "y", "id").examples() as examples:
+        folded = examples.with_folds(2)
+        rows = folded.rows.toPandas()
+        scored = SoftmaxRegression.out_of_fold(candidates, folded).toPandas()
+    x, y = np.stack(rows.features), rows.label.to_numpy()
+    for (number, fold), held_out in scored.groupby(["candidate", "fold"]):
+        train, candidate = (rows.fold != fold).to_numpy(), candidates[number]
+        weights = folded.class_weights(candidate.balanced, fold)[y[train]]
+        centred = x - x.mean(axis=0)
+        optimum = brute_force.softmax_optimum(centred[train], y[train], weights, penalty=1 / candidate.c)
+        expected = brute_force.softmax(brute_force.with_ones(centred[~train]) @ optimum.T)
+        np.testing.assert_allclose(np.stack(held_out.probability), expected, atol=1e-5)
+
+
 def test_wide_tables_get_nearly_the_same_planes_from_mllib(spark, monkeypatch):
     table = spark.range(60).selectExpr("id", "id % 2 + hash(id) / 2e9 AS x", "id % 2 AS y")
     with LabelledTable(table, "y", "id").examples() as examples:
