@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, AtomicType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType
 
 from tabloom.functions.columns import column, columns_of_type, text_columns
 from tabloom.operators.ordering import with_row_number
@@ -32,15 +32,24 @@ def attach_by_position(frame: DataFrame, other: DataFrame, key: str, position: s
 
 
 def total_bytes(frame: DataFrame) -> Column:
-    """An aggregate for the size of a broadcast of rows with scalars, texts and lists of numbers."""
+    """An aggregate for the size of a broadcast of rows with scalars, texts, bytes and lists of numbers."""
     size = F.lit(ROW_OVERHEAD_BYTES + 8 * len(frame.columns))
-    for name in text_columns(frame):
+    for name in text_columns(frame) + columns_of_type(frame, BinaryType):
         size += F.coalesce(F.octet_length(column(name)), F.lit(0))
     for name in columns_of_type(frame, ArrayType):
         size += F.coalesce(8 * F.array_size(column(name)), F.lit(0))
     return F.coalesce(F.sum(size), F.lit(0))
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """A join side that is broadcast if its measured size allows it, and is otherwise left to be shuffled.
+
+    The table is read once more to measure it, so it should be stored or cheap to compute.
+    """
+    measured = table.agg(total_bytes(table)).first()[0]
+    return F.broadcast(table) if measured <= broadcast_bytes(table.sparkSession) else table.hint("merge")
+
+
 def lookup(
     rows: DataFrame, dictionary: DataFrame, on: Sequence[str], measured_bytes: int | None = None
 ) -> DataFrame:

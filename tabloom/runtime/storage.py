@@ -46,6 +46,10 @@ class SharedPath:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The path with its scheme and authority, percent-encoded."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -57,6 +61,10 @@ class SharedPath:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
 
+    def remove(self) -> None:
+        """Delete the folder. Only for paths from :func:`fresh_folder`, never for one that a caller named."""
+        self._files.delete(self._path, True)
+
     def create(self, content: bytes) -> str:
         """Write a new file, failing if it exists, and return its full URI."""
         stream = self._files.create(self._path, False)
