@@ -1,26 +1,43 @@
-"""Sums and maxima of fixed-size arrays, such as histograms and Gram matrices, over all rows of a table."""
+"""Sums and extremes of fixed-size arrays, such as histograms and Gram matrices, over all rows of a table."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
-from typing import Any
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import BinaryType, LongType, StringType, StructType
 
 from tabloom.runtime.session import ample_tasks
 from tabloom.runtime.tasks import ship_package
 
 # Partial arrays travel in pieces of this many numbers, so that many reducers share a large one.
-PIECE_LENGTH = 1 << 15
-PIECE_SCHEMA = "array_no bigint, start bigint, numbers binary"
-# The partials of up to this many tasks are not worth a shuffle.
+PIECE_LENGTH = 1 << 17
+PIECE_SCHEMA = (
+    StructType()
+    .add("array_no", LongType())
+    .add("start", LongType())
+    .add("merge", StringType())
+    .add("type", StringType())
+    .add("numbers", BinaryType())
+)
+# Up to this many partials of an array are not worth a shuffle.
 MAX_UNSHUFFLED_TASKS = 4
 
-# Which array a piece belongs to and where in it the piece starts, with the piece's numbers.
-Piece = tuple[tuple[int, int], np.ndarray]
+
+class Partial(NamedTuple):
+    """What some rows contribute to the array of this number, and how contributions are merged."""
+
+    array_no: int
+    values: np.ndarray
+    merge: np.ufunc = np.add
+
+
+# Which array a piece belongs to and where in it the piece starts, with the piece's numbers and their merge.
+Piece = tuple[tuple[int, int], np.ndarray, np.ufunc]
 
 
 def aggregate_arrays(
@@ -32,49 +49,80 @@ def aggregate_arrays(
 ) -> list[np.ndarray]:
     """Merge, over all rows, the fixed-size arrays that ``measure(batch, parameters)`` gives per batch.
 
-    Each task folds its batches into one partial; the partials are shuffled piece by piece and merged on
-    the executors. What comes back is one flat vector per array, whose size does not depend on the number
-    of rows or partitions. A frame without rows gives an empty list.
+    What comes back is one flat vector of doubles per array. A frame without rows gives an empty list.
+    """
+
+    def partials(batch: pa.RecordBatch) -> Iterator[Partial]:
+        for array_no, array in enumerate(measure(batch, parameters)):
+            yield Partial(array_no, np.asarray(array, dtype=np.float64), merge)
+
+    ample = ample_tasks(frame.sparkSession)
+    n_tasks = min(max_tasks or ample, ample)
+    return list(merge_partials(frame.coalesce(n_tasks), partials, n_tasks).values())
+
+
+def merge_partials(
+    frame: DataFrame, measure: Callable[[pa.RecordBatch], Iterable[Partial]], fan_in: int
+) -> dict[int, np.ndarray]:
+    """The merged partials of all batches, as flat vectors by ascending number. Integers stay exact.
+
+    Each task folds its batches into one partial per array. ``fan_in`` says how many tasks contribute to an
+    array; unless they are very few, the partials are shuffled piece by piece and merged on the executors. So the
+    size of what comes back does not depend on the number of rows or partitions.
     """
-    spark = frame.sparkSession
-    ship_package(spark)
-    shared = spark.sparkContext.broadcast(parameters)
+    ship_package(frame.sparkSession)
 
     def measured(batches: Iterable[pa.RecordBatch]) -> Iterator[Piece]:
         for batch in filter(len, batches):
-            for array_no, array in enumerate(measure(batch, shared.value)):
-                flat = np.asarray(array, dtype=np.float64).ravel()
+            for array_no, values, merge in measure(batch):
+                flat = values.ravel()
                 for start in range(0, max(len(flat), 1), PIECE_LENGTH):
-                    yield (array_no, start), flat[start : start + PIECE_LENGTH]
+                    yield (array_no, start), flat[start : start + PIECE_LENGTH], merge
 
-    n_tasks = min(max_tasks or ample_tasks(spark), ample_tasks(spark))
-    partials = frame.coalesce(n_tasks).mapInArrow(lambda rows: _encode(measured(rows), merge), PIECE_SCHEMA)
-    if n_tasks > MAX_UNSHUFFLED_TASKS:
+    partials = frame.mapInArrow(lambda rows: _encode(measured(rows)), PIECE_SCHEMA)
+    if fan_in > MAX_UNSHUFFLED_TASKS:
         shuffled = partials.repartition("array_no", "start")
-        partials = shuffled.mapInArrow(lambda pieces: _encode(_decode(pieces), merge), PIECE_SCHEMA)
-    try:
-        totals = _fold(_decode(partials.toArrow().to_batches()), merge)
-    finally:
-        shared.destroy()
+        partials = shuffled.mapInArrow(lambda pieces: _encode(_decode(pieces)), PIECE_SCHEMA)
+    totals = _fold(_decode(partials.toArrow().to_batches()))
     by_array = groupby(sorted(totals), key=lambda place: place[0])
-    return [np.concatenate([totals[place] for place in places]) for _, places in by_array]
+    return {number: _joined([totals[place][0] for place in places]) for number, places in by_array}
 
 
-def _fold(pieces: Iterable[Piece], merge: np.ufunc) -> dict[tuple[int, int], np.ndarray]:
+def _fold(pieces: Iterable[Piece]) -> dict[tuple[int, int], tuple[np.ndarray, np.ufunc]]:
     """The pieces merged by their place."""
     totals = {}
-    for place, numbers in pieces:
-        totals[place] = merge(totals[place], numbers) if place in totals else numbers
+    for place, numbers, merge in pieces:
+        merged = merge(totals[place][0], numbers, dtype=_wide_type(numbers)) if place in totals else numbers
+        totals[place] = merged, merge
     return totals
 
 
-def _encode(pieces: Iterable[Piece], merge: np.ufunc) -> Iterator[pa.RecordBatch]:
-    """The merged pieces as rows of ``PIECE_SCHEMA``."""
-    for (array_no, start), numbers in _fold(pieces, merge).items():
-        yield pa.record_batch({"array_no": [array_no], "start": [start], "numbers": [numbers.tobytes()]})
+def _encode(pieces: Iterable[Piece]) -> Iterator[pa.RecordBatch]:
+    """The merged pieces as rows of ``PIECE_SCHEMA``, one batch per array."""
+    for _, of_array in groupby(_fold(pieces).items(), key=lambda item: item[0][0]):
+        narrowed = [(place, merge, _narrowed(numbers)) for place, (numbers, merge) in of_array]
+        rows = [(*place, merge.__name__, numbers.dtype.str, numbers.tobytes()) for place, merge, numbers in narrowed]
+        yield pa.record_batch(list(map(list, zip(*rows))), names=PIECE_SCHEMA.names)
 
 
 def _decode(batches: Iterable[pa.RecordBatch]) -> Iterator[Piece]:
     for batch in batches:
-        for piece in batch.to_pylist():
-            yield (piece["array_no"], piece["start"]), np.frombuffer(piece["numbers"])
+        described = zip(*(batch[name].to_pylist() for name in PIECE_SCHEMA.names[:-1]), batch["numbers"])
+        for array_no, start, merge, number_type, numbers in described:
+            yield (array_no, start), np.frombuffer(numbers.as_buffer(), number_type), getattr(np, merge)
+
+
+def _narrowed(numbers: np.ndarray) -> np.ndarray:
+    """Signed integers in the smallest type that holds them; anything else as it is."""
+    if numbers.dtype.kind != "i" or not len(numbers):
+        return numbers
+    return numbers.astype(np.min_scalar_type(min(int(numbers.min()), -int(numbers.max()) - 1)), copy=False)
+
+
+def _wide_type(numbers: np.ndarray) -> type:
+    return np.float64 if numbers.dtype.kind == "f" else np.int64
+
+
+def _joined(pieces: list[np.ndarray]) -> np.ndarray:
+    joined = pieces[0] if len(pieces) == 1 else np.concatenate(pieces)
+    return joined.astype(_wide_type(joined), copy=False)

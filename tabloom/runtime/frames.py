@@ -23,6 +23,10 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
+class TooManyRows(ValueError):
+    """A summary that had to be small is not."""
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A few rows as a local relation, whose exact size the optimizer knows."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -34,7 +38,7 @@ def collect_at_most(frame: DataFrame, limit: int, what: str) -> list[Row]:
     """All rows of a summary that has to be small; a larger one is an error, never a truncated answer."""
     rows = frame.take(limit + 1)
     if len(rows) > limit:
-        raise ValueError(f"More than {limit} {what}")
+        raise TooManyRows(f"More than {limit} {what}")
     return rows
 
 

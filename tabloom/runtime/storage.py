@@ -62,9 +62,15 @@ class SharedPath:
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
 
     def remove(self) -> None:
-        """Delete the folder. Only for paths from :func:`fresh_folder`, never for one that a caller named."""
+        """Delete the folder. Only for one that this run has made and named, never for one that a caller named."""
         self._files.delete(self._path, True)
 
+    def move_to(self, target: SharedPath) -> None:
+        """Give the file a name that is not yet taken, making its folder if need be."""
+        self._files.mkdirs(target._path.getParent())
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise OSError(f"Cannot move {self.uri()} to {target.uri()}")
+
     def create(self, content: bytes) -> str:
         """Write a new file, failing if it exists, and return its full URI."""
         stream = self._files.create(self._path, False)

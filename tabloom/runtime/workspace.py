@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,15 @@ from tabloom.runtime.session import overridden
 from tabloom.runtime.storage import SharedPath, fresh_folder
 
 # Spark otherwise keeps the shuffle files of a finished query until they happen to be garbage-collected.
-SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Small Arrow batches keep the memory of Python workers low and let them work while the next batch is read.
+WRITE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": 8 << 20,
+}
+
+_settings_lock = threading.Lock()
+# For each session with writes under way: how many there are, and what restores its settings after the last.
+_writes: dict[SparkSession, tuple[int, ExitStack]] = {}
 
 
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
@@ -49,6 +58,25 @@ def workspace(spark: SparkSession, purpose: str) -> Iterator[Workspace]:
 
 def _written(frame: DataFrame, path: str) -> DataFrame:
     spark = frame.sparkSession
-    with overridden(spark, SHUFFLE_CLEANUP):
+    with _write_settings(spark):
         frame.write.parquet(path, compression="zstd")
     return spark.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def _write_settings(spark: SparkSession) -> Iterator[None]:
+    """``WRITE_SETTINGS`` from the start of the first of any overlapping writes to the end of the last."""
+    with _settings_lock:
+        running, restore = _writes.get(spark, (0, ExitStack()))
+        if not running:
+            restore.enter_context(overridden(spark, WRITE_SETTINGS))
+        _writes[spark] = running + 1, restore
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            running, restore = _writes.pop(spark)
+            if running > 1:
+                _writes[spark] = running - 1, restore
+            else:
+                restore.close()

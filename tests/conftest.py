@@ -5,9 +5,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from tabloom.runtime.session import build_session
+from tabloom.runtime.session import build_session, overridden
 from tests.odd_tables import write_odd_tables
-from tests.support import data_dir, settings
+from tests.support import data_dir
 
 
 @pytest.fixture(scope="session")
@@ -39,5 +39,5 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture
 def many_partitions(spark: SparkSession) -> Iterator[None]:
     """Keeps tiny shuffles in eight partitions, so that logic across partitions is exercised."""
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield

@@ -7,8 +7,8 @@ import pytest
 from tabloom.cli import available_jobs
 from tabloom.operators import encoding
 from tabloom.plans.sql import equivalent_statements
-from tabloom.runtime.session import BROADCAST_BYTES_SETTING
-from tests.support import assert_same_table, plan_of, run_sql, settings
+from tabloom.runtime.session import BROADCAST_BYTES_SETTING, overridden
+from tests.support import assert_same_table, plan_of, run_sql
 
 JOBS, STATEMENTS = available_jobs(), equivalent_statements()
 FORBIDDEN_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
@@ -24,5 +24,5 @@ def test_job_equals_its_statement(spark, odd_dir, many_partitions, name):
 @pytest.mark.parametrize("name", ["ordinal_encode", "numeric_correlations", "param_importance", "pr_curve"])
 def test_job_is_the_same_when_no_dictionary_may_be_broadcast(spark, odd_dir, monkeypatch, name):
     monkeypatch.setattr(encoding, "MAX_INLINE_BYTES", 0)
-    with settings(spark, {BROADCAST_BYTES_SETTING: 0}):
+    with overridden(spark, {BROADCAST_BYTES_SETTING: 0}):
         assert_same_table(JOBS[name](spark, odd_dir).toArrow(), run_sql(odd_dir, STATEMENTS[name]))

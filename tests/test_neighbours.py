@@ -9,11 +9,11 @@ from tabloom.models.neighbours.distances import METRICS, Points, nearest
 from tabloom.models.neighbours.search import NeighbourIndex, Space
 from tabloom.plans import digit_models, personality_models
 from tabloom.runtime.frames import local_frame
-from tabloom.runtime.session import TASK_BYTES_SETTING
+from tabloom.runtime.session import TASK_BYTES_SETTING, overridden
 from tabloom.sources.datasets import TRAITS
 from tabloom.sources.snapshots import read_snapshot
 from tests import brute_force
-from tests.support import data_dir, settings
+from tests.support import data_dir
 
 
 @pytest.mark.parametrize("metric", METRICS)
@@ -34,7 +34,7 @@ def test_pruned_search_over_many_cells_is_exact_with_a_third_of_copies(spark, me
     points[::3] = points[0]
     rows = [(key, key % 2, point) for key, point in enumerate(points.tolist())]
     table = LabelledTable(local_frame(spark, rows, "id bigint, y int, x array<double>"), "y", "id", "x")
-    with settings(spark, {TASK_BYTES_SETTING: 10_000}), table.examples() as examples:
+    with overridden(spark, {TASK_BYTES_SETTING: 10_000}), table.examples() as examples:
         folded = examples.with_folds()
         index = NeighbourIndex.for_exact_search(folded, Space(metric), 7)
         found = dict(index.exact(folded.rows, across_folds=True).select("key", "neighbours.neighbour").collect())

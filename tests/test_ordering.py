@@ -16,8 +16,8 @@ from tabloom.operators.ordering import with_row_number, with_running_totals
 from tabloom.operators.splits import holdout_quotas, ordered_train_size, split_at_random, split_in_order
 from tabloom.plans import preparation
 from tabloom.runtime.frames import local_frame
-from tabloom.runtime.session import BROADCAST_BYTES_SETTING
-from tests.support import plan_of, rows_of, settings
+from tabloom.runtime.session import BROADCAST_BYTES_SETTING, overridden
+from tests.support import plan_of, rows_of
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -67,7 +67,7 @@ def test_quantiles_are_exact_through_many_narrowing_passes(spark, monkeypatch):
 def test_a_lookup_too_large_to_broadcast_salts_hot_and_null_keys(spark):
     rows = spark.range(6000).withColumn("word", F.expr("CASE id % 3 WHEN 0 THEN 1 WHEN 1 THEN id END"))
     dictionary = rows.dropna().groupBy("word").agg(F.count("*").alias("frequency"), F.min("id").alias("first"))
-    with settings(spark, {BROADCAST_BYTES_SETTING: 0}):
+    with overridden(spark, {BROADCAST_BYTES_SETTING: 0}):
         joined = lookup(rows.withColumn("word", rows.word.cast("int")), dictionary, ["word"])
         expected = [(key, [0, 0 if key == 1 else key, None][key % 3]) for key in range(6000)]
         assert rows_of(joined.select("id", "first")) == expected
