@@ -18,8 +18,10 @@ from tabloom.operators.cells import complete_rows
 from tabloom.operators.splits import DEFAULT_SEED, split_at_random, with_folds
 from tabloom.runtime.frames import cached, collect_at_most, spread
 from tabloom.runtime.session import task_bytes
+from tabloom.runtime.tasks import to_matrix
 
 MAX_CLASSES = 1000
+TYPICAL_ROWS = 101
 # What a task keeps for a row besides its features: key, label, scores and positions.
 ROW_OVERHEAD_BYTES = 128
 # Rows have fold 0 until folds are assigned, and a fit that holds out NO_FOLD trains on all rows.
@@ -49,6 +51,14 @@ class Examples:
             sizes[fold, label] = count
         return sizes
 
+    @cached_property
+    def typical_rows(self) -> np.ndarray:
+        """The features of a few rows chosen by hash. They only give arithmetic an origin that outliers cannot move."""
+        chosen = self.rows.orderBy(F.hash("key"), "key").limit(TYPICAL_ROWS).select("features").toArrow()
+        if not len(chosen):
+            raise ValueError("No row is left to train on")
+        return to_matrix(chosen["features"]).astype(np.float64)
+
     @property
     def n_rows(self) -> int:
         return int(self.sizes.sum())
@@ -87,9 +97,9 @@ class Examples:
         folded = with_folds(self.rows, "key", "label", n_folds, seed)
         return dataclasses.replace(self, rows=folded, n_folds=n_folds)
 
-    def rows_per_task(self, bytes_per_value: int) -> int:
+    def rows_per_task(self, bytes_per_value: int, extra_bytes: int = 0) -> int:
         """How many of these rows one task may hold."""
-        row_bytes = self.width * bytes_per_value + ROW_OVERHEAD_BYTES
+        row_bytes = self.width * bytes_per_value + extra_bytes + ROW_OVERHEAD_BYTES
         return max(1, task_bytes(self.rows.sparkSession) // row_bytes)
 
     def partitions_for(self, cells_per_task: int) -> int:

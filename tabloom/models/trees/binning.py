@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 from weakref import WeakKeyDictionary
@@ -14,20 +14,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from tabloom.models.examples import Examples
-from tabloom.operators.splits import uniform_draw
-from tabloom.runtime.session import core_count
-from tabloom.runtime.tasks import to_matrix, to_vector, with_batch_columns
-from tabloom.runtime.tiling import apply_to_tiles
+from tabloom.runtime.tasks import ship_package, to_matrix, to_vector, with_batch_columns
 
+# As in MLlib, whatever the number of rows or features.
+DEFAULT_BINS = 32
 MAX_BINS = 256
-MIN_BINS = 16
-# By default a row's features share this many bins, so that a wide table's histograms stay small.
-TOTAL_BINS = 16_384
-CUT_SAMPLE_ROWS = 50_000
-FEATURES_PER_TILE = 128
+# Where a feature has more values than bins, a bin takes about this many rows at least.
+MIN_BIN_ROWS = 16
+# Values are counted by the sign, the exponent and this many further bits of their distance from a typical value.
+SKETCH_BITS = 10
 
 # The batches of a search ask for the same cuts of the same examples again and again.
-_known_cuts: WeakKeyDictionary[Examples, dict[int, list[np.ndarray]]] = WeakKeyDictionary()
+_known_codings: WeakKeyDictionary[Examples, dict[int, Coding]] = WeakKeyDictionary()
 
 
 class Block(NamedTuple):
@@ -45,6 +43,8 @@ class Coding:
 
     dtype: np.dtype
     cuts: list[np.ndarray] | None = None
+    # How many of the training rows lie above each cut.
+    rows_beyond: list[np.ndarray] | None = None
 
     @classmethod
     def raw(cls, train: Examples) -> Coding:
@@ -53,15 +53,15 @@ class Coding:
         return cls(np.dtype(to_arrow_type(element_type).to_pandas_dtype()))
 
     @classmethod
-    def by_quantile(cls, train: Examples, max_bins: int | None = None) -> Coding:
-        """Cuts at the quantiles of a sample. The sample only proposes cuts; all rows choose among them."""
-        bins = max_bins or int(np.clip(TOTAL_BINS // train.width, MIN_BINS, MAX_BINS))
-        if not 2 <= bins <= MAX_BINS:
-            raise ValueError(f"max_bins must be between 2 and {MAX_BINS}, not {bins}")
-        known = _known_cuts.setdefault(train, {})
-        if bins not in known:
-            known[bins] = _sampled_cuts(train, bins)
-        return cls(np.dtype(np.uint8), known[bins])
+    def by_quantile(cls, train: Examples, max_bins: int = DEFAULT_BINS) -> Coding:
+        """Cuts at the quantiles of all rows. Every feature that varies at all gets a cut."""
+        if not 2 <= max_bins <= MAX_BINS:
+            raise ValueError(f"max_bins must be between 2 and {MAX_BINS}, not {max_bins}")
+        known = _known_codings.setdefault(train, {})
+        if max_bins not in known:
+            _, *lists = zip(*sorted(_cut_table(train, max_bins).collect()))
+            known[max_bins] = cls(np.dtype(np.uint8), *(list(map(np.array, values)) for values in lists))
+        return known[max_bins]
 
     @property
     def cut_counts(self) -> np.ndarray:
@@ -80,7 +80,7 @@ class Coding:
 
     def with_codes(self, rows: DataFrame) -> DataFrame:
         """Example rows with the binary column ``codes`` in place of ``features``."""
-        plain = rows.select("key", "label", "fold", "features")
+        plain = rows.select(*[name for name in ("key", "label", "fold", "features") if name in rows.columns])
         return with_batch_columns(plain, lambda b: [as_binary(self.encode(b))], "codes binary", ["features"])
 
     def read_codes(self, batch: pa.RecordBatch | pa.Table) -> np.ndarray:
@@ -99,27 +99,46 @@ def as_binary(codes: np.ndarray) -> pa.Array:
     return pa.array([row.tobytes() for row in codes], pa.binary())
 
 
-def _sampled_cuts(train: Examples, bins: int) -> list[np.ndarray]:
-    """Every feature's cuts. A task gets a few features of a sample whose size is bounded."""
-    step = min(FEATURES_PER_TILE, math.ceil(train.width / core_count(train.rows.sparkSession)))
-    slices = [F.slice("features", first + 1, step) for first in range(0, train.width, step)]
-    sample = train.rows.where(uniform_draw("key") * train.n_rows <= CUT_SAMPLE_ROWS)
-
-    def find_cuts(tile: int, table: pa.Table) -> pa.Table:
-        cuts = [_quantile_cuts(values, bins) for values in to_matrix(table["values"]).T]
-        features = range(tile * step, tile * step + len(cuts))
-        return pa.table({"feature": features, "cuts": pa.array(cuts, pa.list_(pa.float64()))})
-
-    tiles = sample.select(F.posexplode(F.array(*slices)).alias("tile", "values"))
-    found = apply_to_tiles(tiles, len(slices), find_cuts, "feature bigint, cuts array<double>").collect()
-    return [np.array(cuts) for _, cuts in sorted(found)]
-
-
-def _quantile_cuts(values: np.ndarray, bins: int) -> np.ndarray:
-    """Midpoints between the value at each quantile and the next different one."""
-    distinct, counts = np.unique(values.astype(np.float64), return_counts=True)
-    if len(distinct) < 2:
-        return np.zeros(0)
-    at_quantiles = np.searchsorted(np.cumsum(counts), np.arange(1, bins) * len(values) / bins)
-    below = np.unique(np.minimum(at_quantiles, len(distinct) - 2))
-    return distinct[below] / 2 + distinct[below + 1] / 2
+def _cut_table(train: Examples, max_bins: int) -> DataFrame:
+    """(feature, cuts, rows_beyond), from a logarithmic histogram of every value of every row.
+
+    Its buckets merge exactly, so cuts do not depend on the partitioning. Their number is bounded, and integers
+    within about 2,000 of each other never share one. Each keeps its extremes, and cuts lie midway between buckets.
+    """
+    origin = np.quantile(train.typical_rows, 0.5, axis=0, method="lower")
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            values = np.sort(np.ascontiguousarray(to_matrix(batch["features"]).T), axis=1).astype(np.float64)
+            buckets = (values - origin[:, None] + 0.0).view(np.int64) >> (52 - SKETCH_BITS)
+            firsts = np.flatnonzero(np.diff(buckets, axis=1, prepend=buckets[:, :1] - 1))
+            sizes = np.diff(firsts, append=values.size)
+            extremes = {"low": values.take(firsts), "high": values.take(firsts + sizes - 1)}
+            yield pa.record_batch({"feature": firsts // len(batch), "bucket": buckets.take(firsts), "n": sizes, **extremes})
+
+    def choose(buckets: pa.Table) -> pa.Table:
+        sizes, lows, highs = map(to_vector, buckets.sort_by("low").select(["n", "low", "high"]).columns)
+        last = _bin_ends(sizes, max_bins)
+        midway = highs[last] / 2 + lows[last + 1] / 2
+        cuts, beyond = np.where(midway < lows[last + 1], midway, highs[last]), sizes.sum() - np.cumsum(sizes)[last]
+        return pa.table({"feature": buckets["feature"][:1], "cuts": [cuts], "rows_beyond": [beyond]})
+
+    ship_package(train.rows.sparkSession)
+    partial = train.rows.select("features").mapInArrow(count, "feature long, bucket long, n long, low double, high double")
+    merged = partial.groupBy("feature", "bucket").agg(F.sum("n"), F.min("low"), F.max("high")).toDF(*partial.columns)
+    return merged.groupBy("feature").applyInArrow(choose, "feature long, cuts array<double>, rows_beyond array<long>")
+
+
+def _bin_ends(sizes: np.ndarray, max_bins: int) -> np.ndarray:
+    """The buckets after which to cut. A dominant value takes one bin, and the other values share the rest evenly."""
+    if len(sizes) <= max_bins:
+        return np.arange(len(sizes) - 1)
+    # The bin size if the k largest buckets stand alone is smallest for the right k.
+    others = sizes.sum() - np.append(0, np.cumsum(np.sort(sizes)[::-1][: max_bins - 1]))
+    bin_rows = max((others / (max_bins - np.arange(max_bins))).min(), MIN_BIN_ROWS)
+    filled = np.cumsum(np.minimum(sizes, bin_rows))[:-1] // bin_rows
+    ends = np.flatnonzero(np.diff(filled, prepend=0))
+    # As far as bins are left, dominant values are parted from their lower neighbours too, the largest first.
+    before_dominant = np.setdiff1d(np.flatnonzero(sizes[1:] >= bin_rows), ends)
+    before_dominant = before_dominant[np.argsort(-sizes[before_dominant + 1], kind="stable")]
+    return np.union1d(ends, before_dominant[: max_bins - 1 - len(ends)])
