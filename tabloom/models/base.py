@@ -68,24 +68,29 @@ def score_held_out(
     read_features: Callable[[pa.RecordBatch], np.ndarray],
     predictors: Mapping[tuple[int, int], Callable[[np.ndarray], np.ndarray]],
 ) -> DataFrame:
-    """Out-of-fold scores from one pass, given each fold job's function from features to probabilities."""
+    """Out-of-fold scores from one pass, given each fold job's function from features to logits.
+
+    Rows also get their log ``loss``, which stays exact where a probability is too small for a double.
+    """
     n_candidates = 1 + max(number for number, _ in predictors)
     n_classes = len(train.classes)
 
     def predict(batch: pa.RecordBatch) -> list[np.ndarray]:
         features = read_features(batch)
         folds = to_vector(batch["fold"])
-        probabilities = np.zeros((len(batch), n_candidates, n_classes))
+        logits = np.zeros((len(batch), n_candidates, n_classes))
         for (number, fold), predictor in predictors.items():
-            probabilities[folds == fold, number] = predictor(features[folds == fold])
-        return [probabilities.reshape(len(batch), -1), probabilities.argmax(axis=2).astype(np.int32)]
+            logits[folds == fold, number] = predictor(features[folds == fold])
+        losses = np.logaddexp.reduce(logits, axis=2) - logits[np.arange(len(batch)), :, to_vector(batch["label"])]
+        probabilities = softmax(logits.reshape(-1, n_classes)).reshape(logits.shape)
+        return [probabilities.reshape(len(batch), -1), probabilities.argmax(axis=2).astype(np.int32), losses]
 
-    columns = "probabilities array<double>, predictions array<int>"
+    columns = "probabilities array<double>, predictions array<int>, losses array<double>"
     return (
         with_batch_columns(train.rows.select("fold", "label", "features"), predict, columns, ["features"])
         .select("*", F.posexplode("predictions").alias("candidate", "prediction"))
         .withColumn("probability", F.slice("probabilities", F.col("candidate") * n_classes + 1, n_classes))
-        .select(*OUT_OF_FOLD_COLUMNS)
+        .select(*OUT_OF_FOLD_COLUMNS, F.col("losses")[F.col("candidate")].alias("loss"))
     )
 
 

@@ -12,10 +12,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tabloom.models.base import SCORE_COLUMNS, Classifier, Model, fold_jobs, score_held_out, with_prediction
+from tabloom.models.base import SCORE_COLUMNS, Classifier, Model, fold_jobs, score_held_out, softmax, with_prediction
 from tabloom.models.examples import NO_FOLD, Examples
-from tabloom.models.trees.binning import Coding
-from tabloom.models.trees.boosting_growth import HESSIAN, ROWS, BoostingRule
+from tabloom.models.trees.binning import DEFAULT_BINS, Coding
+from tabloom.models.trees.boosting_growth import GRADIENT_STEP, HESSIAN, ROWS, BoostingRule
 from tabloom.models.trees.boosting_training import BoostedFit, advance_fits
 from tabloom.models.trees.explanations import importance_table
 from tabloom.operators.metrics import PROBABILITY_MARGIN
@@ -32,7 +32,7 @@ class BoostedModel(Model):
 
     def score(self, rows: DataFrame) -> DataFrame:
         def predict(batch: pa.RecordBatch) -> list[np.ndarray]:
-            return with_prediction(self.fit.probabilities(self.coding.encode(batch)))
+            return with_prediction(softmax(self.fit.margins(self.coding.encode(batch))))
 
         return with_batch_columns(rows, predict, SCORE_COLUMNS, ["features"])
 
@@ -45,6 +45,7 @@ class Boosting(Classifier):
     """Class scores start at the logs of the training shares, and each stage adds one tree per class.
 
     A stage samples ``row_share`` of the rows, and each of its trees ``feature_share`` of the features.
+    A ``max_depth`` of None or -1 is unlimited.
     """
 
     n_estimators: int = 100
@@ -53,9 +54,20 @@ class Boosting(Classifier):
     min_samples_leaf: int = 1
     row_share: float = 1.0
     feature_share: float = 1.0
-    max_bins: int | None = None
+    max_bins: int = DEFAULT_BINS
     seed: int = 42
 
+    def __post_init__(self) -> None:
+        if self.max_depth == -1:
+            object.__setattr__(self, "max_depth", None)
+        rule = self._rule(n_classes=2)
+        if min(self.n_estimators, rule.min_leaf, rule.max_depth, rule.max_leaves - 1) < 1 or rule.l2 < 0:
+            raise ValueError("Stages, leaf size and depth must be positive, leaves at least 2 and l2 not negative")
+        if not (self.learning_rate > 0 and 0 < self.row_share <= 1 and 0 < self.feature_share <= 1):
+            raise ValueError("The learning rate must be positive, and shares must lie in (0, 1]")
+        if math.isinf(min(rule.max_depth, rule.max_leaves)):
+            raise ValueError("Boosted trees need a limit on their depth or on their leaves")
+
     def fit(self, train: Examples) -> BoostedModel:
         coding = Coding.by_quantile(train, self.max_bins)
         (fit,) = advance_fits(train, coding, [(self.start(train), self.n_estimators)])
@@ -69,23 +81,23 @@ class Boosting(Classifier):
         jobs = fold_jobs(candidates, train)
         goals = [(candidates[n].start(train, fold), candidates[n].n_estimators) for n, fold in jobs]
         fits = advance_fits(train, coding, goals)
-        return score_held_out(train, coding.encode, {job: fit.probabilities for job, fit in zip(jobs, fits)})
+        return score_held_out(train, coding.encode, {job: fit.margins for job, fit in zip(jobs, fits)})
 
-    def start(self, train: Examples, held_out: int = NO_FOLD, watched: bool = False) -> BoostedFit:
+    def start(self, train: Examples, held_out: int = NO_FOLD) -> BoostedFit:
         """A fit without stages on the rows outside one fold."""
         sizes = train.class_sizes(held_out)
-        rule = BoostingRule(
-            max_depth=self.max_depth or math.inf,
+        log_shares = np.log(np.maximum(sizes / sizes.sum(), PROBABILITY_MARGIN))
+        return BoostedFit(self._rule(len(sizes)), held_out, log_shares, np.zeros(train.width))
+
+    def _rule(self, n_classes: int) -> BoostingRule:
+        return BoostingRule(
+            max_depth=math.inf if self.max_depth is None else self.max_depth,
             min_leaf=self.min_samples_leaf,
             row_share=self.row_share,
             feature_share=self.feature_share,
             seed=self.seed,
-            **self._tree_settings(len(sizes)),
+            **self._tree_settings(n_classes),
         )
-        if math.isinf(min(rule.max_depth, rule.max_leaves)):
-            raise ValueError("Boosted trees need a limit on their depth or on their leaves")
-        log_shares = np.log(np.maximum(sizes / sizes.sum(), PROBABILITY_MARGIN))
-        return BoostedFit(rule, held_out, log_shares, np.zeros(train.width), watched)
 
     @abstractmethod
     def _tree_settings(self, n_classes: int) -> dict:
@@ -112,18 +124,22 @@ class SecondOrderBoosting(Boosting):
     min_child_hessian: float = 1.0
 
     def _tree_settings(self, n_classes: int) -> dict:
-        limits = {"l2": self.l2, "min_hessian": self.min_child_hessian}
+        limits = {"l2": self.l2, "min_hessian": max(self.min_child_hessian, GRADIENT_STEP)}
         return {"rate": self.learning_rate, "curvature": HESSIAN, **limits}
 
 
 @dataclass(frozen=True)
 class LeafwiseBoosting(Boosting):
-    """Second-order trees in which the leaf of greatest gain always splits next (Ke et al., 2017)."""
+    """Second-order trees in which the leaf of greatest gain always splits next (Ke et al., 2017).
+
+    Leaves are not penalised, so it takes ``min_child_hessian`` to keep G / H bounded where a few confidently
+    wrong rows share a leaf.
+    """
 
     min_samples_leaf: int = 20
     num_leaves: int = 31
     min_child_hessian: float = 1e-3
 
     def _tree_settings(self, n_classes: int) -> dict:
-        limits = {"max_leaves": self.num_leaves, "min_hessian": self.min_child_hessian}
+        limits = {"max_leaves": self.num_leaves, "min_hessian": max(self.min_child_hessian, GRADIENT_STEP)}
         return {"rate": self.learning_rate, "curvature": HESSIAN, **limits}

@@ -2,29 +2,29 @@
 
 A histogram has one column per cut, holding the sums over the rows beyond that cut, and a last column with
 the node's totals. Histograms add up across partitions, and a node's minus one child's is the other child's,
-so only the smaller child is ever measured.
+so only the smaller child is ever measured. A cut that leaves too little on one side of a node does so in all
+nodes below it, so it is not measured there.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Callable, Sequence
+from collections.abc import Generator, Iterator, Sequence
 from dataclasses import dataclass, field
-from itertools import count, groupby
+from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 
-from tabloom.models.base import softmax
-from tabloom.models.trees.binning import Block
-from tabloom.models.trees.nodes import Trees, scramble, uniform
+from tabloom.models.trees.binning import Coding
+from tabloom.models.trees.nodes import Trees
 
 GRADIENT, HESSIAN, ROWS = range(3)
-# Sums of multiples of this step are exact up to 2 ** 23, so their order cannot change a tree.
-GRADIENT_STEP = 2.0**-30
+# Gradients and Hessians are summed as whole multiples of this, so the order of the rows cannot change a tree.
+GRADIENT_STEP = 2.0**-24
 MIN_GAIN = 1e-9
-ROWS_PER_STEP = 512
 
-# A node is named by its class followed by a (cut, lies beyond it) pair for each step from the root.
+# A node is named by a (feature, code, lies beyond it) triple for each step from the root.
 Path = tuple
 
 
@@ -54,86 +54,37 @@ class CutLayout:
     Features with more cuts come first, so each tier lines up with the start of the tier below it.
     """
 
-    def __init__(self, cut_counts: np.ndarray):
-        self.width = len(cut_counts)
+    def __init__(self, coding: Coding):
+        cut_counts = coding.cut_counts
         by_count = np.argsort(-cut_counts, kind="stable")
+        self.width = len(cut_counts)
         self.code, ranks = np.nonzero(np.arange(cut_counts.max())[:, None] < cut_counts[by_count])
         self.feature = by_count[ranks]
-        self._rank = np.argsort(by_count)
-        self._tier_starts = np.searchsorted(self.code, np.arange(cut_counts.max() + 1))
+        self.rank = np.argsort(by_count)
+        self.tier_starts = np.searchsorted(self.code, np.arange(cut_counts.max() + 1))
+        self.rows_beyond = np.concatenate(coding.rows_beyond)[(np.cumsum(cut_counts) - cut_counts)[self.feature] + self.code]
 
     def __len__(self) -> int:
         return len(self.feature)
 
-    def highest_passed(self, features: np.ndarray, codes: np.ndarray) -> np.ndarray:
-        """The highest cut that each non-zero code lies beyond."""
-        return self._tier_starts[codes - 1] + self._rank[features]
-
-    def pass_down(self, sums: np.ndarray) -> None:
-        """Add, in place along the last axis, what lies beyond each cut to the lower cuts of its feature."""
-        starts = self._tier_starts.tolist()[::-1]
-        for end, start, below in zip(starts, starts[1:], starts[2:]):
-            sums[..., below : below + end - start] += sums[..., start:end]
-
-
-class BlockGradients:
-    """Histograms of one block's training rows. Only non-zero codes are visited, which suits sparse data."""
-
-    def __init__(self, block: Block, layout: CutLayout, held_out: int):
-        self._block, self._layout = block, layout
-        self._training = np.flatnonzero(block.folds != held_out)
-        self._columns = np.ascontiguousarray(block.codes.T)
-        self._cut_type = np.min_scalar_type(len(layout))
-        self._lengths = np.count_nonzero(block.codes, axis=1)
-        cells = np.flatnonzero(block.codes != 0)
-        passed = layout.highest_passed(cells % layout.width, block.codes.take(cells)).astype(self._cut_type)
-        # Joining byte strings gathers ragged rows several times faster than index arithmetic does.
-        packed = passed.tobytes()
-        ends = (np.cumsum(self._lengths) * passed.itemsize).tolist()
-        self._cuts = np.array([packed[start:end] for start, end in zip([0, *ends], ends)], object)
-
-    def begin_stage(self, rule: BoostingRule, stage_no: int, margins: np.ndarray) -> None:
-        """Take the gradients of the log loss at ``margins`` and draw the stage's rows."""
-        probabilities = softmax(margins).T
-        is_label = self._block.labels == np.arange(len(probabilities))[:, None]
-        derivatives = np.stack([probabilities - is_label, probabilities * (1 - probabilities)], axis=1)
-        self._derivatives = np.ascontiguousarray(np.rint(derivatives / GRADIENT_STEP) * GRADIENT_STEP)
-        draws = uniform(scramble(scramble(self._block.keys[self._training], rule.seed), stage_no))
-        self._members = {(): self._training[draws < rule.row_share]}
-
-    def histograms(self, paths: Sequence[Path]) -> np.ndarray:
-        """The histogram of each node. Neighbouring nodes with the same rows, such as roots, share a gather."""
-        histograms = np.zeros((len(paths), 3, len(self._layout) + 1))
-        for steps, nodes in groupby(zip(paths, histograms), lambda node: node[0][1:]):
-            nodes, members = list(nodes), self._rows_after(steps)
-            for start in range(0, len(members), ROWS_PER_STEP):
-                self._add_rows(members[start : start + ROWS_PER_STEP], nodes)
-        self._layout.pass_down(histograms)
-        return histograms
-
-    def _add_rows(self, rows: np.ndarray, nodes: list[tuple[Path, np.ndarray]]) -> None:
-        """Add rows to the nodes' totals, and to the highest cut that they pass in each feature."""
-        cuts = np.frombuffer(b"".join(self._cuts[rows].tolist()), self._cut_type).astype(np.intp)
-        lengths = self._lengths[rows]
-        n_columns = len(self._layout) + 1
-        row_counts = np.bincount(cuts, None, n_columns)
-        row_counts[-1] = len(rows)
-        for (label, *_), histogram in nodes:
-            derivatives = self._derivatives[label].take(rows, axis=1)
-            histogram[GRADIENT] += np.bincount(cuts, derivatives[GRADIENT].repeat(lengths), n_columns)
-            histogram[HESSIAN] += np.bincount(cuts, derivatives[HESSIAN].repeat(lengths), n_columns)
-            histogram[:ROWS, -1] += derivatives.sum(axis=1)
-            histogram[ROWS] += row_counts
-
-    def _rows_after(self, steps: tuple) -> np.ndarray:
-        """The stage's rows that follow the steps from a root."""
-        if steps not in self._members:
-            rows = self._rows_after(steps[:-1])
-            (cut, beyond) = steps[-1]
-            codes = self._columns[self._layout.feature[cut]].take(rows)
-            code = int(self._layout.code[cut])
-            self._members[steps] = rows.compress(codes > code if beyond else codes <= code)
-        return self._members[steps]
+
+class Stage(NamedTuple):
+    """The stage that a fit is growing, with all that decides which rows take part."""
+
+    fit: int
+    number: int
+    held_out: int
+    row_share: float
+    seed: int
+
+
+class TreeRequest(NamedTuple):
+    """Nodes of one tree, each with a bitmap of the wanted columns. The answer is those columns side by side."""
+
+    stage: Stage
+    label: int
+    nodes: list[tuple[Path, bytes]]
+    cells: int
 
 
 @dataclass(eq=False)
@@ -142,6 +93,8 @@ class _Node:
 
     path: Path
     totals: np.ndarray | None = None
+    # The columns that are still of use, and the histogram over them.
+    columns: np.ndarray | None = None
     histogram: np.ndarray | None = None
     gain: float = 0.0
     cut: int = -1
@@ -150,34 +103,83 @@ class _Node:
     def may_split(self, rule: BoostingRule) -> bool:
         """Whether its size and depth leave room for two children."""
         has_rows = self.totals[ROWS] >= 2 * rule.min_leaf and self.totals[HESSIAN] >= 2 * rule.min_hessian
-        return has_rows and len(self.path) <= rule.max_depth
+        return has_rows and len(self.path) < rule.max_depth
 
-    def find_split(self, rule: BoostingRule, histogram: np.ndarray, usable: np.ndarray) -> None:
-        """Choose the best of the ``usable`` cuts that leave both children large enough."""
+    def find_split(self, rule: BoostingRule, columns: np.ndarray, histogram: np.ndarray) -> None:
+        """Choose the best of the cuts that leave both children large enough."""
         self.totals = gradient, hessian, rows = histogram[:, -1].copy()
         if not self.may_split(rule):
             return
-        beyond = histogram[:, :-1]
-        total = self.totals[rule.curvature] + rule.l2
-        allowed = usable & (beyond[ROWS] >= rule.min_leaf) & (beyond[ROWS] <= rows - rule.min_leaf)
-        allowed &= (beyond[HESSIAN] >= rule.min_hessian) & (beyond[HESSIAN] <= hessian - rule.min_hessian)
-        (cuts,) = allowed.nonzero()
-        if len(cuts):
-            right = beyond[GRADIENT].take(cuts)
-            weight = beyond[rule.curvature].take(cuts)
+        allowed = (histogram[ROWS] >= rule.min_leaf) & (histogram[ROWS] <= rows - rule.min_leaf)
+        allowed &= (histogram[HESSIAN] >= rule.min_hessian) & (histogram[HESSIAN] <= hessian - rule.min_hessian)
+        allowed[-1] = True
+        (kept,) = allowed.nonzero()
+        if len(kept) > 1:
+            histogram, total = histogram.take(kept, axis=1), self.totals[rule.curvature] + rule.l2
+            right, weight = histogram[GRADIENT, :-1], histogram[rule.curvature, :-1]
             scores = right**2 / (weight + rule.l2) + (gradient - right) ** 2 / (total - weight)
             best = scores.argmax()
             gain = scores[best] - gradient**2 / total
             if gain > MIN_GAIN:
-                self.gain = float(gain)
-                self.cut = int(cuts[best])
-                self.histogram = histogram
+                self.columns, self.histogram = columns.take(kept), histogram
+                self.gain, self.cut = float(gain), int(self.columns[best])
 
-    def open(self) -> None:
+    def open(self, layout: CutLayout) -> None:
         """Create the children on both sides of the best cut."""
-        right = self.histogram[:, self.cut].copy()
+        right = self.histogram[:, self.columns.searchsorted(self.cut)].copy()
+        test = int(layout.feature[self.cut]), int(layout.code[self.cut])
         sides = {False: self.totals - right, True: right}
-        self.children = [_Node((*self.path, (self.cut, beyond)), totals) for beyond, totals in sides.items()]
+        self.children = [_Node((*self.path, (*test, beyond)), totals) for beyond, totals in sides.items()]
+
+
+def stage_growers(
+    fit: int, rule: BoostingRule, held_out: int, stage_no: int, layout: CutLayout, n_classes: int
+) -> Iterator[Generator[TreeRequest, np.ndarray, _Node]]:
+    """For each class, a generator that grows its tree and returns the root."""
+    stage = Stage(fit, stage_no, held_out, rule.row_share, rule.seed)
+    lots = np.random.default_rng([rule.seed, stage_no]).random((n_classes, layout.width))
+    drawn = max(1, round(rule.feature_share * layout.width))
+    for label, is_drawn in enumerate(lots <= np.partition(lots, drawn - 1)[:, [drawn - 1]]):
+        usable = is_drawn.take(layout.feature) & (layout.rows_beyond >= rule.min_leaf)
+        yield _grow_tree(rule, layout, stage, label, np.flatnonzero(np.append(usable, True)))
+
+
+def _grow_tree(
+    rule: BoostingRule, layout: CutLayout, stage: Stage, label: int, columns: np.ndarray
+) -> Generator[TreeRequest, np.ndarray, _Node]:
+    """Each request serves every leaf that could still be among the best-first splits.
+
+    The tree equals the one grown one leaf at a time, for about one request per level instead of one per leaf.
+    """
+
+    def measured(nodes: list[tuple[Path, np.ndarray]]) -> Generator[TreeRequest, np.ndarray, list[np.ndarray]]:
+        ends = np.cumsum([len(wanted) for _, wanted in nodes]).tolist()
+        sums = yield TreeRequest(stage, label, [(path, _bitmap(wanted)) for path, wanted in nodes], 3 * ends[-1])
+        sums[:ROWS] *= GRADIENT_STEP
+        return [sums[:, start:end] for start, end in zip([0, *ends], ends)]
+
+    root = _Node(())
+    root.find_split(rule, columns, *(yield from measured([(root.path, columns)])))
+    while opened := [node for node in _best_first(root, rule.max_leaves) if not node.children]:
+        for node in opened:
+            node.open(layout)
+        if parents := [node for node in opened if any(child.may_split(rule) for child in node.children)]:
+            pairs = [sorted(node.children, key=lambda child: child.totals[ROWS]) for node in parents]
+            histograms = yield from measured([(pair[0].path, parent.columns) for parent, pair in zip(parents, pairs)])
+            for parent, (smaller, larger), histogram in zip(parents, pairs, histograms):
+                smaller.find_split(rule, parent.columns, histogram)
+                larger.find_split(rule, parent.columns, parent.histogram - histogram)
+        for node in opened:
+            node.columns = node.histogram = None
+    for leaf in (child for node in _best_first(root, np.inf) for child in node.children):
+        leaf.columns = leaf.histogram = None
+    return root
+
+
+def _bitmap(columns: np.ndarray) -> bytes:
+    flags = np.zeros(columns[-1] + 1, bool)
+    flags[columns] = True
+    return np.packbits(flags).tobytes()
 
 
 def _best_first(root: _Node, max_leaves: float) -> list[_Node]:
@@ -191,46 +193,9 @@ def _best_first(root: _Node, max_leaves: float) -> list[_Node]:
     return chosen
 
 
-def grow_stage(
-    rule: BoostingRule,
-    layout: CutLayout,
-    n_classes: int,
-    stage_no: int,
-    measure: Callable[[Sequence[Path]], np.ndarray],
-) -> tuple[Trees, np.ndarray]:
-    """One tree per class, and the gain of their splits by feature.
-
-    Each call of ``measure`` serves every leaf that could still be among the best-first splits. The trees
-    equal those grown one leaf at a time, for about one call per level instead of one per leaf.
-    """
-    lots = np.random.default_rng([rule.seed, stage_no]).random((n_classes, layout.width))
-    drawn = max(1, round(rule.feature_share * layout.width))
-    usable = (lots <= np.partition(lots, drawn - 1)[:, [drawn - 1]]).take(layout.feature, axis=1)
-
-    roots = [_Node((label,)) for label in range(n_classes)]
-    for root, histogram in zip(roots, measure([root.path for root in roots])):
-        root.find_split(rule, histogram, usable[root.path[0]])
-    while True:
-        splitting = [node for root in roots for node in _best_first(root, rule.max_leaves)]
-        opened = [node for node in splitting if not node.children]
-        if not opened:
-            return _as_trees(rule, layout, roots, splitting)
-        for node in opened:
-            node.open()
-        parents = [node for node in opened if any(child.may_split(rule) for child in node.children)]
-        pairs = [sorted(node.children, key=lambda child: child.totals[ROWS]) for node in parents]
-        measured = measure([smaller.path for smaller, _ in pairs]) if pairs else []
-        for parent, (smaller, larger), histogram in zip(parents, pairs, measured):
-            smaller.find_split(rule, histogram, usable[parent.path[0]])
-            larger.find_split(rule, parent.histogram - histogram, usable[parent.path[0]])
-        for node in opened:
-            node.histogram = None
-
-
-def _as_trees(
-    rule: BoostingRule, layout: CutLayout, roots: list[_Node], splitting: list[_Node]
-) -> tuple[Trees, np.ndarray]:
-    """The roots and the children of the ``splitting`` nodes with their Newton steps, and the gains by feature."""
+def as_trees(rule: BoostingRule, layout: CutLayout, roots: Sequence[_Node]) -> tuple[Trees, np.ndarray]:
+    """The grown trees of a stage with their Newton steps, and the gain of their splits by feature."""
+    splitting = [node for root in roots for node in _best_first(root, rule.max_leaves)]
     nodes = [*roots, *(child for node in splitting for child in node.children)]
     number = {node: position for position, node in enumerate(nodes)}
     gradients, hessians, _ = np.transpose([node.totals for node in nodes])

@@ -1,38 +1,46 @@
 """The Spark jobs that advance boosted fits, alone or as the folds and candidates of a search.
 
-Rows stay partitioned, with their current class scores beside them, and each tree level is one aggregation.
-Only when the training set is checked to be within ``spark.tabloom.taskBytes``, less than one input
-partition, do the fits themselves become the tasks, because a job per level would then be all overhead.
+Rows stay in cached shards, with the current class scores of all fits beside them. Each tree level is one pass over
+the shards, shared by all classes, folds and candidates, and a stage's first pass also moves the scores on by the
+stage before. There is one way of working at every size: no task ever holds the whole table.
 """
 
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass
-from typing import NamedTuple, Protocol
+from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabloom.functions.columns import constant
 from tabloom.models.base import softmax
 from tabloom.models.examples import Examples
-from tabloom.models.trees.binning import Block, Coding
-from tabloom.models.trees.boosting_growth import BlockGradients, BoostingRule, CutLayout, Path, grow_stage
+from tabloom.models.trees.binning import Coding
+from tabloom.models.trees.boosting_growth import BoostingRule, CutLayout, TreeRequest, as_trees, stage_growers
+from tabloom.models.trees.boosting_histograms import Gradients, SparseBlock
 from tabloom.models.trees.nodes import Trees
-from tabloom.operators.metrics import PROBABILITY_MARGIN, row_log_loss
+from tabloom.operators.metrics import row_log_loss
 from tabloom.operators.ranking_metrics import macro_areas
-from tabloom.runtime.aggregation import aggregate_arrays
-from tabloom.runtime.frames import cached, concurrently
-from tabloom.runtime.storage import checkpoint
-from tabloom.runtime.tasks import pack, to_matrix, unpack, with_batch_columns
+from tabloom.runtime.aggregation import Partial, merge_partials
+from tabloom.runtime.frames import cached
+from tabloom.runtime.passes import run_together
+from tabloom.runtime.session import core_count
+from tabloom.runtime.tasks import pack, to_arrow, to_vector, unpack
 from tabloom.runtime.tiling import apply_to_tiles
+from tabloom.runtime.workspace import Workspace
 
 STAGES_PER_CHECKPOINT = 10
+# Every shard sends a histogram per node, so a shard should have many more values than a histogram has cuts.
+CELLS_PER_SHARD = 8_000_000
+# Cores that the shards leave idle take a part of the trees each, if that part has this many values to add up.
+CELLS_PER_TEAM = 10_000_000
+TILE_SCHEMA = "team bigint, block binary, margins binary"
 
 
 class HeldOutScore(NamedTuple):
@@ -44,167 +52,159 @@ class HeldOutScore(NamedTuple):
 
 @dataclass(frozen=True)
 class BoostedFit:
-    """A fit as far as it has come. With ``watched``, ``scores`` has the held-out fold's score per stage."""
+    """A fit as far as it has come."""
 
     rule: BoostingRule
     held_out: int
     initial_margins: np.ndarray
     gains: np.ndarray
-    watched: bool = False
     stages: tuple[Trees, ...] = ()
-    scores: tuple[HeldOutScore, ...] = ()
 
-    def margins(self, codes: np.ndarray) -> np.ndarray:
-        """The class scores of coded rows."""
-        return _after(self.stages, codes, np.tile(self.initial_margins, (len(codes), 1)))
+    def margins(self, codes: np.ndarray, n_stages: int | None = None) -> np.ndarray:
+        """The class scores of coded rows, after the first ``n_stages`` or after all."""
+        return _after(self.stages[:n_stages], codes, np.tile(self.initial_margins, (len(codes), 1)))
 
-    def probabilities(self, codes: np.ndarray) -> np.ndarray:
-        return softmax(self.margins(codes))
 
-
-def _after(stages: Sequence[Trees], codes: np.ndarray, margins: np.ndarray) -> np.ndarray:
-    """The class scores ``margins`` of coded rows after further stages."""
-    roots = np.arange(margins.shape[1])
-    return sum((trees.value[trees.leaves(codes, roots)].T for trees in stages), start=margins)
-
-
-class _TrainingRows(Protocol):
-    """The rows of one fit, at the class scores that its stages so far give them."""
-
-    def histograms(self, paths: Sequence[Path]) -> np.ndarray:
-        """The gradient histogram of each node of the stage being grown."""
-
-    def add_stage(self, trees: Trees) -> None:
-        """Move the class scores on by a finished stage."""
-
-    def held_out_score(self) -> HeldOutScore:
-        """How well the present class scores fit the held-out fold."""
-
-
-class _PartitionedRows:
-    """Rows on the cluster, cached with their scores after each stage and checkpointed every few stages."""
-
-    def __init__(self, coded: DataFrame, coding: Coding, fit: BoostedFit):
-        self._coding = coding
-        self._rule = fit.rule
-        self._held_out = fit.held_out
-        self._stage_no = len(fit.stages)
-        initial = coded.withColumn("margins", constant(fit.initial_margins.tolist(), "array<double>"))
-        self._rows = checkpoint(_with_stages(initial, coding, fit.stages)).persist()
-
-    def histograms(self, paths: Sequence[Path]) -> np.ndarray:
-        # Tasks get these values rather than ``self``, which holds a DataFrame.
-        coding, rule, held_out, stage_no = self._coding, self._rule, self._held_out, self._stage_no
-
-        def measure(batch: pa.RecordBatch, layout: CutLayout) -> list[np.ndarray]:
-            gradients = BlockGradients(coding.read_block(batch), layout, held_out)
-            gradients.begin_stage(rule, stage_no, to_matrix(batch["margins"]))
-            return [gradients.histograms(paths)]
-
-        (sums,) = aggregate_arrays(self._rows, measure, CutLayout(coding.cut_counts))
-        return sums.reshape(len(paths), 3, -1)
-
-    def add_stage(self, trees: Trees) -> None:
-        self._stage_no += 1
-        rows = _with_stages(self._rows, self._coding, [trees])
-        if self._stage_no % STAGES_PER_CHECKPOINT == 0:
-            rows = checkpoint(rows)
-        rows.persist().count()
-        self.close()
-        self._rows = rows
-
-    def held_out_score(self) -> HeldOutScore:
-        def probabilities(batch: pa.RecordBatch) -> list[np.ndarray]:
-            return [softmax(to_matrix(batch["margins"]))]
-
-        rows = self._rows.where(F.col("fold") == self._held_out).select("label", "margins")
-        with cached(with_batch_columns(rows, probabilities, "probability array<double>")) as scored:
-            log_loss = scored.agg(F.avg(row_log_loss())).first()[0]
-            return HeldOutScore(log_loss, macro_areas(scored, []).first().pr_trapezoid)
+def advance_fits(train: Examples, coding: Coding, goals: Sequence[tuple[BoostedFit, int]]) -> list[BoostedFit]:
+    """Each (fit, number of stages) boosted until it has that many."""
+    fits, layout, n_classes = [fit for fit, _ in goals], CutLayout(coding), len(train.classes)
+    with closing(_Shards(train, coding, layout, fits)) as shards:
+        while running := [number for number, (_, until) in enumerate(goals) if len(fits[number].stages) < until]:
+            growers = (
+                grower
+                for number, fit in ((number, fits[number]) for number in running)
+                for grower in stage_growers(number, fit.rule, fit.held_out, len(fit.stages), layout, n_classes)
+            )
+            grown = run_together(growers, shards.histograms)
+            for place, number in enumerate(running):
+                fit = fits[number]
+                trees, gains = as_trees(fit.rule, layout, grown[place * n_classes : (place + 1) * n_classes])
+                fits[number] = dataclasses.replace(fit, stages=(*fit.stages, trees), gains=fit.gains + gains)
+            shards.add_stage({number: fits[number].stages[-1] for number in running})
+    return fits
+
+
+def held_out_scores(
+    train: Examples, coding: Coding, wanted: Sequence[tuple[BoostedFit, int]]
+) -> list[list[HeldOutScore]]:
+    """For each (fit, stages already scored), its held-out fold's score after every further stage.
+
+    All fits and stages are ranked together, so the number of jobs does not depend on how many there are.
+    """
+
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            all_codes, folds, labels = coding.encode(batch), to_vector(batch["fold"]), to_vector(batch["label"])
+            for number, (fit, first) in enumerate(wanted):
+                codes, own = all_codes[folds == fit.held_out], labels[folds == fit.held_out]
+                margins = fit.margins(codes, first)
+                for stage in range(first, len(fit.stages)):
+                    margins = _after(fit.stages[stage : stage + 1], codes, margins)
+                    columns = [np.full_like(own, number), np.full_like(own, stage), own, to_arrow(softmax(margins))]
+                    yield pa.record_batch(columns, names=["fit", "stage", "label", "probability"])
+
+    by, schema = ["fit", "stage"], "fit int, stage int, label int, probability array<double>"
+    with cached(train.rows.select("fold", "label", "features").mapInArrow(score, schema)) as scored:
+        losses = scored.groupBy(*by).agg(F.avg(row_log_loss()).alias("log_loss"))
+        rows = losses.join(macro_areas(scored, by), by, "left").select(*by, "log_loss", "pr_trapezoid").collect()
+    scores: list[list[HeldOutScore]] = [[] for _ in wanted]
+    for number, _, *measures in sorted(rows):
+        scores[number].append(HeldOutScore(*measures))
+    return scores
+
+
+class _Shards:
+    """One cached row per tile, which is a shard of the rows and the team of trees that it measures.
+
+    The tiles are written to the shared folder every few stages, and the copy before is then removed.
+    """
+
+    def __init__(self, train: Examples, coding: Coding, layout: CutLayout, fits: Sequence[BoostedFit]):
+        self._spark, self._n_classes = train.rows.sparkSession, len(train.classes)
+        self._n_trees = len(fits) * self._n_classes
+        # A row takes a byte per feature, up to two more for the cuts that it passes, and its scores.
+        shard_rows = train.rows_per_task(3, extra_bytes=8 * self._n_trees)
+        self._n_shards = max(2, math.ceil(train.n_rows / shard_rows), train.partitions_for(CELLS_PER_SHARD))
+        worthwhile = train.n_rows * train.width * self._n_trees // (self._n_shards * CELLS_PER_TEAM)
+        self._n_teams = n_teams = max(1, min(core_count(self._spark) // self._n_shards, worthwhile, self._n_trees))
+        members = {(self._team_of(fit, label), fit) for fit in range(len(fits)) for label in range(self._n_classes)}
+
+        def build(tile: int, table: pa.Table) -> pa.Table:
+            block = coding.read_block(table.sort_by("key"))
+            margins = {fit: fits[fit].margins(block.codes) for team, fit in members if team == tile % n_teams}
+            sparse = SparseBlock.of(block, layout)
+            return pa.table({"team": [tile % n_teams], "block": [pack(sparse)], "margins": [pack(margins)]})
+
+        first_tile = F.pmod(F.xxhash64("key"), F.lit(self._n_shards)) * n_teams
+        rows = coding.with_codes(train.rows).withColumn("tile", F.explode(F.sequence(first_tile, first_tile + n_teams - 1)))
+        self._tiles = apply_to_tiles(rows, self._n_shards * n_teams, build, TILE_SCHEMA)
+        self._n_stages, self._stale, self._stored = 0, [], None
+        self._store()
+
+    def histograms(self, requests: Sequence[TreeRequest]) -> list[np.ndarray]:
+        """The answers to the requests, from one pass. Each team sums three arrays, one per line of its histograms."""
+        by_team = groupby(requests, lambda request: self._team_of(request.stage.fit, request.label))
+        wanted = {team: list(own) for team, own in by_team}
+        packed = {team: pack(own) for team, own in wanted.items()}
+
+        def measure(batch: pa.RecordBatch) -> Iterator[Partial]:
+            for team, block, margins in zip(batch["team"].to_pylist(), batch["block"], batch["margins"]):
+                if team in packed:
+                    block, margins = unpack(block.as_buffer()), unpack(margins.as_buffer())
+                    by_stage = groupby(unpack(packed[team]), lambda request: request.stage)
+                    sums = [Gradients(block, stage, margins[stage.fit]).answer(list(own)) for stage, own in by_stage]
+                    yield from (Partial(3 * team + line, values) for line, values in enumerate(np.hstack(sums)))
+
+        merged, answers = merge_partials(self._tiles, measure, self._n_shards), []
+        self._forget_stale()
+        for team, own in wanted.items():
+            ends = np.cumsum([request.cells // 3 for request in own]).tolist()
+            lines = [merged[3 * team + line] for line in range(3)]
+            answers += [np.array([line[a:b] for line in lines], np.float64) for a, b in zip([0, *ends], ends)]
+        return answers
+
+    def add_stage(self, stages: Mapping[int, Trees]) -> None:
+        """Move the scores of some fits on by a finished stage each. The next pass does the work."""
+
+        def moved(block: SparseBlock, margins: dict[int, np.ndarray]) -> bytes:
+            codes = np.ascontiguousarray(block.columns.T)
+            return pack({fit: _after([stages[fit]], codes, own) for fit, own in margins.items() if fit in stages})
+
+        def advance(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                tiles = zip(batch["block"], batch["margins"])
+                margins = [moved(unpack(block.as_buffer()), unpack(old.as_buffer())) for block, old in tiles]
+                yield batch.set_column(2, "margins", pa.array(margins, pa.binary()))
+
+        self._stale.append(self._tiles)
+        self._tiles = self._tiles.mapInArrow(advance, self._tiles.schema)
+        self._n_stages += 1
+        if self._n_stages % STAGES_PER_CHECKPOINT:
+            self._tiles.persist()
+        else:
+            self._store()
 
     def close(self) -> None:
-        self._rows.unpersist()
+        self._tiles.unpersist()
+        self._forget_stale()
+        self._stored.close()
 
+    def _team_of(self, fit: int, label: int) -> int:
+        return (fit * self._n_classes + label) * self._n_teams // self._n_trees
 
-def _with_stages(rows: DataFrame, coding: Coding, stages: Sequence[Trees]) -> DataFrame:
-    def advance(batch: pa.RecordBatch) -> list[np.ndarray]:
-        return [_after(stages, coding.read_codes(batch), to_matrix(batch["margins"]))]
+    def _store(self) -> None:
+        earlier, self._stored = self._stored, Workspace(self._spark, "boosting")
+        self._tiles = self._stored.save(self._tiles).persist()
+        self._forget_stale()
+        if earlier:
+            earlier.close()
 
-    return with_batch_columns(rows, advance, "margins array<double>", drop=["margins"])
+    def _forget_stale(self) -> None:
+        while self._stale:
+            self._stale.pop().unpersist()
 
 
-class _BlockRows:
-    """Rows that one task holds."""
-
-    def __init__(self, block: Block, layout: CutLayout, fit: BoostedFit):
-        self._block = block
-        self._fit = fit
-        self._stage_no = len(fit.stages)
-        self._margins = fit.margins(block.codes)
-        self._gradients = BlockGradients(block, layout, fit.held_out)
-        self._gradients.begin_stage(fit.rule, self._stage_no, self._margins)
-
-    def histograms(self, paths: Sequence[Path]) -> np.ndarray:
-        return self._gradients.histograms(paths)
-
-    def add_stage(self, trees: Trees) -> None:
-        self._margins = _after([trees], self._block.codes, self._margins)
-        self._stage_no += 1
-        self._gradients.begin_stage(self._fit.rule, self._stage_no, self._margins)
-
-    def held_out_score(self) -> HeldOutScore:
-        held_out = self._block.folds == self._fit.held_out
-        labels = self._block.labels[held_out]
-        probabilities = softmax(self._margins[held_out])
-        own = probabilities[np.arange(len(labels)), labels].clip(PROBABILITY_MARGIN, 1 - PROBABILITY_MARGIN)
-        areas = [_trapezoid_area(labels == label, probabilities[:, label]) for label in np.unique(labels)]
-        return HeldOutScore(float(-np.log(own).mean()), float(np.mean(areas)) if len(areas) > 1 else None)
-
-
-def _trapezoid_area(is_positive: np.ndarray, scores: np.ndarray) -> float:
-    order = np.argsort(-scores)
-    last_of_ties = np.flatnonzero(np.diff(scores[order], append=-1))
-    hits = np.cumsum(is_positive[order])[last_of_ties]
-    return np.trapezoid(np.append(1, hits / (last_of_ties + 1)), np.append(0, hits / hits[-1]))
-
-
-def _advance(fit: BoostedFit, until: int, layout: CutLayout, rows: _TrainingRows) -> BoostedFit:
-    """The fit with stages grown on ``rows`` until it has that many."""
-    stages = list(fit.stages)
-    scores = list(fit.scores)
-    gains = fit.gains
-    while len(stages) < until:
-        trees, gained = grow_stage(fit.rule, layout, len(fit.initial_margins), len(stages), rows.histograms)
-        rows.add_stage(trees)
-        stages.append(trees)
-        gains = gains + gained
-        if fit.watched:
-            scores.append(rows.held_out_score())
-    return dataclasses.replace(fit, stages=tuple(stages), scores=tuple(scores), gains=gains)
-
-
-def advance_fits(
-    train: Examples, coding: Coding, goals: Sequence[tuple[BoostedFit, int]]
-) -> list[BoostedFit]:
-    """Each (fit, number of stages) boosted until it has that many."""
-    layout = CutLayout(coding.cut_counts)
-    coded = coding.with_codes(train.rows)
-
-    def on_partitions(goal: tuple[BoostedFit, int]) -> BoostedFit:
-        fit, until = goal
-        with closing(_PartitionedRows(coded, coding, fit)) as rows:
-            return _advance(fit, until, layout, rows)
-
-    if train.n_rows > train.rows_per_task(coding.dtype.itemsize):
-        return concurrently(coded.sparkSession, on_partitions, goals)
-
-    packed_goals = [pack(goal) for goal in goals]
-
-    def in_task(tile: int, table: pa.Table) -> pa.Table:
-        fit, until = unpack(packed_goals[tile])
-        advanced = _advance(fit, until, layout, _BlockRows(coding.read_block(table), layout, fit))
-        return pa.table({"tile": [tile], "fit": [pack(advanced)]})
-
-    copies = coded.withColumn("tile", F.explode(F.sequence(F.lit(0), F.lit(len(goals) - 1))))
-    advanced = apply_to_tiles(copies, len(goals), in_task, "tile bigint, fit binary").collect()
-    return [unpack(fit) for _, fit in sorted(advanced)]
+def _after(stages: Sequence[Trees], codes: np.ndarray, margins: np.ndarray) -> np.ndarray:
+    """The class scores ``margins`` of coded rows after further stages."""
+    roots = np.arange(margins.shape[1])
+    return sum((trees.value[trees.leaves(codes, roots)].T for trees in stages), start=margins)

@@ -63,8 +63,13 @@ class Scorer:
         return score if self.higher_is_better else -score
 
 
+def _mean_log_loss(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """From the rows' own ``loss`` where the model has logits, and else from clipped probabilities."""
+    return scored.groupBy(*by).agg(F.avg(F.col("loss") if "loss" in scored.columns else row_log_loss()))
+
+
 ACCURACY = Scorer.of_aggregate("accuracy", accuracy)
-LOG_LOSS = Scorer.of_aggregate("log_loss", lambda: F.avg(row_log_loss()), higher_is_better=False)
+LOG_LOSS = Scorer("log_loss", _mean_log_loss, higher_is_better=False)
 PR_AUC = Scorer.of_area("pr_auc")
 
 

@@ -8,12 +8,12 @@ from tabloom.models.examples import LabelledTable
 from tabloom.models.trees import boosting_training
 from tabloom.models.trees.boosting import GradientBoosting, LeafwiseBoosting, SecondOrderBoosting
 from tabloom.plans import digit_models, personality_models
-from tabloom.runtime.aggregation import aggregate_arrays
-from tabloom.runtime.session import TASK_BYTES_SETTING
+from tabloom.runtime.aggregation import merge_partials
+from tabloom.runtime.session import TASK_BYTES_SETTING, overridden
 from tabloom.tuning.early_stopping import learning_curves
 from tabloom.workflows.results import ResultStore
 from tests import brute_force
-from tests.support import data_dir, lose_cached_blocks, settings
+from tests.support import counted_jobs, data_dir, lose_cached_blocks
 
 FEATURES = list("abcd")
 
@@ -77,28 +77,69 @@ def test_boosters_equal_their_definitions(spark, noisy, booster, step):
     np.testing.assert_allclose(np.stack(scored.probability), brute_force.softmax(margins), atol=1e-7)
 
 
-def test_partitioned_boosting_equals_boosting_in_tasks_despite_lost_caches(spark, noisy, monkeypatch):
-    def aggregate_after_loss(*arguments):
+def test_many_shards_and_lost_caches_change_no_score(spark, noisy, monkeypatch):
+    def merge_after_loss(*arguments):
         lose_cached_blocks(spark)
-        return aggregate_arrays(*arguments)
+        return merge_partials(*arguments)
 
-    monkeypatch.setattr(boosting_training, "aggregate_arrays", aggregate_after_loss)
-    monkeypatch.setattr(boosting_training, "STAGES_PER_CHECKPOINT", 2)
     booster = LeafwiseBoosting(3, num_leaves=4, row_share=0.8, feature_share=0.75)
     with examples_of(spark, noisy) as examples:
         folded = examples.with_folds(2)
+        monkeypatch.setattr(boosting_training, "CELLS_PER_TEAM", 1)
         expected = learning_curves([booster], folded)
-        with settings(spark, {TASK_BYTES_SETTING: 1000}):
+        monkeypatch.setattr(boosting_training, "merge_partials", merge_after_loss)
+        monkeypatch.setattr(boosting_training, "STAGES_PER_CHECKPOINT", 2)
+        with overridden(spark, {TASK_BYTES_SETTING: 10_000}):
             np.testing.assert_allclose(learning_curves([booster], folded), expected, atol=1e-11)
 
 
+def test_learning_curves_equal_the_scores_of_separate_fits(spark, noisy):
+    booster, by_fold = LeafwiseBoosting(2, num_leaves=4), []
+    with examples_of(spark, noisy) as examples:
+        folded = examples.with_folds(2)
+        (curve,) = learning_curves([booster], folded)
+        for fold in (0, 1):
+            scored = booster.fit(folded.where(f"fold != {fold}")).score(folded.rows.where(f"fold = {fold}")).toPandas()
+            y, p = scored.label.to_numpy(), np.stack(scored.probability)
+            areas = [np.trapezoid(*brute_force.curve(y == label, p[:, label])[::-1]) for label in range(3)]
+            by_fold.append((-np.log(p[np.arange(len(y)), y]).mean(), np.mean(areas)))
+    np.testing.assert_allclose(curve[-1], np.mean(by_fold, axis=0), atol=1e-9)
+
+
+def test_fits_span_several_tasks_and_share_their_jobs(spark, noisy, monkeypatch):
+    def merge_and_note(tiles, *arguments):
+        tasks.append(tiles.rdd.getNumPartitions())
+        return merge_partials(tiles, *arguments)
+
+    def jobs_for(n_candidates: int, n_folds: int) -> int:
+        folded = examples.with_folds(n_folds)
+        with counted_jobs(spark) as count:
+            GradientBoosting.out_of_fold([GradientBoosting(2, 0.1 / n) for n in range(1, n_candidates + 1)], folded)
+            return count()
+
+    tasks = []
+    monkeypatch.setattr(boosting_training, "merge_partials", merge_and_note)
+    with examples_of(spark, noisy) as examples:
+        assert jobs_for(1, 2) == jobs_for(4, 5)
+    assert len(tasks) == 2 * 2 * 3 and min(tasks) > 1
+
+
+def test_a_depth_of_minus_one_is_unlimited_and_nonsense_is_refused():
+    assert LeafwiseBoosting(max_depth=-1) == LeafwiseBoosting()
+    for wrong in ({"max_depth": 0}, {"n_estimators": 0}, {"row_share": 1.5}, {"learning_rate": 0}, {"num_leaves": 1}):
+        with pytest.raises(ValueError):
+            LeafwiseBoosting(**wrong)
+    with pytest.raises(ValueError, match="limit"):
+        GradientBoosting(max_depth=-1)
+
+
 def test_boosting_stops_when_either_best_score_is_old_enough(spark, noisy):
-    overfitting = LeafwiseBoosting(80, learning_rate=0.3, min_samples_leaf=2)
+    overfitting = LeafwiseBoosting(20, learning_rate=0.5, min_samples_leaf=2, num_leaves=8)
     with examples_of(spark, noisy) as examples:
         folded = examples.with_folds(3)
-        (stopped,), (full,) = (learning_curves([overfitting], folded, patience) for patience in (6, 80))
+        (stopped,), (full,) = (learning_curves([overfitting], folded, patience) for patience in (6, 20))
     losses, areas = np.transpose(full)
-    ages = [stage - min(losses[: stage + 1].argmin(), areas[: stage + 1].argmax()) for stage in range(80)]
+    ages = [stage - min(losses[: stage + 1].argmin(), areas[: stage + 1].argmax()) for stage in range(20)]
     assert stopped == full[: ages.index(6) + 1]
 
 

@@ -15,7 +15,7 @@ from tabloom.plans import digit_studies, personality_models
 from tabloom.plans.inputs import labelled_digits
 from tabloom.sources.snapshots import read_snapshot
 from tabloom.tuning.cross_validation import LOG_LOSS, Scorer, fold_report
-from tabloom.tuning.search import Choice, Interval, adaptive_search
+from tabloom.tuning.search import BATCH_SIZE, Choice, Interval, adaptive_search
 from tabloom.workflows import tuning
 from tabloom.workflows.classification import compare_classifiers, register_classifier
 from tabloom.workflows.results import ResultStore
@@ -101,6 +101,17 @@ def test_a_study_refits_its_best_trial_and_saves_both_results(spark, tmp_path, j
     assert read_snapshot(spark, f"{tmp_path}/studies/{model_type}/importances").count() == len(names)
 
 
+def test_a_search_of_three_batches_scores_each_trial_as_it_would_alone(spark):
+    columns = ["id", "pmod(hash(id), 9) AS x", "pmod(hash(id, 1), 9) AS z", "int(x + z + pmod(hash(id, 2), 5) > 10) AS y"]
+    table = LabelledTable(spark.range(300).selectExpr(*columns), "y", "id")
+    study, n_rows = tuning.search_parameters("decision_tree", table, n_trials=2 * BATCH_SIZE + 1)
+    assert (len(study.trials), n_rows) == (2 * BATCH_SIZE + 1, 240)
+    with table.examples() as examples:
+        folded = examples.with_holdout().where("NOT is_test").with_folds()
+        alone = fold_report(DecisionTree(**study.trials[-1].params), folded).first().mean_pr_auc
+    assert study.trials[-1].score == pytest.approx(alone)
+
+
 def test_the_learning_curve_marks_its_best_stage(spark):
     curve = digit_studies.early_stopping_cv(spark, data_dir("sf0.01")).toPandas()
     assert curve.round_no.tolist() == list(range(1, len(curve) + 1))
