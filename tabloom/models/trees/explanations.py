@@ -2,25 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import accumulate
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tabloom.models.examples import Examples
-from tabloom.models.trees.binning import Coding
+from tabloom.models.trees.forest_growth import Grove
 from tabloom.models.trees.nodes import LEAF, Trees
-from tabloom.runtime.aggregation import aggregate_arrays
 from tabloom.runtime.frames import local_frame
-from tabloom.runtime.tasks import to_vector
 
 # The weakest features that together carry no more than this share are the unimportant ones.
 NEGLIGIBLE_SHARE = 0.1
 IMPORTANCE_SCHEMA = "feature string, importance double, place int, running_sum double, is_important boolean"
 NODE_SCHEMA = """path string, depth int, feature string, threshold double, n_rows bigint,
-    class_counts array<bigint>, gini double, prediction {class_type}"""
+    class_counts array<bigint>, gini double, prediction int"""
 
 
 def importance_table(spark: SparkSession, names: Sequence[str], gains: np.ndarray) -> DataFrame:
@@ -34,37 +30,28 @@ def importance_table(spark: SparkSession, names: Sequence[str], gains: np.ndarra
     return local_frame(spark, rows, IMPORTANCE_SCHEMA)
 
 
-def node_table(tree: Trees, coding: Coding, train: Examples, class_weights: np.ndarray) -> DataFrame:
-    """One row per node of a single tree, with its rule and its training rows per class.
-
-    ``path`` is 'root' followed by '.L' or '.R' for each step; values up to the threshold go left.
-    """
-    n_classes = len(train.classes)
-
-    def count_in_leaves(batch: pa.RecordBatch, routes: Trees) -> list[np.ndarray]:
-        (leaves,) = routes.leaves(coding.encode(batch), np.arange(1))
-        return [np.bincount(leaves * n_classes + to_vector(batch["label"]), None, len(routes) * n_classes)]
-
-    (counts,) = aggregate_arrays(train.rows.select("label", "features"), count_in_leaves, tree)
-    counts = counts.reshape(len(tree), n_classes).astype(np.int64)
-    inner_nodes = np.flatnonzero(tree.feature != LEAF)
-    paths = {0: "root"}
-    for node in inner_nodes[::-1]:
-        counts[node] = counts[tree.left[node]] + counts[tree.left[node] + 1]
-    for node in inner_nodes:
-        if node in paths:
-            paths[tree.left[node]] = f"{paths[node]}.L"
-            paths[tree.left[node] + 1] = f"{paths[node]}.R"
-
-    def describe(node: int, path: str) -> tuple:
-        feature = tree.feature[node]
-        n_rows = int(counts[node].sum())
-        rule = (None, None)
-        if feature != LEAF:
-            rule = train.feature_names[feature], float(coding.cuts[feature][int(tree.threshold[node])])
-        gini = float(1 - np.square(counts[node] / n_rows).sum())
-        prediction = train.classes[np.argmax(counts[node] * class_weights)]
-        return path, path.count("."), *rule, n_rows, counts[node].tolist(), gini, prediction
-
-    nodes = sorted(describe(node, path) for node, path in paths.items())
-    return local_frame(train.rows.sparkSession, nodes, NODE_SCHEMA.format(class_type=train.class_type))
+def node_paths(trees: Trees, root_paths: Sequence[str]) -> dict[int, str]:
+    """Each node's path: that of its root followed by '.L' or '.R' for each step."""
+    paths = dict(enumerate(root_paths))
+    for node in np.flatnonzero(trees.feature != LEAF):
+        paths[trees.left[node]] = f"{paths[node]}.L"
+        paths[trees.left[node] + 1] = f"{paths[node]}.R"
+    return paths
+
+
+def node_rows(
+    grove: Grove, paths: Mapping[int, str], names: Sequence[str], cuts: Sequence[np.ndarray], class_weights: np.ndarray
+) -> Iterator[dict]:
+    """Rows of ``NODE_SCHEMA`` for the nodes that have a path. Values up to the threshold go left."""
+    for node, path in paths.items():
+        feature, counts = grove.trees.feature[node], grove.counts[node]
+        yield {
+            "path": path,
+            "depth": path.count("."),
+            "feature": None if feature == LEAF else names[feature],
+            "threshold": None if feature == LEAF else cuts[feature][int(grove.trees.threshold[node])],
+            "n_rows": counts.sum(),
+            "class_counts": counts,
+            "gini": 1 - np.square(counts / counts.sum()).sum(),
+            "prediction": np.argmax(counts * class_weights),
+        }

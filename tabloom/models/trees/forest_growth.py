@@ -7,8 +7,9 @@ merge exactly across partitions, so the same trees grow wherever their rows happ
 from __future__ import annotations
 
 import math
+from collections.abc import Generator
 from dataclasses import dataclass
-from typing import NamedTuple, Protocol
+from typing import Any, NamedTuple
 
 import numpy as np
 
@@ -22,7 +23,7 @@ FEATURE_MASK = (1 << 24) - 1
 
 @dataclass(frozen=True)
 class GrowthRule:
-    """All that determines the trees of one fit, besides the data."""
+    """All that determines ``n_trees`` trees of one fit, from its ``first_tree`` on, besides the data."""
 
     n_trees: int
     criterion: str
@@ -35,12 +36,14 @@ class GrowthRule:
     class_weights: np.ndarray
     held_out: int
     seed: int
+    first_tree: int = 0
 
     def sample_counts(self, keys: np.ndarray, trees: np.ndarray) -> np.ndarray:
         """How often each tree (one per line) samples each row: a Poisson bootstrap, or once."""
         if not self.bootstrap:
             return np.ones((len(trees), len(keys)), np.int64)
-        return np.searchsorted(POISSON_CDF, uniform(scramble(scramble(keys, self.seed), trees[:, None])))
+        draws = uniform(scramble(scramble(keys, self.seed), self.first_tree + trees[:, None]))
+        return np.searchsorted(POISSON_CDF, draws)
 
     @property
     def cells_per_node(self) -> int:
@@ -61,7 +64,7 @@ class Frontier(NamedTuple):
     def of_roots(cls, rule: GrowthRule, n_rows: int) -> Frontier:
         """The roots of all trees, none of which has more than ``n_rows`` rows."""
         roots = np.arange(rule.n_trees)
-        seeds = scramble(~roots, rule.seed)
+        seeds = scramble(~(rule.first_tree + roots), rule.seed)
         return cls(roots, roots, np.zeros_like(roots), seeds, np.full(rule.n_trees, n_rows))
 
     @classmethod
@@ -72,18 +75,19 @@ class Frontier(NamedTuple):
         return Frontier(*(values[chosen] for values in self))
 
 
-class NodeMeasures(Protocol):
-    """Measurements of the training rows in given leaves, which come in ascending order."""
+class NodeRequest(NamedTuple):
+    """Asks for the extremes in some leaves or, once their ``features`` are drawn, for their class counts."""
 
-    def extremes(self, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The lowest and the highest code of every feature, with one line per node."""
-
-    def class_counts(self, nodes: np.ndarray, features: np.ndarray, cuts: np.ndarray | None) -> np.ndarray:
-        """By node, candidate feature and bin (or side of the cut): samples per class, then distinct rows."""
+    rule: GrowthRule
+    routes: Trees
+    leaves: Frontier
+    cells: int
+    features: np.ndarray | None = None
+    cuts: np.ndarray | None = None
 
 
 class BlockMeasures:
-    """:class:`NodeMeasures` of one block. It keeps one entry per sampled row and tree, sorted by node."""
+    """Measurements of one block's training rows. It keeps one entry per sampled row and tree, sorted by node."""
 
     def __init__(self, block: Block, rule: GrowthRule, trees: np.ndarray, nodes: np.ndarray):
         """``nodes`` has the node of every row in each of the ``trees``, or a negative number for none."""
@@ -98,7 +102,14 @@ class BlockMeasures:
         still_open = np.bincount(frontier, minlength=len(trees))[nodes] > 0
         self._keep(self._rows[still_open], nodes[still_open], self._counts[still_open])
 
+    def answer(self, request: NodeRequest) -> tuple[np.ndarray, ...]:
+        """The extremes, or the class counts alone."""
+        if request.features is None:
+            return self.extremes(request.leaves.nodes)
+        return (self.class_counts(request.leaves.nodes, request.features, request.cuts),)
+
     def extremes(self, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The lowest and the highest code of every feature, with one line for each of the ascending nodes."""
         codes = self._block.codes
         limits = np.iinfo(codes.dtype) if codes.dtype.kind in "iu" else np.finfo(codes.dtype)
         low = np.full((len(nodes), codes.shape[1]), limits.max, codes.dtype)
@@ -111,6 +122,7 @@ class BlockMeasures:
         return low, high
 
     def class_counts(self, nodes: np.ndarray, features: np.ndarray, cuts: np.ndarray | None) -> np.ndarray:
+        """By node, candidate feature and bin (or side of the cut): samples per class, then distinct rows."""
         codes = self._block.codes
         n_bins = self._rule.n_bins
         depth = len(self._rule.class_weights) + 1
@@ -162,20 +174,21 @@ class Splits(NamedTuple):
 class Grove:
     """Growing trees whose nodes hold class shares.
 
-    ``owners`` and ``depths`` give each node's tree and depth, and ``gains`` the impurity that each feature
-    has removed.
+    ``owners``, ``depths`` and ``counts`` give each node's tree, depth and samples per class, and ``gains`` the
+    impurity that each feature has removed.
     """
 
     trees: Trees
     owners: np.ndarray
     depths: np.ndarray
+    counts: np.ndarray
     gains: np.ndarray
 
     @classmethod
     def of_roots(cls, roots: Frontier, n_classes: int, width: int) -> Grove:
         """One single-leaf tree for each node of a frontier."""
         no_shares = np.zeros((len(roots.nodes), n_classes), np.float32)
-        return cls(Trees.of_leaves(no_shares), roots.trees, roots.depths, np.zeros(width))
+        return cls(Trees.of_leaves(no_shares), roots.trees, roots.depths, no_shares.astype(np.int64), np.zeros(width))
 
     def cut_to(self, n_trees: int, max_depth: float) -> Trees:
         """The trees as they would have grown under smaller limits; nodes beyond those cast no vote."""
@@ -183,14 +196,18 @@ class Grove:
         feature = np.where(beyond | (self.depths == max_depth), LEAF, self.trees.feature)
         return Trees(feature, self.trees.threshold, self.trees.left, self.trees.value * ~beyond[:, None])
 
-    def grow_level(self, rule: GrowthRule, frontier: Frontier, measures: NodeMeasures, step: int) -> Frontier:
-        """Split the frontier where possible, measuring ``step`` nodes at a time, and return the next one."""
-        found = []
+    def grow_level(self, rule: GrowthRule, frontier: Frontier, max_cells: int) -> Generator[NodeRequest, Any, Frontier]:
+        """Split the frontier where possible, asking for at most ``max_cells`` at a time, and return the next one."""
+        found, width = [], len(self.gains)
+        routes = Trees(self.trees.feature, self.trees.threshold, self.trees.left, value=np.zeros(0))
+        step = max(1, max_cells // max(rule.cells_per_node, 2 * width))
         for start in range(0, len(frontier.nodes), step):
             part = frontier.subset(slice(start, start + step))
-            features, cuts = _draw_candidates(rule, part.seeds, *measures.extremes(part.nodes))
-            counts = measures.class_counts(part.nodes, features, cuts)
-            self.trees.value[part.nodes] = _class_shares(rule, counts[:, 0].sum(axis=1))
+            extremes = yield NodeRequest(rule, routes, part, 2 * width * len(part.nodes))
+            features, cuts = _draw_candidates(rule, part.seeds, *extremes)
+            (counts,) = yield NodeRequest(rule, routes, part, rule.cells_per_node * len(part.nodes), features, cuts)
+            totals = counts[:, 0].sum(axis=1)
+            self.trees.value[part.nodes], self.counts[part.nodes] = _class_shares(rule, totals), totals[:, :-1]
             splits = _best_splits(rule, counts, features, cuts)
             found.append(splits._replace(lines=splits.lines + start))
         splits = Splits(*map(np.concatenate, zip(*found)))
@@ -207,6 +224,7 @@ class Grove:
         )
         self.owners = np.concatenate([self.owners, children.trees])
         self.depths = np.concatenate([self.depths, children.depths])
+        self.counts = np.concatenate([self.counts, sides[:, :-1].astype(np.int64)])
         impure = np.count_nonzero(sides[:, :-1], axis=1) > 1
         has_room = (children.depths < rule.max_depth) & (children.sizes >= 2 * rule.min_leaf)
         return children.subset(impure & has_room)

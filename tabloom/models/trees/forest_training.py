@@ -1,16 +1,23 @@
 """The Spark jobs that grow classification forests.
 
-A forest's trunk, the nodes with more rows than a task may hold, grows by passes over all partitions. The
-leaves of the trunk are then packed into tiles of bounded size; rows are shuffled to the tiles they reach,
-and each tile's task grows the branches below its leaves.
+A tree's trunk, the nodes with more rows than a tile may hold, grows by passes over all partitions, which all trees
+share. A tile never holds more than half of the table. The leaves of the trunk are then packed into tiles; rows are
+shuffled to the tiles they reach, and each tile's task grows the branches below its leaves.
+
+Every tree divides the rows in its own way, so it needs its own copy of them. Trees are therefore grown in groups,
+one after the other, and only one group's shuffle and trunks exist at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import dataclasses
+import math
+from collections.abc import Callable, Generator, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
+from itertools import groupby
+from operator import itemgetter
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,23 +25,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabloom.models.examples import Examples
-from tabloom.models.trees.binning import Block, Coding, as_binary
-from tabloom.models.trees.forest_growth import BlockMeasures, Frontier, Grove, GrowthRule
+from tabloom.models.trees.binning import Block, Coding
+from tabloom.models.trees.forest_growth import POISSON_CDF, BlockMeasures, Frontier, Grove, GrowthRule, NodeRequest
 from tabloom.models.trees.nodes import Trees
-from tabloom.runtime.aggregation import aggregate_arrays
-from tabloom.runtime.frames import cached, concurrently
-from tabloom.runtime.session import core_count
-from tabloom.runtime.tasks import with_batch_columns
+from tabloom.runtime.aggregation import MAX_UNSHUFFLED_TASKS, Partial, merge_partials
+from tabloom.runtime.passes import CELLS_PER_PASS, run_together
+from tabloom.runtime.session import DEFAULT_BROADCAST_BYTES, ample_tasks, core_count
+from tabloom.runtime.tasks import to_vector, with_batch_columns
 from tabloom.runtime.tiling import apply_to_tiles
 
-# Histogram cells per pass over the cluster, and per step inside a task, where they should stay in cache.
-CELLS_PER_PASS = 1 << 23
+# Histogram cells per step inside a task, where they should stay in cache.
 CELLS_PER_STEP = 1 << 17
-# A tile tracks each of its rows once per tree.
+CELLS_PER_TASK = 8_000_000
+# A task tracks this many pairs of a row and a tree at a time.
 MAX_TILE_ENTRIES = 1 << 19
-TILES_PER_CORE = 2
-# Trunks travel with every task, so the nodes of all fits together are limited.
-MAX_TRUNK_NODES = 1 << 22
+# A group's shuffle holds this many copies of the table, or as many as fill this many tasks per core.
+MIN_GROUP_TREES = 4
+GROUP_TASKS_PER_CORE = 2
+# A trunk has about this many nodes for each tile's worth of rows.
+NODES_PER_TILE = 4
 
 
 def leaf_votes(
@@ -55,40 +64,6 @@ def leaf_votes(
     return votes
 
 
-class ClusterMeasures:
-    """:class:`NodeMeasures` over all partitions of coded rows: one Spark job per measurement."""
-
-    def __init__(self, rows: DataFrame, coding: Coding, rule: GrowthRule, trees: Trees, frontier: Frontier):
-        self._rows = rows
-        self._coding = coding
-        self._rule = rule
-        self._frontier = frontier
-        self._routes = Trees(trees.feature, trees.threshold, trees.left, value=np.zeros(0))
-
-    def extremes(self, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        def measure(block: BlockMeasures) -> list[np.ndarray]:
-            low, high = block.extremes(nodes)
-            return [-low.astype(np.float64), high]
-
-        negated_low, high = self._merge(nodes, measure, np.maximum)
-        return -negated_low.reshape(len(nodes), -1), high.reshape(len(nodes), -1)
-
-    def class_counts(self, nodes: np.ndarray, features: np.ndarray, cuts: np.ndarray | None) -> np.ndarray:
-        (counts,) = self._merge(nodes, lambda block: [block.class_counts(nodes, features, cuts)], np.add)
-        return counts.reshape(*features.shape, self._rule.n_bins, -1)
-
-    def _merge(self, nodes: np.ndarray, measure: Callable, merge: np.ufunc) -> list[np.ndarray]:
-        """Route every batch through the nodes' trees, measure it, and merge the results."""
-        coding, rule = self._coding, self._rule
-        roots = np.unique(self._frontier.trees[np.searchsorted(self._frontier.nodes, nodes)])
-
-        def measure_batch(batch: pa.RecordBatch, routes: Trees) -> list[np.ndarray]:
-            block = coding.read_block(batch)
-            return measure(BlockMeasures(block, rule, roots, routes.leaves(block.codes, roots)))
-
-        return aggregate_arrays(self._rows, measure_batch, self._routes, merge)
-
-
 class Tile(NamedTuple):
     """Open leaves of one fit's trunk whose rows together fit a task."""
 
@@ -108,60 +83,46 @@ class Trunks:
     groves: Sequence[Grove]
     tiles: Sequence[Tile]
 
-    @classmethod
-    def grow(cls, train: Examples, coding: Coding, rules: Sequence[GrowthRule]) -> Trunks:
-        """Grow each rule's trunk, and pack the open leaves into enough tiles to occupy the cluster."""
-        spark = train.rows.sparkSession
-        task_rows = train.rows_per_task(coding.dtype.itemsize)
-        with cached(coding.with_codes(train.rows)) as rows:
-            grow = partial(_grow_trunk, train, rows, coding, task_rows, MAX_TRUNK_NODES // len(rules))
-            groves, open_leaves = zip(*concurrently(spark, grow, rules))
-        entries = sum(int(leaves.sizes.sum()) for leaves in open_leaves)
-        capacity = min(MAX_TILE_ENTRIES, entries // (TILES_PER_CORE * core_count(spark)))
-        if train.n_rows > task_rows:
-            capacity = min(capacity, task_rows)
-        tiles = [Tile(fit, part) for fit, leaves in enumerate(open_leaves) for part in _packed(leaves, capacity)]
-        return cls(coding, rules, groves, tiles)
-
-    def route(self, rows: DataFrame) -> DataFrame:
-        """Example rows with ``codes`` in place of features, once for each ``tile`` that they reach."""
+    def route(self, coded: DataFrame, to_train: bool = False) -> DataFrame:
+        """Rows with ``codes``, once for each ``tile`` that they reach.
+
+        With ``to_train``, a training row goes only where the trees sample it.
+        """
         tile_at = [np.full(len(grove.trees), -1) for grove in self.groves]
         for number, tile in enumerate(self.tiles):
             tile_at[tile.fit][tile.leaves.nodes] = number
 
         def tiles_reached(batch: pa.RecordBatch) -> list[pa.Array]:
-            codes = self.coding.encode(batch)
-            reached = [
-                _distinct_pairs(tiles[grove.trees.leaves(codes, np.arange(rule.n_trees))])
-                for tiles, grove, rule in zip(tile_at, self.groves, self.rules)
-            ]
+            codes, reached = self.coding.read_codes(batch), []
+            for tile_of_leaf, grove, rule in zip(tile_at, self.groves, self.rules):
+                trees = np.arange(rule.n_trees)
+                tiles = tile_of_leaf[grove.trees.leaves(codes, trees)]
+                if to_train and rule.bootstrap:
+                    is_unsampled = rule.sample_counts(to_vector(batch["key"]), trees) == 0
+                    tiles[is_unsampled & (to_vector(batch["fold"]) != rule.held_out)] = -1
+                reached.append(_distinct_pairs(tiles))
             pairs = np.sort(np.concatenate(reached))
             offsets = np.searchsorted(pairs >> 32, np.arange(len(batch) + 1)).astype(np.int32)
-            return [as_binary(codes), pa.ListArray.from_arrays(offsets, pairs.astype(np.int32))]
+            return [pa.ListArray.from_arrays(offsets, pairs.astype(np.int32))]
 
-        routed = with_batch_columns(rows, tiles_reached, "codes binary, tile array<int>", ["features"])
-        return routed.withColumn("tile", F.explode("tile"))
+        return with_batch_columns(coded, tiles_reached, "tile array<int>").withColumn("tile", F.explode("tile"))
 
-    def grow_branches(
-        self, train: Examples, emit: Callable[[int, Grove, Block], pa.Table], schema: str
-    ) -> DataFrame:
+    def grow_branches(self, coded: DataFrame, emit: Callable[[int, Grove, Block], pa.Table], schema: str) -> DataFrame:
         """The rows that ``emit(tile number, branches, block)`` gives for the branches of each tile."""
 
         def grow(number: int, table: pa.Table) -> pa.Table:
             tile = self.tiles[number]
-            block = self.coding.read_block(table)
-            rule, width = self.rules[tile.fit], block.codes.shape[1]
+            block, rule = self.coding.read_block(table), self.rules[tile.fit]
             measures = BlockMeasures(block, rule, *self._branch_roots(tile, block.codes))
             frontier = tile.leaves._replace(nodes=np.arange(len(tile.leaves.nodes)))
-            branches = Grove.of_roots(frontier, len(rule.class_weights), width)
-            step = max(1, CELLS_PER_STEP // max(rule.cells_per_node, width))
+            branches = Grove.of_roots(frontier, len(rule.class_weights), block.codes.shape[1])
             while len(frontier.nodes):
-                frontier = branches.grow_level(rule, frontier, measures, step)
+                level = branches.grow_level(rule, frontier, CELLS_PER_STEP)
+                (frontier,) = run_together([level], partial(map, measures.answer))
                 measures.follow(branches.trees, frontier.nodes)
             return emit(number, branches, block)
 
-        rows = self.route(train.rows.select("key", "label", "fold", "features"))
-        return apply_to_tiles(rows, len(self.tiles), grow, schema)
+        return apply_to_tiles(self.route(coded, to_train=True), len(self.tiles), grow, schema)
 
     def branch_votes(self, number: int, branches: Trees, keys: np.ndarray, codes: np.ndarray) -> np.ndarray:
         """The :func:`leaf_votes` of one tile's branches for rows that were routed to it."""
@@ -180,29 +141,72 @@ class Trunks:
         return trees, position[trunk.leaves(codes, trees)]
 
 
-def _grow_trunk(
-    train: Examples, rows: DataFrame, coding: Coding, task_rows: int, max_nodes: int, rule: GrowthRule
-) -> tuple[Grove, Frontier]:
-    """Split all nodes with more than ``task_rows`` rows; return the trunk and the open leaves of the rest."""
-    frontier = Frontier.of_roots(rule, train.n_rows)
-    small = []
+def trunk_groups(
+    train: Examples, coded: DataFrame, coding: Coding, rules: Sequence[GrowthRule]
+) -> Iterator[tuple[list[int], Trunks]]:
+    """Grow the trunks of all rules' trees, group by group; with each come the rules that its own are parts of.
+
+    A group's trunks travel with the tasks, so they are kept within the size of a broadcast: by fewer trees and,
+    where even one tree would be too large, by larger tiles.
+    """
+    spark, task_rows = coded.sparkSession, train.rows_per_task(coding.dtype.itemsize)
+    max_tiles = DEFAULT_BROADCAST_BYTES // (NODES_PER_TILE * (32 + 12 * len(train.classes)))
+    tile_rows = max(min(task_rows, MAX_TILE_ENTRIES, train.n_rows / 2), train.n_rows / max_tiles)
+    copies = max(MIN_GROUP_TREES, GROUP_TASKS_PER_CORE * core_count(spark) * task_rows // train.n_rows)
+    group_size = max(1, min(copies, math.floor(max_tiles * tile_rows / train.n_rows)))
+    n_tasks = min(max(MAX_UNSHUFFLED_TASKS, train.partitions_for(CELLS_PER_TASK)), ample_tasks(spark))
+    measure = partial(_measure_on_cluster, coded.coalesce(n_tasks), n_tasks, coding)
+
+    def capacity(rule: GrowthRule) -> float:
+        """The size of a tile in the unit of node sizes, which count only the rows that a tree trains on."""
+        sampled = 1 - POISSON_CDF[0] if rule.bootstrap else 1
+        return tile_rows * sampled * train.class_sizes(rule.held_out).sum() / train.n_rows
+
+    trees = [(fit, tree) for fit, rule in enumerate(rules) for tree in range(rule.n_trees)]
+    for start in range(0, len(trees), group_size):
+        members = {fit: list(own) for fit, own in groupby(trees[start : start + group_size], itemgetter(0))}
+        parts = [dataclasses.replace(rules[fit], n_trees=len(own), first_tree=own[0][1]) for fit, own in members.items()]
+        groves, leaves = zip(*run_together((_grow_trunk(train, part, capacity(part)) for part in parts), measure))
+        tiles = [Tile(fit, own) for fit, part in enumerate(parts) for own in _packed(leaves[fit], capacity(part))]
+        yield list(members), Trunks(coding, parts, groves, tiles)
+
+
+def _grow_trunk(train: Examples, rule: GrowthRule, capacity: float) -> Generator[NodeRequest, Any, tuple[Grove, Frontier]]:
+    """Split all nodes with more than ``capacity`` rows; return the trunk and the open leaves of the rest."""
+    frontier, small = Frontier.of_roots(rule, train.n_rows), []
     trunk = Grove.of_roots(frontier, len(train.classes), train.width)
-    step = max(1, CELLS_PER_PASS // max(rule.cells_per_node, 2 * train.width))
-    while True:
-        small.append(frontier.subset(frontier.sizes <= task_rows))
-        large = frontier.subset(frontier.sizes > task_rows)
-        if not len(large.nodes):
-            break
-        if len(trunk.trees) + 2 * len(large.nodes) > max_nodes:
-            raise ValueError("The trunk is too large to broadcast; limit max_depth or allow larger tasks")
-        measures = ClusterMeasures(rows, coding, rule, trunk.trees, large)
-        frontier = trunk.grow_level(rule, large, measures, step)
+    while len(frontier.nodes):
+        children = yield from trunk.grow_level(rule, frontier, CELLS_PER_PASS)
+        small.append(children.subset(children.sizes <= capacity))
+        frontier = children.subset(children.sizes > capacity)
     open_leaves = Frontier.joined(small)
     trunk.trees.value[open_leaves.nodes] = 0
     return trunk, open_leaves
 
 
-def _packed(leaves: Frontier, capacity: int) -> list[Frontier]:
+def _measure_on_cluster(coded: DataFrame, n_tasks: int, coding: Coding, requests: Sequence[NodeRequest]) -> list[tuple]:
+    """Route every batch through the requests' trees, measure it, and merge the results."""
+
+    def measure(batch: pa.RecordBatch) -> Iterator[Partial]:
+        block = coding.read_block(batch)
+        for number, request in enumerate(requests):
+            roots = np.unique(request.leaves.trees)
+            found = BlockMeasures(block, request.rule, roots, request.routes.leaves(block.codes, roots)).answer(request)
+            if request.features is None:
+                yield from map(Partial, (2 * number, 2 * number + 1), found, (np.minimum, np.maximum))
+            else:
+                yield Partial(2 * number, found[0].astype(np.int64))
+
+    def answer(number: int, request: NodeRequest) -> tuple[np.ndarray, ...]:
+        if request.features is None:
+            return tuple(merged[2 * number + side].reshape(len(request.leaves.nodes), -1) for side in (0, 1))
+        return (merged[2 * number].reshape(*request.features.shape, request.rule.n_bins, -1).astype(np.float64),)
+
+    merged = merge_partials(coded, measure, n_tasks)
+    return [answer(number, request) for number, request in enumerate(requests)]
+
+
+def _packed(leaves: Frontier, capacity: float) -> list[Frontier]:
     """The leaves, tree by tree, in groups of at most ``capacity`` rows; a larger leaf stands alone."""
     groups, load = [], 0
     for line in np.argsort(leaves.trees, kind="stable"):

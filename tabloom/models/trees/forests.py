@@ -2,148 +2,42 @@
 
 from __future__ import annotations
 
-import copy
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
 from typing import ClassVar, NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tabloom.functions.arrays import array_sum, first_greatest
-from tabloom.models.base import OUT_OF_FOLD_COLUMNS, Classifier, Model, fold_jobs
+from tabloom.models.base import OUT_OF_FOLD_COLUMNS, Classifier, fold_jobs
 from tabloom.models.examples import NO_FOLD, Examples
-from tabloom.models.trees.binning import Block, Coding
-from tabloom.models.trees.explanations import importance_table, node_table
+from tabloom.models.trees.binning import DEFAULT_BINS, Block, Coding
 from tabloom.models.trees.forest_growth import Grove, GrowthRule
-from tabloom.models.trees.forest_training import MAX_TILE_ENTRIES, Trunks, leaf_votes
+from tabloom.models.trees.forest_model import ForestModel, store_group, summed_votes, with_scores
+from tabloom.models.trees.forest_training import Trunks, leaf_votes, trunk_groups
 from tabloom.models.trees.nodes import LEAF, Trees
 from tabloom.operators.cells import stack
-from tabloom.operators.metrics import accuracy
-from tabloom.runtime.session import broadcast_bytes
-from tabloom.runtime.storage import checkpoint
-from tabloom.runtime.tasks import pack, to_arrow, to_vector, unpack, with_batch_columns
-from tabloom.runtime.tiling import apply_to_pairings
+from tabloom.runtime.frames import cached
+from tabloom.runtime.tasks import to_arrow
+from tabloom.runtime.workspace import materialize, workspace
 
 CRITERIA = ("gini", "entropy")
-
-
-def _with_votes(rows: DataFrame, trees: Trees, coding: Coding, rule: GrowthRule) -> DataFrame:
-    """Example rows with the ``votes`` of trees that are small enough to travel with the tasks."""
-
-    def vote(batch: pa.RecordBatch) -> list[np.ndarray]:
-        codes = coding.encode(batch)
-        keys = to_vector(batch["key"])
-        n_groups = math.ceil(rule.n_trees * len(keys) / MAX_TILE_ENTRIES)
-        groups = np.array_split(np.arange(rule.n_trees), n_groups)
-        return [sum(leaf_votes(rule, trees, trees.leaves(codes, roots), roots, keys) for roots in groups)]
-
-    return with_batch_columns(rows, vote, "votes array<double>", ["features"])
-
-
-def _summed_votes(length: int) -> Column:
-    return F.array(*[F.expr(f"sum(votes[{position}])") for position in range(length)]).alias("votes")
-
-
-def _with_scores(voted: DataFrame, n_classes: int) -> DataFrame:
-    """Votes as shares. Without any, as when every bootstrap of a tiny table is empty, all classes tie."""
-    votes = F.slice("votes", 1, n_classes)
-    total = F.col("_total")
-    shares = F.transform(votes, lambda count: F.when(total > 0, count / total).otherwise(1 / n_classes))
-    scored = voted.withColumn("_total", array_sum(votes)).withColumn("probability", shares).drop("_total")
-    return scored.withColumn("prediction", first_greatest(F.col("probability")))
-
-
-@dataclass(frozen=True)
-class ForestModel(Model):
-    """A trunk and a table of ``branches`` (tile, trees, gains), since unpruned trees grow with the data.
-
-    Scored rows also get ``oob_trees`` and ``oob_prediction``: the number and the verdict of the trees
-    that would not have sampled them, which for training rows is an out-of-bag estimate.
-    """
-
-    train: Examples
-    trunks: Trunks
-    branches: DataFrame
-
-    @cached_property
-    def whole_trees(self) -> Trees | None:
-        """The complete trees, unless their measured size forbids a broadcast."""
-        size = self.branches.agg(F.zeroifnull(F.sum(F.length("trees")))).first()[0]
-        if size > broadcast_bytes(self.branches.sparkSession):
-            return None
-        trees = copy.deepcopy(self.trunks.groves[0].trees)
-        grown = self.branches.select("tile", "trees").collect()
-        trees.graft([(self.trunks.tiles[tile].leaves.nodes, unpack(payload)) for tile, payload in grown])
-        return trees
-
-    def score(self, rows: DataFrame) -> DataFrame:
-        n_classes = len(self.train.classes)
-        if self.whole_trees is None:
-            voted = self._with_shuffled_votes(rows)
-        else:
-            voted = _with_votes(rows, self.whole_trees, self.trunks.coding, self.trunks.rules[0])
-        oob_trees = F.element_at("votes", -1).cast("int")
-        oob_prediction = F.when(oob_trees > 0, first_greatest(F.slice("votes", n_classes + 1, n_classes)))
-        scored = _with_scores(voted, n_classes)
-        return scored.withColumns({"oob_trees": oob_trees, "oob_prediction": oob_prediction}).drop("votes")
-
-    def importances(self) -> DataFrame:
-        """The :func:`importance_table`. Gains are added as decimals, so their order cannot show."""
-        by_feature = self.branches.select(F.posexplode("gains")).where("col > 0").groupBy("pos")
-        gains = self.trunks.groves[0].gains.copy()
-        for feature, gain in by_feature.agg(F.sum(F.col("col").cast("decimal(38, 18)"))).collect():
-            gains[feature] += float(gain)
-        return importance_table(self.branches.sparkSession, self.train.feature_names, gains)
-
-    def details(self, scored: DataFrame) -> dict[str, DataFrame]:
-        rule = self.trunks.rules[0]
-        tables = {"importances": self.importances()}
-        if rule.bootstrap:
-            tables["out_of_bag"] = scored.where("NOT is_test").agg(accuracy("oob_prediction").alias("accuracy"))
-        elif rule.n_trees == 1 and not rule.random_cuts and self.whole_trees is not None:
-            tables["nodes"] = node_table(self.whole_trees, self.trunks.coding, self.train, rule.class_weights)
-        return tables
-
-    def _with_shuffled_votes(self, rows: DataFrame) -> DataFrame:
-        """Bring rows and branches together tile by tile, for a forest too large to broadcast."""
-        trunks = self.trunks
-        keyed = rows.select("key", "features")
-
-        def vote(visitors: pa.Table, grown: pa.Table) -> pa.Table:
-            tile = grown["cell"][0].as_py()
-            branches = unpack(grown["trees"][0].as_py())
-            keys = to_vector(visitors["key"])
-            votes = trunks.branch_votes(tile, branches, keys, trunks.coding.read_codes(visitors))
-            return pa.table({"key": keys, "votes": to_arrow(votes)})
-
-        from_branches = apply_to_pairings(
-            visitors=trunks.route(keyed).withColumnRenamed("tile", "cell"),
-            residents=self.branches.selectExpr("tile AS cell", "tile AS key", "trees"),
-            resident_counts=[1] * len(trunks.tiles),
-            max_rows=self.train.rows_per_task(trunks.coding.dtype.itemsize),
-            compute=vote,
-            schema="key bigint, votes array<double>",
-        )
-        from_trunk = _with_votes(keyed, trunks.groves[0].trees, trunks.coding, trunks.rules[0])
-        votes = stack([from_branches, from_trunk]).groupBy("key")
-        return rows.drop("features").join(votes.agg(_summed_votes(2 * len(self.train.classes) + 1)), "key")
+VOTER = ["candidate", "fold", "key", "label"]
+VOTE_SCHEMA = "candidate int, fold int, key bigint, label int, votes array<double>"
 
 
 @dataclass(frozen=True)
 class ClassificationTrees(Classifier):
-    """Shared settings. ``max_depth`` None is unlimited; ``max_bins`` None goes by the number of features."""
+    """Shared settings. ``max_depth`` None is unlimited."""
 
     n_estimators: int = 100
     criterion: str = "gini"
     max_depth: int | None = None
     min_samples_leaf: int = 1
     balanced: bool = False
-    max_bins: int | None = None
+    max_bins: int = DEFAULT_BINS
     seed: int = 42
 
     bootstrap: ClassVar[bool] = False
@@ -158,17 +52,14 @@ class ClassificationTrees(Classifier):
 
     def fit(self, train: Examples) -> ForestModel:
         coding = self._coding(train)
-        trunks = Trunks.grow(train, coding, [self._rule(train, coding, NO_FOLD)])
-
-        def keep(tile: int, branches: Grove, _: Block) -> pa.Table:
-            return pa.table({"tile": [tile], "trees": [pack(branches.trees)], "gains": [branches.gains]})
-
-        branches = trunks.grow_branches(train, keep, "tile bigint, trees binary, gains array<double>")
-        return ForestModel(train, trunks, checkpoint(branches))
+        rule = self._rule(train, coding, NO_FOLD)
+        with cached(coding.with_codes(train.rows)) as coded:
+            groups = [store_group(trunks, coded, rule) for _, trunks in trunk_groups(train, coded, coding, [rule])]
+        return ForestModel(train, coding, rule, groups)
 
     @classmethod
     def out_of_fold(cls, candidates: Sequence[Self], train: Examples) -> DataFrame:
-        """All fits share one shuffle, and branches vote on the held-out rows in the task that grew them.
+        """All fits share their passes and shuffles, and branches vote on the held-out rows in the task that grew them.
 
         Candidates that differ only in their number of trees or their depth are cut from one grown forest.
         """
@@ -179,27 +70,13 @@ class ClassificationTrees(Classifier):
         coding = candidates[0]._coding(train)
         jobs = fold_jobs(families, train)
         rules = [families[family].largest._rule(train, coding, fold) for family, fold in jobs]
-        trunks = Trunks.grow(train, coding, rules)
-
-        def vote(tile: int, branches: Grove, block: Block) -> pa.Table:
-            family, fold = jobs[trunks.tiles[tile].fit]
-            keys, labels, folds, codes = (values[block.folds == fold] for values in block)
-            tables = []
-            for number, trees in families[family].cut(branches):
-                votes = trunks.branch_votes(tile, trees, keys, codes)[:, :n_classes]
-                columns = [np.full_like(folds, number), folds, keys, labels, to_arrow(votes)]
-                tables.append(pa.table(columns, ["candidate", "fold", "key", "label", "votes"]))
-            return pa.concat_tables(tables)
-
-        schema = "candidate int, fold int, key bigint, label int, votes array<double>"
-        votes = [trunks.grow_branches(train, vote, schema)]
-        for (family, fold), trunk, rule in zip(jobs, trunks.groves, rules):
-            for number, trees in families[family].cut(trunk):
-                if trees.value[trees.feature == LEAF].any():
-                    held_out = train.rows.where(F.col("fold") == fold).withColumn("candidate", F.lit(number))
-                    votes.append(_with_votes(held_out, trees, coding, rule))
-        voted = stack(votes).groupBy("candidate", "fold", "key", "label").agg(_summed_votes(n_classes))
-        return _with_scores(voted, n_classes).select(*OUT_OF_FOLD_COLUMNS)
+        with workspace(train.rows.sparkSession, "forest-votes") as tables, cached(coding.with_codes(train.rows)) as coded:
+            parts = []
+            for fits, trunks in trunk_groups(train, coded, coding, rules):
+                votes = _held_out_votes(trunks, coded, [families[jobs[fit][0]] for fit in fits])
+                parts.append(tables.save(votes.groupBy(*VOTER).agg(summed_votes(n_classes))))
+            voted = stack(parts).groupBy(*VOTER).agg(summed_votes(n_classes))
+            return materialize(with_scores(voted, n_classes).select(*OUT_OF_FOLD_COLUMNS), "forest-scores")
 
     @property
     def depth_limit(self) -> float:
@@ -230,10 +107,40 @@ class _Family(NamedTuple):
     largest: ClassificationTrees
     members: dict[int, ClassificationTrees]
 
-    def cut(self, grove: Grove) -> Iterator[tuple[int, Trees]]:
-        """Each member's number with its part of the largest settings' trees."""
+    def cut(self, grove: Grove, rule: GrowthRule) -> Iterator[tuple[int, Trees]]:
+        """Each member's number with its part of the trees that the rule has grown."""
         for number, member in self.members.items():
-            yield number, grove.cut_to(member.n_estimators, member.depth_limit)
+            yield number, grove.cut_to(member.n_estimators - rule.first_tree, member.depth_limit)
+
+
+def _held_out_votes(trunks: Trunks, coded: DataFrame, families: Sequence[_Family]) -> DataFrame:
+    """Rows of ``VOTE_SCHEMA`` from the trunks and the branches of one group, given the family of each of its fits."""
+    n_classes = len(trunks.rules[0].class_weights)
+
+    def held_out(block: Block, fit: int) -> Block:
+        return Block(*(values[block.folds == trunks.rules[fit].held_out] for values in block))
+
+    def ballots(candidate: int, rows: Block, votes: np.ndarray) -> pa.RecordBatch:
+        columns = [np.full_like(rows.folds, candidate), rows.folds, rows.keys, rows.labels]
+        return pa.record_batch([*columns, to_arrow(votes[:, :n_classes])], names=[*VOTER, "votes"])
+
+    def by_branches(tile: int, branches: Grove, block: Block) -> pa.Table:
+        fit = trunks.tiles[tile].fit
+        rows, cut = held_out(block, fit), families[fit].cut(branches, trunks.rules[fit])
+        return pa.Table.from_batches(
+            [ballots(number, rows, trunks.branch_votes(tile, trees, rows.keys, rows.codes)) for number, trees in cut]
+        )
+
+    def by_trunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in map(trunks.coding.read_block, filter(len, batches)):
+            for fit, (rule, grove) in enumerate(zip(trunks.rules, trunks.groves)):
+                rows, roots = held_out(block, fit), np.arange(rule.n_trees)
+                for number, trees in families[fit].cut(grove, rule):
+                    if trees.value[trees.feature == LEAF].any():
+                        leaves = trees.leaves(rows.codes, roots)
+                        yield ballots(number, rows, leaf_votes(rule, trees, leaves, roots, rows.keys))
+
+    return trunks.grow_branches(coded, by_branches, VOTE_SCHEMA).union(coded.mapInArrow(by_trunks, VOTE_SCHEMA))
 
 
 def _nested_families(candidates: Sequence[ClassificationTrees]) -> list[_Family]:

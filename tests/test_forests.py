@@ -6,13 +6,16 @@ import pytest
 
 from tabloom.models.base import Classifier
 from tabloom.models.examples import LabelledTable
+from tabloom.models.trees import forest_training
+from tabloom.models.trees.binning import DEFAULT_BINS, Coding
 from tabloom.models.trees.forests import DecisionTree, ExtraTrees, RandomForest
 from tabloom.models.trees.isolation import IsolationForest, expected_path_length
 from tabloom.plans import digit_models, personality_models
-from tabloom.runtime.session import BROADCAST_BYTES_SETTING, TASK_BYTES_SETTING
+from tabloom.runtime.session import BROADCAST_BYTES_SETTING, TASK_BYTES_SETTING, overridden
+from tabloom.runtime.tiling import apply_to_tiles
 from tabloom.sources.snapshots import read_snapshot
 from tests import brute_force
-from tests.support import assert_same_table, data_dir, settings
+from tests.support import assert_same_table, data_dir
 
 # A task may hold about a third of the clustered table, and no forest may be broadcast.
 SMALL_TASKS = {TASK_BYTES_SETTING: 22_000, BROADCAST_BYTES_SETTING: 0}
@@ -64,18 +67,59 @@ def test_partitioned_growth_and_shuffled_scoring_change_nothing(spark, clustered
             return model.score(examples.rows).toArrow(), model.importances().toArrow()
 
     expected = outcome(1)
-    with settings(spark, SMALL_TASKS):
+    with overridden(spark, SMALL_TASKS):
         for table, wanted in zip(outcome(5), expected):
             assert_same_table(table, wanted)
 
 
+def test_no_tile_has_the_whole_table_and_no_shuffle_all_trees(spark, clustered, monkeypatch):
+    def apply_and_note(rows, *arguments):
+        shuffles.append(rows.groupBy("tile").count().toPandas()["count"])
+        return apply_to_tiles(rows, *arguments)
+
+    shuffles = []
+    monkeypatch.setattr(forest_training, "apply_to_tiles", apply_and_note)
+    # The cluster's tasks together may hold 80 copies of this table.
+    with examples_of(spark, clustered) as examples, overridden(spark, {TASK_BYTES_SETTING: 720_000}):
+        ExtraTrees(400, max_depth=2).fit(examples)
+    assert len(shuffles) == 5
+    assert max(tiles.sum() for tiles in shuffles) <= 80 * len(clustered)
+    assert max(tiles.max() for tiles in shuffles) <= len(clustered) / 2
+
+
+def test_a_tree_too_large_to_broadcast_has_the_same_nodes(spark, clustered):
+    with examples_of(spark, clustered) as examples:
+        expected = DecisionTree().fit(examples).nodes().toArrow()
+        with overridden(spark, SMALL_TASKS):
+            assert_same_table(DecisionTree().fit(examples).details(examples.rows)["nodes"].toArrow(), expected)
+    assert len(expected) > 100
+
+
+def test_cuts_come_from_all_rows_and_a_dominant_value_takes_one_bin(spark):
+    features = ["int(id = 321987)", "if(id % 50 = 0, 1 + id DIV 50 % 255, 0)", "1e9 + id / 1e3", "if(id = 5, 1e12, id)", "7"]
+    table = spark.range(500_000).selectExpr("id", "id % 2 AS y", *[f"{one} AS x{n}" for n, one in enumerate(features)])
+    with LabelledTable(table, "y", "id").examples() as examples:
+        coding = Coding.by_quantile(examples)
+    rare, sparse, _, _, constant = coding.cuts
+    assert (rare.tolist(), coding.rows_beyond[0].tolist(), sparse[0], len(constant)) == ([0.5], [1], 0.5, 0)
+    assert DEFAULT_BINS - 2 <= len(sparse) < DEFAULT_BINS
+    for beyond in coding.rows_beyond[2:4]:
+        np.testing.assert_allclose(beyond, np.arange(DEFAULT_BINS - 1, 0, -1) * 500_000 / DEFAULT_BINS, atol=500)
+
+
+def test_the_number_of_bins_does_not_depend_on_the_width(spark):
+    table = spark.range(1024).selectExpr("id", "id % 2 AS y", "array_repeat(id, 600) AS x")
+    with LabelledTable(table, "y", "id", "x").examples() as examples:
+        assert set(Coding.by_quantile(examples).cut_counts) == {DEFAULT_BINS - 1}
+
+
 def test_shared_folds_equal_separate_fits(spark, clustered):
     candidates = [ExtraTrees(3, max_depth=1), ExtraTrees(2, max_depth=4), ExtraTrees(2, "entropy", max_depth=2)]
     with examples_of(spark, clustered) as examples:
         folded = examples.with_folds(2)
         separate = Classifier.out_of_fold(candidates, folded).toArrow()
         assert_same_table(ExtraTrees.out_of_fold(candidates, folded).toArrow(), separate)
-        with settings(spark, SMALL_TASKS):
+        with overridden(spark, SMALL_TASKS):
             assert_same_table(ExtraTrees.out_of_fold(candidates, folded).toArrow(), separate)
 
 
@@ -113,7 +157,7 @@ def test_preparation_exports_exactly_the_used_pixels(spark, odd_dir, tmp_path):
 
     stacked = np.argsort(images.source_set != "train", kind="stable")
     for name, kept in {"original": result.pixel, "reduced": result.pixel[result.kept]}.items():
-        exported = pd.concat(map(pd.read_csv, sorted(tmp_path.glob(f"{name}/*/*.csv"))))
+        exported = pd.concat(map(pd.read_csv, sorted(tmp_path.glob(f"{name}/*.csv"))))
         assert exported.columns.tolist() == [*map(str, kept), "label"]
         np.testing.assert_array_equal(exported, np.column_stack([pixels[:, kept], images.label])[stacked])
         assert read_snapshot(spark, f"{tmp_path}/{name}_report").first().n_columns == len(kept) + 1
