@@ -1,24 +1,20 @@
-"""Logistic classifiers, trained by MLlib: multinomial and one-versus-rest.
+"""Logistic classifiers: multinomial and one-versus-rest.
 
 Both minimise ``c`` times the summed loss plus half the squared weights, on the features as they are and with
-free intercepts. In MLlib's terms that is ``regParam = 1 / (c * n)`` without standardisation.
+free intercepts. Single fits, folds and the trials of a search all use :mod:`tabloom.models.softmax_solver`.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, replace
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LinearSVC, LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabloom.functions.columns import constant
 from tabloom.models.base import (
     SCORE_COLUMNS,
     Classifier,
@@ -28,56 +24,15 @@ from tabloom.models.base import (
     softmax,
     with_prediction,
 )
+from tabloom.models.descent import Planes, solve_together
 from tabloom.models.examples import NO_FOLD, Examples
-from tabloom.models.shared_softmax import SoftmaxProblem, solve_together
+from tabloom.models.softmax_solver import SoftmaxProblem, measure_trials, softmax_solver
 from tabloom.operators.ranking_metrics import pair_areas
-from tabloom.runtime.frames import concurrently
-from tabloom.runtime.storage import checkpoint
 from tabloom.runtime.tasks import to_matrix, with_batch_columns
 
-# A solver iteration is a Spark job; below this many values per task, starting tasks is most of its cost.
-CELLS_PER_TASK = 2_000_000
-# The score of a model whose training rows all lie on one side, where the optimum is infinite.
-CERTAIN_SCORE = 30.0
 
-
-def _vectors(train: Examples) -> DataFrame:
-    """The rows as MLlib wants them, with their lineage cut, since every iteration's tasks would carry it."""
-    rows = train.rows.select("label", "fold", array_to_vector(F.col("features")).alias("features"))
-    return checkpoint(rows.coalesce(train.partitions_for(CELLS_PER_TASK)))
-
-
-@dataclass(frozen=True)
-class Planes:
-    """Several linear functions: one row of ``weights`` and one intercept each."""
-
-    weights: np.ndarray
-    intercepts: np.ndarray
-
-    def __call__(self, features: np.ndarray) -> np.ndarray:
-        # Unlike a BLAS product, einsum gives equal rows equal scores wherever they stand in a batch.
-        return np.einsum("rf,pf->rp", features.astype(np.float64), self.weights) + self.intercepts
-
-
-def fit_binary_planes(
-    train: Examples, solver: LogisticRegression | LinearSVC, c: float, sides: Sequence[tuple[int, list[int]]]
-) -> Planes:
-    """One plane for each (positive class, negative classes), fitted side by side."""
-    sizes, vectors = train.class_sizes(), _vectors(train)
-
-    def fit(side: tuple[int, list[int]]) -> np.ndarray:
-        positive, negatives = side
-        n_positive = int(sizes[positive])
-        n_negative = int(sizes[negatives].sum())
-        if not n_positive or not n_negative:
-            return np.append(np.zeros(train.width), CERTAIN_SCORE if n_positive else -CERTAIN_SCORE)
-        rows = vectors.where(F.col("label").isin(positive, *negatives))
-        binary = rows.withColumn("label", (F.col("label") == positive).cast("double"))
-        model = solver.copy({solver.regParam: 1 / (c * (n_positive + n_negative))}).fit(binary)
-        return np.append(model.coefficients.toArray(), model.intercept)
-
-    fitted = np.reshape(concurrently(vectors.sparkSession, fit, sides), (len(sides), train.width + 1))
-    return Planes(fitted[:, :-1], fitted[:, -1])
+def _solve(train: Examples, problems: Sequence[SoftmaxProblem]) -> list[Planes]:
+    return solve_together(train, (softmax_solver(problem, train.width) for problem in problems), measure_trials)
 
 
 @dataclass(frozen=True)
@@ -86,9 +41,6 @@ class SoftmaxModel(Model):
 
     planes: Planes
 
-    def probabilities(self, features: np.ndarray) -> np.ndarray:
-        return softmax(self.planes(features))
-
     def score(self, rows: DataFrame) -> DataFrame:
         def predict(batch: pa.RecordBatch) -> list[np.ndarray]:
             logits = self.planes(to_matrix(batch["features"]))
@@ -98,7 +50,10 @@ class SoftmaxModel(Model):
 
     def details(self, scored: DataFrame) -> dict[str, DataFrame]:
         pairs = pair_areas(scored.where("is_test"), ["is_test"], len(self.planes.intercepts))
-        return {"pairwise_roc_auc": pairs.agg(F.avg("pair_auc").alias("macro_auc"))}
+        return {
+            "pairwise_roc_auc": pairs.agg(F.avg("pair_auc").alias("macro_auc")),
+            "convergence": self.planes.convergence(scored.sparkSession),
+        }
 
 
 @dataclass(frozen=True)
@@ -111,48 +66,17 @@ class SoftmaxRegression(Classifier):
     tolerance: float = 1e-6
 
     def fit(self, train: Examples) -> SoftmaxModel:
-        return self._fit(train, _vectors(train), NO_FOLD)
+        return SoftmaxModel(*_solve(train, [self._problem(train, NO_FOLD)]))
 
     @classmethod
     def out_of_fold(cls, candidates: Sequence[Self], train: Examples) -> DataFrame:
-        """The folds of a single candidate go to MLlib; several candidates share their passes instead."""
         jobs = fold_jobs(candidates, train)
-        if len(candidates) == 1:
-            fit = partial(candidates[0]._fit, train, _vectors(train))
-            models = concurrently(train.rows.sparkSession, fit, [fold for _, fold in jobs])
-        else:
-            problems = [candidates[number]._problem(train, fold) for number, fold in jobs]
-            models = [SoftmaxModel(Planes(*solution)) for solution in solve_together(train, problems)]
-        predictors = {job: model.probabilities for job, model in zip(jobs, models)}
-        return score_held_out(train, lambda batch: to_matrix(batch["features"]), predictors)
+        fitted = _solve(train, [candidates[number]._problem(train, fold) for number, fold in jobs])
+        return score_held_out(train, lambda batch: to_matrix(batch["features"]), dict(zip(jobs, fitted)))
 
     def _problem(self, train: Examples, held_out: int) -> SoftmaxProblem:
-        weights = train.class_weights(self.balanced, held_out)
-        return SoftmaxProblem(self.c, weights, held_out, self.max_iter, self.tolerance)
-
-    def _fit(self, train: Examples, vectors: DataFrame, held_out: int) -> SoftmaxModel:
-        """Classes without training rows are kept from the solver and get a negligible probability."""
-        sizes = train.class_sizes(held_out)
-        weights = train.class_weights(self.balanced, held_out)
-        present = sizes > 0
-        planes = Planes(np.zeros((len(sizes), train.width)), np.where(present, 0.0, -CERTAIN_SCORE))
-        if present.sum() > 1:
-            rows = vectors.where(F.col("fold") != held_out).select(
-                "features",
-                constant(weights.tolist(), "array<double>")[F.col("label")].alias("weight"),
-                constant((np.cumsum(present) - 1).tolist(), "array<double>")[F.col("label")].alias("label"),
-            )
-            model = LogisticRegression(
-                family="multinomial",
-                regParam=1 / (self.c * int(sizes.sum())),
-                standardization=False,
-                maxIter=self.max_iter,
-                tol=self.tolerance,
-                weightCol="weight",
-            ).fit(rows)
-            planes.weights[present] = model.coefficientMatrix.toArray()
-            planes.intercepts[present] = model.interceptVector.toArray()
-        return SoftmaxModel(planes)
+        sizes, weights = train.class_sizes(held_out), self.c * train.class_weights(self.balanced, held_out)
+        return SoftmaxProblem(weights, np.arange(len(sizes)), len(sizes), sizes, held_out, self.max_iter, self.tolerance)
 
 
 @dataclass(frozen=True)
@@ -169,6 +93,9 @@ class OneVsRestModel(Model):
 
         return with_batch_columns(rows, predict, f"margins array<double>, {SCORE_COLUMNS}", ["features"])
 
+    def details(self, scored: DataFrame) -> dict[str, DataFrame]:
+        return {"convergence": self.planes.convergence(scored.sparkSession)}
+
 
 @dataclass(frozen=True)
 class OneVsRestLogistic(Classifier):
@@ -179,7 +106,9 @@ class OneVsRestLogistic(Classifier):
     tolerance: float = 1e-6
 
     def fit(self, train: Examples) -> OneVsRestModel:
-        classes = range(len(train.classes))
-        sides = [(own, [other for other in classes if other != own]) for own in classes]
-        solver = LogisticRegression(standardization=False, maxIter=self.max_iter, tol=self.tolerance)
-        return OneVsRestModel(fit_binary_planes(train, solver, self.c, sides))
+        """A binary model is the difference of the planes of a two-outcome softmax that has half its ``c``."""
+        sizes, classes = train.class_sizes(), np.arange(len(train.classes))
+        weights, limits = np.full(len(sizes), self.c / 2), (NO_FOLD, self.max_iter, self.tolerance)
+        fitted = _solve(train, [SoftmaxProblem(weights, (classes == own) * 1, 2, sizes, *limits) for own in classes])
+        binary = [replace(p, weights=np.diff(p.weights, axis=0), intercepts=np.diff(p.intercepts)) for p in fitted]
+        return OneVsRestModel(Planes.joined(binary, train.width))

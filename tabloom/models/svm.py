@@ -3,38 +3,36 @@
 Each pair's plane minimises ``c`` times the summed hinge loss plus half the squared weights. MLlib's solver
 needs hundreds of passes per pair and still stops percents above that minimum. So the hinge is smoothed to a
 softplus of shrinking softness (Zhang et al., 2003) and minimised by Newton's method, in a few dozen passes that
-all pairs share. Only tables too wide for the Hessians are left to MLlib.
+all pairs share. A pair's Hessian has the square of the number of features as its size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Generator, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LinearSVC
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabloom.models.base import Classifier, Model
+from tabloom.models.descent import CERTAIN_SCORE, Planes, Rows, Solution, solve_together, stable_solve
 from tabloom.models.examples import Examples
-from tabloom.models.linear import CELLS_PER_TASK, CERTAIN_SCORE, Planes, fit_binary_planes
-from tabloom.runtime.aggregation import aggregate_arrays
-from tabloom.runtime.frames import cached
 from tabloom.runtime.tasks import to_matrix, to_vector, with_batch_columns
 
-# Every pass measures these multiples of the last Newton step, which saves a pass for the line search.
-STEP_LENGTHS = np.array([0, 1, 0.6, 0.3, 0.15, 0.05, 0.01, 0.001])
-SOFTNESS_FACTOR = 0.5
-FINAL_SOFTNESS = 1e-4
+# The line search measures these multiples of a Newton step in one pass: dense near 1, and down to almost nothing.
+STEP_LENGTHS = np.concatenate([[0, 4, 2, 1.4], 0.75 ** np.arange(12), 0.3 ** np.arange(3, 30)])
+SOFTNESS_FACTOR = 0.3
+FINAL_SOFTNESS = 1e-5
 # The softness shrinks once the Newton decrement is below this share of the objective times the softness.
 DECREMENT_SHARE = 0.5
 # Keeps the Hessian invertible while no row is near the margin.
 RIDGE = 1e-6
-MAX_NEWTON_FEATURES = 256
-HESSIAN_CELLS_PER_PASS = 1 << 23
+# Rows this many times the softness away from the margin add nothing to the Hessian.
+BEND_RANGE = 40
 # Smoothing lets rows on the margin miss 1 by a little.
 SUPPORT_MARGIN = 1.001
 
@@ -56,7 +54,7 @@ class PairwiseSvmModel(Model):
 
         def predict(batch: pa.RecordBatch) -> list[np.ndarray]:
             margins = self.planes(to_matrix(batch["features"]))
-            labels = to_vector(batch["label"])[:, None]
+            labels = to_vector(batch["label"])[:, None] if "label" in batch.column_names else -1
             votes = (margins > 0) @ ballots[earlier] + (margins <= 0) @ ballots[later]
             toward_own = np.select([labels == earlier, labels == later], [margins, -margins], np.inf)
             within_margin = (toward_own <= SUPPORT_MARGIN).any(axis=1)
@@ -67,67 +65,35 @@ class PairwiseSvmModel(Model):
         return scored.withColumn("probability", F.lit(None).cast("array<double>"))
 
     def details(self, scored: DataFrame) -> dict[str, DataFrame]:
-        return {"support_vectors": scored.selectExpr("count_if(within_margin AND NOT is_test) AS n_support")}
+        return {
+            "support_vectors": scored.selectExpr("count_if(within_margin AND NOT is_test) AS n_support"),
+            "convergence": self.planes.convergence(scored.sparkSession),
+        }
 
 
-@dataclass
-class _PairSearch:
-    """Where the search for one pair's ``plane`` (weights, then intercept) stands."""
+class _Probe(NamedTuple):
+    """Asks for a pair's loss, gradient and Hessian at ``plane``, or with a ``step`` for the losses along it."""
 
-    earlier: int
-    later: int
+    pair: tuple[int, int]
+    softness: float
     plane: np.ndarray
-    step: np.ndarray | float = 0.0
-    softness: float = 1.0
-    passes: int = 0
-
-    @classmethod
-    def starting(cls, earlier: int, later: int, train: Examples) -> _PairSearch:
-        """A search from the zero plane, or a finished one if a class has no training rows."""
-        plane = np.zeros(train.width + 1)
-        present = train.class_sizes() > 0
-        if present[earlier] and present[later]:
-            return cls(earlier, later, plane)
-        plane[-1] = CERTAIN_SCORE if present[earlier] else -CERTAIN_SCORE
-        return cls(earlier, later, plane, softness=0.0)
-
-    def is_done(self, max_passes: int) -> bool:
-        return self.softness <= FINAL_SOFTNESS or self.passes >= max_passes
+    step: np.ndarray | None = None
 
     @property
-    def trials(self) -> np.ndarray:
-        """The planes that the next pass measures, one per step length."""
-        return self.plane + STEP_LENGTHS[:, None] * self.step
-
-    def advance(self, c: float, losses: np.ndarray, gradients: np.ndarray, hessians: np.ndarray) -> None:
-        """Move to the best trial, and work out the next step from the sums that were measured there."""
-        penalised = np.append(np.ones(len(self.plane) - 1), 0)
-        objectives = c * losses + np.square(self.trials) @ penalised / 2
-        best = objectives.argmin()
-        self.plane = self.trials[best]
-        self.passes = self.passes + 1
-        gradient = c * gradients.reshape(len(losses), -1)[best] + penalised * self.plane
-        hessian = c * hessians.reshape(len(losses), len(gradient), -1)[best] + np.diag(penalised + RIDGE)
-        newton = -np.linalg.solve(hessian, gradient)
-        # If even the shortest trial of a downhill step was worse than standing still, try it much shorter.
-        overshot = best == 0 and np.any(self.step) and gradient @ self.step < 0
-        self.step = self.step * STEP_LENGTHS[-1] if overshot else newton
-        if -gradient @ newton <= DECREMENT_SHARE * self.softness * objectives[best]:
-            self.step = newton
-            self.softness = self.softness * SOFTNESS_FACTOR
-
-
-def _smoothed_hinge(batch: pa.RecordBatch, searches: Sequence[_PairSearch]) -> Iterator[np.ndarray]:
-    """For each search: the batch's loss, gradient and Hessian at every trial."""
-    points = np.column_stack([to_matrix(batch["features"]), np.ones(len(batch))])
-    labels = to_vector(batch["label"])
-    for search in searches:
-        signed = np.vstack([points[labels == search.earlier], -points[labels == search.later]])
-        shortfalls = (1 - search.trials @ signed.T) / search.softness
-        pulls = (1 + np.tanh(shortfalls / 2)) / 2
-        yield search.softness * np.logaddexp(0, shortfalls).sum(axis=1)
-        yield -pulls @ signed
-        yield np.array([signed.T * bend @ signed for bend in pulls * (1 - pulls) / search.softness])
+    def cells(self) -> int:
+        return len(self.plane) ** 2 if self.step is None else len(STEP_LENGTHS)
+
+
+def _smoothed_hinge(rows: Rows, probes: Sequence[_Probe]) -> Iterator[np.ndarray]:
+    for (earlier, later), softness, plane, step in probes:
+        signed = np.vstack([rows.points[rows.labels == earlier], -rows.points[rows.labels == later]])
+        shortfalls = (1 - signed @ plane) / softness
+        if step is not None:
+            yield softness * np.logaddexp(0, shortfalls - np.outer(STEP_LENGTHS, signed @ step / softness)).sum(axis=1)
+            continue
+        losses, is_near = np.logaddexp(0, shortfalls), np.abs(shortfalls) < BEND_RANGE
+        bent = signed[is_near] * np.sqrt(np.exp(shortfalls - 2 * losses)[is_near, None] / softness)
+        yield np.concatenate([[softness * losses.sum()], -np.exp(shortfalls - losses) @ signed, (bent.T @ bent).ravel()])
 
 
 @dataclass(frozen=True)
@@ -138,23 +104,30 @@ class LinearSvm(Classifier):
     max_iter: int = 200
 
     def fit(self, train: Examples) -> PairwiseSvmModel:
-        pairs = list(combinations(range(len(train.classes)), 2))
-        if train.width <= MAX_NEWTON_FEATURES:
-            planes = self._newton_planes(train, pairs)
-        else:
-            solver = LinearSVC(standardization=False, maxIter=self.max_iter)
-            planes = fit_binary_planes(train, solver, self.c, [(first, [second]) for first, second in pairs])
-        return PairwiseSvmModel(planes, len(train.classes))
-
-    def _newton_planes(self, train: Examples, pairs: Sequence[tuple[int, int]]) -> Planes:
-        """Advance the pairs' searches together, as many per pass as their Hessians allow."""
-        searches = [_PairSearch.starting(*pair, train) for pair in pairs]
-        per_pass = HESSIAN_CELLS_PER_PASS // (len(STEP_LENGTHS) * (train.width + 1) ** 2)
-        n_tasks = train.partitions_for(CELLS_PER_TASK // len(STEP_LENGTHS))
-        with cached(train.rows.select("label", "features").coalesce(n_tasks)) as rows:
-            while running := [search for search in searches if not search.is_done(self.max_iter)][:per_pass]:
-                sums = aggregate_arrays(rows, _smoothed_hinge, running, max_tasks=n_tasks)
-                for search, *measured in zip(running, sums[::3], sums[1::3], sums[2::3]):
-                    search.advance(self.c, *measured)
-        fitted = np.reshape([search.plane for search in searches], (len(pairs), train.width + 1))
-        return Planes(fitted[:, :-1], fitted[:, -1])
+        present, pairs = train.class_sizes() > 0, combinations(range(len(train.classes)), 2)
+        fitted = solve_together(train, (self._solver(pair, present, train.width) for pair in pairs), _smoothed_hinge)
+        return PairwiseSvmModel(Planes.joined(fitted, train.width), len(train.classes))
+
+    def _solver(self, pair: tuple[int, int], present: np.ndarray, width: int) -> Generator[_Probe, np.ndarray, Solution]:
+        plane, penalised, softness = np.zeros(width + 1), np.append(np.ones(width), 0), 1.0
+        if not present[list(pair)].all():
+            plane[-1] = CERTAIN_SCORE if present[pair[0]] else -CERTAIN_SCORE
+            return Solution(plane[None], 0, True)
+
+        def newton(sums: np.ndarray) -> tuple[np.ndarray, float]:
+            """The step, and the share of the objective that it promises to gain."""
+            loss, gradient, hessian = np.split(self.c * sums, [1, 1 + len(plane)])
+            gradient = gradient + penalised * plane
+            step = -stable_solve(hessian.reshape(len(plane), -1) + np.diag(penalised + RIDGE), gradient[:, None])[:, 0]
+            return step, -gradient @ step / (loss[0] + np.square(plane) @ penalised / 2)
+
+        for iteration in range(1, self.max_iter + 1):
+            step, promise = newton((yield _Probe(pair, softness, plane)))
+            losses = yield _Probe(pair, softness, plane, step)
+            trials = plane + STEP_LENGTHS[:, None] * step
+            plane = trials[np.argmin(self.c * losses + np.square(trials) @ penalised / 2)]
+            if promise <= DECREMENT_SHARE * softness:
+                softness *= SOFTNESS_FACTOR
+                if softness < FINAL_SOFTNESS:
+                    return Solution(plane[None], iteration, True)
+        return Solution(plane[None], self.max_iter, False)

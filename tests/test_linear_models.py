@@ -6,9 +6,9 @@ import math
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from tabloom.models import svm
 from tabloom.models.examples import LabelledTable
 from tabloom.models.linear import OneVsRestLogistic, SoftmaxRegression
 from tabloom.models.svm import LinearSvm
@@ -106,12 +106,43 @@ def test_fits_that_share_their_passes_each_reach_their_own_optimum(spark):
         np.testing.assert_allclose(np.stack(held_out.probability), expected, atol=1e-5)
 
 
-def test_wide_tables_get_nearly_the_same_planes_from_mllib(spark, monkeypatch):
-    table = spark.range(60).selectExpr("id", "id % 2 + hash(id) / 2e9 AS x", "id % 2 AS y")
-    with LabelledTable(table, "y", "id").examples() as examples:
-        expected = LinearSvm().fit(examples).planes.weights
-        monkeypatch.setattr(svm, "MAX_NEWTON_FEATURES", 0)
-        np.testing.assert_allclose(LinearSvm(max_iter=30).fit(examples).planes.weights, expected, rtol=0.05)
+def examples_of(spark, x: np.ndarray, y: np.ndarray):
+    table = spark.createDataFrame(pd.DataFrame({"id": np.arange(len(y)), "y": y, "x": x.tolist()}))
+    return LabelledTable(table, "y", "id", "x").examples()
+
+
+@pytest.mark.parametrize("outlier", [1e5, 1e7])
+def test_one_extreme_value_does_not_keep_softmax_from_its_optimum(spark, respondents, outlier):
+    x, y = respondents[0].copy(), respondents[1]
+    x[np.argmax(y == 0), 0] = outlier
+    with examples_of(spark, x, y) as examples:
+        planes = SoftmaxRegression().fit(examples).planes
+    # The penalty makes the objective strongly convex, so the gradient bounds the distance to the optimum.
+    residuals = brute_force.softmax(planes(x)) - np.eye(3)[y]
+    assert np.abs(residuals.T @ x + planes.weights).max() < 5e-3 and np.abs(residuals.sum(axis=0)).max() < 1e-3
+    assert planes.converged and planes.iterations < 30
+
+
+def test_a_fit_does_not_depend_on_its_company_and_stopping_early_is_reported(spark, caplog):
+    images, pixels = brute_force.digits(data_dir())
+    candidates = [SoftmaxRegression(0.5, max_iter=4), SoftmaxRegression(2, max_iter=3)]
+    with examples_of(spark, pixels, images.label.to_numpy()) as examples:
+        folded = examples.with_folds(2)
+        together = SoftmaxRegression.out_of_fold(candidates, folded).where("candidate = 0").toPandas()
+        alone = SoftmaxRegression.out_of_fold(candidates[:1], folded).toPandas()
+        planes = candidates[0].fit(examples).planes
+    np.testing.assert_allclose(np.stack(together.probability), np.stack(alone.probability), atol=1e-9)
+    assert planes.convergence(spark).collect() == [(False, 4)] and "stopped before their optimum" in caplog.text
+
+
+def test_an_svm_on_784_pixels_is_as_close_to_its_optimum_as_a_narrow_one(spark):
+    images, pixels = brute_force.digits(data_dir("sf0.01"))
+    chosen = images.label.isin([3, 8]).to_numpy()
+    x, signs = pixels[chosen], np.where(images.label[chosen] == 3, 1, -1)
+    with examples_of(spark, x, -signs) as examples:
+        planes = LinearSvm().fit(examples).planes
+    nearly = (np.maximum(1 - signs * planes(x)[:, 0], 0).sum() + np.square(planes.weights).sum() / 2) / 1.002
+    assert planes.converged and brute_force.svm_dual_bound(x - x.mean(axis=0), signs, nearly) >= nearly
 
 
 @pytest.mark.parametrize("classifier", [SoftmaxRegression(), OneVsRestLogistic(), LinearSvm()])
