@@ -25,6 +25,32 @@ def test_a_second_export_replaces_the_first_and_keeps_every_character(spark, tmp
     assert rows_of(import_csv(spark, str(tmp_path), frame.schema)) == rows_of(frame)
 
 
+def test_any_reader_sees_only_the_latest_export_and_other_files_stay(spark, tmp_path):
+    (tmp_path / "_notes.txt").write_text("not ours")
+    export_csv(spark.range(0, 3, 1, 3), str(tmp_path))
+    export_csv(spark.range(10, 15, 1, 1), str(tmp_path))
+    plain = spark.read.options(header=True, inferSchema=True, recursiveFileLookup=True).csv(str(tmp_path))
+    assert rows_of(plain) == rows_of(load_csv(spark, str(tmp_path))) == [(number,) for number in range(10, 15)]
+    assert (tmp_path / "_notes.txt").read_text() == "not ours"
+
+
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_short_records_are_filled_up_and_long_ones_refused(spark, tmp_path, multi_line):
+    (tmp_path / "short.csv").write_bytes(b'a,b\r\n1,2\r\n"3"\r\n4,5\r\n')
+    assert rows_of(load_csv(spark, str(tmp_path / "short.csv"), multi_line)) == [(1, 2), (3, None), (4, 5)]
+    for number, record in enumerate(["3,4,5", "3,,"]):
+        (tmp_path / f"{number}.csv").write_text(f"a,b\n1,2\n{record}\n")
+        with pytest.raises(Exception, match="more than the header's 2 fields"):
+            load_csv(spark, str(tmp_path / f"{number}.csv"), multi_line)
+
+
+def test_files_with_different_headers_are_refused(spark, tmp_path):
+    (tmp_path / "one.csv").write_text("a,b\n1,2\n")
+    (tmp_path / "other.csv").write_text("b,a\n2,1\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        load_csv(spark, str(tmp_path))
+
+
 def test_foreign_csv_is_typed_from_all_values(spark, tmp_path):
     (tmp_path / "data.csv").write_text('count,size,name,blank\n1,2,"a,b",NA\nN/A,2.5,7,\n 3 ,null,NA,NaN\n')
     table = load_csv(spark, str(tmp_path / "data.csv"))
