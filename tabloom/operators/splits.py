@@ -2,7 +2,8 @@
 
 A split is a set of thresholds on the row key or on its seeded hash. Finding them reads only the key and the
 label, and applying them is a projection: the table is never sorted or shuffled, and the outcome does not
-depend on how it is partitioned. Keys are unique integers.
+depend on how it is partitioned. Keys are unique integers. With too many labels for their thresholds to be
+broadcast, the rows are ranked by a distributed sort instead, to the same outcome.
 """
 
 from __future__ import annotations
@@ -16,8 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tabloom.functions.columns import column, columns_of_type, constant
+from tabloom.operators.ordering import with_row_number, with_running_totals
 from tabloom.operators.quantiles import group_spans, values_at_ranks
-from tabloom.runtime.frames import local_frame
+from tabloom.runtime.frames import TooManyRows, local_frame
+from tabloom.runtime.storage import checkpoint
 
 DEFAULT_SEED = 42
 
@@ -72,7 +75,15 @@ def split_at_random(
     def after_quota(sizes: Sizes) -> dict:
         return {group: [quota] for group, quota in holdout_quotas(sizes, test_share).items()}
 
-    rows = _with_parts(frame, _position(frame, key, seed), label, after_quota)
+    def quota_table(sizes: DataFrame) -> DataFrame:
+        total = sizes.agg(F.sum("_size")).first()[0]
+        claim = f"CAST(_size AS decimal(19, 0)) * {sum(holdout_quotas({0: total}, test_share).values())}"
+        by_remainder = [F.expr(f"{claim} % {total}").desc(), F.asc_nulls_last("_label")]
+        spare = sizes.agg(F.expr(f"sum({claim} % {total}) DIV {total}")).first()[0]
+        quota = F.expr(f"array({claim} DIV {total} + int(_turn <= {spare}))")
+        return with_row_number(sizes, by_remainder, "_turn").select("_label", quota.alias("_starts"))
+
+    rows = _with_parts(frame, _position(frame, key, seed), label, after_quota, quota_table)
     quota = {quota_column: F.col("_starts")[0]} if quota_column else {}
     return rows.withColumns({"is_test": F.col("_part") == 0, **quota}).drop("_part", "_starts")
 
@@ -97,7 +108,11 @@ def with_folds(
         later_folds = range(1, n_folds)
         return {g: [math.ceil(Fraction(fold * m, n_folds)) for fold in later_folds] for g, m in sizes.items()}
 
-    rows = _with_parts(frame, _position(frame, key, seed), label, fold_starts)
+    def fold_table(sizes: DataFrame) -> DataFrame:
+        starts = [F.expr(f"({fold} * _size + {n_folds - 1}) DIV {n_folds}") for fold in range(1, n_folds)]
+        return sizes.select("_label", F.array(*starts).alias("_starts"))
+
+    rows = _with_parts(frame, _position(frame, key, seed), label, fold_starts, fold_table)
     return rows.withColumn(name, F.col("_part")).drop("_part", "_starts")
 
 
@@ -116,15 +131,28 @@ def _position(frame: DataFrame, key: str, seed: int | None) -> Column:
 
 
 def _with_parts(
-    frame: DataFrame, position: Column, label: str | None, starts_of: Callable[[Sizes], Mapping]
+    frame: DataFrame,
+    position: Column,
+    label: str | None,
+    starts_of: Callable[[Sizes], Mapping],
+    starts_table: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """Cut each label's rows, ranked by ``position``, into parts that begin at the ranks ``starts_of`` gives.
 
-    Adds the row's ``_part`` and its label's ``_starts``. The number of labels is checked by ``group_spans``.
+    Adds the row's ``_part`` and its label's ``_starts``. ``starts_table`` does the same as ``starts_of``
+    for a table of ``_label`` and ``_size``.
     """
     group = column(label) if label else F.lit(0)
     values = frame.select(group, position)
-    spans = group_spans(values)
+    try:
+        spans = group_spans(values)
+    except TooManyRows:
+        sizes = checkpoint(frame.groupBy(group.alias("_label")).agg(F.count("*").alias("_size")))
+        placed = frame.withColumns({"_group": group, "_position": position})
+        ranked = with_running_totals(placed, ["_group"], ["_position"], {"_seen": F.lit(1)})
+        rows = ranked.join(starts_table(sizes), F.col("_group").eqNullSafe(F.col("_label")), "left")
+        part = F.size(F.filter("_starts", lambda start: start < F.col("_seen")))
+        return rows.withColumn("_part", part).drop("_group", "_position", "_seen", "_label")
     starts = starts_of({span.group: span.n for span in spans.values()})
     occupied = {span: [rank for rank in starts[span.group] if rank < span.n] for span in spans.values()}
     found = values_at_ranks(values, occupied)
