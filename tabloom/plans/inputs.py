@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.functions.arrays import first_greatest
+from tabloom.functions.numbers import parse_decimal
 from tabloom.models.examples import LabelledTable
 from tabloom.operators.cells import complete_rows
 from tabloom.operators.joins import attach_by_position
 from tabloom.operators.ordering import with_row_number
+from tabloom.runtime.frames import spread
 from tabloom.runtime.storage import checkpoint
+from tabloom.sources.csv_lines import split_fields
 from tabloom.sources.datasets import ADDITIONAL_TRAITS, DIGITS, TRAITS, USER_TRAITS, read_table
 
 RUN = ("title", "run_no")
@@ -40,6 +43,15 @@ def respondents(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.join(children, F.col("id") == F.col("user_id")).select("id", "personality_type", *TRAITS)
 
 
+def new_respondents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """line_no and the traits of the well-formed raw lines whose traits are all numbers. The type is not read."""
+    lines = spread(read_table(spark, data_dir, "personality_csv"), "line_no")
+    records = lines.withColumn("fields", split_fields(F.col("csv_line"))).where(F.size("fields") == 1 + len(TRAITS))
+    parsed = records.withColumn("traits", F.transform(F.slice("fields", 2, len(TRAITS)), lambda text: parse_decimal(text)))
+    complete = parsed.where(F.forall("traits", lambda trait: trait.isNotNull()))
+    return complete.select("line_no", *[F.col("traits")[place].alias(name) for place, name in enumerate(TRAITS)])
+
+
 def flat_digits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scans with their pixels, row by row, in the list ``features``."""
     images = read_table(spark, data_dir, "digit_images")

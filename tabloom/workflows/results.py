@@ -56,10 +56,15 @@ class ResultStore:
             "confusion[class_id] AS confusion_row",
         )
 
+    def ranking(self, metric: str = "pr_auc", algorithms: Sequence[str] = ALGORITHMS) -> DataFrame:
+        """The saved default and tuned results with their ``place`` from 1; ties prefer tuned, then list order."""
+        best_first = Window.orderBy(F.round(metric, TIE_DECIMALS).desc(), F.desc("tuned"), "list_place")
+        # There are two rows per algorithm at most, so one task can rank them.
+        return self._variants(algorithms).where("n IS NOT NULL").withColumn("place", F.row_number().over(best_first))
+
     def best_title(self, metric: str = "pr_auc", algorithms: Sequence[str] = ALGORITHMS) -> str:
-        """The saved default or tuned model with the best score; ties prefer tuned, then list order."""
-        saved = self._variants(algorithms).where("n IS NOT NULL")
-        best = saved.orderBy(F.round(metric, TIE_DECIMALS).desc(), F.desc("tuned"), "list_place").first()
+        """The title in the first place of the :meth:`ranking`."""
+        best = self.ranking(metric, algorithms).where("place = 1").first()
         if best is None:
             raise ResultNotFoundError(f"None of {list(algorithms)} has a saved result")
         return best.title
