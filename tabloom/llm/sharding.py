@@ -3,7 +3,7 @@
 Each group of rows is a vector of its bytes, tokens and rows, measured in fair shares of a shard. Largest first, it
 goes where its dot product with the remaining capacity is highest (Panigrahy et al., 2011), among the shards that
 still have room for its bytes. A bounded number of the largest groups is placed first. The others are hashed into
-lanes of bounded size, which fill equal parts of what capacity is left, side by side.
+lanes of bounded size, which fill their own parts of what capacity is left, side by side.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ from tabloom.runtime.tiling import apply_to_tiles
 from tabloom.runtime.workspace import workspace
 
 DIMENSIONS = ("bytes", "tokens", "rows")
+DIMENSION_WEIGHTS = np.array([4.0, 1.0, 1.0])
+NEGLIGIBLE_ROOM = 1e-30
 # A group is placed ahead of the lanes if it is more than this part of a lane's share of a shard.
 LARGE_SHARE = 0.25
 MAX_LARGE_GROUPS = 100_000
@@ -84,12 +86,14 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
 def place_vectors(demands: np.ndarray, room: np.ndarray) -> np.ndarray:
     """The bin of each demand vector, in the given order. ``room`` has one row per bin and is used up.
 
-    The first dimension is a hard limit as long as any bin can keep it; after that its emptiest bin is taken.
+    Each dimension counts in shares of the room that is left of it in all bins, so that none fades from view as the
+    demands get smaller. The first is a hard limit as long as any bin can keep it; after that its emptiest is taken.
     """
     bins = np.empty(len(demands), np.int32)
     for number, demand in enumerate(demands):
-        fits = room[:, 0] >= demand[0]
-        chosen = (np.where(fits, room @ demand, -np.inf) if fits.any() else room[:, 0]).argmax()
+        free, fits = np.maximum(room, 0), room[:, 0] >= demand[0]
+        products = free @ (demand * DIMENSION_WEIGHTS / np.square(free.sum(axis=0) + NEGLIGIBLE_ROOM))
+        chosen = (np.where(fits, products, -np.inf) if fits.any() else room[:, 0]).argmax()
         room[chosen] -= demand
         bins[number] = chosen
     return bins
@@ -99,21 +103,26 @@ def _place_groups(groups: DataFrame, n_shards: int, lane_groups: int) -> DataFra
     n_groups, *totals = groups.agg(F.count("*"), *map(F.sum, DIMENSIONS)).first()
     n_lanes = max(math.ceil(n_groups / lane_groups), 1)
     fair = np.array([max(total or 0, 1) / n_shards for total in totals])
-    weighed = groups.withColumn("share", F.greatest(*[F.col(n) / part for n, part in zip(DIMENSIONS, fair.tolist())]))
+    weighed = groups.withColumn("share", sum(F.col(name) / part for name, part in zip(DIMENSIONS, fair.tolist())))
+
+    def demands_of(table: pa.Table) -> np.ndarray:
+        return np.column_stack([table[name].to_numpy() for name in DIMENSIONS]) / fair
 
     def place(table: pa.Table, room: np.ndarray, turn: int = 0) -> pa.Table:
         table = table.sort_by([("share", "descending"), ("bytes", "descending"), ("group", "ascending")])
-        shards = place_vectors(np.column_stack([table[name].to_numpy() for name in DIMENSIONS]) / fair, room)
-        return table.select(["group", "rows"]).append_column("shard", pa.array((shards + turn) % n_shards))
+        shards = (place_vectors(demands_of(table), room) + turn) % n_shards
+        return table.select(["group", "rows"]).append_column("shard", pa.array(shards))
 
     room = np.ones((n_shards, len(DIMENSIONS)))
     largest = weighed.where(F.col("share") > LARGE_SHARE / n_lanes).orderBy(F.desc("share"), "group")
-    large = groups.sparkSession.createDataFrame(place(largest.limit(MAX_LARGE_GROUPS).toArrow(), room), PLACEMENT_SCHEMA)
-    lane_room = _levelled(room) / n_lanes
+    placed = place(largest.limit(MAX_LARGE_GROUPS).toArrow(), room)
+    large, left = groups.sparkSession.createDataFrame(placed, PLACEMENT_SCHEMA), _levelled(room)
+    portions = left / (left.sum(axis=0) + NEGLIGIBLE_ROOM)
 
     def fill(lane: int, table: pa.Table) -> pa.Table:
+        own_total = np.array([table[name].to_numpy().sum() for name in DIMENSIONS]) / fair
         # Each lane breaks ties towards another shard, so that their rounding does not add up.
-        return place(table, np.roll(lane_room, -lane, axis=0), lane % n_shards)
+        return place(table, np.roll(portions * own_total, -lane, axis=0), lane % n_shards)
 
     others = weighed.join(F.broadcast(large), "group", "left_anti")
     lanes = others.withColumn("tile", F.pmod(F.xxhash64("group"), F.lit(n_lanes)))
