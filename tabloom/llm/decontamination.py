@@ -118,7 +118,9 @@ def _screened(hashed: DataFrame, index: DataFrame, tables: Workspace) -> DataFra
 def _verified(documents: DataFrame, items: DataFrame, candidates: DataFrame) -> DataFrame:
     """The candidates whose exact containment is high enough. Only their texts are split into shingles."""
     texts = documents.join(broadcast_if_small(candidates.select(*KEY)), KEY, "left_semi")
-    pairs = candidates.join(items.drop("signature"), "item").join(texts, KEY).withColumn("words", _words())
+    pairs = candidates.join(items.drop("signature"), "item").join(texts, KEY)
+    # As a plain column, the words would be inlined into the lambda below and split again for every shingle.
+    pairs = pairs.withColumn("words", F.explode(F.array(_words())))
     shared = F.size(F.array_intersect(_shingles(F.col("words"), F.col("width")), "shingles"))
     counted = pairs.select(
         *KEY, "item_id", "may_lack", F.size("shingles").alias("item_shingles"), shared.alias("shared_shingles")
