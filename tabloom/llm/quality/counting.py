@@ -129,9 +129,4 @@ def _word_rows(buckets: Iterator[Bucket]) -> Iterator[pa.RecordBatch]:
 def _sums_by_language(records: np.ndarray) -> Iterator[np.ndarray]:
     """For each language, one record per key in ascending order, with the other fields summed."""
     for _, places in groups(records["language"]):
-        ordered = records.take(places[np.argsort(records["key"][places])])
-        firsts = run_offsets(ordered["key"])[:-1]
-        summed = ordered.take(firsts)
-        for name in records.dtype.names[2:]:
-            summed[name] = np.add.reduceat(ordered[name], firsts)
-        yield summed
+        yield blocks.summed(records.take(places[np.argsort(records["key"][places])]), ["language", "key"])

@@ -95,12 +95,19 @@ class KneserNeyModel:
         def to_shard(kind: Kind, records: np.ndarray) -> Parcel:
             return Parcel(kind, bucket_of(mix(records["hash"]), n_shards), records)
 
+        def to_document(sums: np.ndarray) -> Parcel:
+            return Parcel(SUMS, bucket_of(key_hashes(sums), n_shards), sums)
+
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Parcel]:
             for batch in batches:
                 requests, lengths = _requests(batch)
                 sums, unanswered = head.value.answer(requests)
-                yield to_shard(REQUESTS, unanswered)
-                yield from (Parcel(SUMS, bucket_of(key_hashes(own), n_shards), own) for own in (sums, lengths))
+                yield from (to_shard(REQUESTS, unanswered), to_document(sums), to_document(lengths))
+
+        def answer(shards: Iterator[Bucket]) -> Iterator[Parcel]:
+            for shard in shards:
+                sums, _ = _Array(shard.records(ENTRIES)).answer(shard.records(REQUESTS))
+                yield from (to_document(sums), to_document(shard.records(SUMS)))
 
         def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return scatter(to_shard(ENTRIES, _entry_records(batch)) for batch in batches)
@@ -109,8 +116,8 @@ class KneserNeyModel:
             part = keyed.where(F.pmod(F.xxhash64(*KEY), F.lit(passes)) == number)
             asked = map_texts(part, lambda batches: scatter(ask(batches)), BLOCK_SCHEMA)
             shards = self.entries.where(~is_frequent).mapInArrow(deal, BLOCK_SCHEMA)
-            answers = gather(asked.union(shards), _answers, SUMS.schema)
-            return answers.groupBy(*KEY).agg(*[F.sum(name).alias(name) for name in SUMS.dtype.names[len(KEY) :]])
+            answers = gather(asked.union(shards), lambda buckets: scatter(answer(buckets)), BLOCK_SCHEMA)
+            return gather(answers, _totals, SUMS.schema)
 
         sums = reduce(DataFrame.union, [tables.save(one_pass(number)) for number in range(passes)])
         head.destroy()
@@ -170,10 +177,11 @@ def _requests(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return REQUESTS.records(**{name: keys[name][owners] for name in KEY}, hash=hashes), lengths
 
 
-def _answers(shards: Iterator[Bucket]) -> Iterator[pa.RecordBatch]:
-    for shard in shards:
-        yield blocks.as_rows(_Array(shard.records(ENTRIES)).answer(shard.records(REQUESTS))[0])
-        yield blocks.as_rows(shard.records(SUMS))
+def _totals(buckets: Iterator[Bucket]) -> Iterator[pa.RecordBatch]:
+    """One row for each document, with the sum of what all arrays answered."""
+    for bucket in buckets:
+        parts = bucket.records(SUMS)
+        yield blocks.as_rows(blocks.summed(parts.take(np.argsort(key_hashes(parts))), KEY))
 
 
 def _language_constants(counts: Counts, min_count: int) -> DataFrame:

@@ -129,6 +129,15 @@ def gather(blocks: DataFrame, reduce: Callable[[Iterator[Bucket]], Iterable[pa.R
     return dealt.mapInArrow(lambda batches: iter(reduce(buckets(batches))), schema)
 
 
+def summed(records: np.ndarray, key: Sequence[str]) -> np.ndarray:
+    """One record for each run of records with an equal key, with all other fields added up."""
+    firsts = run_offsets(*(records[name] for name in key))[:-1]
+    sums = records.take(firsts)
+    for name in set(records.dtype.names) - set(key):
+        sums[name] = np.add.reduceat(records[name], firsts)
+    return sums
+
+
 def as_rows(records: np.ndarray) -> pa.RecordBatch:
     """Records as rows with one bigint column per field."""
     return pa.record_batch({name: records[name].astype(np.int64) for name in records.dtype.names})
