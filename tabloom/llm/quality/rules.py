@@ -28,8 +28,8 @@ class QualityRules:
     The others are scored by ``model``, or else by a model counted on all rows. Each language has its own band of
     log perplexity: from ``below`` under its median to ``above`` over it, as shares of the median, and wider by
     ``noise`` nats over the root of a document's length. Copies are predictable for no fault of theirs, so they hardly
-    count for the median, and a document is too predictable only if it also is under the model's lower order, which
-    copying cannot change.
+    count for the median. And the model's lower order, which copying cannot change, has a band of the same kind:
+    a document is rejected if it lies above either band or under both.
 
     A null language is a language of its own. A document that the model cannot score, for want of words or of its
     language, has null perplexities and is judged by the base rules alone.
@@ -66,15 +66,14 @@ class QualityRules:
             medians = scored.where("NOT base_failed").groupBy("language")
             medians = medians.agg(_median("entropy").alias("median"), _median("unigram_entropy").alias("unigram_median"))
 
-            slack = F.try_divide(F.lit(self.noise), F.sqrt("n_tokens"))
-            lowest, highest = F.col("median") * (1 - self.below) - slack, F.col("median") * (1 + self.above) + slack
-            is_plain = F.col("unigram_entropy") < F.col("unigram_median") * (1 - self.below) - slack
-            is_outside = (F.col("entropy") > highest) | ((F.col("entropy") < lowest) & is_plain)
+            (lowest, highest), (unigram_lowest, unigram_highest) = map(self._band, ("median", "unigram_median"))
+            too_odd = (F.col("entropy") > highest) | (F.col("unigram_entropy") > unigram_highest)
+            too_plain = (F.col("entropy") < lowest) & (F.col("unigram_entropy") < unigram_lowest)
             verdicts = scored.join(broadcast_if_small(tables.save(medians)), "language", "left").select(
                 *KEY,
                 *STATISTICS,
                 "base_failed",
-                (~F.col("base_failed") & ~F.coalesce(is_outside, F.lit(False))).alias("kept"),
+                (~F.col("base_failed") & ~F.coalesce(too_odd | too_plain, F.lit(False))).alias("kept"),
                 F.exp("entropy").alias("perplexity"),
                 F.exp("unigram_entropy").alias("unigram_perplexity"),
                 F.exp(lowest).alias("min_perplexity"),
@@ -82,6 +81,10 @@ class QualityRules:
             )
             return materialize(verdicts, "quality-verdicts")
 
+    def _band(self, median: str) -> tuple[Column, Column]:
+        slack = F.try_divide(F.lit(self.noise), F.sqrt("n_tokens"))
+        return F.col(median) * (1 - self.below) - slack, F.col(median) * (1 + self.above) + slack
+
 
 def _statistics(keyed: DataFrame) -> DataFrame:
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
