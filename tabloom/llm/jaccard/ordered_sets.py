@@ -14,8 +14,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tabloom.llm.shuffle.blocks import BLOCK_SCHEMA, Bucket, Kind, Parcel, bucket_count, bucket_of, gather, scatter
-from tabloom.llm.shuffle.documents import KEY, KEY_FIELDS, KEY_SCHEMA, key_hashes, map_texts
+from tabloom.llm.shuffle.blocks import Bucket, Exchange, Kind, Parcel
+from tabloom.llm.shuffle.documents import KEY, KEY_FIELDS, KEY_SCHEMA, key_hashes
 from tabloom.llm.shuffle.heavy_keys import find_heavy_keys
 from tabloom.llm.text.arrays import offsets_of, run_offsets
 from tabloom.llm.text.words import Words
@@ -43,10 +43,10 @@ def ordered_sets(keyed: DataFrame, shingle_words: int, threshold: Fraction, heav
         return Words(texts, fold_case=True).shingles(shingle_words)
 
     found = find_heavy_keys(keyed, lambda texts: shingles_of(texts)[1], heavy_documents)
-    n_buckets, heavy = bucket_count(spark, found.total, BUCKET_SHINGLES), spark.sparkContext.broadcast(found)
+    exchange, heavy = Exchange.sized(spark, found.total, BUCKET_SHINGLES), spark.sparkContext.broadcast(found)
 
     def homeward(kind: Kind, records: np.ndarray) -> Parcel:
-        return Parcel(kind, bucket_of(key_hashes(records), n_buckets), records)
+        return exchange.parcel(kind, key_hashes(records), records)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[Parcel]:
         for batch in batches:
@@ -55,7 +55,7 @@ def ordered_sets(keyed: DataFrame, shingle_words: int, threshold: Fraction, heav
             postings = UNCOUNTED.records(**{name: keys[name][owners] for name in KEY}, hash=hashes)
             counts = heavy.value.counts_of(hashes)
             light, frequent = np.flatnonzero(counts == 0), np.flatnonzero(counts)
-            yield Parcel(UNCOUNTED, bucket_of(hashes[light], n_buckets), postings.take(light))
+            yield exchange.parcel(UNCOUNTED, hashes[light], postings.take(light))
             yield homeward(SHARED, _tokens(postings.take(frequent), counts[frequent]))
             yield homeward(SIZES, SIZES.records(**keys, size=np.bincount(owners, minlength=len(batch))))
 
@@ -73,8 +73,7 @@ def ordered_sets(keyed: DataFrame, shingle_words: int, threshold: Fraction, heav
     def assemble(buckets: Iterator[Bucket]) -> Iterator[pa.RecordBatch]:
         return (_assembled(bucket.records(SIZES), bucket.records(SHARED), threshold) for bucket in buckets)
 
-    sent = map_texts(keyed, lambda batches: scatter(send(batches)), BLOCK_SCHEMA)
-    return gather(gather(sent, lambda buckets: scatter(count(buckets)), BLOCK_SCHEMA), assemble, SET_SCHEMA)
+    return exchange.gather(exchange.relay(exchange.send(keyed, send), count), assemble, SET_SCHEMA)
 
 
 def _tokens(postings: np.ndarray, counts: np.ndarray) -> np.ndarray:

@@ -18,8 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabloom.llm.shuffle import blocks
-from tabloom.llm.shuffle.blocks import BLOCK_SCHEMA, Bucket, Kind, Parcel, bucket_of, gather, scatter
-from tabloom.llm.shuffle.documents import map_texts
+from tabloom.llm.shuffle.blocks import Bucket, Exchange, Kind, Parcel
 from tabloom.llm.text.arrays import groups, mix, run_offsets
 from tabloom.llm.text.words import Words
 from tabloom.runtime.workspace import Workspace
@@ -71,26 +70,25 @@ class Counts:
 def count_bigrams(texts: DataFrame, min_count: int, passes: int, tables: Workspace) -> Counts:
     """Count the bytes columns ``text`` and ``lang``. Each of the ``passes`` shuffles its part of the bigrams."""
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_buckets = blocks.bucket_count(texts.sparkSession, n_bytes / passes, BUCKET_TEXT_BYTES)
+    exchange = Exchange.sized(texts.sparkSession, n_bytes / passes, BUCKET_TEXT_BYTES)
 
     def one_pass(number: int) -> DataFrame:
-        send = partial(_combined, part=number, passes=passes, n_buckets=n_buckets)
-        sent = map_texts(texts.select("text", "lang"), lambda batches: scatter(send(batches)), BLOCK_SCHEMA)
-        return gather(sent, lambda buckets: scatter(_summaries(buckets, min_count, n_buckets)), BLOCK_SCHEMA)
+        sent = exchange.send(texts.select("text", "lang"), partial(_combined, exchange, number, passes))
+        return exchange.relay(sent, partial(_summaries, exchange, min_count))
 
     summaries = reduce(DataFrame.union, [tables.save(one_pass(number)) for number in range(passes)])
-    words = gather(summaries.where(F.col("kind") == WORDS.name), _word_rows, WORDS.schema)
+    words = exchange.gather(summaries.where(F.col("kind") == WORDS.name), _word_rows, WORDS.schema)
     return Counts(blocks.unpacked(summaries, BIGRAMS), blocks.unpacked(summaries, SPECTRUM), tables.save(words))
 
 
-def _combined(batches: Iterator[pa.RecordBatch], part: int, passes: int, n_buckets: int) -> Iterator[Parcel]:
+def _combined(exchange: Exchange, part: int, passes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Parcel]:
     waiting, held = defaultdict(list), 0
 
     def flush() -> Iterator[Parcel]:
         for language in list(waiting):
             keys, counts = np.unique(np.concatenate(waiting.pop(language)), return_counts=True)
             records = BIGRAMS.records(language=language, key=keys, count=counts)
-            yield Parcel(BIGRAMS, bucket_of(mix(keys), n_buckets), records)
+            yield exchange.parcel(BIGRAMS, mix(keys), records)
 
     for bigrams in map(Bigrams.of, batches):
         in_part = np.flatnonzero(mix(bigrams.keys).astype(np.uint32) % passes == part)
@@ -103,7 +101,7 @@ def _combined(batches: Iterator[pa.RecordBatch], part: int, passes: int, n_bucke
     yield from flush()
 
 
-def _summaries(buckets: Iterator[Bucket], min_count: int, n_buckets: int) -> Iterator[Parcel]:
+def _summaries(exchange: Exchange, min_count: int, buckets: Iterator[Bucket]) -> Iterator[Parcel]:
     for bigrams in (summed for bucket in buckets for summed in _sums_by_language(bucket.records(BIGRAMS))):
         language, keys, counts = bigrams["language"][0], bigrams["key"], bigrams["count"]
         is_kept, firsts = counts >= min_count, run_offsets(keys >> WORD_BITS)[:-1]
@@ -113,13 +111,13 @@ def _summaries(buckets: Iterator[Bucket], min_count: int, n_buckets: int) -> Ite
         targets, continuations = np.unique(keys & WORD_MASK, return_counts=True)
         as_targets = WORDS.records(language=language, key=targets, continuations=continuations)
         (words,) = _sums_by_language(np.concatenate([as_contexts, as_targets]))
-        yield Parcel(WORDS, bucket_of(words["key"].astype(np.uint64) << WORD_BITS, n_buckets), words)
+        yield exchange.parcel(WORDS, words["key"].astype(np.uint64) << WORD_BITS, words)
 
         times, how_many = np.unique(counts[counts <= SPECTRUM_COUNTS], return_counts=True)
         spectrum, kept = SPECTRUM.records(language=language, key=times, count=how_many), bigrams.compress(is_kept)
         # These two are only stored, never shuffled.
-        yield Parcel(SPECTRUM, np.zeros(len(spectrum), np.int32), spectrum)
-        yield Parcel(BIGRAMS, np.zeros(len(kept), np.int32), kept)
+        yield Parcel(SPECTRUM.name, np.zeros(len(spectrum), np.int32), spectrum)
+        yield Parcel(BIGRAMS.name, np.zeros(len(kept), np.int32), kept)
 
 
 def _word_rows(buckets: Iterator[Bucket]) -> Iterator[pa.RecordBatch]:

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from tabloom.llm.quality.counting import SPECTRUM_COUNTS, WORD_BITS, WORD_MASK, Bigrams, Counts, count_bigrams
 from tabloom.llm.shuffle import blocks
-from tabloom.llm.shuffle.blocks import BLOCK_SCHEMA, Bucket, Kind, Parcel, bucket_of, gather, scatter
-from tabloom.llm.shuffle.documents import KEY, KEY_FIELDS, key_hashes, map_texts
+from tabloom.llm.shuffle.blocks import BLOCK_SCHEMA, Bucket, Exchange, Kind, Parcel
+from tabloom.llm.shuffle.documents import KEY, KEY_FIELDS, key_hashes
 from tabloom.llm.text.arrays import mix, run_offsets
 from tabloom.llm.text.hash_index import HashIndex
 from tabloom.operators.joins import broadcast_if_small
@@ -87,37 +87,35 @@ class KneserNeyModel:
         of its part of the documents.
         """
         spark, is_frequent = keyed.sparkSession, self._frequent(broadcast_entries)
-        head = spark.sparkContext.broadcast(_Array(_entry_records(self.entries.where(is_frequent).drop("count").toArrow())))
+        frequent = self.entries.where(is_frequent).drop("count").toArrow()
+        head = spark.sparkContext.broadcast(_Array(_entry_records(frequent)))
         n_bytes = keyed.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         load = n_bytes / passes + self.entries.count() * ENTRIES.dtype.itemsize
-        n_shards = blocks.bucket_count(spark, load, SHARD_TEXT_BYTES)
+        exchange = Exchange.sized(spark, load, SHARD_TEXT_BYTES)
 
         def to_shard(kind: Kind, records: np.ndarray) -> Parcel:
-            return Parcel(kind, bucket_of(mix(records["hash"]), n_shards), records)
+            return exchange.parcel(kind, mix(records["hash"]), records)
 
         def to_document(sums: np.ndarray) -> Parcel:
-            return Parcel(SUMS, bucket_of(key_hashes(sums), n_shards), sums)
+            return exchange.parcel(SUMS, key_hashes(sums), sums)
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Parcel]:
             for batch in batches:
-                requests, lengths = _requests(batch)
-                sums, unanswered = head.value.answer(requests)
-                yield from (to_shard(REQUESTS, unanswered), to_document(sums), to_document(lengths))
+                sums, requests = _first_answers(batch, head.value)
+                yield from (to_document(sums), to_shard(REQUESTS, requests))
 
         def answer(shards: Iterator[Bucket]) -> Iterator[Parcel]:
             for shard in shards:
-                sums, _ = _Array(shard.records(ENTRIES)).answer(shard.records(REQUESTS))
-                yield from (to_document(sums), to_document(shard.records(SUMS)))
+                yield to_document(_shard_answers(shard.records(REQUESTS), _Array(shard.records(ENTRIES))))
+                yield to_document(shard.records(SUMS))
 
         def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return scatter(to_shard(ENTRIES, _entry_records(batch)) for batch in batches)
+            return exchange.scatter(to_shard(ENTRIES, _entry_records(batch)) for batch in batches)
 
         def one_pass(number: int) -> DataFrame:
-            part = keyed.where(F.pmod(F.xxhash64(*KEY), F.lit(passes)) == number)
-            asked = map_texts(part, lambda batches: scatter(ask(batches)), BLOCK_SCHEMA)
+            asked = exchange.send(keyed.where(F.pmod(F.xxhash64(*KEY), F.lit(passes)) == number), ask)
             shards = self.entries.where(~is_frequent).mapInArrow(deal, BLOCK_SCHEMA)
-            answers = gather(asked.union(shards), lambda buckets: scatter(answer(buckets)), BLOCK_SCHEMA)
-            return gather(answers, _totals, SUMS.schema)
+            return exchange.gather(exchange.relay(asked.union(shards), answer), _totals, SUMS.schema)
 
         sums = reduce(DataFrame.union, [tables.save(one_pass(number)) for number in range(passes)])
         head.destroy()
@@ -146,14 +144,14 @@ class _Array:
         self._index = HashIndex(entries["hash"][order])
         self._weights = {name: entries[name][order] for name in WEIGHTS}
 
-    def answer(self, requests: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The summed weights of the requested entries that are here, by key, and the other requests."""
-        places = self._index.find(requests["hash"])
+    def add_weights(self, sums: np.ndarray, owners: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        """Add each hash's weights to the sums of its owner, and return the places of the hashes that are not here."""
+        places = self._index.find(hashes)
         found = np.flatnonzero(places >= 0)
-        keys = {name: requests[name][found] for name in KEY}
-        firsts, entries = run_offsets(*keys.values())[:-1], places[found]
-        sums = {name: np.add.reduceat(self._weights[name][entries], firsts, dtype=np.int64) for name in WEIGHTS}
-        return SUMS.records(**{name: keys[name][firsts] for name in KEY}, **sums), requests.compress(places < 0)
+        firsts, entries = run_offsets(owners[found])[:-1], places[found]
+        for name, weights in self._weights.items():
+            np.add.at(sums[name], owners[found[firsts]], np.add.reduceat(weights[entries], firsts, dtype=np.int64))
+        return np.flatnonzero(places < 0)
 
 
 def _hashes(languages: np.ndarray, keys: np.ndarray, is_bigram: np.ndarray | int) -> np.ndarray:
@@ -168,13 +166,22 @@ def _entry_records(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
     return ENTRIES.records(**{name: rows[name].to_numpy() for name in ENTRIES.dtype.names})
 
 
-def _requests(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word and bigram of a batch, and each document's length and language."""
+def _first_answers(batch: pa.RecordBatch, frequent: _Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each document's sums over the frequent entries, and the requests for its other words and bigrams."""
     bigrams, keys = Bigrams.of(batch), {name: batch[name].to_numpy() for name in KEY}
     languages, owners = bigrams.languages[bigrams.owners], np.tile(bigrams.owners, 2)
     hashes = np.concatenate([_hashes(languages, bigrams.keys & WORD_MASK, 0), _hashes(languages, bigrams.keys, 1)])
-    lengths = SUMS.records(**keys, n_tokens=np.bincount(bigrams.owners, minlength=len(batch)), language=bigrams.languages)
-    return REQUESTS.records(**{name: keys[name][owners] for name in KEY}, hash=hashes), lengths
+    sums = SUMS.records(**keys, n_tokens=np.bincount(bigrams.owners, minlength=len(batch)), language=bigrams.languages)
+    others = frequent.add_weights(sums, owners, hashes)
+    return sums, REQUESTS.records(**{name: keys[name][owners[others]] for name in KEY}, hash=hashes[others])
+
+
+def _shard_answers(requests: np.ndarray, entries: _Array) -> np.ndarray:
+    """Sums for the documents that asked for something that the shard has."""
+    edges = run_offsets(*(requests[name] for name in KEY))
+    sums = SUMS.records(**{name: requests[name][edges[:-1]] for name in KEY})
+    entries.add_weights(sums, np.repeat(np.arange(len(sums)), np.diff(edges)), requests["hash"])
+    return sums.compress(np.any([sums[name] for name in WEIGHTS], axis=0))
 
 
 def _totals(buckets: Iterator[Bucket]) -> Iterator[pa.RecordBatch]:

@@ -21,6 +21,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabloom.llm.shuffle.documents import map_texts
 from tabloom.llm.text.arrays import run_offsets
 from tabloom.runtime.session import shuffle_partitions
 from tabloom.runtime.tasks import ship_package
@@ -28,7 +29,10 @@ from tabloom.runtime.tasks import ship_package
 BLOCK_SCHEMA = "bucket int, kind string, block binary"
 # A sender packs its records whenever it holds this many bytes of them.
 BUFFER_BYTES = 24 << 20
-RECORD_COUNT = struct.Struct("<I")
+# Beyond this many buckets, a sender's blocks would be too small to be worth packing.
+MAX_FAN_OUT = 1024
+# A block starts with its number of records, their width, and the width of the bucket number in front of each.
+HEADER = struct.Struct("<IHB")
 
 
 @dataclass(frozen=True)
@@ -59,7 +63,7 @@ class Kind:
 class Parcel:
     """Records with the bucket of each. Each record may have a line of bytes without line breaks."""
 
-    kind: Kind
+    kind: str
     buckets: np.ndarray
     records: np.ndarray
     lines: Sequence[bytes] = ()
@@ -79,54 +83,66 @@ class Bucket:
 
     def records_and_lines(self, kind: Kind) -> tuple[np.ndarray, list[bytes]]:
         """Take out all records of a kind and, in the same order, their lines."""
-        decompress, dtype = zstandard.ZstdDecompressor().decompress, kind.dtype
-        planes, lines = [np.empty((0, dtype.itemsize), np.uint8)], []
-        for block in map(decompress, self._blocks.pop(kind.name, ())):
-            end = RECORD_COUNT.size + RECORD_COUNT.unpack_from(block)[0] * dtype.itemsize
-            planes.append(np.frombuffer(block[RECORD_COUNT.size : end], np.uint8).reshape(dtype.itemsize, -1).T)
-            lines += block[end:].split(b"\n")[:-1]
-        matrix = np.empty((sum(map(len, planes)), dtype.itemsize), np.uint8)
-        return np.concatenate(planes, out=matrix).reshape(-1).view(dtype), lines
+        _, matrix, lines = _decoded(self._blocks.pop(kind.name, []))
+        return matrix.reshape(-1).view(kind.dtype), lines
 
 
-def bucket_count(spark: SparkSession, n_records: float, per_bucket: int) -> int:
-    """Enough buckets for ``per_bucket`` records in each, and equally many for each shuffle partition."""
-    partitions = shuffle_partitions(spark)
-    return partitions * max(1, math.ceil(n_records / per_bucket / partitions))
+Reducer = Callable[[Iterator[Bucket]], Iterable[pa.RecordBatch]]
 
 
-def bucket_of(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
-    """Buckets from the upper bits of well-mixed 64-bit hashes."""
-    return ((hashes >> np.uint64(32)) * np.uint64(n_buckets) >> np.uint64(32)).astype(np.int32)
+@dataclass(frozen=True)
+class Exchange:
+    """The ``n_buckets`` of a packed shuffle, equally many for each of its ``n_partitions``.
 
+    With very many buckets, senders pack one block per partition instead, and each receiver repacks what it gets
+    by bucket. So blocks are never smaller than those of Spark's own shuffle, and no second shuffle is needed.
+    """
 
-def scatter(parcels: Iterable[Parcel]) -> Iterator[pa.RecordBatch]:
-    """Rows of ``BLOCK_SCHEMA`` that hold the parcels' records, in their order within each block."""
-    waiting, held = defaultdict(list), 0
-    for parcel in parcels:
-        if len(parcel.records):
-            waiting[parcel.kind.name].append(parcel)
-            held += parcel.records.nbytes + sum(map(len, parcel.lines))
-        if held >= BUFFER_BYTES:
-            yield from (_packed(waiting.pop(name)) for name in list(waiting))
-            held = 0
-    yield from map(_packed, waiting.values())
+    n_buckets: int
+    n_partitions: int
+
+    @classmethod
+    def sized(cls, spark: SparkSession, load: float, per_bucket: int) -> Exchange:
+        """Enough buckets that each gets at most ``per_bucket`` of the load."""
+        partitions = shuffle_partitions(spark)
+        return cls(partitions * max(1, math.ceil(load / per_bucket / partitions)), partitions)
+
+    @property
+    def _repacks(self) -> bool:
+        return self.n_buckets > max(MAX_FAN_OUT, 2 * self.n_partitions)
+
+    def parcel(self, kind: Kind, hashes: np.ndarray, records: np.ndarray, lines: Sequence[bytes] = ()) -> Parcel:
+        """Address records by the upper bits of well-mixed 64-bit hashes."""
+        buckets = (hashes >> np.uint64(32)) * np.uint64(self.n_buckets) >> np.uint64(32)
+        return Parcel(kind.name, buckets.astype(np.int32), records, lines)
+
+    def scatter(self, parcels: Iterable[Parcel]) -> Iterator[pa.RecordBatch]:
+        """Rows of ``BLOCK_SCHEMA`` that hold the parcels' records, in their order within each block."""
+        return _buffered(parcels, self.n_partitions if self._repacks else None)
 
+    def gather(self, blocks: DataFrame, reduce: Reducer, schema: str) -> DataFrame:
+        """Shuffle blocks and let ``reduce`` work through each task's buckets, of which it holds one at a time."""
 
-def gather(blocks: DataFrame, reduce: Callable[[Iterator[Bucket]], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
-    """Shuffle blocks and let ``reduce`` work through each task's buckets, of which it holds one at a time."""
-    spark = blocks.sparkSession
-    ship_package(spark)
+        def repack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _buffered((Parcel(kind, *_decoded([block])) for _, kind, block in _block_rows(batches)), None)
 
-    def buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[Bucket]:
-        rows = (
-            row for batch in batches for row in zip(batch["bucket"].tolist(), batch["kind"].tolist(), batch["block"])
-        )
-        for _, members in groupby(rows, itemgetter(0)):
-            yield Bucket((kind, block.as_py()) for _, kind, block in members)
+        def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            by_bucket = groupby(_block_rows(batches), itemgetter(0))
+            yield from reduce(Bucket(row[1:] for row in members) for _, members in by_bucket)
 
-    dealt = blocks.repartitionById(shuffle_partitions(spark), "bucket").sortWithinPartitions("bucket")
-    return dealt.mapInArrow(lambda batches: iter(reduce(buckets(batches))), schema)
+        ship_package(blocks.sparkSession)
+        dealt = blocks.repartitionById(self.n_partitions, "bucket")
+        if self._repacks:
+            dealt = dealt.mapInArrow(repack, BLOCK_SCHEMA)
+        return dealt.sortWithinPartitions("bucket").mapInArrow(work, schema)
+
+    def relay(self, blocks: DataFrame, reduce: Callable[[Iterator[Bucket]], Iterable[Parcel]]) -> DataFrame:
+        """Gather blocks, and scatter the parcels that ``reduce`` makes of them."""
+        return self.gather(blocks, lambda buckets: self.scatter(reduce(buckets)), BLOCK_SCHEMA)
+
+    def send(self, texts: DataFrame, parcels_of: Callable[[Iterator[pa.RecordBatch]], Iterable[Parcel]]) -> DataFrame:
+        """Scatter the parcels that are made of slices of a table with ``text``."""
+        return map_texts(texts, lambda batches: self.scatter(parcels_of(batches)), BLOCK_SCHEMA)
 
 
 def summed(records: np.ndarray, key: Sequence[str]) -> np.ndarray:
@@ -154,19 +170,52 @@ def unpacked(blocks: DataFrame, kind: Kind) -> DataFrame:
     return blocks.where(F.col("kind") == kind.name).select("block").mapInArrow(rows, kind.schema)
 
 
-def _packed(parcels: list[Parcel]) -> pa.RecordBatch:
-    """One block per bucket. Records are stored byte plane by byte plane, so constant bytes compress away."""
-    buckets = np.concatenate([parcel.buckets for parcel in parcels]).astype(np.int64)
+def _block_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, str, bytes]]:
+    for batch in batches:
+        yield from zip(batch["bucket"].tolist(), batch["kind"].tolist(), (block.as_py() for block in batch["block"]))
+
+
+def _buffered(parcels: Iterable[Parcel], n_routes: int | None) -> Iterator[pa.RecordBatch]:
+    waiting, held = defaultdict(list), 0
+    for parcel in parcels:
+        if len(parcel.records):
+            waiting[parcel.kind].append(parcel)
+            held += parcel.records.nbytes + sum(map(len, parcel.lines))
+        if held >= BUFFER_BYTES:
+            yield from (_packed(waiting.pop(kind), n_routes) for kind in list(waiting))
+            held = 0
+    yield from (_packed(of_kind, n_routes) for of_kind in waiting.values())
+
+
+def _packed(parcels: list[Parcel], n_routes: int | None) -> pa.RecordBatch:
+    """One block per bucket, or per route. Records are stored byte plane by byte plane, so constant bytes vanish."""
+    buckets = np.concatenate([parcel.buckets for parcel in parcels], dtype="<i4")
     matrix = np.concatenate([parcel.records.view(np.uint8) for parcel in parcels]).reshape(len(buckets), -1)
     lines = np.fromiter(chain.from_iterable(parcel.lines for parcel in parcels), object)
-    name = parcels[0].kind.name
+    kind, width = parcels[0].kind, matrix.shape[1]
     parcels.clear()
+    if n_routes:
+        matrix, buckets = np.hstack([buckets[:, None].view(np.uint8), matrix]), buckets % n_routes
 
-    placed = np.sort(buckets << 32 | np.arange(len(buckets)))
+    placed = np.sort(buckets.astype(np.int64) << 32 | np.arange(len(buckets)))
     order, edges = placed & 0xFFFFFFFF, run_offsets(placed >> 32)
     compress, blocks = zstandard.ZstdCompressor(level=1).compress, []
     for members in np.split(order, edges[1:-1]):
+        header = HEADER.pack(len(members), width, matrix.shape[1] - width)
         text = b"\n".join([*lines[members], b""]) if len(lines) else b""
-        blocks.append(compress(RECORD_COUNT.pack(len(members)) + matrix.take(members, axis=0).T.tobytes() + text))
+        blocks.append(compress(header + matrix.take(members, axis=0).T.tobytes() + text))
     numbers = (placed[edges[:-1]] >> 32).astype(np.int32)
-    return pa.record_batch({"bucket": numbers, "kind": [name] * len(blocks), "block": blocks})
+    return pa.record_batch({"bucket": numbers, "kind": [kind] * len(blocks), "block": blocks})
+
+
+def _decoded(blocks: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+    """The bucket numbers, if they were packed along, the records as rows of bytes, and the lines of like blocks."""
+    parts, lines, prefix = [], [], 0
+    for block in map(zstandard.ZstdDecompressor().decompress, blocks):
+        count, width, prefix = HEADER.unpack_from(block)
+        end = HEADER.size + count * (prefix + width)
+        parts.append(np.frombuffer(block[HEADER.size : end], np.uint8).reshape(-1, count).T)
+        lines += block[end:].split(b"\n")[:-1]
+    parts = parts or [np.empty((0, 0), np.uint8)]
+    matrix = np.concatenate(parts, out=np.empty((sum(map(len, parts)), parts[0].shape[1]), np.uint8))
+    return matrix[:, :prefix].ravel().view("<i4"), np.ascontiguousarray(matrix[:, prefix:]), lines

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabloom.functions.columns import quoted
-from tabloom.llm.shuffle.blocks import BLOCK_SCHEMA, Bucket, Kind, Parcel, bucket_count, bucket_of, gather, scatter
+from tabloom.llm.shuffle.blocks import Bucket, Exchange, Kind, Parcel
 from tabloom.llm.shuffle.documents import KEY, KEY_FIELDS, KEY_SCHEMA, NO_ID, KeyedDocuments, map_texts, restored_id
 from tabloom.llm.shuffle.heavy_keys import HeavyKeys, find_heavy_keys
 from tabloom.llm.text.arrays import is_repeated, mix, offsets_of, rolling_hashes, run_offsets
@@ -90,18 +90,18 @@ def _repeated_spans(keyed: KeyedDocuments, window_words: int, heavy_runs: int) -
     spark = keyed.rows.sparkSession
     heavy = find_heavy_keys(keyed.distinct, lambda texts: super_kmers(Words(texts), window_words)[2], heavy_runs)
     windows_per_run = max(window_words - MINIMISER_WORDS, 0) / 2 + 1
-    n_buckets = bucket_count(spark, heavy.total * windows_per_run, BUCKET_WINDOWS)
+    exchange = Exchange.sized(spark, heavy.total * windows_per_run, BUCKET_WINDOWS)
     shared = spark.sparkContext.broadcast(heavy)
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return scatter(_runs_of(batch, window_words, shared.value, heavy_runs, n_buckets) for batch in batches)
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[Parcel]:
+        return (_runs_of(batch, window_words, shared.value, heavy_runs, exchange) for batch in batches)
 
     def judge(buckets: Iterator[Bucket]) -> Iterator[pa.RecordBatch]:
         for bucket in buckets:
             yield from _judge_windows(*bucket.records_and_lines(RUNS), window_words)
 
     with workspace(spark, "substring-dedup") as tables:
-        findings = tables.save(gather(map_texts(keyed.distinct, send, BLOCK_SCHEMA), judge, FINDING_SCHEMA))
+        findings = tables.save(exchange.gather(exchange.send(keyed.distinct, send), judge, FINDING_SCHEMA))
         finalists = findings.where("window IS NOT NULL")
         winners = finalists.groupBy("window").agg(F.min("doc").alias("earliest"))
         losers = finalists.join(winners, "window").where("doc > earliest").drop("earliest")
@@ -109,14 +109,14 @@ def _repeated_spans(keyed: KeyedDocuments, window_words: int, heavy_runs: int) -
         return materialize(repeated.groupBy(*KEY).agg(F.collect_list(F.struct("start", "stop")).alias("spans")), "repeats")
 
 
-def _runs_of(batch: pa.RecordBatch, window_words: int, heavy: HeavyKeys, heavy_runs: int, n_buckets: int) -> Parcel:
+def _runs_of(batch: pa.RecordBatch, window_words: int, heavy: HeavyKeys, heavy_runs: int, exchange: Exchange) -> Parcel:
     words = Words(batch["text"].to_pylist())
     starts, stops, minimisers = super_kmers(words, window_words)
     owners, lanes = words.owners[starts], heavy.counts_of(minimisers) // heavy_runs + 1
     keys = {name: batch[name].to_numpy()[owners] for name in KEY}
     lane = mix(keys["doc"] ^ keys["variant"]) % lanes.astype(np.uint64)
     records = RUNS.records(**keys, start=starts - words.first[owners], spread=lanes > 1)
-    return Parcel(RUNS, bucket_of(mix(minimisers + lane), n_buckets), records, words.passages(starts, stops))
+    return exchange.parcel(RUNS, mix(minimisers + lane), records, words.passages(starts, stops))
 
 
 def _judge_windows(runs: np.ndarray, lines: list[bytes], window_words: int) -> Iterator[pa.RecordBatch]:
