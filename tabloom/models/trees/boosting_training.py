@@ -12,7 +12,7 @@ import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import accumulate, groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -142,25 +142,25 @@ class _Shards:
         self._store()
 
     def histograms(self, requests: Sequence[TreeRequest]) -> list[np.ndarray]:
-        """The answers to the requests, from one pass. Each team sums three arrays, one per line of its histograms."""
-        by_team = groupby(requests, lambda request: self._team_of(request.stage.fit, request.label))
-        wanted = {team: list(own) for team, own in by_team}
-        packed = {team: pack(own) for team, own in wanted.items()}
+        """The answers to the requests, from one pass. A team sums three arrays per fit, one per histogram line."""
+        by_job = groupby(requests, lambda request: (self._team_of(request.stage.fit, request.label), request.stage))
+        jobs = [(team, stage, list(own)) for (team, stage), own in by_job]
+        packed = [(team, stage, pack(own)) for team, stage, own in jobs]
 
         def measure(batch: pa.RecordBatch) -> Iterator[Partial]:
-            for team, block, margins in zip(batch["team"].to_pylist(), batch["block"], batch["margins"]):
-                if team in packed:
-                    block, margins = unpack(block.as_buffer()), unpack(margins.as_buffer())
-                    by_stage = groupby(unpack(packed[team]), lambda request: request.stage)
-                    sums = [Gradients(block, stage, margins[stage.fit]).answer(list(own)) for stage, own in by_stage]
-                    yield from (Partial(3 * team + line, values) for line, values in enumerate(np.hstack(sums)))
+            for tile_team, block, margins in zip(batch["team"].to_pylist(), batch["block"], batch["margins"]):
+                block, margins = unpack(block.as_buffer()), unpack(margins.as_buffer())
+                for number, (team, stage, own) in enumerate(packed):
+                    if team == tile_team:
+                        sums = Gradients(block, stage, margins[stage.fit]).answer(unpack(own))
+                        yield from (Partial(3 * number + line, values) for line, values in enumerate(sums))
 
         merged, answers = merge_partials(self._tiles, measure, self._n_shards), []
         self._forget_stale()
-        for team, own in wanted.items():
-            ends = np.cumsum([request.cells // 3 for request in own]).tolist()
-            lines = [merged[3 * team + line] for line in range(3)]
-            answers += [np.array([line[a:b] for line in lines], np.float64) for a, b in zip([0, *ends], ends)]
+        for number, (_, _, own) in enumerate(jobs):
+            sums = np.array([merged.pop(3 * number + line) for line in range(3)], np.float64)
+            ends = list(accumulate(request.cells // 3 for request in own))
+            answers += [sums[:, start:end] for start, end in zip([0, *ends], ends)]
         return answers
 
     def add_stage(self, stages: Mapping[int, Trees]) -> None:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby
+from itertools import groupby, islice
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -16,6 +16,7 @@ from tabloom.runtime.tasks import ship_package
 
 # Partial arrays travel in pieces of this many numbers, so that many reducers share a large one.
 PIECE_LENGTH = 1 << 17
+PIECES_PER_BATCH = 16
 PIECE_SCHEMA = (
     StructType()
     .add("array_no", LongType())
@@ -98,11 +99,11 @@ def _fold(pieces: Iterable[Piece]) -> dict[tuple[int, int], tuple[np.ndarray, np
 
 
 def _encode(pieces: Iterable[Piece]) -> Iterator[pa.RecordBatch]:
-    """The merged pieces as rows of ``PIECE_SCHEMA``, one batch per array."""
-    for _, of_array in groupby(_fold(pieces).items(), key=lambda item: item[0][0]):
-        narrowed = [(place, merge, _narrowed(numbers)) for place, (numbers, merge) in of_array]
-        rows = [(*place, merge.__name__, numbers.dtype.str, numbers.tobytes()) for place, merge, numbers in narrowed]
-        yield pa.record_batch(list(map(list, zip(*rows))), names=PIECE_SCHEMA.names)
+    """The merged pieces as rows of ``PIECE_SCHEMA``."""
+    narrowed = ((place, merge, _narrowed(numbers)) for place, (numbers, merge) in _fold(pieces).items())
+    rows = ((*place, merge.__name__, numbers.dtype.str, numbers.tobytes()) for place, merge, numbers in narrowed)
+    while batch := list(islice(rows, PIECES_PER_BATCH)):
+        yield pa.record_batch(list(map(list, zip(*batch))), names=PIECE_SCHEMA.names)
 
 
 def _decode(batches: Iterable[pa.RecordBatch]) -> Iterator[Piece]:
