@@ -23,6 +23,8 @@ from tabloom.runtime.frames import concurrently
 from tabloom.runtime.storage import checkpoint
 
 VOTE_WEIGHTS = ("uniform", "distance")
+# The sample that vouches for a recall grows as the recall nears 1; this keeps it below 6,000 rows.
+MAX_RECALL = 0.99
 # The Minkowski distance is taken with exponent 2.
 METRIC_ALIASES = {"minkowski": "euclidean"}
 
@@ -75,7 +77,7 @@ class NeighbourModel(Model):
 
 @dataclass(frozen=True)
 class KNearestNeighbours(Classifier):
-    """Exact neighbours, unless a ``recall`` to aim for is given.
+    """Exact neighbours, unless the least ``recall`` that will do is given.
 
     ``standardise`` divides each feature by its population deviation in the training rows (1 if constant).
     """
@@ -90,6 +92,8 @@ class KNearestNeighbours(Classifier):
         object.__setattr__(self, "metric", METRIC_ALIASES.get(self.metric, self.metric))
         if self.metric not in METRICS or self.weights not in VOTE_WEIGHTS or self.n_neighbors < 1:
             raise ValueError(f"Choose a metric of {METRICS}, weights of {VOTE_WEIGHTS} and a positive count")
+        if self.recall is not None and not 0 < self.recall <= MAX_RECALL:
+            raise ValueError(f"A recall must lie in (0, {MAX_RECALL}]; leave it out for exact neighbours")
 
     def fit(self, train: Examples) -> NeighbourModel:
         space = Space(self.metric, _deviations(train) if self.standardise else 1.0)

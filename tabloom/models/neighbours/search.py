@@ -3,11 +3,12 @@
 Stored rows are grouped by their nearest centre. Queries are shuffled to the cells that matter to them, each
 tile returns only its best ``k`` rows per query, and a top-k window merges those. The exact search visits a
 query's own cell, then every cell that the triangle inequality cannot rule out. The approximate search
-visits the nearest few.
+visits the nearest few cells of a two-level index, whose number of cells grows without a limit.
 """
 
 from __future__ import annotations
 
+import dataclasses
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
@@ -27,9 +28,12 @@ from tabloom.runtime.storage import checkpoint
 from tabloom.runtime.tasks import to_matrix, to_vector, with_batch_columns
 from tabloom.runtime.tiling import apply_to_pairings
 
-MAX_CELLS = 2048
+MAX_CENTRES = 2048
 LLOYD_PASSES = 2
-CALIBRATION_QUERIES = 256
+# The chance that an approximate search falls short of the recall that was asked for.
+RECALL_RISK = 1e-3
+# Queries are compared with the cells in steps of this many pairs.
+PAIRS_PER_STEP = 1 << 22
 COORDINATE_BYTES = 8
 # Distances to centres carry rounding errors; this relative slack keeps the pruning on the safe side.
 PRUNING_SLACK = 1e-6
@@ -61,7 +65,7 @@ class Space:
 
 @dataclass(frozen=True)
 class Cells:
-    """At most ``MAX_CELLS`` centres, each standing for the part of the space that is nearest to it."""
+    """At most ``MAX_CENTRES`` centres, each standing for the part of the space that is nearest to it."""
 
     space: Space
     centres: np.ndarray
@@ -71,7 +75,7 @@ class Cells:
         """Centres drawn by hash and moved by a few k-means passes; they affect only speed or recall."""
         if count <= 1:
             return cls(space, np.zeros((1, stored.width)))
-        drawn = _hash_sample(stored.rows, stored.n_rows, min(count, MAX_CELLS)).select("features").toArrow()
+        drawn = _hash_sample(stored.rows, stored.n_rows, min(count, MAX_CENTRES)).select("features").toArrow()
         cells = cls(space, np.unique(space.coordinates(drawn), axis=0))
         for _ in range(LLOYD_PASSES):
             sums, sizes = aggregate_arrays(stored.rows.select("features"), _cell_totals, cells)
@@ -110,6 +114,43 @@ class Cells:
         return ~(least > to_vector(queries["reach"])[:, None]) & (own_cell[:, None] != np.arange(len(self)))
 
 
+@dataclass(frozen=True)
+class TwoLevelCells(Cells):
+    """One cell for each sum of a centre and one of the ``offsets``, which all centres share (Babenko et al., 2016).
+
+    So millions of cells take only thousands of vectors. They are Euclidean under any metric, and serve only the
+    approximate search, since a row need not lie in its very nearest one.
+    """
+
+    offsets: np.ndarray
+
+    @classmethod
+    def fit(cls, stored: Examples, space: Space, count: int) -> TwoLevelCells:
+        euclidean = Space("euclidean", space.scale)
+        coarse = Cells.fit(stored, euclidean, math.ceil(count**0.75))
+
+        def residuals(batch: pa.RecordBatch) -> list[np.ndarray]:
+            return [euclidean.coordinates(batch) - coarse.centres[coarse.own_cells(batch)]]
+
+        rest = with_batch_columns(stored.rows, residuals, "features array<double>", ["features"])
+        fine = Cells.fit(dataclasses.replace(stored, rows=rest), Space(), math.ceil(count / len(coarse)))
+        return cls(euclidean, coarse.centres, fine.centres)
+
+    def __len__(self) -> int:
+        return len(self.centres) * len(self.offsets)
+
+    def distances(self, rows: Rows) -> np.ndarray:
+        pulls = self.space.coordinates(rows) @ self.offsets.T
+        fixed = 2 * self.centres @ self.offsets.T + np.square(self.offsets).sum(axis=1)
+        squared = np.square(super().distances(rows))[:, :, None] - 2 * pulls[:, None] + fixed
+        return np.sqrt(np.maximum(squared, 0)).reshape(len(rows), -1)
+
+    def own_cells(self, rows: Rows) -> np.ndarray:
+        coarse = super().distances(rows).argmin(axis=1)
+        fine = distance_matrix(self.space.coordinates(rows) - self.centres[coarse], self.offsets, "euclidean")
+        return (coarse * len(self.offsets) + fine.argmin(axis=1)).astype(np.int32)
+
+
 def _cell_totals(batch: pa.RecordBatch, cells: Cells) -> list[np.ndarray]:
     """A batch's summed coordinates and row count per cell."""
     membership = cells.own_cells(batch) == np.arange(len(cells))[:, None]
@@ -139,13 +180,14 @@ class NeighbourIndex:
     with distances rounded to nine decimals and ties going to the lower key.
     """
 
-    def __init__(self, stored: Examples, space: Space, k: int, n_cells: int):
-        self._cells = Cells.fit(stored, space, n_cells)
+    def __init__(self, stored: Examples, space: Space, k: int, cells: Cells):
+        self._space = space
+        self._cells = cells
         self._k = k
         self._tile_rows = stored.rows_per_task(COORDINATE_BYTES)
         self._rows = self._cells.with_own_cell(_without_surplus_copies(stored, k))
         self._sizes = np.array([stored.n_rows])
-        if n_cells > 1:
+        if len(cells) > 1:
             self._rows = checkpoint(self._rows)
             sizes = dict(self._rows.groupBy("cell").count().collect())
             self._sizes = np.array([sizes.get(cell, 0) for cell in range(len(self._cells))])
@@ -153,12 +195,13 @@ class NeighbourIndex:
     @classmethod
     def for_exact_search(cls, stored: Examples, space: Space, k: int) -> NeighbourIndex:
         """Cells as large as a task allows, so that queries are copied as seldom as possible."""
-        return cls(stored, space, k, math.ceil(stored.n_rows / stored.rows_per_task(COORDINATE_BYTES)))
+        count = math.ceil(stored.n_rows / stored.rows_per_task(COORDINATE_BYTES))
+        return cls(stored, space, k, Cells.fit(stored, space, count))
 
     @classmethod
     def for_approximate_search(cls, stored: Examples, space: Space, k: int) -> NeighbourIndex:
         """As many cells as rows per cell, which balances choosing cells against searching them."""
-        return cls(stored, space, k, math.isqrt(stored.n_rows))
+        return cls(stored, space, k, TwoLevelCells.fit(stored, space, math.isqrt(stored.n_rows)))
 
     def exact(self, queries: DataFrame, across_folds: bool = False) -> DataFrame:
         """The nearest stored rows of each query; with ``across_folds``, those outside its own fold."""
@@ -170,7 +213,7 @@ class NeighbourIndex:
             first = checkpoint(self._best(self._matches(at_home)))
             reach = F.get("neighbours", self._k - 1)["distance"].alias("reach")
             bounded = at_home.join(first.select("key", reach), "key", "left").fillna(math.inf, ["reach"])
-            further = self._matches(_sent_to(bounded, self._cells.within_reach))
+            further = self._matches(_sent_to(bounded, self._cells.within_reach, len(self._cells)))
         return self._best(first.select("key", F.inline("neighbours")).unionByName(further))
 
     def approximate(self, queries: DataFrame, recall: float) -> DataFrame:
@@ -188,14 +231,19 @@ class NeighbourIndex:
             np.put_along_axis(chosen, order, too_few_before | (np.arange(len(cells)) < probes), axis=1)
             return chosen
 
-        return self._best(self._matches(_sent_to(queries, nearest_cells)))
+        return self._best(self._matches(_sent_to(queries, nearest_cells, len(cells))))
 
     def _probes_needed(self, queries: DataFrame, recall: float) -> int:
-        """One scan finds a bounded sample's true neighbours, and shows how far down their cells rank."""
-        sample = _hash_sample(queries, queries.count(), CALIBRATION_QUERIES).toArrow()
+        """One scan finds a bounded sample's true neighbours, and shows how far down their cells rank.
+
+        The sample may miss only half of what all queries may. By the Chernoff bound, it is large enough that all
+        queries then miss too much with a chance below ``RECALL_RISK``.
+        """
+        may_miss = 1 - recall
+        sample = _hash_sample(queries, queries.count(), math.ceil(-8 * math.log(RECALL_RISK) / may_miss)).toArrow()
         if not len(sample):
             return 1
-        match = partial(self._cells.space.matches, self._k, sample)
+        match = partial(self._space.matches, self._k, sample)
 
         def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in filter(len, batches):
@@ -203,13 +251,15 @@ class NeighbourIndex:
 
         truth = self._best(self._rows.mapInArrow(scan, MATCH_SCHEMA))
         true_cells = dict(truth.select("key", "neighbours.cell").collect())
-        places = self._cells.distances(sample).argsort(axis=1, kind="stable").argsort(axis=1)
-        needed = [place[true_cells[key]] for key, place in zip(sample["key"].to_pylist(), places)]
-        return 1 + int(np.quantile(np.concatenate(needed), recall, method="higher"))
+        needed = [
+            self._cells.distances(sample.slice(row, 1))[0].argsort(kind="stable").argsort()[true_cells[key]]
+            for row, key in enumerate(sample["key"].to_pylist())
+        ]
+        return 1 + int(np.quantile(np.concatenate(needed), 1 - may_miss / 2, method="higher"))
 
     def _matches(self, visitors: DataFrame) -> DataFrame:
         """For queries sent to a ``cell``, their best rows in each of its tiles."""
-        match = partial(self._cells.space.matches, self._k)
+        match = partial(self._space.matches, self._k)
         return apply_to_pairings(visitors, self._rows, self._sizes, self._tile_rows, match, MATCH_SCHEMA)
 
     def _best(self, matches: DataFrame) -> DataFrame:
@@ -220,13 +270,17 @@ class NeighbourIndex:
         return top.groupBy("key").agg(F.sort_array(F.collect_list(neighbour)).alias("neighbours"))
 
 
-def _sent_to(queries: DataFrame, choose: Callable[[Rows], np.ndarray]) -> DataFrame:
+def _sent_to(queries: DataFrame, choose: Callable[[Rows], np.ndarray], n_cells: int) -> DataFrame:
     """Each query once for every ``cell`` that ``choose`` marks for it."""
 
-    def cell_lists(batch: pa.RecordBatch) -> list[pa.Array]:
-        chosen = choose(batch)
+    def marked(rows: pa.RecordBatch) -> pa.Array:
+        chosen = choose(rows)
         offsets = np.append(0, np.cumsum(chosen.sum(axis=1)))
-        return [pa.ListArray.from_arrays(offsets.astype(np.int32), np.nonzero(chosen)[1].astype(np.int32))]
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), np.nonzero(chosen)[1].astype(np.int32))
+
+    def cell_lists(batch: pa.RecordBatch) -> list[pa.Array]:
+        step = max(1, PAIRS_PER_STEP // n_cells)
+        return [pa.concat_arrays([marked(batch.slice(start, step)) for start in range(0, len(batch), step)])]
 
     listed = checkpoint(with_batch_columns(queries, cell_lists, "cells array<int>"))
     return listed.select("key", "fold", "features", F.explode("cells").alias("cell"))
