@@ -49,7 +49,7 @@ def cut_repeats(documents: DataFrame, window_words: int = WINDOW_WORDS, heavy_ru
     """
     keyed = KeyedDocuments(documents)
     spans = broadcast_if_small(_repeated_spans(keyed, window_words, heavy_runs))
-    rows = keyed.rows.join(spans, KEY, "left").select(restored_id().alias("record"), "text", "spans")
+    rows = keyed.rows.join(spans, KEY, "left").select(restored_id().alias("record"), "text", "starts", "stops")
     return _cut(rows).withColumnRenamed("record", "doc_id")
 
 
@@ -63,9 +63,8 @@ def remove_repeats(documents: DataFrame, window_words: int = WINDOW_WORDS) -> Da
     text, names = documents["text"], documents.columns
     # In the record the text is reduced to whether it is null.
     record = F.struct(*[(F.left(text, F.lit(0)) if n == "text" else documents[quoted(n)]).alias(n) for n in names])
-    rows = keyed.joined_to(spans).select(
-        record.alias("record"), F.coalesce(text, F.lit("")).cast("binary").alias("text"), spans["spans"]
-    )
+    content = F.coalesce(text, F.lit("")).cast("binary").alias("text")
+    rows = keyed.joined_to(spans).select(record.alias("record"), content, spans["starts"], spans["stops"])
     left = _cut(rows).where("n_removed < n_words OR n_words = 0")
     return left.select(F.col("record").withField("text", F.concat("record.text", "text")).alias("row")).select("row.*")
 
@@ -84,7 +83,7 @@ def super_kmers(words: Words, window_words: int) -> tuple[np.ndarray, np.ndarray
 
 
 def _repeated_spans(keyed: KeyedDocuments, window_words: int, heavy_runs: int) -> DataFrame:
-    """A stored table of each affected key's ``spans`` of repeated words, which may overlap."""
+    """A stored table of the ``starts`` and ``stops`` of each affected key's longest spans of repeated words."""
     if window_words < 1:
         raise ValueError("A window needs at least one word")
     spark = keyed.rows.sparkSession
@@ -106,7 +105,17 @@ def _repeated_spans(keyed: KeyedDocuments, window_words: int, heavy_runs: int) -
         winners = finalists.groupBy("window").agg(F.min("doc").alias("earliest"))
         losers = finalists.join(winners, "window").where("doc > earliest").drop("earliest")
         repeated = findings.where("window IS NULL").unionByName(losers)
-        return materialize(repeated.groupBy(*KEY).agg(F.collect_list(F.struct("start", "stop")).alias("spans")), "repeats")
+        return materialize(_merged(repeated), "repeats")
+
+
+def _merged(spans: DataFrame) -> DataFrame:
+    """Each key's union of spans. Sorted apart, starts and stops describe the same union, with a gap where they part."""
+    ends = spans.groupBy(*KEY).agg(*[F.sort_array(F.collect_list(name)).alias(name) for name in ("start", "stop")])
+    return ends.selectExpr(
+        *KEY,
+        "filter(start, (word, i) -> coalesce(word > get(stop, i - 1), true)) AS starts",
+        "filter(stop, (word, i) -> coalesce(word < get(start, i + 1), true)) AS stops",
+    )
 
 
 def _runs_of(batch: pa.RecordBatch, window_words: int, heavy: HeavyKeys, heavy_runs: int, exchange: Exchange) -> Parcel:
@@ -145,20 +154,14 @@ def _judge_windows(runs: np.ndarray, lines: list[bytes], window_words: int) -> I
 
 
 def _cut(rows: DataFrame) -> DataFrame:
-    """Apply the ``spans`` to the bytes of ``text``, and pass ``record`` on."""
+    """Apply ``starts`` and ``stops`` to the bytes of ``text``, and pass ``record`` on."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words, spans = Words(batch["text"].to_pylist()), batch["spans"].flatten()
-            shift = np.repeat(words.first[:-1], batch["spans"].value_lengths().fill_null(0).to_numpy())
-            starts, stops = (np.sort(spans.field(name).to_numpy() + shift) for name in ("start", "stop"))
-            # Sorted apart, starts and stops still describe the same union; it has a gap wherever they part.
-            is_first = np.ones(len(starts), bool)
-            is_first[1:] = (starts[1:] > stops[:-1]) | (words.owners[starts[1:]] != words.owners[starts[:-1]])
-            starts, stops = starts[is_first], stops[np.roll(is_first, -1)]
-            owners = words.owners[starts]
-            by_text = offsets_of(np.bincount(owners, minlength=len(batch)))
-            removed = pa.StructArray.from_arrays([ends - words.first[owners] for ends in (starts, stops)], ["start", "stop"])
+            words, n_spans = Words(batch["text"].to_pylist()), batch["starts"].value_lengths().fill_null(0).to_numpy()
+            removed = pa.StructArray.from_arrays([batch["starts"].flatten(), batch["stops"].flatten()], ["start", "stop"])
+            starts, stops = (ends.to_numpy() + np.repeat(words.first[:-1], n_spans) for ends in removed.flatten())
+            by_text = offsets_of(n_spans)
             yield pa.record_batch(
                 {
                     "record": batch["record"],
