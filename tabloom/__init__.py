@@ -1,3 +1,3 @@
 """Load, validate, profile, prepare, model and compare large tables with PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

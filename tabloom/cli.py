@@ -7,7 +7,7 @@ import importlib
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -32,9 +32,9 @@ def available_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """List the jobs, or run one and print the start of its result."""
-    jobs = available_jobs()
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable[..., DataFrame]] | None = None) -> None:
+    """List the jobs, by default the :func:`available_jobs`, or run one and print the start of its result."""
+    jobs = jobs or available_jobs()
     parser = argparse.ArgumentParser(prog="tabloom", description="Run a job, or list all jobs.")
     parser.add_argument("job", nargs="?", help="the job to run; leave it out to list them")
     parser.add_argument("data_dir", nargs="?", help="the folder that holds <table>.parquet")

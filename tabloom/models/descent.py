@@ -101,7 +101,7 @@ def solve_together(
     with cached(checkpoint(packed)) as blocks:
         solutions = run_together(solvers, one_pass)
     if unfinished := sum(not solution.converged for solution in solutions):
-        logger.warning("%d of %d linear fits stopped before their optimum; allow more iterations", unfinished, len(solutions))
+        logger.warning("%d of %d linear fits stopped before their optimum", unfinished, len(solutions))
     return [Planes(lines[:, :-1], lines[:, -1] - lines[:, :-1] @ origin, *outcome) for lines, *outcome in solutions]
 
 

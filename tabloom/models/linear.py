@@ -76,7 +76,8 @@ class SoftmaxRegression(Classifier):
 
     def _problem(self, train: Examples, held_out: int) -> SoftmaxProblem:
         sizes, weights = train.class_sizes(held_out), self.c * train.class_weights(self.balanced, held_out)
-        return SoftmaxProblem(weights, np.arange(len(sizes)), len(sizes), sizes, held_out, self.max_iter, self.tolerance)
+        outcomes = np.arange(len(sizes))
+        return SoftmaxProblem(weights, outcomes, len(outcomes), sizes, held_out, self.max_iter, self.tolerance)
 
 
 @dataclass(frozen=True)

@@ -93,7 +93,8 @@ def _smoothed_hinge(rows: Rows, probes: Sequence[_Probe]) -> Iterator[np.ndarray
             continue
         losses, is_near = np.logaddexp(0, shortfalls), np.abs(shortfalls) < BEND_RANGE
         bent = signed[is_near] * np.sqrt(np.exp(shortfalls - 2 * losses)[is_near, None] / softness)
-        yield np.concatenate([[softness * losses.sum()], -np.exp(shortfalls - losses) @ signed, (bent.T @ bent).ravel()])
+        gradient = -np.exp(shortfalls - losses) @ signed
+        yield np.concatenate([[softness * losses.sum()], gradient, (bent.T @ bent).ravel()])
 
 
 @dataclass(frozen=True)
@@ -108,7 +109,9 @@ class LinearSvm(Classifier):
         fitted = solve_together(train, (self._solver(pair, present, train.width) for pair in pairs), _smoothed_hinge)
         return PairwiseSvmModel(Planes.joined(fitted, train.width), len(train.classes))
 
-    def _solver(self, pair: tuple[int, int], present: np.ndarray, width: int) -> Generator[_Probe, np.ndarray, Solution]:
+    def _solver(
+        self, pair: tuple[int, int], present: np.ndarray, width: int
+    ) -> Generator[_Probe, np.ndarray, Solution]:
         plane, penalised, softness = np.zeros(width + 1), np.append(np.ones(width), 0), 1.0
         if not present[list(pair)].all():
             plane[-1] = CERTAIN_SCORE if present[pair[0]] else -CERTAIN_SCORE

@@ -114,7 +114,8 @@ def _cut_table(train: Examples, max_bins: int) -> DataFrame:
             firsts = np.flatnonzero(np.diff(buckets, axis=1, prepend=buckets[:, :1] - 1))
             sizes = np.diff(firsts, append=values.size)
             extremes = {"low": values.take(firsts), "high": values.take(firsts + sizes - 1)}
-            yield pa.record_batch({"feature": firsts // len(batch), "bucket": buckets.take(firsts), "n": sizes, **extremes})
+            place = {"feature": firsts // len(batch), "bucket": buckets.take(firsts)}
+            yield pa.record_batch({**place, "n": sizes, **extremes})
 
     def choose(buckets: pa.Table) -> pa.Table:
         sizes, lows, highs = map(to_vector, buckets.sort_by("low").select(["n", "low", "high"]).columns)
@@ -124,7 +125,8 @@ def _cut_table(train: Examples, max_bins: int) -> DataFrame:
         return pa.table({"feature": buckets["feature"][:1], "cuts": [cuts], "rows_beyond": [beyond]})
 
     ship_package(train.rows.sparkSession)
-    partial = train.rows.select("features").mapInArrow(count, "feature long, bucket long, n long, low double, high double")
+    schema = "feature long, bucket long, n long, low double, high double"
+    partial = train.rows.select("features").mapInArrow(count, schema)
     merged = partial.groupBy("feature", "bucket").agg(F.sum("n"), F.min("low"), F.max("high")).toDF(*partial.columns)
     return merged.groupBy("feature").applyInArrow(choose, "feature long, cuts array<double>, rows_beyond array<long>")
 

@@ -62,7 +62,8 @@ class CutLayout:
         self.feature = by_count[ranks]
         self.rank = np.argsort(by_count)
         self.tier_starts = np.searchsorted(self.code, np.arange(cut_counts.max() + 1))
-        self.rows_beyond = np.concatenate(coding.rows_beyond)[(np.cumsum(cut_counts) - cut_counts)[self.feature] + self.code]
+        first_cuts = np.cumsum(cut_counts) - cut_counts
+        self.rows_beyond = np.concatenate(coding.rows_beyond)[first_cuts[self.feature] + self.code]
 
     def __len__(self) -> int:
         return len(self.feature)

@@ -136,7 +136,8 @@ class _Shards:
             return pa.table({"team": [tile % n_teams], "block": [pack(sparse)], "margins": [pack(margins)]})
 
         first_tile = F.pmod(F.xxhash64("key"), F.lit(self._n_shards)) * n_teams
-        rows = coding.with_codes(train.rows).withColumn("tile", F.explode(F.sequence(first_tile, first_tile + n_teams - 1)))
+        tile = F.explode(F.sequence(first_tile, first_tile + n_teams - 1))
+        rows = coding.with_codes(train.rows).withColumn("tile", tile)
         self._tiles = apply_to_tiles(rows, self._n_shards * n_teams, build, TILE_SCHEMA)
         self._n_stages, self._stale, self._stored = 0, [], None
         self._store()

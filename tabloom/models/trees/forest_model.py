@@ -108,7 +108,8 @@ class ForestModel(Model):
 
         Each tile describes its own branches, so a tree of any size has this table.
         """
-        (group,), names, layout = self.groups, self.train.feature_names, to_arrow_schema(StructType.fromDDL(NODE_SCHEMA))
+        (group,) = self.groups
+        names, layout = self.train.feature_names, to_arrow_schema(StructType.fromDDL(NODE_SCHEMA))
         trunks = _trunks(group)
 
         def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

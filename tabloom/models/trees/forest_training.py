@@ -10,10 +10,9 @@ one after the other, and only one group's shuffle and trunks exist at a time.
 
 from __future__ import annotations
 
-import dataclasses
 import math
 from collections.abc import Callable, Generator, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -165,13 +164,15 @@ def trunk_groups(
     trees = [(fit, tree) for fit, rule in enumerate(rules) for tree in range(rule.n_trees)]
     for start in range(0, len(trees), group_size):
         members = {fit: list(own) for fit, own in groupby(trees[start : start + group_size], itemgetter(0))}
-        parts = [dataclasses.replace(rules[fit], n_trees=len(own), first_tree=own[0][1]) for fit, own in members.items()]
+        parts = [replace(rules[fit], n_trees=len(own), first_tree=own[0][1]) for fit, own in members.items()]
         groves, leaves = zip(*run_together((_grow_trunk(train, part, capacity(part)) for part in parts), measure))
         tiles = [Tile(fit, own) for fit, part in enumerate(parts) for own in _packed(leaves[fit], capacity(part))]
         yield list(members), Trunks(coding, parts, groves, tiles)
 
 
-def _grow_trunk(train: Examples, rule: GrowthRule, capacity: float) -> Generator[NodeRequest, Any, tuple[Grove, Frontier]]:
+def _grow_trunk(
+    train: Examples, rule: GrowthRule, capacity: float
+) -> Generator[NodeRequest, Any, tuple[Grove, Frontier]]:
     """Split all nodes with more than ``capacity`` rows; return the trunk and the open leaves of the rest."""
     frontier, small = Frontier.of_roots(rule, train.n_rows), []
     trunk = Grove.of_roots(frontier, len(train.classes), train.width)

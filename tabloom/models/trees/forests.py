@@ -70,7 +70,8 @@ class ClassificationTrees(Classifier):
         coding = candidates[0]._coding(train)
         jobs = fold_jobs(families, train)
         rules = [families[family].largest._rule(train, coding, fold) for family, fold in jobs]
-        with workspace(train.rows.sparkSession, "forest-votes") as tables, cached(coding.with_codes(train.rows)) as coded:
+        coded = coding.with_codes(train.rows)
+        with workspace(coded.sparkSession, "forest-votes") as tables, cached(coded):
             parts = []
             for fits, trunks in trunk_groups(train, coded, coding, rules):
                 votes = _held_out_votes(trunks, coded, [families[jobs[fit][0]] for fit in fits])

@@ -47,7 +47,8 @@ def new_respondents(spark: SparkSession, data_dir: str) -> DataFrame:
     """line_no and the traits of the well-formed raw lines whose traits are all numbers. The type is not read."""
     lines = spread(read_table(spark, data_dir, "personality_csv"), "line_no")
     records = lines.withColumn("fields", split_fields(F.col("csv_line"))).where(F.size("fields") == 1 + len(TRAITS))
-    parsed = records.withColumn("traits", F.transform(F.slice("fields", 2, len(TRAITS)), lambda text: parse_decimal(text)))
+    numbers = F.transform(F.slice("fields", 2, len(TRAITS)), lambda field: parse_decimal(field))
+    parsed = records.withColumn("traits", numbers)
     complete = parsed.where(F.forall("traits", lambda trait: trait.isNotNull()))
     return complete.select("line_no", *[F.col("traits")[place].alias(name) for place, name in enumerate(TRAITS)])
 

@@ -29,7 +29,7 @@ STORED = "stored"
 
 @dataclass(frozen=True)
 class TableDefinition:
-    """SQL column definitions, which may have defaults, and constraints. ``references`` maps columns to parent tables."""
+    """SQL column definitions, perhaps with defaults, and constraints. ``references`` maps columns to tables."""
 
     columns: Mapping[str, str]
     primary_key: str
@@ -37,6 +37,10 @@ class TableDefinition:
     max_length: Mapping[str, int] = field(default_factory=dict)
     references: Mapping[str, str] = field(default_factory=dict)
 
+    @property
+    def constrained_columns(self) -> set[str]:
+        return {self.primary_key, *self.not_null, *self.max_length, *self.references}
+
 
 class ConstrainedStore:
     """The constrained tables under one folder, each with a quarantine for the rows that it has refused."""
@@ -52,8 +56,9 @@ class ConstrainedStore:
         """Create the table, unless it exists; an existing one keeps the definition that it has."""
         if name in self._definitions:
             return
-        named = {definition.primary_key, *definition.not_null, *definition.max_length, *definition.references}
-        if unknown := (named - set(definition.columns)) | (set(definition.references.values()) - set(self._definitions)):
+        named = definition.constrained_columns
+        parents = set(definition.references.values())
+        if unknown := (named - set(definition.columns)) | (parents - set(self._definitions)):
             raise ValueError(f"The constraints of {name} name unknown columns or tables: {sorted(unknown)}")
         self._open(name, definition)
         path = SharedPath(self._warehouse.spark, f"{self._warehouse.folder}/{DEFINITIONS}/{name}.json")
@@ -75,7 +80,7 @@ class ConstrainedStore:
         duplicates. Only columns that ``rows`` lacks take their defaults; it must have all constrained ones.
         """
         definition, types = self._definitions[name], dict(self.table(name).dtypes)
-        require_columns(rows, [definition.primary_key, *definition.not_null, *definition.max_length, *definition.references])
+        require_columns(rows, definition.constrained_columns)
         given = [column(own).cast(types[own]).alias(own) for own in require_columns(self.table(name), rows.columns)]
         with workspace(rows.sparkSession, "constraints") as tables:
             checked = self._with_reason(rows.select(*given), name)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -10,13 +11,20 @@ from pyspark.sql import functions as F
 
 from tabloom.functions.columns import data_columns
 from tabloom.runtime.storage import SharedPath
+from tabloom.sources.snapshots import find_snapshot, next_snapshot
+
+COMPACTED = "_compacted"
+WRITES_PER_COMPACTION = 32
+# Spark puts one random id into the names of all files of a write.
+WRITE_ID = re.compile(r"part-[0-9]+-([0-9a-f-]{36}).*\.parquet")
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """One row per key. An upsert never rewrites other keys, and repeating one changes nothing.
 
-    A key should have one writer at a time.
+    Every so many upserts the current rows are copied to a new subfolder, where the table then goes on, so reads
+    do not slow down with its age. The table should have one writer at a time.
     """
 
     spark: SparkSession
@@ -25,7 +33,7 @@ class KeyedTable:
 
     def exists(self) -> bool:
         """Whether anything has been written yet."""
-        return any(name.endswith(".parquet") for name in SharedPath(self.spark, self.folder).child_names())
+        return self._write_count(self.folder) > 0
 
     def upsert(self, rows: DataFrame, revision: int | None = None, order_by: str | None = None) -> None:
         """Replace the rows of the keys in ``rows``.
@@ -33,21 +41,33 @@ class KeyedTable:
         ``revision`` defaults to one above the stored ones; a stream passes its batch number. If ``rows``
         holds a key several times, they take effect in ascending ``order_by`` order.
         """
+        live = self._live_folder()
         if revision is None:
-            revision = self._last_revision() + 1
+            revision = self._last_revision(live) + 1
         turn = F.col(order_by) if order_by else F.lit(0)
         stamps = {"_revision": F.lit(revision).cast("bigint"), "_turn": turn.cast("bigint")}
-        rows.withColumns(stamps).write.mode("append").parquet(self.folder)
+        rows.withColumns(stamps).write.mode("append").parquet(live)
+        if self._write_count(live) >= WRITES_PER_COMPACTION:
+            self._latest(live).write.parquet(next_snapshot(self.spark, f"{self.folder}/{COMPACTED}"))
 
     def read(self) -> DataFrame:
         """The current row of every key. Filters on the key reach the scan."""
-        history = self.spark.read.parquet(self.folder)
-        values = F.struct(*data_columns(history, *self.key, "_revision", "_turn"))
-        latest = F.max_by(values, F.struct("_revision", "_turn")).alias("latest")
-        return history.groupBy(*self.key).agg(latest).select(*self.key, "latest.*")
+        return self._latest(self._live_folder()).drop("_revision", "_turn")
+
+    def _live_folder(self) -> str:
+        return find_snapshot(self.spark, f"{self.folder}/{COMPACTED}") or self.folder
+
+    def _write_count(self, folder: str) -> int:
+        names = SharedPath(self.spark, folder).child_names()
+        return len({found[1] for found in map(WRITE_ID.fullmatch, names) if found})
+
+    def _latest(self, folder: str) -> DataFrame:
+        history = self.spark.read.parquet(folder)
+        latest = F.max_by(F.struct(*data_columns(history, *self.key)), F.struct("_revision", "_turn"))
+        return history.groupBy(*self.key).agg(latest.alias("latest")).select(*self.key, "latest.*")
 
-    def _last_revision(self) -> int:
+    def _last_revision(self, folder: str) -> int:
         if not self.exists():
             return 0
-        revisions = self.spark.read.schema("_revision bigint").parquet(self.folder)
+        revisions = self.spark.read.schema("_revision bigint").parquet(folder)
         return revisions.agg(F.max("_revision")).first()[0] or 0

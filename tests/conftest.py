@@ -17,6 +17,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "local[*,2]",
         {
             "spark.driver.memory": "4g",
+            "spark.python.unix.domain.socket.enabled": "true",
             "spark.default.parallelism": "4",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

@@ -96,7 +96,8 @@ def test_a_tree_too_large_to_broadcast_has_the_same_nodes(spark, clustered):
 
 
 def test_cuts_come_from_all_rows_and_a_dominant_value_takes_one_bin(spark):
-    features = ["int(id = 321987)", "if(id % 50 = 0, 1 + id DIV 50 % 255, 0)", "1e9 + id / 1e3", "if(id = 5, 1e12, id)", "7"]
+    features = ["int(id = 321987)", "if(id % 50 = 0, 1 + id DIV 50 % 255, 0)"]
+    features += ["1e9 + id / 1e3", "if(id = 5, 1e12, id)", "7"]
     table = spark.range(500_000).selectExpr("id", "id % 2 AS y", *[f"{one} AS x{n}" for n, one in enumerate(features)])
     with LabelledTable(table, "y", "id").examples() as examples:
         coding = Coding.by_quantile(examples)

@@ -24,7 +24,8 @@ from tests.support import close, rows_of
 
 
 def test_violations(spark):
-    rows = [(1, 7, "ab", 1.0), (2, 7, "abc", math.nan), (3, None, None, None), (4, None, "🙂🙂", math.inf), (5, 8, "a  ", 0.0)]
+    rows = [(1, 7, "ab", 1.0), (2, 7, "abc", math.nan), (3, None, None, None)]
+    rows += [(4, None, "🙂🙂", math.inf), (5, 8, "a  ", 0.0)]
     table = local_frame(spark, rows, "id int, code int, name string, size double")
     assert rows_of(count_violations(table, "id", ["id", "size"], {"name": 2}, ["code", "name"])) == [
         ("max_length", "name", 2, 2),
@@ -45,7 +46,8 @@ def test_unmatched_keys_and_cascades(spark):
 
 
 def test_categories(spark):
-    train = local_frame(spark, [(value, None) for value in ("b", "a", "B", "b", "a", None)], "kind string, unset string")
+    kinds = ("b", "a", "B", "b", "a", None)
+    train = local_frame(spark, [(kind, None) for kind in kinds], "kind string, unset string")
     test = local_frame(spark, [("a", None), ("", None)], train.schema)
     frequencies = [("kind", "B", 1, 0.2, 3), ("kind", "a", 2, 0.4, 1), ("kind", "b", 2, 0.4, 2)]
     assert rows_of(ranked_frequencies(train, train.columns)) == frequencies
@@ -61,7 +63,7 @@ def test_class_encoding(spark):
 def test_outliers_lie_strictly_beyond_the_fences(spark):
     # The quartiles of the nine finite values are 2 and 6, so the fences are -4 and 12.
     values = [-5.0, -4.0, 2.0, 3.0, 4.0, 5.0, 6.0, 12.0, 12.5, None, math.nan, math.inf]
-    table = local_frame(spark, [(key, value, None) for key, value in enumerate(values)], "id int, x double, unset double")
+    table = local_frame(spark, [(*row, None) for row in enumerate(values)], "id int, x double, unset double")
     assert rows_of(outlier_cells(table, ["x", "unset"], "id")) == [(0, "x", -5, "low", -4), (8, "x", 12.5, "high", 12)]
 
 
@@ -121,7 +123,10 @@ def test_value_functions(spark):
 
 @pytest.mark.parametrize(
     "split",
-    [lambda rows: split_at_random(rows, "id", 0.2, "label", quota_column="quota"), lambda rows: with_folds(rows, "id", "label")],
+    [
+        lambda rows: split_at_random(rows, "id", 0.2, "label", quota_column="quota"),
+        lambda rows: with_folds(rows, "id", "label"),
+    ],
 )
 def test_splits_are_the_same_with_too_many_labels_to_broadcast(spark, many_partitions, monkeypatch, split):
     table = spark.range(403).selectExpr("id", "if(id % 3 = 0, 'hot', string(nullif(id % 41, 7))) AS label")

@@ -8,6 +8,7 @@ from py4j.protocol import Py4JJavaError
 
 from tabloom.plans.loading import csv_schema_inference, csv_typed_records
 from tabloom.runtime.frames import local_frame
+from tabloom.sources import keyed_table
 from tabloom.sources.csv_files import export_csv, import_csv, load_csv
 from tabloom.sources.database import Database
 from tabloom.sources.keyed_table import KeyedTable
@@ -78,13 +79,16 @@ def test_an_unfinished_snapshot_hides_nothing_and_other_files_stay(spark, tmp_pa
     assert (tmp_path / "notes.txt").exists()
 
 
-def test_upserts_replace_only_their_own_keys(spark, tmp_path):
+@pytest.mark.parametrize("writes_per_compaction", [32, 2])
+def test_upserts_replace_only_their_own_keys(spark, tmp_path, monkeypatch, writes_per_compaction):
+    monkeypatch.setattr(keyed_table, "WRITES_PER_COMPACTION", writes_per_compaction)
     table = KeyedTable(spark, str(tmp_path / "table"), ["name"])
     schema = "name string, turn int"
     table.upsert(local_frame(spark, [("a", 9), ("a", 2), (None, 1), ("b", 1)], schema), order_by="turn")
     for _ in range(2):
         table.upsert(local_frame(spark, [(None, 0), ("b", None)], schema))
     assert rows_of(table.read()) == [(None, 0), ("a", 9), ("b", None)]
+    assert (keyed_table.COMPACTED in table.read().inputFiles()[0]) == (writes_per_compaction == 2)
 
 
 def test_database_appends_are_all_or_nothing(spark):

@@ -102,7 +102,7 @@ def test_a_study_refits_its_best_trial_and_saves_both_results(spark, tmp_path, j
 
 
 def test_a_search_of_three_batches_scores_each_trial_as_it_would_alone(spark):
-    columns = ["id", "pmod(hash(id), 9) AS x", "pmod(hash(id, 1), 9) AS z", "int(x + z + pmod(hash(id, 2), 5) > 10) AS y"]
+    columns = ["id", "pmod(hash(id), 9) AS x", "pmod(hash(id, 1), 9) AS z", "x + z + pmod(hash(id, 2), 5) > 10 AS y"]
     table = LabelledTable(spark.range(300).selectExpr(*columns), "y", "id")
     study, n_rows = tuning.search_parameters("decision_tree", table, n_trials=2 * BATCH_SIZE + 1)
     assert (len(study.trials), n_rows) == (2 * BATCH_SIZE + 1, 240)

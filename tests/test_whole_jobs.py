@@ -29,6 +29,9 @@ def test_ingested_csv_folders_hold_the_exported_values(spark, odd_dir, tmp_path)
             return value.isoformat(" ", "microseconds")
         return None if value in MISSING_TOKENS or (isinstance(value, float) and not math.isfinite(value)) else value
 
+    def extremes(values: list) -> tuple[float, float]:
+        return float(min(values)), float(max(values))
+
     report = {row[:2]: row[2:] for row in loading.csv_folder_ingest(spark, odd_dir, str(tmp_path)).collect()}
     expected = {}
     for dataset in loading.CSV_DATASETS:
@@ -36,7 +39,7 @@ def test_ingested_csv_folders_hold_the_exported_values(spark, odd_dir, tmp_path)
         for number, (name, values) in enumerate(run_sql(odd_dir, f"FROM {dataset}").to_pydict().items(), 1):
             present = [value for value in map(as_loaded, values) if value is not None]
             kind = {int: "bigint", float: "double", str: "string"}[type(present[0])]
-            sizes = (None, None, sum(map(len, present))) if kind == "string" else (*map(float, (min(present), max(present))), None)
+            sizes = (None, None, sum(map(len, present))) if kind == "string" else (*extremes(present), None)
             expected[dataset, name] = number, kind, len(values), len(values) - len(present), len(set(present)), *sizes
     assert report == expected
 
@@ -48,12 +51,14 @@ def test_a_reopened_store_enforces_its_constraints_unasked(spark, tmp_path):
     store.create_table("children", TableDefinition({"id": "INT", "of": "BIGINT"}, "id", references={"of": "parents"}))
     store = ConstrainedStore(spark, f"{tmp_path}/")
 
-    rows = [(1, "🙂 ", math.inf), (1, "🙂 ", math.inf), (2, "abc", math.nan), (3, "ab ", 0.0), (None, "", 0.0), (4, None, 0.0)]
+    rows = [*[(1, "🙂 ", math.inf)] * 2, (2, "abc", math.nan), (3, "ab ", 0.0), (None, "", 0.0), (4, None, 0.0)]
     outcomes = store.write("parents", local_frame(spark, rows, "id int, name string, size double"))
     refusals = [(None, "not_null"), (1, "duplicate_key"), (2, "not_null"), (3, "too_long")]
-    assert rows_of(outcomes.where("status != 'stored'")) == rows_of(store.refused("parents").select("id", "reason")) == refusals
+    assert rows_of(outcomes.where("status != 'stored'")) == refusals
+    assert rows_of(store.refused("parents").select("id", "reason")) == refusals
     store.write("parents", local_frame(spark, [(4, "", 1.0, None), (5, "", 1.0, None)], store.table("parents").schema))
-    assert rows_of(store.table("parents")) == [(1, "🙂 ", math.inf, "import"), (4, None, 0.0, "import"), (5, "", 1.0, None)]
+    held = [(1, "🙂 ", math.inf, "import"), (4, None, 0.0, "import"), (5, "", 1.0, None)]
+    assert rows_of(store.table("parents")) == held
 
     outcomes = store.write("children", local_frame(spark, [(1, 1), (2, 3), (3, None)], "id int, of int"))
     assert rows_of(outcomes) == [(1, "stored"), (2, "no_parent"), (3, "stored")]
@@ -66,7 +71,10 @@ def test_offering_the_user_exports_twice(spark, odd_dir):
     for name, traits in (("user_info", USER_TRAITS), ("additional_user_info", ADDITIONAL_TRAITS)):
         offered, found = read_pandas(odd_dir, name), result[result.table_name == name].reset_index()
         keys, values = offered.iloc[:, 0], offered[list(traits)]
-        other = ("too_long", offered.personality_type.str.len() > 50) if parents is None else ("no_parent", ~keys.isin(parents))
+        if parents is None:
+            other = "too_long", offered.personality_type.str.len() > 50
+        else:
+            other = "no_parent", ~keys.isin(parents)
         status = pd.Series(np.select([values.isna().any(axis=1), other[1]], ["not_null", other[0]], "stored"))
         stored, parents = status == "stored", keys[status == "stored"]
         assert found.id.equals(keys) and found.status.equals(status) and status.nunique() > 1
