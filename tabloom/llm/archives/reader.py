@@ -102,7 +102,8 @@ def _content(file: pa.NativeFile, member: Member) -> Iterator[bytes]:
     if member.method not in (STORED, DEFLATED):
         raise DamagedArchive(f"{member.name} uses the unsupported compression method {member.method}")
     start = member.data_offset(file)
-    pieces = (read_range(file, start + at, min(RANGE_BYTES, member.size - at)) for at in range(0, member.size, RANGE_BYTES))
+    stop = start + member.size
+    pieces = (read_range(file, at, min(RANGE_BYTES, stop - at)) for at in range(start, stop, RANGE_BYTES))
     pieces = _inflated(pieces, RAW_DEFLATE) if member.method == DEFLATED else pieces
     return _inflated(pieces, GZIP) if member.name.endswith(".gz") else pieces
 

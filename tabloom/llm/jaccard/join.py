@@ -83,7 +83,7 @@ class JaccardJoin:
             links = run.links_across(run.members.withColumns({"label": F.col("node"), "is_probe": F.lit(True)}), False)
             for side in "ab":
                 links = links.join(run.sets.select(F.col("node").alias(side), F.col("doc").alias(f"doc_{side}")), side)
-            ordered = links.select(F.least("doc_a", "doc_b").alias("a"), F.greatest("doc_a", "doc_b").alias("b"), "jaccard")
+            ordered = links.selectExpr("least(doc_a, doc_b) AS a", "greatest(doc_a, doc_b) AS b", "jaccard")
             pairs = ordered.select(restored_id("a").alias("doc_a"), restored_id("b").alias("doc_b"), "jaccard")
             classes = run.with_leaders(run.copies.toDF("node", "root"))
             membership = keyed.per_row(classes.select(*KEY, restored_id("leader.doc").alias("representative")))
@@ -165,10 +165,9 @@ class _Run:
     def links_across(self, members: DataFrame, spanning: bool) -> DataFrame:
         """The links between the members that have ``is_probe`` and all members of their cell."""
         members = members.join(self._lane_counts(members.where("is_probe"), "probe_lanes"), "cell")
-        common = "cell", "node", "label"
-        stored = members.select(*common, _own_lane("lanes").alias("lane"), _every_lane("probe_lanes").alias("probe_lane"))
+        stored = members.withColumns({"lane": _own_lane("lanes"), "probe_lane": _every_lane("probe_lanes")})
         probes = members.where("is_probe")
-        probes = probes.select(*common, _every_lane("lanes").alias("lane"), _own_lane("probe_lanes").alias("probe_lane"))
+        probes = probes.withColumns({"lane": _every_lane("lanes"), "probe_lane": _own_lane("probe_lanes")})
         rows = stored.withColumn("is_probe", F.lit(False)).unionByName(probes.withColumn("is_probe", F.lit(True)))
         return self._join_tiles(rows.withColumn("is_stored", ~F.col("is_probe")), spanning).distinct()
 
@@ -184,6 +183,7 @@ class _Run:
                 _, *columns, sets = zip(*tile)
                 yield from _join_tile(*map(np.array, columns), sets, threshold, spanning)
 
+        rows = rows.select(*TILE, "node", "label", "is_stored", "is_probe")
         loaded = rows.join(self.sets.where("tokens IS NOT NULL").select("node", "size", "tokens"), "node")
         dealt = loaded.repartition(shuffle_partitions(rows.sparkSession), *TILE).sortWithinPartitions(*TILE)
         return dealt.mapInArrow(join, LINK_SCHEMA)

@@ -108,7 +108,8 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     def labels(notices: str) -> Column:
         return F.array_join(F.array_sort(F.array_distinct(f"{notices}.label")), ",")
 
-    return scanned.withColumn("base", F.filter("notices", lambda notice: notice["template"] < len(BASE_PHRASES))).select(
+    base = F.filter("notices", lambda notice: notice["template"] < len(BASE_PHRASES))
+    return scanned.withColumn("base", base).select(
         "doc_id",
         "n_words",
         F.size("base").cast("bigint").alias("n_base"),
@@ -140,3 +141,17 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that contain three quarters or more of a benchmark item's 5-word shingles, with the item."""
     documents, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return find_contamination(documents, benchmark)
+
+
+JOBS = (
+    url_verdicts,
+    warc_round_trip,
+    quality_rules,
+    license_scan,
+    near_duplicates,
+    substring_dedup,
+    benchmark_leaks,
+    token_counts,
+    best_fit_packing,
+    balanced_shards,
+)

@@ -27,6 +27,7 @@ OPEN_BINS = 8192
 LOOKAHEAD = 4096
 # A sequence id holds the number of its partition above this many bits.
 SEQUENCE_BITS = 32
+PIECE_NUMBERS = ("doc_id", "piece", "length")
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
 
@@ -74,7 +75,7 @@ def pack_pieces(
     on. Pieces arrive in the order of their ids, and each ``lookahead`` of them are placed longest first, which
     leaves far less padding; with 1 the packing is strictly online.
     """
-    require_columns(pieces, ["doc_id", "piece", "length"])
+    require_columns(pieces, PIECE_NUMBERS)
     if min(capacity, open_bins, lookahead) < 1:
         raise ValueError("capacity, open_bins and lookahead must be positive")
     pieces = pieces.drop("sequence_id", "offset")
@@ -93,7 +94,8 @@ def pack_pieces(
 
     ship_package(pieces.sparkSession)
     # The dealing depends on the row alone and the order on all its numbers, so a retry packs the same way.
-    dealt = pieces.repartition("doc_id", "piece", "length").sortWithinPartitions("doc_id", "piece", "length")
+    # Unlike a plain repartition, a rebalance is split where very many rows are equal.
+    dealt = pieces.hint("rebalance", *PIECE_NUMBERS).sortWithinPartitions(*PIECE_NUMBERS)
     return dealt.mapInArrow(pack, StructType(pieces.schema.fields + added))
 
 

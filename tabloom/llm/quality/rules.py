@@ -64,7 +64,9 @@ class QualityRules:
             scored = _statistics(keyed.distinct).join(model.score(keyed.distinct, tables), KEY)
             scored = tables.save(scored.withColumn("base_failed", base_failed))
             medians = scored.where("NOT base_failed").groupBy("language")
-            medians = medians.agg(_median("entropy").alias("median"), _median("unigram_entropy").alias("unigram_median"))
+            medians = medians.agg(
+                _median("entropy").alias("median"), _median("unigram_entropy").alias("unigram_median")
+            )
 
             (lowest, highest), (unigram_lowest, unigram_highest) = map(self._band, ("median", "unigram_median"))
             too_odd = (F.col("entropy") > highest) | (F.col("unigram_entropy") > unigram_highest)

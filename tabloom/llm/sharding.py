@@ -64,7 +64,8 @@ def assign_shards(measured: DataFrame, n_shards: int, lane_groups: int = LANE_GR
     carried = [name for name in measured.columns if name.lower() not in ("shard", "slot")]
     with workspace(measured.sparkSession, "sharding") as tables:
         record = F.struct(*map(column, carried)).alias("record")
-        rows = tables.save(measured.select("group", F.xxhash64("doc_id").alias("mix"), record))
+        turn = F.xxhash64("doc_id").alias("mix"), F.monotonically_increasing_id().alias("arrival")
+        rows = tables.save(measured.select("group", *turn, record))
         sums = F.sum("record.size"), F.sum("record.n_tokens"), F.count("*")
         groups = tables.save(rows.groupBy("group").agg(*[total.alias(name) for total, name in zip(sums, DIMENSIONS)]))
         placement = tables.save(_place_groups(groups, n_shards, lane_groups))
@@ -72,7 +73,7 @@ def assign_shards(measured: DataFrame, n_shards: int, lane_groups: int = LANE_GR
         counts = dict(placement.groupBy("shard").sum("rows").collect())
         earlier = np.cumsum([0] + [counts.get(shard, 0) for shard in range(n_shards)]).tolist()
         placed = rows.join(broadcast_if_small(placement.drop("rows")), "group")
-        numbered = with_row_number(placed, ["shard", "mix", "group"], "number", start=0)
+        numbered = with_row_number(placed, ["shard", "mix", "group", "arrival"], "number", start=0)
     slot = F.col("number") - constant(earlier, "array<bigint>")[F.col("shard")]
     return numbered.select("record.*", "shard", slot.alias("slot"))
 

@@ -159,8 +159,9 @@ def _cut(rows: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words, n_spans = Words(batch["text"].to_pylist()), batch["starts"].value_lengths().fill_null(0).to_numpy()
-            removed = pa.StructArray.from_arrays([batch["starts"].flatten(), batch["stops"].flatten()], ["start", "stop"])
-            starts, stops = (ends.to_numpy() + np.repeat(words.first[:-1], n_spans) for ends in removed.flatten())
+            bounds = batch["starts"].flatten(), batch["stops"].flatten()
+            removed = pa.StructArray.from_arrays(bounds, ["start", "stop"])
+            starts, stops = (ends.to_numpy() + np.repeat(words.first[:-1], n_spans) for ends in bounds)
             by_text = offsets_of(n_spans)
             yield pa.record_batch(
                 {

@@ -103,13 +103,13 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_column: str = "page_id") -
         .when(F.col("scope") == "address", F.concat(_host(), _path()))
         .otherwise(F.col("url"))
     )
-    allows = (F.col("verdict") == ALLOW).alias("allows")
-    strength = F.when(F.col("is_site"), F.length("rule")).otherwise(0).alias("strength")
+    is_site, allows = F.col("is_site"), (F.col("verdict") == ALLOW).alias("allows")
+    strength = F.when(is_site, F.length("rule")).otherwise(0).alias("strength")
     claim = F.struct(strength, allows, "rule", "verdict")
     winners = (
         candidates.where(F.regexp_like(subject, F.col("regex")))
         .groupBy("url")
-        .agg(F.max(F.when(F.col("is_site"), claim)).alias("site"), F.max(F.when(~F.col("is_site"), claim)).alias("other"))
+        .agg(F.max(F.when(is_site, claim)).alias("site"), F.max(F.when(~is_site, claim)).alias("other"))
     )
     # Stored first: adaptive execution splits a hot URL only in a join whose sides are both freshly shuffled.
     return urls.join(materialize(winners, "url-verdicts"), "url", "left").select(

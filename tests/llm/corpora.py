@@ -66,7 +66,8 @@ def write_table(folder: Path, name: str, rows: Sequence[Sequence], columns: Sequ
     table = pa.table(arrays | {extra: pa.array(["extra"] * len(rows), pa.string()) for extra in CLASHING_NAMES})
     (folder / f"{name}.parquet").mkdir(parents=True)
     for part in range(n_files):
-        pq.write_table(table.take(pa.array(range(part, len(rows), n_files), pa.int64())), folder / f"{name}.parquet/{part}.parquet")
+        dealt = table.take(pa.array(range(part, len(rows), n_files), pa.int64()))
+        pq.write_table(dealt, folder / f"{name}.parquet/{part}.parquet")
     return str(folder)
 
 

@@ -24,7 +24,8 @@ def shingles(text: str | None, width: int) -> set[tuple]:
 def test_the_search_equals_brute_force(spark, tmp_path, broadcast_limit):
     chance = random.Random(15)
     questions = [prose(chance, size, 5000) for size in (5, 6, 8, 12, 20, 33, 60, 61, 150, 400)]
-    texts = [f"{prose(chance, 50)} {edited(chance, q, n * len(q) // 250)} {prose(chance, n)}" for q in questions for n in range(8)]
+    quotes = [edited(chance, question, n * len(question) // 250) for question in questions for n in range(8)]
+    texts = [f"{prose(chance, 50)} {quote} {prose(chance, n % 8)}" for n, quote in enumerate(quotes)]
     halves = questions[8][:400], prose(chance, 20_000), questions[8][400:]
     rows = with_odd_rows([*texts, " ".join(halves), questions[4].upper().replace(" ", "%, "), prose(chance, 500)])
     items = [*enumerate(questions), (0, questions[0]), (None, questions[3]), (20, "two, words"), (21, None), (22, "?!")]
@@ -39,8 +40,9 @@ def test_the_search_equals_brute_force(spark, tmp_path, broadcast_limit):
     assert any(0.75 <= row[-1] < 0.8 for row in expected) and len(expected) < len(texts)
 
     write_documents(tmp_path, rows)
+    folder = write_table(tmp_path, "benchmark", items, ["item_id", "text"])
     with overridden(spark, {BROADCAST_BYTES_SETTING: broadcast_limit}):
-        assert bag(jobs.benchmark_leaks(spark, write_table(tmp_path, "benchmark", items, ["item_id", "text"]))) == expected
+        assert bag(jobs.benchmark_leaks(spark, folder)) == expected
 
 
 def test_only_the_contaminated_row_of_a_repeated_id_goes(spark, tmp_path):

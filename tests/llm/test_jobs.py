@@ -17,7 +17,9 @@ FIRST_COLUMNS = {
     jobs.token_counts: "doc_id n_bytes n_tokens over_limit:boolean",
     jobs.substring_dedup: "doc_id n_words n_removed kept_sha256:string",
     jobs.url_verdicts: "page_id host:string path:string rule:string verdict:string",
-    jobs.quality_rules: "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed:boolean kept:boolean",
+    jobs.quality_rules: (
+        "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed:boolean kept:boolean"
+    ),
     jobs.warc_round_trip: "page_id payload_bytes payload_digest:string record_type:string refers_to",
     jobs.near_duplicates: "doc_id n_shingles component_id",
     jobs.license_scan: "doc_id n_words n_base first_word last_word base_labels:string labels:string score:double",
@@ -32,7 +34,7 @@ def test_job_equals_its_statement(spark, name):
     assert_same_table(getattr(jobs, name)(spark, folder).toArrow(), run_sql(folder, sql.statement(name)))
 
 
-@pytest.mark.parametrize("job", FIRST_COLUMNS)
+@pytest.mark.parametrize("job", jobs.JOBS)
 def test_empty_tables_give_no_rows_and_the_usual_columns(spark, tmp_path, job):
     write_table(tmp_path, "pages", [], ["page_id", "url", "html"])
     write_table(tmp_path, "benchmark", [], ["item_id", "text"])

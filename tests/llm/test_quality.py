@@ -7,6 +7,7 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tabloom.llm import jobs
 from tabloom.llm.quality.kneser_ney import KneserNeyModel
@@ -23,7 +24,8 @@ class TextbookModel:
 
     def __init__(self, texts: list[str | None], min_count: int):
         counts = Counter(bigram for text in texts for bigram in self.bigrams(text))
-        continuations, totals = Counter(word for _, word in counts), Counter(context for context, _ in counts.elements())
+        continuations = Counter(word for _, word in counts)
+        totals = Counter(context for context, _ in counts.elements())
         upper, lower = self.discounts(counts), self.discounts(continuations)
         self.own = defaultdict(dict)
         for (context, word), count in counts.items():
@@ -101,6 +103,6 @@ def test_junk_is_rejected_and_clean_texts_stay_even_if_most_are_copies(spark, tm
 def test_verdicts_agree_with_labels_that_the_model_never_saw(spark):
     folder = data_dir("sf0.01")
     judged = jobs.quality_rules(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
-    kept = dict(judged.where("NOT base_failed").selectExpr("quality", "int(kept)").groupBy("quality").avg("kept").collect())
+    kept = dict(judged.where("NOT base_failed").groupBy("quality").agg(F.expr("avg(int(kept))")).collect())
     # About half of this junk is lists of ordinary words, whose perplexity is ordinary too.
     assert kept[1] >= 0.99 and kept[0] <= 2 / 3

@@ -32,7 +32,8 @@ def test_every_record_reaches_its_bucket_once_although_tasks_fail(spark, n_bucke
     def reduce(buckets):
         for bucket in buckets:
             records, lines = bucket.records_and_lines(kind)
-            assert list(map(int, lines)) == records["value"].tolist() and (records["value"] % 7 == records["small"]).all()
+            assert list(map(int, lines)) == records["value"].tolist()
+            assert (records["value"] % 7 == records["small"]).all()
             yield pa.record_batch({"bucket": np.unique(records["value"] % n_buckets), "n": [len(records)]})
         assert TaskContext.get().attemptNumber() > 0
 

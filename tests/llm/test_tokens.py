@@ -31,7 +31,8 @@ def encode():
 
 def corpus() -> list[tuple]:
     chance = random.Random(3)
-    return with_odd_rows([prose(chance, int(chance.lognormvariate(5, 1.2))) for _ in range(150)] + [" a" * 2047, " a" * 4095])
+    texts = [prose(chance, int(chance.lognormvariate(5, 1.2))) for _ in range(150)]
+    return with_odd_rows([*texts, " a" * 2047, " a" * 4095])
 
 
 def test_cutting_into_chunks_changes_no_id_and_no_count(encode):
@@ -98,5 +99,6 @@ def test_sequences_give_the_documents_back(spark, tmp_path, encode, many_partiti
     restored = {}
     for row in pack_documents(documents(spark, tmp_path, list(enumerate(texts))), 64, end_id=50256).collect():
         assert row.n_tokens == len(row.ids) // 4 <= 64
-        restored |= {key: ids.tolist() for key, ids in zip(row.doc_ids, np.split(np.frombuffer(row.ids, "<u4"), row.offsets[1:]))}
+        pieces = np.split(np.frombuffer(row.ids, "<u4"), row.offsets[1:])
+        restored |= {key: ids.tolist() for key, ids in zip(row.doc_ids, pieces)}
     assert restored == {key: [*encode(text), 50256] for key, text in enumerate(texts)}

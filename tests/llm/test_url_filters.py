@@ -58,7 +58,8 @@ def test_the_index_loses_no_rule(spark, broadcast_limit):
     chance, parts = random.Random(11), ["ab", "AB", "c", "d1", "/", "/", ".", "-", "?"]
     urls = ["".join(chance.choices(parts, k=8)) for _ in range(400)]
     bodies = ["".join(chance.choices([*parts, "^", "*"], k=5)) for _ in range(150)]
-    patterns = [(chance.choice(["allow", "block"]), None, chance.choice(["{}", "|{}", "{}|"]).format(b)) for b in bodies]
+    anchored = [chance.choice(["{}", "|{}", "{}|"]).format(body) for body in bodies]
+    patterns = [(chance.choice(["allow", "block"]), None, pattern) for pattern in anchored]
     rules = pattern_rules(local_frame(spark, [*patterns, (None, None, "*"), ("block", None, None)], PATTERN_COLUMNS))
     with overridden(spark, {BROADCAST_BYTES_SETTING: broadcast_limit}):
         judged = judge_urls(local_frame(spark, enumerate(urls), "page_id bigint, url string"), rules)
