@@ -106,7 +106,20 @@ def solve_together(
 
 
 def stable_solve(hessians: np.ndarray, right_sides: np.ndarray) -> np.ndarray:
-    """Solve positive definite systems whose variables may differ in scale by many orders of magnitude."""
-    units = np.einsum("...ii->...i", hessians)[..., None] ** -0.5
-    scaled = hessians * units * units.swapaxes(-1, -2) + RELATIVE_RIDGE * np.eye(hessians.shape[-1])
-    return units * np.linalg.solve(scaled, units * right_sides)
+    """Solve stacks of positive definite systems by Cholesky's method, whatever the scales of their variables.
+
+    A pivot that rounding has wiped out is raised to a tiny share of its diagonal. NumPy's solver is not used, since
+    some OpenBLAS versions deadlock in it after a fork, such as the one that starts Spark.
+    """
+    size, lower = hessians.shape[-1], np.zeros_like(hessians)
+    solved = np.broadcast_to(right_sides, (*hessians.shape[:-1], right_sides.shape[-1])).copy()
+    for at in range(size):
+        rest = hessians[..., at:, at] - np.einsum("...ik,...k->...i", lower[..., at:, :at], lower[..., at, :at])
+        rest[..., 0] = np.abs(rest[..., 0]) + RELATIVE_RIDGE * hessians[..., at, at]
+        lower[..., at:, at] = rest / np.sqrt(rest[..., :1])
+        solved[..., at, :] -= np.einsum("...k,...kj->...j", lower[..., at, :at], solved[..., :at, :])
+        solved[..., at, :] /= lower[..., at, at, None]
+    for at in reversed(range(size)):
+        solved[..., at, :] -= np.einsum("...k,...kj->...j", lower[..., at + 1 :, at], solved[..., at + 1 :, :])
+        solved[..., at, :] /= lower[..., at, at, None]
+    return solved
