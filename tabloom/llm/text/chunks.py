@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from itertools import islice
 from pathlib import Path
@@ -57,6 +57,15 @@ def read_tokenizer(path: str | None = None) -> str:
     return definition
 
 
+def is_safe_cut(text: bytes) -> np.ndarray:
+    """For each offset up to the length: whether ASCII whitespace starts there after a visible character."""
+    data, is_space = np.frombuffer(text, np.uint8), np.frombuffer(text.translate(ASCII_WHITESPACE), bool)
+    last = np.flatnonzero(is_space[1:] > is_space[:-1])
+    is_safe = np.zeros(len(data) + 1, bool)
+    is_safe[last + 1] = (data[last] < 0x80) | ~MAY_BE_WIDE_SPACE[data[last - 1]]
+    return is_safe
+
+
 @dataclass(frozen=True)
 class Chunks:
     """Text ``t`` is the concatenation of ``distinct[c]`` for ``c`` in ``codes[first[t]:first[t + 1]]``."""
@@ -67,13 +76,12 @@ class Chunks:
 
     @classmethod
     def of(cls, texts: Sequence[bytes]) -> Chunks:
+        """The chunks of UTF-8 texts, in which invalid bytes stand for the replacement character."""
+        texts = [text.decode(errors="replace").encode() for text in texts]
         joined = b"".join(texts)
-        data, is_space = np.frombuffer(joined, np.uint8), np.frombuffer(joined.translate(ASCII_WHITESPACE), bool)
-        last = np.flatnonzero(is_space[1:] > is_space[:-1])
-        last = last[(data[last] < 0x80) | ~MAY_BE_WIDE_SPACE[data[last - 1]]]
         text_offsets = offsets_of(np.fromiter(map(len, texts), np.int64, len(texts)))
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[last + 1] = is_cut[text_offsets] = True
+        is_cut = is_safe_cut(joined)
+        is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         encoded = binary_array(joined, cuts).dictionary_encode()
         distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
@@ -81,23 +89,23 @@ class Chunks:
 
 
 class ChunkMemo(Generic[Value]):
-    """Remembers what ``compute`` gave for a bounded number of short chunks.
+    """Remembers the values of a bounded number of short chunks.
 
     When it is full the later half is forgotten, since frequent chunks are among the first to be seen.
     """
 
-    def __init__(self, compute: Callable[[list[str]], Sequence[Value]], capacity: int = MEMO_ENTRIES):
-        self._compute, self._capacity = compute, capacity
+    def __init__(self) -> None:
         self._known: dict[bytes, Value] = {}
 
-    def __call__(self, chunks: Sequence[bytes]) -> list[Value]:
+    def values(self, chunks: Sequence[bytes], compute: Callable[[list[bytes]], Iterable[Value]]) -> list[Value]:
+        """The value of each chunk; ``compute`` is asked about those that are not remembered."""
         values = list(map(self._known.get, chunks))
-        missing = [place for place, value in enumerate(values) if value is None]
-        computed = self._compute([chunks[place].decode(errors="replace") for place in missing])
-        for place, value in zip(missing, computed, strict=True):
+        places = [place for place, value in enumerate(values) if value is None]
+        new = list(map(chunks.__getitem__, places))
+        for place, chunk, value in zip(places, new, compute(new), strict=True):
             values[place] = value
-            if len(chunks[place]) <= MEMO_CHUNK_BYTES:
-                self._known[chunks[place]] = value
-        if len(self._known) > self._capacity:
-            self._known = dict(islice(self._known.items(), self._capacity // 2))
+            if len(chunk) <= MEMO_CHUNK_BYTES:
+                self._known[chunk] = value
+        if len(self._known) > MEMO_ENTRIES:
+            self._known = dict(islice(self._known.items(), MEMO_ENTRIES // 2))
         return values

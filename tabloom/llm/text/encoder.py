@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from tabloom.llm.text.arrays import offsets_of, segment_sums
-from tabloom.llm.text.chunks import ChunkMemo, Chunks
+from tabloom.llm.text.arrays import binary_array, offsets_of, segment_sums
+from tabloom.llm.text.chunks import ChunkMemo, Chunks, is_safe_cut
 
 ID_TYPE = np.dtype("<u4")
 ID_BYTES = ID_TYPE.itemsize
@@ -25,7 +25,7 @@ class ChunkEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end = np.array([end_id], ID_TYPE).tobytes()
-        self._ids_of = ChunkMemo(self._encode_chunks)
+        self._memo = ChunkMemo[bytes]()
         # The name of an ordinary token has one character for each byte that it stands for.
         sizes = {number: len(name) for name, number in self._tokenizer.get_vocab().items()}
         sizes |= {n: len(token.content.encode()) for n, token in self._tokenizer.get_added_tokens_decoder().items()}
@@ -34,20 +34,20 @@ class ChunkEncoder:
     def encode(self, texts: Sequence[bytes]) -> tuple[pa.Buffer, np.ndarray]:
         """The bytes of all ids, with the end id after each text, and the number of ids of each text."""
         chunks = Chunks.of(texts)
-        ids = [*self._ids_of(chunks.distinct), self._end]
+        ids = [*self._memo.values(chunks.distinct, self._encode_chunks), self._end]
         lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // ID_BYTES
         joined = pa.array(ids, pa.binary()).take(np.insert(chunks.codes, chunks.first[1:], len(ids) - 1))
         return joined.buffers()[2], segment_sums(lengths[chunks.codes], chunks.first) + 1
 
-    def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
-        """Chunks from inside a text stay independent in any order, so many of them share one call."""
-        inner = [chunk for chunk in chunks if chunk[0] in " \n" and not chunk[-1].isspace()]
-        ids = self._ids(["".join(inner[at : at + CHUNKS_PER_CALL]) for at in range(0, len(inner), CHUNKS_PER_CALL)])
-        chunk_offsets = offsets_of(np.array([len(chunk.encode()) for chunk in inner], np.int64))
-        cuts, data = (np.searchsorted(offsets_of(self._token_bytes[ids]), chunk_offsets) * ID_BYTES).tolist(), bytes(ids)
-        encoded = {chunk: data[start:stop] for chunk, start, stop in zip(inner, cuts, cuts[1:])}
-        return [encoded.get(chunk) or bytes(self._ids([chunk])) for chunk in chunks]
-
-    def _ids(self, texts: list[str]) -> np.ndarray:
-        encodings = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
-        return np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), ID_TYPE)
+    def _encode_chunks(self, chunks: list[bytes]) -> list[bytes]:
+        """Chunks share a call wherever one ends visibly and the next starts with whitespace, as within a text."""
+        joined, offsets = b"".join(chunks), offsets_of(np.fromiter(map(len, chunks), np.int64, len(chunks)))
+        starts_call = ~is_safe_cut(joined)[offsets]
+        starts_call[::CHUNKS_PER_CALL] = True
+        calls = offsets[starts_call].tolist()
+        ids = np.fromiter(chain.from_iterable(self._ids(joined[a:b]) for a, b in pairwise(calls)), ID_TYPE)
+        first_ids = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
+        return binary_array(ids, first_ids * ID_BYTES).to_numpy(zero_copy_only=False).tolist()
+
+    def _ids(self, text: bytes) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids

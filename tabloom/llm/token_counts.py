@@ -33,11 +33,12 @@ def count_tokens(documents: DataFrame, tokenizer_path: str | None = None) -> Dat
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = TokenCounter(ranks.value, specials)
-        counts_of = ChunkMemo(lambda chunks: list(map(counter.count, chunks)))
+        memo = ChunkMemo[int]()
         for batch in batches:
             texts = batch["text"].to_pylist()
             chunks = Chunks.of(texts)
-            n_tokens = segment_sums(np.array(counts_of(chunks.distinct), np.int64)[chunks.codes], chunks.first)
+            counts = memo.values(chunks.distinct, lambda new: (counter.count(chunk.decode()) for chunk in new))
+            n_tokens = segment_sums(np.array(counts, np.int64)[chunks.codes], chunks.first)
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_bytes": list(map(len, texts)), "n_tokens": n_tokens})
 
     return map_texts(texts_of(documents), count, "doc_id bigint, n_bytes bigint, n_tokens bigint")
