@@ -21,10 +21,9 @@ from tabloom.llm.quality.counting import SPECTRUM_COUNTS, WORD_BITS, WORD_MASK,
 from tabloom.llm.shuffle import blocks
 from tabloom.llm.shuffle.blocks import BLOCK_SCHEMA, Bucket, Exchange, Kind, Parcel
 from tabloom.llm.shuffle.documents import KEY, KEY_FIELDS, key_hashes
-from tabloom.llm.text.arrays import mix, run_offsets
+from tabloom.llm.text.arrays import mix, run_offsets, xxhash64
 from tabloom.llm.text.hash_index import HashIndex
 from tabloom.operators.joins import broadcast_if_small
-from tabloom.runtime.tasks import with_batch_columns
 from tabloom.runtime.workspace import Workspace, workspace
 
 MIN_COUNT = 3
@@ -52,7 +51,9 @@ class KneserNeyModel:
     languages: DataFrame
 
     @classmethod
-    def fit(cls, texts: DataFrame, tables: Workspace, min_count: int = MIN_COUNT, passes: int = PASSES) -> KneserNeyModel:
+    def fit(
+        cls, texts: DataFrame, tables: Workspace, min_count: int = MIN_COUNT, passes: int = PASSES
+    ) -> KneserNeyModel:
         """Estimate the model from all rows of the bytes columns ``text`` and ``lang``, and store it in ``tables``.
 
         Words and bigrams seen fewer than ``min_count`` times give their probability to the order below, after all
@@ -64,7 +65,7 @@ class KneserNeyModel:
             constants = broadcast_if_small(languages)
             words = scratch.save(_word_estimates(counts.words.where(F.col("total") >= min_count), constants))
             entries = _word_entries(words).unionByName(_bigram_entries(counts.bigrams, words, constants))
-            hashed = with_batch_columns(entries, _entry_hashes, "hash bigint", drop=("language", "key"))
+            hashed = entries.selectExpr("xxhash64(2 * language + known_bigrams, key) AS hash", "count", *WEIGHTS)
             return cls(tables.save(hashed), languages.select("language", _fixed(F.log("floor")).alias("unknown")))
 
     def write(self, folder: str) -> None:
@@ -154,12 +155,9 @@ class _Array:
         return np.flatnonzero(places < 0)
 
 
-def _hashes(languages: np.ndarray, keys: np.ndarray, is_bigram: np.ndarray | int) -> np.ndarray:
-    return mix(mix(keys) + (languages.astype(np.uint64) << np.uint64(1) | np.uint64(is_bigram)))
-
-
-def _entry_hashes(batch: pa.RecordBatch) -> list[np.ndarray]:
-    return [_hashes(*(batch[name].to_numpy() for name in ("language", "key", "known_bigrams"))).view(np.int64)]
+def _hashes(bigrams: Bigrams, keys: np.ndarray, is_bigram: bool) -> np.ndarray:
+    """The hashes under which :meth:`KneserNeyModel.fit` files words and bigrams."""
+    return xxhash64(keys, xxhash64(2 * bigrams.languages.astype(np.int64) + is_bigram)[bigrams.owners])
 
 
 def _entry_records(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
@@ -169,8 +167,8 @@ def _entry_records(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
 def _first_answers(batch: pa.RecordBatch, frequent: _Array) -> tuple[np.ndarray, np.ndarray]:
     """Each document's sums over the frequent entries, and the requests for its other words and bigrams."""
     bigrams, keys = Bigrams.of(batch), {name: batch[name].to_numpy() for name in KEY}
-    languages, owners = bigrams.languages[bigrams.owners], np.tile(bigrams.owners, 2)
-    hashes = np.concatenate([_hashes(languages, bigrams.keys & WORD_MASK, 0), _hashes(languages, bigrams.keys, 1)])
+    owners = np.tile(bigrams.owners, 2)
+    hashes = np.concatenate([_hashes(bigrams, bigrams.keys & WORD_MASK, False), _hashes(bigrams, bigrams.keys, True)])
     sums = SUMS.records(**keys, n_tokens=np.bincount(bigrams.owners, minlength=len(batch)), language=bigrams.languages)
     others = frequent.add_weights(sums, owners, hashes)
     return sums, REQUESTS.records(**{name: keys[name][owners[others]] for name in KEY}, hash=hashes[others])
@@ -247,7 +245,7 @@ def _word_entries(words: DataFrame) -> DataFrame:
 
 def _bigram_entries(bigrams: DataFrame, words: DataFrame, constants: DataFrame) -> DataFrame:
     """A bigram's entry holds what its own count adds to the probability of backing off."""
-    contexts = words.select("language", F.col("key").alias("context"), (F.col("total") * F.col("backoff")).alias("mass"))
+    contexts = words.selectExpr("language", "key AS context", "total * backoff AS mass")
     targets = words.select("language", F.col("key").alias("word"), "probability")
     parts = bigrams.join(constants, "language").select(
         *bigrams.columns,

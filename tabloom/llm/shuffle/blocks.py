@@ -22,13 +22,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.llm.shuffle.documents import map_texts
+from tabloom.llm.shuffle.memory import releasing_memory
 from tabloom.llm.text.arrays import run_offsets
 from tabloom.runtime.session import shuffle_partitions
 from tabloom.runtime.tasks import ship_package
 
 BLOCK_SCHEMA = "bucket int, kind string, block binary"
 # A sender packs its records whenever it holds this many bytes of them.
-BUFFER_BYTES = 24 << 20
+BUFFER_BYTES = 16 << 20
 # Beyond this many buckets, a sender's blocks would be too small to be worth packing.
 MAX_FAN_OUT = 1024
 # A block starts with its number of records, their width, and the width of the bucket number in front of each.
@@ -128,7 +129,7 @@ class Exchange:
 
         def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             by_bucket = groupby(_block_rows(batches), itemgetter(0))
-            yield from reduce(Bucket(row[1:] for row in members) for _, members in by_bucket)
+            return releasing_memory(reduce(Bucket(row[1:] for row in members) for _, members in by_bucket))
 
         ship_package(blocks.sparkSession)
         dealt = blocks.repartitionById(self.n_partitions, "bucket")

@@ -10,6 +10,10 @@ import pyarrow as pa
 # The multipliers of the SplitMix64 finaliser, and the odd number nearest to 2^64 over the golden ratio.
 MIX_MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+# The five primes of XXH64.
+XXH_PRIMES = np.array(
+    [0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5], np.uint64
+)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -23,6 +27,21 @@ def mix(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def xxhash64(values: np.ndarray, seeds: np.ndarray | int = 42) -> np.ndarray:
+    """What Spark's function of this name gives for a bigint. For several, each one's hash seeds the next."""
+
+    def rotated(numbers: np.ndarray, bits: int) -> np.ndarray:
+        return numbers << np.uint64(bits) | numbers >> np.uint64(64 - bits)
+
+    first, second, third, fourth, fifth = XXH_PRIMES
+    hashes = rotated(values.astype(np.uint64) * second, 31) * first ^ (seeds + fifth + np.uint64(8))
+    hashes = rotated(hashes, 27) * first + fourth
+    for shift, prime in ((33, second), (29, third)):
+        hashes ^= hashes >> np.uint64(shift)
+        hashes *= prime
+    return hashes ^ hashes >> np.uint64(32)
+
+
 def rolling_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """One hash for each run of ``width`` consecutive hashes, by the place of its first."""
     count = max(len(hashes) - width + 1, 0)
