@@ -5,17 +5,24 @@ from __future__ import annotations
 import ctypes
 import sys
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
+from pyspark import TaskContext
 
 
 def releasing_memory(results: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A task's results, after which the worker hands its free memory back to the system.
+    """A task's results, before which the worker hands back the memory that earlier stages have freed.
 
-    Arrow and the C library each keep what they have freed for themselves. A worker that serves one operator after
-    another would otherwise grow to the sum of their peaks.
+    Arrow and the C library each keep what they have freed for themselves. Tasks of one stage reuse it, but a worker
+    that serves one operator after another would grow to the sum of their peaks.
     """
+    _release_once(TaskContext.get().stageId())
     yield from results
+
+
+@lru_cache(maxsize=1)
+def _release_once(stage: int) -> None:
     pa.default_memory_pool().release_unused()
     if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
         trim(0)
