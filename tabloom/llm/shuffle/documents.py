@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabloom.functions.columns import require_columns
-from tabloom.llm.shuffle.memory import releasing_memory
+from tabloom.llm.shuffle.memory import prefer_small_batches, releasing_memory
 from tabloom.llm.text.arrays import mix
 from tabloom.llm.text.words import text_slices
 from tabloom.operators.joins import broadcast_if_small
@@ -40,6 +40,7 @@ def map_texts(
 ) -> DataFrame:
     """``mapInArrow`` over slices that hold a bounded amount of ``text``."""
     ship_package(frame.sparkSession)
+    prefer_small_batches(frame.sparkSession)
     return frame.mapInArrow(lambda batches: releasing_memory(compute(text_slices(batches))), schema)
 
 

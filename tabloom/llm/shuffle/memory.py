@@ -9,6 +9,19 @@ from functools import lru_cache
 
 import pyarrow as pa
 from pyspark import TaskContext
+from pyspark.sql import SparkSession
+
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8 << 20
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Lower the session's Arrow batch size, unless its user has chosen one.
+
+    Batches of texts reach Spark's default limit, and the JVM and the worker each hold several copies of them.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
 
 
 def releasing_memory(results: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
