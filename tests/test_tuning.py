@@ -120,7 +120,7 @@ def test_the_learning_curve_marks_its_best_stage(spark):
 
 
 def test_the_default_result_survives_a_stopped_search(spark, tmp_path, monkeypatch):
-    def stop(*_):
+    def stop(*_, **__):
         raise InterruptedError
 
     monkeypatch.setattr(tuning, "adaptive_search", stop)
