@@ -3,15 +3,20 @@
 Rows stay in cached shards, with the current class scores of all fits beside them. Each tree level is one pass over
 the shards, shared by all classes, folds and candidates, and a stage's first pass also moves the scores on by the
 stage before. There is one way of working at every size: no task ever holds the whole table.
+
+Cores that the shards leave idle are put to use in two ways, neither of which changes a tree. The fits are dealt to
+two crews, so that one crew's pass runs while the other's splits are chosen, and a crew's trees are dealt to teams.
 """
 
 from __future__ import annotations
 
 import dataclasses
 import math
+import threading
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate, groupby
 from typing import NamedTuple
 
@@ -28,8 +33,8 @@ from tabloom.models.trees.nodes import Trees
 from tabloom.operators.metrics import row_log_loss
 from tabloom.operators.ranking_metrics import macro_areas
 from tabloom.runtime.aggregation import Partial, merge_partials
-from tabloom.runtime.frames import cached
-from tabloom.runtime.passes import run_together
+from tabloom.runtime.frames import cached, concurrently
+from tabloom.runtime.passes import CELLS_PER_PASS, run_together
 from tabloom.runtime.session import core_count
 from tabloom.runtime.tasks import pack, to_arrow, to_vector, unpack
 from tabloom.runtime.tiling import apply_to_tiles
@@ -40,6 +45,8 @@ STAGES_PER_CHECKPOINT = 10
 CELLS_PER_SHARD = 8_000_000
 # Cores that the shards leave idle take a part of the trees each, if that part has this many values to add up.
 CELLS_PER_TEAM = 10_000_000
+# Every crew has jobs of its own, and those of a third cost about as much as their overlap saves.
+MAX_CREWS = 2
 TILE_SCHEMA = "team bigint, block binary, margins binary"
 
 
@@ -67,15 +74,37 @@ class BoostedFit:
 
 def advance_fits(train: Examples, coding: Coding, goals: Sequence[tuple[BoostedFit, int]]) -> list[BoostedFit]:
     """Each (fit, number of stages) boosted until it has that many."""
+    division = _Division.of(train, len(goals))
+    n_crews, advance = division.n_crews, partial(_advance_crew, train, coding, division, threading.Lock())
+    by_crew = concurrently(train.rows.sparkSession, advance, [goals[crew::n_crews] for crew in range(n_crews)])
+    return [by_crew[number % n_crews][number // n_crews] for number in range(len(goals))]
+
+
+def _advance_crew(
+    train: Examples, coding: Coding, division: _Division, turn: threading.Lock, goals: Sequence[tuple[BoostedFit, int]]
+) -> list[BoostedFit]:
+    """Boost fits that share all their passes. The crews together stay within the size limit of one pass.
+
+    A crew chooses splits only in its ``turn``, since threads that run many small NumPy calls slow each other down.
+    """
+
+    def measure(requests: Sequence[TreeRequest]) -> list[np.ndarray]:
+        turn.release()
+        try:
+            return shards.histograms(requests)
+        finally:
+            turn.acquire()
+
     fits, layout, n_classes = [fit for fit, _ in goals], CutLayout(coding), len(train.classes)
-    with closing(_Shards(train, coding, layout, fits)) as shards:
+    with closing(_Shards(train, coding, layout, fits, division)) as shards:
         while running := [number for number, (_, until) in enumerate(goals) if len(fits[number].stages) < until]:
             growers = (
                 grower
                 for number, fit in ((number, fits[number]) for number in running)
                 for grower in stage_growers(number, fit.rule, fit.held_out, len(fit.stages), layout, n_classes)
             )
-            grown = run_together(growers, shards.histograms)
+            with turn:
+                grown = run_together(growers, measure, CELLS_PER_PASS // division.n_crews)
             for place, number in enumerate(running):
                 fit = fits[number]
                 trees, gains = as_trees(fit.rule, layout, grown[place * n_classes : (place + 1) * n_classes])
@@ -113,20 +142,39 @@ def held_out_scores(
     return scores
 
 
+class _Division(NamedTuple):
+    """Into how many shards the rows, crews the fits and teams a crew's trees are divided."""
+
+    n_shards: int
+    n_crews: int
+    n_teams: int
+
+    @classmethod
+    def of(cls, train: Examples, n_fits: int) -> _Division:
+        """A table with a shard for every core has one crew and one team."""
+        n_trees = n_fits * len(train.classes)
+        # A row takes a byte per feature, up to two more for the cuts that it passes, and its scores.
+        shard_rows = train.rows_per_task(3, extra_bytes=8 * n_trees)
+        n_shards = max(2, math.ceil(train.n_rows / shard_rows), train.partitions_for(CELLS_PER_SHARD))
+        worthwhile = train.n_rows * train.width * n_trees // (n_shards * CELLS_PER_TEAM)
+        cores_per_shard = max(1, min(core_count(train.rows.sparkSession) // n_shards, worthwhile, n_trees))
+        n_crews = min(n_fits, cores_per_shard, MAX_CREWS)
+        return cls(n_shards, n_crews, cores_per_shard // n_crews)
+
+
 class _Shards:
     """One cached row per tile, which is a shard of the rows and the team of trees that it measures.
 
     The tiles are written to the shared folder every few stages, and the copy before is then removed.
     """
 
-    def __init__(self, train: Examples, coding: Coding, layout: CutLayout, fits: Sequence[BoostedFit]):
+    def __init__(
+        self, train: Examples, coding: Coding, layout: CutLayout, fits: Sequence[BoostedFit], division: _Division
+    ):
         self._spark, self._n_classes = train.rows.sparkSession, len(train.classes)
         self._n_trees = len(fits) * self._n_classes
-        # A row takes a byte per feature, up to two more for the cuts that it passes, and its scores.
-        shard_rows = train.rows_per_task(3, extra_bytes=8 * self._n_trees)
-        self._n_shards = max(2, math.ceil(train.n_rows / shard_rows), train.partitions_for(CELLS_PER_SHARD))
-        worthwhile = train.n_rows * train.width * self._n_trees // (self._n_shards * CELLS_PER_TEAM)
-        self._n_teams = n_teams = max(1, min(core_count(self._spark) // self._n_shards, worthwhile, self._n_trees))
+        self._n_shards = division.n_shards
+        self._n_teams = n_teams = min(division.n_teams, self._n_trees)
         members = {(self._team_of(fit, label), fit) for fit in range(len(fits)) for label in range(self._n_classes)}
 
         def build(tile: int, table: pa.Table) -> pa.Table:

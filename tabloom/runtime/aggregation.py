@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, LongType, StringType, StructType
 
 from tabloom.runtime.session import ample_tasks
-from tabloom.runtime.tasks import ship_package
+from tabloom.runtime.tasks import settle_worker, ship_package
 
 # Partial arrays travel in pieces of this many numbers, so that many reducers share a large one.
 PIECE_LENGTH = 1 << 17
@@ -74,6 +74,7 @@ def merge_partials(
     ship_package(frame.sparkSession)
 
     def measured(batches: Iterable[pa.RecordBatch]) -> Iterator[Piece]:
+        settle_worker()
         for batch in filter(len, batches):
             for array_no, values, merge in measure(batch):
                 flat = values.ravel()

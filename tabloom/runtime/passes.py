@@ -20,7 +20,11 @@ class Request(Protocol):
         """How many numbers the answer has."""
 
 
-def run_together(fits: Iterable[Generator[Request, Any, Result]], measure: Callable[[list], Iterable]) -> list[Result]:
+def run_together(
+    fits: Iterable[Generator[Request, Any, Result]],
+    measure: Callable[[list], Iterable],
+    cells_per_pass: int | None = None,
+) -> list[Result]:
     """The results of generators that yield requests and are sent the answers.
 
     ``measure`` answers a list of requests in one pass, so the number of passes is that of the longest fit rather
@@ -41,7 +45,7 @@ def run_together(fits: Iterable[Generator[Request, Any, Result]], measure: Calla
         for number in chain(list(waiting), (number for number, fit in unstarted if advance(number, fit, None))):
             served.append(number)
             cells += waiting[number][1].cells
-            if cells >= CELLS_PER_PASS:
+            if cells >= (cells_per_pass or CELLS_PER_PASS):
                 break
         if not served:
             return [results[number] for number in sorted(results)]

@@ -24,6 +24,9 @@ SESSION_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Iterative fits run many short jobs, which need no full plan description and return a few megabytes per task.
+    "spark.sql.ui.explainMode": "simple",
+    "spark.task.maxDirectResultSize": "16m",
     # Recording a Python call site for every column expression dominates the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import gc
 import io
 import pickle
 import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cache
 from pathlib import Path
 from typing import Any
 
@@ -38,6 +40,16 @@ def ship_package(spark: SparkSession) -> None:
         _shipped_to.add(context.applicationId)
 
 
+@cache
+def settle_worker() -> None:
+    """Exempt the modules that this worker has loaded from garbage collection, once.
+
+    Spark collects after every task, and walking those modules takes longer than a short task does.
+    """
+    gc.collect()
+    gc.freeze()
+
+
 def to_vector(values: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """An Arrow column of scalars as a NumPy vector."""
     return values.to_numpy(zero_copy_only=False)

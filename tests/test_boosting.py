@@ -6,6 +6,7 @@ import pytest
 
 from tabloom.models.examples import LabelledTable
 from tabloom.models.trees import boosting_training
+from tabloom.models.trees.binning import Coding
 from tabloom.models.trees.boosting import GradientBoosting, LeafwiseBoosting, SecondOrderBoosting
 from tabloom.plans import digit_models, personality_models
 from tabloom.runtime.aggregation import merge_partials
@@ -93,6 +94,22 @@ def test_many_shards_and_lost_caches_change_no_score(spark, noisy, monkeypatch):
             np.testing.assert_allclose(learning_curves([booster], folded), expected, atol=1e-11)
 
 
+def test_crews_and_teams_change_no_tree_and_keep_the_order_of_fits(spark, noisy, monkeypatch):
+    boosters = [LeafwiseBoosting(1 + n % 2, learning_rate=0.1 * n, num_leaves=3, row_share=0.8) for n in (1, 2, 3)]
+
+    def leaf_values(n_crews: int, n_teams: int) -> list:
+        division = boosting_training._Division(2, n_crews, n_teams)
+        monkeypatch.setattr(boosting_training._Division, "of", lambda *_: division)
+        goals = [(booster.start(examples), booster.n_estimators) for booster in boosters]
+        fits = boosting_training.advance_fits(examples, Coding.by_quantile(examples), goals)
+        return [[trees.value.tolist() for trees in fit.stages] for fit in fits]
+
+    with examples_of(spark, noisy) as examples:
+        divided = leaf_values(n_crews=2, n_teams=4)
+        assert divided == leaf_values(n_crews=1, n_teams=1)
+    assert list(map(len, divided)) == [2, 1, 2]
+
+
 def test_learning_curves_equal_the_scores_of_separate_fits(spark, noisy):
     booster, by_fold = LeafwiseBoosting(2, num_leaves=4), []
     with examples_of(spark, noisy) as examples:
