@@ -9,7 +9,9 @@ may lack, so the search misses nothing. Candidates are then verified on the shin
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,7 +68,7 @@ def _matches(keyed: KeyedDocuments, benchmark: DataFrame, min_containment: float
         items = tables.save(_partitioned_items(benchmark, Fraction(str(min_containment)), shingle_words))
         widths = sorted(width for (width,) in items.select("width").distinct().collect()) or [shingle_words]
         candidates = tables.save(_candidates(keyed.distinct, items, widths, tables))
-        return materialize(_verified(keyed.distinct, items, candidates), "contamination")
+        return materialize(_verified(keyed.distinct, items, candidates, widths, tables), "contamination")
 
 
 def _partitioned_items(benchmark: DataFrame, share: Fraction, shingle_words: int) -> DataFrame:
@@ -96,10 +98,7 @@ def _candidates(documents: DataFrame, items: DataFrame, widths: list[int], table
     index = items.select(
         "item", (F.size("signature") - F.col("may_lack")).alias("needed"), F.explode("signature").alias("hash")
     )
-    # Exploding positions, unlike a lambda over them, keeps the hashing inside generated code.
-    places = documents.select(*KEY, _words().alias("words")).select(*KEY, "words", F.posexplode_outer("words"))
-    by_width = [F.xxhash64(*[F.get("words", F.col("pos") + shift) for shift in range(width)]) for width in widths]
-    hashed = places.select(*KEY, (F.explode(F.array(*by_width)) if len(widths) > 1 else by_width[0]).alias("hash"))
+    hashed = _windows(documents, widths, F.xxhash64, "hash")
     if index.agg(total_bytes(index)).first()[0] <= broadcast_bytes(items.sparkSession):
         hits = hashed.join(F.broadcast(index), "hash")
     else:
@@ -109,26 +108,43 @@ def _candidates(documents: DataFrame, items: DataFrame, widths: list[int], table
 
 
 def _screened(hashed: DataFrame, index: DataFrame, tables: Workspace) -> DataFrame:
-    """Drop most shingles that are in no signature, by a bitmap of fixed size."""
+    """Drop most rows whose ``hash`` is not in the index, by a bitmap of fixed size."""
     word, bit = F.pmod(F.shiftright("hash", 6), F.lit(SCREEN_WORDS)), F.expr("shiftleft(1L, int(hash & 63))")
     bitmap = tables.save(index.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
     return hashed.join(F.broadcast(bitmap), (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0), "left_semi")
 
 
-def _verified(documents: DataFrame, items: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The candidates whose exact containment is high enough. Only their texts are split into shingles."""
+def _verified(
+    documents: DataFrame, items: DataFrame, candidates: DataFrame, widths: list[int], tables: Workspace
+) -> DataFrame:
+    """The candidates whose exact containment is high enough.
+
+    A candidate's text is split once, however many items it quotes, and hardly any of its shingles are shuffled but
+    those that some item has. So a page with a whole benchmark on it costs no more than its length.
+    """
     texts = documents.join(broadcast_if_small(candidates.select(*KEY)), KEY, "left_semi")
-    pairs = candidates.join(items.drop("signature"), "item").join(texts, KEY)
-    # As a plain column, the words would be inlined into the lambda below and split again for every shingle.
-    pairs = pairs.withColumn("words", F.explode(F.array(_words())))
-    shared = F.size(F.array_intersect(_shingles(F.col("words"), F.col("width")), "shingles"))
-    counted = pairs.select(
-        *KEY, "item_id", "may_lack", F.size("shingles").alias("item_shingles"), shared.alias("shared_shingles")
-    )
-    contained = counted.where("item_shingles - shared_shingles <= may_lack").drop("may_lack")
+    shingles = _windows(texts, widths, partial(F.concat_ws, " "), "shingle").withColumn("hash", F.xxhash64("shingle"))
+    suspects = items.join(candidates.select("item").distinct(), "item", "left_semi")
+    sought = suspects.select(F.explode("shingles").alias("shingle")).select(F.xxhash64("shingle").alias("hash"))
+    present = _screened(shingles, sought, tables).drop("hash")
+
+    pair = [*KEY, "item", "item_id", "may_lack", "item_shingles"]
+    pairs = candidates.join(items.withColumn("item_shingles", F.size("shingles")), "item")
+    wanted = pairs.select(*pair, F.explode("shingles").alias("shingle"))
+    shared = wanted.join(present.hint("merge"), [*KEY, "shingle"], "left_semi")
+    counted = shared.groupBy(*pair).agg(F.count("*").cast("int").alias("shared_shingles"))
+    contained = counted.where("item_shingles - shared_shingles <= may_lack").drop("item", "may_lack")
     return contained.withColumn("containment", F.col("shared_shingles") / F.col("item_shingles"))
 
 
+def _windows(documents: DataFrame, widths: list[int], combine: Callable[..., Column], name: str) -> DataFrame:
+    """The key and ``combine`` of the words of every window of each width. Words past the end are null."""
+    # Exploding positions, unlike a lambda over them, keeps the work inside generated code.
+    places = documents.select(*KEY, _words().alias("words")).select(*KEY, "words", F.posexplode_outer("words"))
+    by_width = [combine(*[F.get("words", F.col("pos") + shift) for shift in range(width)]) for width in widths]
+    return places.select(*KEY, (F.explode(F.array(*by_width)) if len(widths) > 1 else by_width[0]).alias(name))
+
+
 def _words() -> Column:
     return F.regexp_extract_all(F.lower(F.col("text").cast("string")), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 

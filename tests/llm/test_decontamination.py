@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 
 from tabloom.llm import jobs
-from tabloom.llm.decontamination import remove_contaminated
+from tabloom.llm.decontamination import find_contamination, remove_contaminated
 from tabloom.runtime.frames import local_frame
 from tabloom.runtime.session import BROADCAST_BYTES_SETTING, overridden
 from tests.llm.corpora import bag, documents, edited, prose, with_odd_rows, write_documents, write_table
@@ -50,3 +50,14 @@ def test_only_the_contaminated_row_of_a_repeated_id_goes(spark, tmp_path):
     kept = remove_contaminated(table, local_frame(spark, [(0, "a b c d e f")], "item_id int, text string"))
     assert kept.dtypes == table.dtypes
     assert bag(kept, "doc_id", "text") == Counter([(1, "clean"), (2, None)])
+
+
+def test_a_page_that_quotes_a_whole_benchmark_is_matched_with_every_item(spark):
+    # Made-up items with a stock opening. The page lacks the last 4 of 16 shingles of even items, and 5 of odd ones.
+    items = [["which", "of", "these", "is", "true", *(f"w{n}x{place}" for place in range(15))] for n in range(4000)]
+    page = " ".join(word for n, words in enumerate(items) for word in words[: -4 - n % 2])
+    benchmark = spark.createDataFrame(list(enumerate(map(" ".join, items))), "item_id bigint, text string")
+    pages = spark.createDataFrame([(7, page), (8, "which of these is true")], "doc_id bigint, text string")
+    found = find_contamination(pages, benchmark)
+    assert found.columns == ["doc_id", "item_id", "item_shingles", "shared_shingles", "containment"]
+    assert sorted(map(tuple, found.collect())) == [(7, n, 16, 12, 0.75) for n in range(0, 4000, 2)]
