@@ -16,6 +16,14 @@ from tabloom.operators.joins import broadcast_if_small
 from tabloom.runtime.workspace import materialize, workspace
 
 CONTENT = ("text", "lang")
+ENTROPIES = ("entropy", "unigram_entropy")
+# A normal distribution's standard deviation, in median absolute deviations.
+DEVIATION_SCALE = 1.4826
+# The least spreads of a document and of a single token, in nats: a language of copies alone would have none.
+MIN_SPREAD = 0.1
+MIN_TOKEN_SPREAD = 2.0
+# Few documents say little about their language. With this many novel ones, its bands are twice as wide.
+FEW_DOCUMENTS = 3
 
 
 @dataclass(frozen=True)
@@ -26,10 +34,11 @@ class QualityRules:
     its words in 8-word windows that it has twice or more.
 
     The others are scored by ``model``, or else by a model counted on all rows. Each language has its own band of
-    log perplexity: from ``below`` under its median to ``above`` over it, as shares of the median, and wider by
-    ``noise`` nats over the root of a document's length. Copies are predictable for no fault of theirs, so they hardly
-    count for the median. And the model's lower order, which copying cannot change, has a band of the same kind:
-    a document is rejected if it lies above either band or under both.
+    log perplexity, and another for the model's lower order: from ``spreads_below`` robust standard deviations under
+    its median to ``spreads_above`` over it. The spread is measured on all its documents that pass the base rules, and
+    grows for short ones as one over the root of their length. A document is rejected if it lies above either band
+    or under that of the lower order, as word lists do. Copies are predictable for no fault of theirs, so they hardly
+    count for medians and spreads, and only the lower order, which copying cannot change, rejects a text as too plain.
 
     A null language is a language of its own. A document that the model cannot score, for want of words or of its
     language, has null perplexities and is judged by the base rules alone.
@@ -37,13 +46,12 @@ class QualityRules:
 
     min_words: int = 20
     max_repeat_percent: int = 30
-    below: float = 0.25
-    above: float = 0.15
-    noise: float = 8.0
+    spreads_below: float = 3.0
+    spreads_above: float = 3.0
     model: KneserNeyModel | None = None
 
     def judge(self, documents: DataFrame) -> DataFrame:
-        """For each row ``doc_id``, its counts, ``base_failed``, ``kept``, and its ``perplexity`` with the band's ends.
+        """For each row ``doc_id``, its counts, ``base_failed``, ``kept``, and both perplexities with their bands' ends.
 
         The counts are ``n_words``, ``word_chars`` (code points in words), ``n_symbols`` (any of ``#*$%&|<>``),
         ``n_dup_lines`` (lines with a word that equal an earlier line) and ``n_repeat_words``.
@@ -63,15 +71,12 @@ class QualityRules:
             model = self.model or KneserNeyModel.fit(keyed.distinct, tables)
             scored = _statistics(keyed.distinct).join(model.score(keyed.distinct, tables), KEY)
             scored = tables.save(scored.withColumn("base_failed", base_failed))
-            medians = scored.where("NOT base_failed").groupBy("language")
-            medians = medians.agg(
-                _median("entropy").alias("median"), _median("unigram_entropy").alias("unigram_median")
-            )
+            norms = _language_norms(scored.where("NOT base_failed"), tables)
 
-            (lowest, highest), (unigram_lowest, unigram_highest) = map(self._band, ("median", "unigram_median"))
+            (lowest, highest), (unigram_lowest, unigram_highest) = map(self._band, ENTROPIES)
             too_odd = (F.col("entropy") > highest) | (F.col("unigram_entropy") > unigram_highest)
-            too_plain = (F.col("entropy") < lowest) & (F.col("unigram_entropy") < unigram_lowest)
-            verdicts = scored.join(broadcast_if_small(tables.save(medians)), "language", "left").select(
+            too_plain = F.col("unigram_entropy") < unigram_lowest
+            verdicts = scored.join(broadcast_if_small(norms), "language", "left").select(
                 *KEY,
                 *STATISTICS,
                 "base_failed",
@@ -80,12 +85,17 @@ class QualityRules:
                 F.exp("unigram_entropy").alias("unigram_perplexity"),
                 F.exp(lowest).alias("min_perplexity"),
                 F.exp(highest).alias("max_perplexity"),
+                F.exp(unigram_lowest).alias("min_unigram_perplexity"),
+                F.exp(unigram_highest).alias("max_unigram_perplexity"),
             )
             return materialize(verdicts, "quality-verdicts")
 
-    def _band(self, median: str) -> tuple[Column, Column]:
-        slack = F.try_divide(F.lit(self.noise), F.sqrt("n_tokens"))
-        return F.col(median) * (1 - self.below) - slack, F.col(median) * (1 + self.above) + slack
+    def _band(self, entropy: str) -> tuple[Column, Column]:
+        usual = F.greatest(f"{entropy}_spread", F.lit(MIN_SPREAD))
+        by_length = F.try_divide(F.greatest(f"{entropy}_token_spread", F.lit(MIN_TOKEN_SPREAD)), F.sqrt("n_tokens"))
+        spread = F.greatest(usual, by_length) * (1 + FEW_DOCUMENTS / F.greatest("n_novel", F.lit(1.0)))
+        median = F.col(f"{entropy}_median")
+        return median - self.spreads_below * spread, median + self.spreads_above * spread
 
 
 def _statistics(keyed: DataFrame) -> DataFrame:
@@ -96,10 +106,29 @@ def _statistics(keyed: DataFrame) -> DataFrame:
     return map_texts(keyed, measure, ", ".join([KEY_SCHEMA, *(f"{name} bigint" for name in STATISTICS)]))
 
 
-def _median(entropy: str) -> Column:
-    """The median over all documents, each weighed by the share of its bigrams that the model has not learnt.
+def _language_norms(scored: DataFrame, tables: Workspace) -> DataFrame:
+    """Per language ``n_novel`` and, for each entropy, its median, its spread, and that spread scaled to one token."""
+    medians = scored.groupBy("language").agg(
+        F.sum(_novelty()).alias("novelty"), *[_median(F.col(name)).alias(f"{name}_median") for name in ENTROPIES]
+    )
+    spreads = []
+    for name in ENTROPIES:
+        deviation = DEVIATION_SCALE * F.abs(F.col(name) - F.col(f"{name}_median"))
+        spreads.append(_median(deviation).alias(f"{name}_spread"))
+        spreads.append(_median(deviation * F.sqrt("n_tokens"), digits=1).alias(f"{name}_token_spread"))
+    centred = scored.join(broadcast_if_small(tables.save(medians)), "language")
+    norms = centred.groupBy(*medians.columns).agg(*spreads)
+    return tables.save(norms.withColumn("n_novel", F.col("novelty") / 1000))
+
+
+def _novelty() -> Column:
+    """The thousandths of a document's bigrams that the model has not learnt, and at least 1."""
+    return F.floor(1000 * F.coalesce(1 - F.try_divide("known_bigrams", "n_tokens"), F.lit(0.0))) + 1
+
+
+def _median(value: Column, digits: int = 2) -> Column:
+    """The median over all documents, each weighed by its novelty.
 
-    Rounding leaves a few thousand distinct values, which bounds the state of the exact percentile.
+    Rounding leaves some thousands of distinct values, which bounds the state of the exact percentile.
     """
-    novelty = F.coalesce(1 - F.try_divide("known_bigrams", "n_tokens"), F.lit(0.0))
-    return F.percentile(F.round(entropy, 2), 0.5, F.floor(1000 * novelty) + 1)
+    return F.percentile(F.round(value, digits), 0.5, _novelty())

@@ -100,9 +100,24 @@ def test_junk_is_rejected_and_clean_texts_stay_even_if_most_are_copies(spark, tm
     assert by_id[450].perplexity > by_id[450].max_perplexity and by_id[451].perplexity < by_id[451].min_perplexity
 
 
+def test_word_lists_go_while_clean_texts_copies_and_rare_languages_stay(spark, tmp_path):
+    chance = random.Random(11)
+    clean = [prose(chance, chance.randrange(100, 400), 3000) for _ in range(150)]
+    # Junk made up for the test: ordinary words with a bar between each two.
+    lists = [" | ".join(prose(chance, 150, 3000).split()) for _ in range(8)]
+    rows = list(enumerate([*lists, *clean, *[clean[0]] * 200]))
+    rows += [(1000 + n, prose(chance, 40 + 90 * n, 3000), lang) for n, lang in enumerate(["xx", "yy", "yy"])]
+    judged = {row.doc_id: row for row in jobs.quality_rules(spark, write_documents(tmp_path, rows)).collect()}
+
+    assert not any(row.base_failed for row in judged.values())
+    assert {key for key, row in judged.items() if not row.kept} == set(range(8))
+    assert all(judged[key].unigram_perplexity < judged[key].min_unigram_perplexity for key in range(8))
+    assert judged[8].perplexity < judged[8].min_perplexity
+
+
 def test_verdicts_agree_with_labels_that_the_model_never_saw(spark):
     folder = data_dir("sf0.01")
     judged = jobs.quality_rules(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
     kept = dict(judged.where("NOT base_failed").groupBy("quality").agg(F.expr("avg(int(kept))")).collect())
-    # About half of this junk is lists of ordinary words, whose perplexity is ordinary too.
-    assert kept[1] >= 0.99 and kept[0] <= 2 / 3
+    # About half of this junk is lists of ordinary words.
+    assert kept[1] >= 0.99 and kept[0] <= 0.2
