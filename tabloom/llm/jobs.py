@@ -17,7 +17,7 @@ from tabloom.llm.license_templates import BASE_PHRASES, NOTICES
 from tabloom.llm.licenses import scan_licenses
 from tabloom.llm.packing import cut_into_pieces, pack_pieces
 from tabloom.llm.quality.rules import QualityRules
-from tabloom.llm.sharding import assign_shards, measure_documents
+from tabloom.llm.sharding import assign_shards, measure_documents, text_tokens
 from tabloom.llm.shuffle.documents import text_bytes
 from tabloom.llm.substring_dedup import cut_repeats
 from tabloom.llm.token_counts import count_tokens
@@ -122,8 +122,8 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place in 16 shards of nearly equal bytes, with equal texts in the same shard."""
-    measured = measure_documents(read_corpus_table(spark, data_dir, "documents"))
+    """Each document's place in 16 shards of nearly equal bytes, tokens and rows, with equal texts in the same shard."""
+    measured = measure_documents(read_corpus_table(spark, data_dir, "documents"), tokens=text_tokens(spark))
     slim = measured.select("doc_id", "group", "size", "n_tokens", F.crc32(text_bytes()).alias("text_crc32"))
     return assign_shards(slim, SHARD_COUNT).select(
         "doc_id",

@@ -9,17 +9,23 @@ lanes of bounded size, which fill their own parts of what capacity is left, side
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.functions.columns import column, constant, require_columns
 from tabloom.llm.shuffle.documents import text_bytes
+from tabloom.llm.shuffle.memory import prefer_small_batches, releasing_memory
+from tabloom.llm.text.chunks import read_tokenizer
+from tabloom.llm.text.encoder import ChunkEncoder
+from tabloom.llm.text.words import text_slices
 from tabloom.operators.joins import broadcast_if_small
 from tabloom.operators.ordering import with_row_number
 from tabloom.runtime.frames import spread
+from tabloom.runtime.tasks import ship_package
 from tabloom.runtime.tiling import apply_to_tiles
 from tabloom.runtime.workspace import workspace
 
@@ -33,11 +39,25 @@ LANE_GROUPS = 25_000
 PLACEMENT_SCHEMA = "group binary, rows bigint, shard int"
 
 
+def text_tokens(spark: SparkSession, tokenizer_path: str | None = None) -> Column:
+    """The number of tokens in ``text`` under a byte-level BPE tokenizer file. Null and empty texts have none."""
+    definition = spark.sparkContext.broadcast(read_tokenizer(tokenizer_path))
+    ship_package(spark)
+    prefer_small_batches(spark)
+
+    @F.arrow_udf("bigint")
+    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return releasing_memory(_token_counts(batches, definition.value))
+
+    return count(text_bytes())
+
+
 def measure_documents(documents: DataFrame, group: Column | None = None, tokens: Column | None = None) -> DataFrame:
     """Add, or replace, the columns that :func:`assign_shards` reads: ``group``, ``size`` and ``n_tokens``.
 
     ``size`` is the UTF-8 length of the text (null: none) plus 1 for a separator. By default equal texts form a
-    group, with null equal to empty, and tokens are the whitespace-separated words. Null tokens count as 0.
+    group, with null equal to empty, and tokens are the whitespace-separated words; pass :func:`text_tokens` for
+    those of a tokenizer. Null tokens count as 0.
     """
     require_columns(documents, ["doc_id", "text"])
     identity = text_bytes() if group is None else F.to_json(F.struct(group))
@@ -100,6 +120,15 @@ def place_vectors(demands: np.ndarray, room: np.ndarray) -> np.ndarray:
     return bins
 
 
+def _token_counts(batches: Iterator[pa.Array], definition: str) -> Iterator[pa.Array]:
+    encoder = None
+    for texts in filter(len, batches):
+        encoder = encoder or ChunkEncoder(definition, end_id=0)
+        slices = text_slices([pa.record_batch({"text": texts})])
+        with_end_ids = np.concatenate([encoder.encode(part["text"].to_pylist())[1] for part in slices])
+        yield pa.array(with_end_ids - 1, pa.int64())
+
+
 def _place_groups(groups: DataFrame, n_shards: int, lane_groups: int) -> DataFrame:
     n_groups, *totals = groups.agg(F.count("*"), *map(F.sum, DIMENSIONS)).first()
     n_lanes = max(math.ceil(n_groups / lane_groups), 1)

@@ -8,9 +8,11 @@ from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tabloom.llm import jobs
 from tabloom.llm.sharding import assign_shards, measure_documents, place_vectors, write_shards
+from tabloom.llm.text.chunks import read_tokenizer
 from tests.llm.corpora import bag, documents, with_odd_rows, write_documents
 
 
@@ -39,6 +41,22 @@ def test_the_job_places_every_row_and_keeps_equal_texts_together(spark, tmp_path
     assert sizes.index.tolist() == list(range(16)) and sizes.max() < 1.01 * sizes.min()
 
 
+def test_the_job_counts_the_tokenizers_tokens(spark, tmp_path):
+    rows, tokenizer = with_odd_rows(mixed_texts(50)), Tokenizer.from_str(read_tokenizer())
+    sharded = jobs.balanced_shards(spark, write_documents(tmp_path, rows))
+    expected = Counter((key, len(tokenizer.encode(text or "", add_special_tokens=False))) for key, text in rows)
+    assert bag(sharded, "doc_id", "n_tokens") == expected
+
+
+def test_the_job_balances_tokens_where_bytes_and_words_say_nothing(spark, tmp_path):
+    chance, tokenizer = random.Random(15), Tokenizer.from_str(read_tokenizer())
+    texts = [f"{n}{chance.choice(['the', '語']) * 200}" for n in range(1600)]
+    loads = Counter()
+    for row in jobs.balanced_shards(spark, write_documents(tmp_path, list(enumerate(texts)))).collect():
+        loads[row.shard] += len(tokenizer.encode(texts[row.doc_id], add_special_tokens=False))
+    assert max(loads.values()) < 1.03 * min(loads.values())
+
+
 def test_lanes_balance_all_dimensions_whatever_the_partitioning(spark, tmp_path, many_partitions):
     measured = measure_documents(documents(spark, tmp_path, list(enumerate(mixed_texts(4000)))))
     sharded = assign_shards(measured, 5, lane_groups=500)
