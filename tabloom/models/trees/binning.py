@@ -16,11 +16,9 @@ from pyspark.sql.pandas.types import to_arrow_type
 from tabloom.models.examples import Examples
 from tabloom.runtime.tasks import ship_package, to_matrix, to_vector, with_batch_columns
 
-# As in MLlib, whatever the number of rows or features.
-DEFAULT_BINS = 32
 MAX_BINS = 256
-# Where a feature has more values than bins, a bin takes about this many rows at least.
-MIN_BIN_ROWS = 16
+# All that a byte can tell apart, whatever the number of rows or features.
+DEFAULT_BINS = MAX_BINS
 # Values are counted by the sign, the exponent and this many further bits of their distance from a typical value.
 SKETCH_BITS = 10
 
@@ -137,7 +135,7 @@ def _bin_ends(sizes: np.ndarray, max_bins: int) -> np.ndarray:
         return np.arange(len(sizes) - 1)
     # The bin size if the k largest buckets stand alone is smallest for the right k.
     others = sizes.sum() - np.append(0, np.cumsum(np.sort(sizes)[::-1][: max_bins - 1]))
-    bin_rows = max((others / (max_bins - np.arange(max_bins))).min(), MIN_BIN_ROWS)
+    bin_rows = (others / (max_bins - np.arange(max_bins))).min()
     filled = np.cumsum(np.minimum(sizes, bin_rows))[:-1] // bin_rows
     ends = np.flatnonzero(np.diff(filled, prepend=0))
     # As far as bins are left, dominant values are parted from their lower neighbours too, the largest first.

@@ -114,6 +114,14 @@ def test_the_number_of_bins_does_not_depend_on_the_width(spark):
         assert set(Coding.by_quantile(examples).cut_counts) == {DEFAULT_BINS - 1}
 
 
+@pytest.mark.parametrize("boundary", [4, 500, 1020])
+def test_a_class_boundary_is_found_to_one_part_in_256(spark, boundary):
+    table = spark.range(1024).selectExpr("id", f"int(id >= {boundary}) AS y", "id AS x")
+    with LabelledTable(table, "y", "id").examples() as examples:
+        nodes = DecisionTree(max_depth=1).fit(examples).nodes()
+        assert [row.threshold for row in nodes.where("threshold IS NOT NULL").collect()] == [boundary - 0.5]
+
+
 def test_shared_folds_equal_separate_fits(spark, clustered):
     candidates = [ExtraTrees(3, max_depth=1), ExtraTrees(2, max_depth=4), ExtraTrees(2, "entropy", max_depth=2)]
     with examples_of(spark, clustered) as examples:
