@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -112,6 +113,19 @@ def test_a_search_of_three_batches_scores_each_trial_as_it_would_alone(spark):
     assert study.trials[-1].score == pytest.approx(alone)
 
 
+def test_the_leafwise_search_learns_from_its_scores_after_every_eight_trials(spark, monkeypatch):
+    model_type, sizes = "light_gradient_boosting_machine", []
+
+    def score(batch):
+        sizes.append(len(batch))
+        return [candidate.learning_rate for candidate in batch]
+
+    monkeypatch.setitem(tuning.TUNABLE, model_type, replace(tuning.TUNABLE[model_type], scoring=lambda _: score))
+    table = LabelledTable(spark.range(100).selectExpr("id", "id % 2 AS y", "id AS x"), "y", "id")
+    tuning.search_parameters(model_type, table, n_trials=50)
+    assert sizes == [8, 8, 8, 8, 8, 8, 2]
+
+
 def test_the_learning_curve_marks_its_best_stage(spark):
     curve = digit_studies.early_stopping_cv(spark, data_dir("sf0.01")).toPandas()
     assert curve.round_no.tolist() == list(range(1, len(curve) + 1))
