@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame
 from tabloom.models.base import SCORE_COLUMNS, Classifier, Model, fold_jobs, score_held_out, softmax, with_prediction
 from tabloom.models.examples import NO_FOLD, Examples
 from tabloom.models.trees.binning import DEFAULT_BINS, Coding
-from tabloom.models.trees.boosting_growth import GRADIENT_STEP, HESSIAN, ROWS, BoostingRule
+from tabloom.models.trees.boosting_growth import BoostingRule
+from tabloom.models.trees.boosting_histograms import GRADIENT_STEP, HESSIAN, ROWS
+from tabloom.models.trees.boosting_splits import SplitLimits
 from tabloom.models.trees.boosting_training import BoostedFit, advance_fits
 from tabloom.models.trees.explanations import importance_table
 from tabloom.operators.metrics import PROBABILITY_MARGIN
@@ -61,7 +63,7 @@ class Boosting(Classifier):
         if self.max_depth == -1:
             object.__setattr__(self, "max_depth", None)
         rule = self._rule(n_classes=2)
-        if min(self.n_estimators, rule.min_leaf, rule.max_depth, rule.max_leaves - 1) < 1 or rule.l2 < 0:
+        if min(self.n_estimators, self.min_samples_leaf, rule.max_depth, rule.max_leaves - 1) < 1 or rule.limits.l2 < 0:
             raise ValueError("Stages, leaf size and depth must be positive, leaves at least 2 and l2 not negative")
         if not (self.learning_rate > 0 and 0 < self.row_share <= 1 and 0 < self.feature_share <= 1):
             raise ValueError("The learning rate must be positive, and shares must lie in (0, 1]")
@@ -92,7 +94,6 @@ class Boosting(Classifier):
     def _rule(self, n_classes: int) -> BoostingRule:
         return BoostingRule(
             max_depth=math.inf if self.max_depth is None else self.max_depth,
-            min_leaf=self.min_samples_leaf,
             row_share=self.row_share,
             feature_share=self.feature_share,
             seed=self.seed,
@@ -111,7 +112,8 @@ class GradientBoosting(Boosting):
     max_depth: int | None = 3
 
     def _tree_settings(self, n_classes: int) -> dict:
-        return {"rate": self.learning_rate * (n_classes - 1) / n_classes, "curvature": ROWS}
+        limits = SplitLimits(ROWS, self.min_samples_leaf)
+        return {"rate": self.learning_rate * (n_classes - 1) / n_classes, "limits": limits, "max_leaves": math.inf}
 
 
 @dataclass(frozen=True)
@@ -124,8 +126,8 @@ class SecondOrderBoosting(Boosting):
     min_child_hessian: float = 1.0
 
     def _tree_settings(self, n_classes: int) -> dict:
-        limits = {"l2": self.l2, "min_hessian": max(self.min_child_hessian, GRADIENT_STEP)}
-        return {"rate": self.learning_rate, "curvature": HESSIAN, **limits}
+        limits = SplitLimits(HESSIAN, self.min_samples_leaf, max(self.min_child_hessian, GRADIENT_STEP), self.l2)
+        return {"rate": self.learning_rate, "limits": limits, "max_leaves": math.inf}
 
 
 @dataclass(frozen=True)
@@ -141,5 +143,5 @@ class LeafwiseBoosting(Boosting):
     min_child_hessian: float = 1e-3
 
     def _tree_settings(self, n_classes: int) -> dict:
-        limits = {"max_leaves": self.num_leaves, "min_hessian": max(self.min_child_hessian, GRADIENT_STEP)}
-        return {"rate": self.learning_rate, "curvature": HESSIAN, **limits}
+        limits = SplitLimits(HESSIAN, self.min_samples_leaf, max(self.min_child_hessian, GRADIENT_STEP))
+        return {"rate": self.learning_rate, "limits": limits, "max_leaves": self.num_leaves}

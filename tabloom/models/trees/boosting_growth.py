@@ -1,210 +1,163 @@
-"""Growth of one boosting stage, a tree per class, from histograms of gradients, Hessians and rows.
+"""The trees of one boosting stage, for all classes of all fits, as one table of nodes.
 
-A histogram has one column per cut, holding the sums over the rows beyond that cut, and a last column with
-the node's totals. Histograms add up across partitions, and a node's minus one child's is the other child's,
-so only the smaller child is ever measured. A cut that leaves too little on one side of a node does so in all
-nodes below it, so it is not measured there.
+The table learns of a node only its sums and its best cut, which the executors have found. From those it decides
+which nodes to divide, for all trees at once.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Generator, Iterator, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import lru_cache
 from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 
-from tabloom.models.trees.binning import Coding
-from tabloom.models.trees.nodes import Trees
-
-GRADIENT, HESSIAN, ROWS = range(3)
-# Gradients and Hessians are summed as whole multiples of this, so the order of the rows cannot change a tree.
-GRADIENT_STEP = 2.0**-24
-MIN_GAIN = 1e-9
-
-# A node is named by a (feature, code, lies beyond it) triple for each step from the root.
-Path = tuple
+from tabloom.models.trees.boosting_histograms import GRADIENT, GRADIENT_STEP, HESSIAN, ROWS
+from tabloom.models.trees.boosting_splits import SPLIT, SplitLimits
+from tabloom.models.trees.nodes import Trees, scramble, uniform
 
 
 @dataclass(frozen=True)
 class BoostingRule:
-    """All that determines the stages of one fit, besides the data.
-
-    Splits maximise the gain in G^2 / (D + l2), where D is the ``curvature`` line of the histogram:
-    HESSIAN for second-order boosting and ROWS for least-squares trees. A leaf adds -rate * G / (H + l2).
-    """
+    """All that determines the stages of one fit, besides the data. A leaf adds -rate * G / (H + l2)."""
 
     rate: float
-    curvature: int
+    limits: SplitLimits
     max_depth: float
-    min_leaf: int
+    max_leaves: float
     row_share: float
     feature_share: float
     seed: int
-    max_leaves: float = np.inf
-    min_hessian: float = 0.0
-    l2: float = 0.0
-
-
-class CutLayout:
-    """The numbering of all cuts: every feature's first, then every second one, and so on.
-
-    Features with more cuts come first, so each tier lines up with the start of the tier below it.
-    """
-
-    def __init__(self, coding: Coding):
-        cut_counts = coding.cut_counts
-        by_count = np.argsort(-cut_counts, kind="stable")
-        self.width = len(cut_counts)
-        self.code, ranks = np.nonzero(np.arange(cut_counts.max())[:, None] < cut_counts[by_count])
-        self.feature = by_count[ranks]
-        self.rank = np.argsort(by_count)
-        self.tier_starts = np.searchsorted(self.code, np.arange(cut_counts.max() + 1))
-        first_cuts = np.cumsum(cut_counts) - cut_counts
-        self.rows_beyond = np.concatenate(coding.rows_beyond)[first_cuts[self.feature] + self.code]
 
-    def __len__(self) -> int:
-        return len(self.feature)
+    def most_leaves(self, n_rows: int) -> int:
+        """The number of leaves that no tree on so many rows exceeds."""
+        return int(max(1, min(self.max_leaves, 2 ** min(self.max_depth, 62), n_rows // self.limits.min_leaf)))
 
 
 class Stage(NamedTuple):
-    """The stage that a fit is growing, with all that decides which rows take part."""
+    """The stage that a fit is growing."""
 
     fit: int
     number: int
     held_out: int
-    row_share: float
-    seed: int
+    rule: BoostingRule
+
+    def drawn_rows(self, keys: np.ndarray, folds: np.ndarray) -> np.ndarray:
+        """Which rows the stage's trees learn from."""
+        lots = uniform(scramble(scramble(keys, self.rule.seed), self.number))
+        return (lots < self.rule.row_share) & (folds != self.held_out)
+
+    def drawn_features(self, n_classes: int, width: int) -> np.ndarray:
+        """For the tree of each class, which features it may test."""
+        return _drawn_features(self.rule.seed, self.number, self.rule.feature_share, n_classes, width)
+
 
+@lru_cache(maxsize=16)
+def _drawn_features(seed: int, stage_no: int, share: float, n_classes: int, width: int) -> np.ndarray:
+    lots = np.random.default_rng([seed, stage_no]).random((n_classes, width))
+    last = max(1, round(share * width)) - 1
+    return lots <= np.partition(lots, last)[:, [last]]
 
-class TreeRequest(NamedTuple):
-    """Nodes of one tree, each with a bitmap of the wanted columns. The answer is those columns side by side."""
-
-    stage: Stage
-    label: int
-    nodes: list[tuple[Path, bytes]]
-    cells: int
-
-
-@dataclass(eq=False)
-class _Node:
-    """A growing node. Once measured it has its best ``cut`` and ``gain``, which is 0 if it cannot split."""
-
-    path: Path
-    totals: np.ndarray | None = None
-    # The columns that are still of use, and the histogram over them.
-    columns: np.ndarray | None = None
-    histogram: np.ndarray | None = None
-    gain: float = 0.0
-    cut: int = -1
-    children: list[_Node] = field(default_factory=list)
-
-    def may_split(self, rule: BoostingRule) -> bool:
-        """Whether its size and depth leave room for two children."""
-        has_rows = self.totals[ROWS] >= 2 * rule.min_leaf and self.totals[HESSIAN] >= 2 * rule.min_hessian
-        return has_rows and len(self.path) < rule.max_depth
-
-    def find_split(self, rule: BoostingRule, columns: np.ndarray, histogram: np.ndarray) -> None:
-        """Choose the best of the cuts that leave both children large enough."""
-        self.totals = gradient, hessian, rows = histogram[:, -1].copy()
-        if not self.may_split(rule):
-            return
-        allowed = (histogram[ROWS] >= rule.min_leaf) & (histogram[ROWS] <= rows - rule.min_leaf)
-        allowed &= (histogram[HESSIAN] >= rule.min_hessian) & (histogram[HESSIAN] <= hessian - rule.min_hessian)
-        allowed[-1] = True
-        (kept,) = allowed.nonzero()
-        if len(kept) > 1:
-            histogram, total = histogram.take(kept, axis=1), self.totals[rule.curvature] + rule.l2
-            right, weight = histogram[GRADIENT, :-1], histogram[rule.curvature, :-1]
-            scores = right**2 / (weight + rule.l2) + (gradient - right) ** 2 / (total - weight)
-            best = scores.argmax()
-            gain = scores[best] - gradient**2 / total
-            if gain > MIN_GAIN:
-                self.columns, self.histogram = columns.take(kept), histogram
-                self.gain, self.cut = float(gain), int(self.columns[best])
-
-    def open(self, layout: CutLayout) -> None:
-        """Create the children on both sides of the best cut."""
-        right = self.histogram[:, self.columns.searchsorted(self.cut)].copy()
-        test = int(layout.feature[self.cut]), int(layout.code[self.cut])
-        sides = {False: self.totals - right, True: right}
-        self.children = [_Node((*self.path, (*test, beyond)), totals) for beyond, totals in sides.items()]
-
-
-def stage_growers(
-    fit: int, rule: BoostingRule, held_out: int, stage_no: int, layout: CutLayout, n_classes: int
-) -> Iterator[Generator[TreeRequest, np.ndarray, _Node]]:
-    """For each class, a generator that grows its tree and returns the root."""
-    stage = Stage(fit, stage_no, held_out, rule.row_share, rule.seed)
-    lots = np.random.default_rng([rule.seed, stage_no]).random((n_classes, layout.width))
-    drawn = max(1, round(rule.feature_share * layout.width))
-    for label, is_drawn in enumerate(lots <= np.partition(lots, drawn - 1)[:, [drawn - 1]]):
-        usable = is_drawn.take(layout.feature) & (layout.rows_beyond >= rule.min_leaf)
-        yield _grow_tree(rule, layout, stage, label, np.flatnonzero(np.append(usable, True)))
-
-
-def _grow_tree(
-    rule: BoostingRule, layout: CutLayout, stage: Stage, label: int, columns: np.ndarray
-) -> Generator[TreeRequest, np.ndarray, _Node]:
-    """Each request serves every leaf that could still be among the best-first splits.
-
-    The tree equals the one grown one leaf at a time, for about one request per level instead of one per leaf.
+
+class Level(NamedTuple):
+    """Nodes that have just been divided. Rows above the ``codes`` of the ``features`` go to the second child.
+
+    ``children``, their ``sizes`` in rows and ``may_split`` have two columns.
     """
 
-    def measured(nodes: list[tuple[Path, np.ndarray]]) -> Generator[TreeRequest, np.ndarray, list[np.ndarray]]:
-        ends = np.cumsum([len(wanted) for _, wanted in nodes]).tolist()
-        sums = yield TreeRequest(stage, label, [(path, _bitmap(wanted)) for path, wanted in nodes], 3 * ends[-1])
-        sums[:ROWS] *= GRADIENT_STEP
-        return [sums[:, start:end] for start, end in zip([0, *ends], ends)]
-
-    root = _Node(())
-    root.find_split(rule, columns, *(yield from measured([(root.path, columns)])))
-    while opened := [node for node in _best_first(root, rule.max_leaves) if not node.children]:
-        for node in opened:
-            node.open(layout)
-        if parents := [node for node in opened if any(child.may_split(rule) for child in node.children)]:
-            pairs = [sorted(node.children, key=lambda child: child.totals[ROWS]) for node in parents]
-            histograms = yield from measured([(pair[0].path, parent.columns) for parent, pair in zip(parents, pairs)])
-            for parent, (smaller, larger), histogram in zip(parents, pairs, histograms):
-                smaller.find_split(rule, parent.columns, histogram)
-                larger.find_split(rule, parent.columns, parent.histogram - histogram)
-        for node in opened:
-            node.columns = node.histogram = None
-    for leaf in (child for node in _best_first(root, np.inf) for child in node.children):
-        leaf.columns = leaf.histogram = None
-    return root
-
-
-def _bitmap(columns: np.ndarray) -> bytes:
-    flags = np.zeros(columns[-1] + 1, bool)
-    flags[columns] = True
-    return np.packbits(flags).tobytes()
-
-
-def _best_first(root: _Node, max_leaves: float) -> list[_Node]:
-    """The nodes that split when the leaf of greatest known gain always splits next."""
+    parents: np.ndarray
+    trees: np.ndarray
+    features: np.ndarray
+    codes: np.ndarray
+    children: np.ndarray
+    sizes: np.ndarray
+    may_split: np.ndarray
+
+
+class NodeTable:
+    """Roots come first, stage by stage and class by class, so a tree has the number of its root."""
+
+    def __init__(self, stages: Sequence[Stage], n_classes: int):
+        self._n_classes, self._n_trees = n_classes, len(stages) * n_classes
+        rules = [stage.rule for stage in stages]
+        settings = [(rule.rate, rule.max_depth, rule.max_leaves, *rule.limits[1:]) for rule in rules]
+        by_tree = np.repeat(settings, n_classes, axis=0).T
+        self._rate, self._max_depth, self._max_leaves, self._min_leaf, self._min_hessian, self._l2 = by_tree
+        self._splits = np.zeros(self._n_trees, SPLIT)
+        self._tree = np.arange(self._n_trees)
+        self._left = np.zeros(self._n_trees, np.intp)
+        self._levels: list[Level] = []
+
+    def divide(self, found: np.ndarray) -> Level:
+        """Enter the ``SPLIT`` rows of the newest nodes, and divide all that could be among the best-first splits.
+
+        The trees equal those grown one leaf at a time, for one pass per level instead of one per leaf.
+        """
+        self._splits[found["node"]] = found
+        found = found[self._splitting()[found["node"]]]
+        parents, trees = found["node"].astype(np.intp), self._tree[found["node"]]
+        children = len(self._tree) + np.arange(2 * len(parents)).reshape(-1, 2)
+        sums = np.stack([found["totals"] - found["beyond"], found["beyond"]], axis=1)
+        may_split = sums[..., ROWS] >= 2 * self._min_leaf[trees, None]
+        may_split &= sums[..., HESSIAN] * GRADIENT_STEP >= 2 * self._min_hessian[trees, None]
+        may_split &= len(self._levels) + 1 < self._max_depth[trees, None]
+
+        newborn = np.zeros(children.size, SPLIT)
+        newborn["totals"] = sums.reshape(-1, 3)
+        self._left[parents] = children[:, 0]
+        self._splits = np.concatenate([self._splits, newborn])
+        self._tree = np.concatenate([self._tree, trees.repeat(2)])
+        self._left = np.concatenate([self._left, np.zeros(children.size, np.intp)])
+        tests = found["feature"].copy(), found["code"].copy()
+        self._levels.append(Level(parents, trees, *tests, children, sums[..., ROWS].copy(), may_split))
+        return self._levels[-1]
+
+    def finish(self, width: int) -> tuple[np.ndarray, list[tuple[Trees, np.ndarray]]]:
+        """What each node adds to its rows' scores, and each stage's trees with their gains by feature.
+
+        A node that was divided and then overtaken by better splits is a leaf, and those below it add what it does.
+        """
+        splitting, is_kept = self._splitting(), np.ones(len(self._tree), bool)
+        totals = self._splits["totals"] * GRADIENT_STEP
+        curvature = totals[:, HESSIAN] + self._l2[self._tree]
+        steps = np.divide(totals[:, GRADIENT], curvature, out=np.zeros(len(totals)), where=curvature > 0)
+        values = -self._rate[self._tree] * steps
+        for level in self._levels:
+            undone = ~splitting[level.parents]
+            values[level.children[undone]] = values[level.parents[undone], None]
+            is_kept[level.children[undone]] = False
+
+        grown, owner = [], np.where(is_kept, self._tree // self._n_classes, -1)
+        for stage in range(self._n_trees // self._n_classes):
+            nodes = np.flatnonzero(owner == stage)
+            trees, is_inner = Trees.of_leaves(values[nodes]), splitting[nodes]
+            splits = self._splits[nodes[is_inner]]
+            trees.feature[is_inner], trees.threshold[is_inner] = splits["feature"], splits["code"]
+            trees.left[is_inner] = nodes.searchsorted(self._left[nodes[is_inner]])
+            grown.append((trees, np.bincount(splits["feature"], splits["gain"], width)))
+        return values, grown
+
+    def _splitting(self) -> np.ndarray:
+        """Which nodes split when, in each tree, the leaf of greatest known gain always splits next."""
+        splitting = self._splits["gain"] > 0
+        crowded = np.bincount(self._tree[splitting], minlength=self._n_trees) >= self._max_leaves
+        if crowded.any():
+            gains, left = self._splits["gain"].tolist(), self._left.tolist()
+            splitting &= ~crowded[self._tree]
+            for root in np.flatnonzero(crowded).tolist():
+                splitting[_best_first(root, gains, left, int(self._max_leaves[root]) - 1)] = True
+        return splitting
+
+
+def _best_first(root: int, gains: list[float], left: list[int], n_splits: int) -> list[int]:
     tie_breaker, chosen = count(), []
-    waiting = [(-root.gain, next(tie_breaker), root)]
-    while waiting and waiting[0][0] < 0 and len(chosen) + 1 < max_leaves:
+    waiting = [(-gains[root], next(tie_breaker), root)]
+    while waiting and waiting[0][0] < 0 and len(chosen) < n_splits:
         chosen.append(heapq.heappop(waiting)[2])
-        for child in chosen[-1].children:
-            heapq.heappush(waiting, (-child.gain, next(tie_breaker), child))
+        if first := left[chosen[-1]]:
+            for child in (first, first + 1):
+                heapq.heappush(waiting, (-gains[child], next(tie_breaker), child))
     return chosen
-
-
-def as_trees(rule: BoostingRule, layout: CutLayout, roots: Sequence[_Node]) -> tuple[Trees, np.ndarray]:
-    """The grown trees of a stage with their Newton steps, and the gain of their splits by feature."""
-    splitting = [node for root in roots for node in _best_first(root, rule.max_leaves)]
-    nodes = [*roots, *(child for node in splitting for child in node.children)]
-    number = {node: position for position, node in enumerate(nodes)}
-    gradients, hessians, _ = np.transpose([node.totals for node in nodes])
-    steps = np.divide(gradients, hessians + rule.l2, out=np.zeros(len(nodes)), where=hessians + rule.l2 > 0)
-    trees = Trees.of_leaves(-rule.rate * steps)
-    inner = [number[node] for node in splitting]
-    cuts = [node.cut for node in splitting]
-    trees.feature[inner] = layout.feature[cuts]
-    trees.threshold[inner] = layout.code[cuts]
-    trees.left[inner] = len(roots) + 2 * np.arange(len(inner))
-    return trees, np.bincount(layout.feature[cuts], [node.gain for node in splitting], layout.width)

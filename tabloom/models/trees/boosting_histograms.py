@@ -1,108 +1,131 @@
-"""What one shard adds to the histograms of a boosting stage. Only non-zero codes are visited."""
+"""Histograms of gradients, Hessians and rows. Only non-zero codes are visited, and only occupied cells travel.
+
+All sums are whole numbers, so neither the order of the rows nor their partitioning can change a tree.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
 
-from tabloom.models.base import softmax
-from tabloom.models.trees.binning import Block
-from tabloom.models.trees.boosting_growth import GRADIENT_STEP, ROWS, CutLayout, Path, Stage, TreeRequest
-from tabloom.models.trees.nodes import scramble, uniform
+GRADIENT, HESSIAN, ROWS = range(3)
+# Gradients and Hessians are whole multiples of this.
+GRADIENT_STEP = 2.0**-24
+# One complex addition updates all three sums: the imaginary part counts rows above this many bits of Hessian.
+HESSIAN_BITS = 38
+MAX_PACKED_ROWS = (1 << (53 - HESSIAN_BITS)) - 1
+CELLS_PER_STRIP = 8
+# Strips are added in steps that stay in the processor's cache.
+STRIPS_PER_STEP = 8192
+
+
+class CellLayout(NamedTuple):
+    """One cell for each non-zero code of some ``features``, from the highest code down. ``ranks`` break ties."""
 
-# Rows and nodes are taken in steps that stay in the processor's cache.
-ROWS_PER_STEP = 512
-NODES_PER_STEP = 10
+    features: np.ndarray
+    ranks: np.ndarray
+    starts: np.ndarray
+
+    @property
+    def size(self) -> int:
+        return int(self.starts[-1])
 
+    def occupied(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Row and cell of each non-zero code of a matrix. Codes above a feature's highest cell fall into that."""
+        rows, features = np.nonzero(codes)
+        return rows, np.maximum(self.starts[features + 1] - codes[rows, features], self.starts[features])
 
-class SparseBlock(NamedTuple):
-    """A shard's rows: their codes by feature, and for each row the highest cut that it passes in each feature."""
 
-    keys: np.ndarray
-    labels: np.ndarray
-    folds: np.ndarray
-    columns: np.ndarray
-    lengths: np.ndarray
-    # Joining byte strings gathers ragged rows several times faster than index arithmetic does.
-    cuts: np.ndarray
-    tier_starts: list[int]
+class RowCells(NamedTuple):
+    """Which of ``size`` cells each row occupies, in whole ``strips``, which are quick to gather.
+
+    Strips are padded with spare cells beyond the others.
+    """
+
+    size: int
+    strips: np.ndarray
+    first_strips: np.ndarray
 
     @classmethod
-    def of(cls, block: Block, layout: CutLayout) -> SparseBlock:
-        lengths, cells = np.count_nonzero(block.codes, axis=1), np.flatnonzero(block.codes != 0)
-        passed = layout.tier_starts[block.codes.take(cells) - 1] + layout.rank[cells % layout.width]
-        passed = passed.astype(np.min_scalar_type(len(layout)))
-        packed, ends = passed.tobytes(), (np.cumsum(lengths) * passed.itemsize).tolist()
-        cuts = np.array([packed[start:end] for start, end in zip([0, *ends], ends)], object)
-        return cls(*block[:3], np.ascontiguousarray(block.codes.T), lengths, cuts, layout.tier_starts.tolist())
+    def of(cls, n_rows: int, size: int, rows: np.ndarray, cells: np.ndarray) -> RowCells:
+        """From pairs of a row and a cell, in the order of the rows."""
+        lengths = np.bincount(rows, minlength=n_rows)
+        first_strips = np.append(0, np.cumsum(-(-lengths // CELLS_PER_STRIP)))
+        padding = size + 1 + np.arange(CELLS_PER_STRIP)
+        strips = np.tile(padding.astype(np.min_scalar_type(padding[-1])), (first_strips[-1], 1))
+        strips.ravel()[ranges(first_strips[:-1] * CELLS_PER_STRIP, lengths)] = cells
+        return cls(size, strips, first_strips)
+
+    def sums(self, rows: np.ndarray, derivatives: np.ndarray, groups: np.ndarray, n_groups: int) -> np.ndarray:
+        """Add up rows, each with its gradient and Hessian, by line, group and cell. A last cell has the totals."""
+        stride = self.size + 1 + CELLS_PER_STRIP
+        values = derivatives.astype(np.float64).view(np.complex128).ravel() + 1j * (1 << HESSIAN_BITS)
+        origins, total = groups * stride, None
+        for start in range(0, max(len(rows), 1), MAX_PACKED_ROWS):
+            part, packed = slice(start, start + MAX_PACKED_ROWS), np.zeros((n_groups, stride), np.complex128)
+            self._add(packed.ravel(), rows[part], origins[part], values[part])
+            sums = np.empty((3, n_groups, stride), np.int64)
+            sums[GRADIENT], sums[HESSIAN] = packed.real, packed.imag
+            np.right_shift(sums[HESSIAN], HESSIAN_BITS, out=sums[ROWS])
+            sums[HESSIAN] &= (1 << HESSIAN_BITS) - 1
+            total = sums if total is None else total + sums
+        return total[..., : self.size + 1]
+
+    def _add(self, packed: np.ndarray, rows: np.ndarray, origins: np.ndarray, values: np.ndarray) -> None:
+        np.add.at(packed, origins + self.size, values)
+        firsts = self.first_strips.take(rows)
+        lengths = self.first_strips[1:].take(rows) - firsts
+        strips, origins, values = ranges(firsts, lengths), origins.repeat(lengths), values.repeat(lengths)
+        for start in range(0, len(strips), STRIPS_PER_STEP):
+            step = slice(start, start + STRIPS_PER_STEP)
+            for cells in self.strips.take(strips[step], axis=0).T:
+                np.add.at(packed, cells.astype(np.intp) + origins[step], values[step])
+
+
+class Histogram(NamedTuple):
+    """A node's three ``totals``, its occupied ``cells`` in ascending order, and three lines of ``sums`` for those."""
+
+    totals: np.ndarray
+    cells: np.ndarray
+    sums: np.ndarray
 
-    @property
-    def n_cuts(self) -> int:
-        return self.tier_starts[-1]
-
-    def cuts_of(self, rows: np.ndarray) -> np.ndarray:
-        """The passed cuts of some rows, one row after the other."""
-        return np.frombuffer(b"".join(self.cuts[rows].tolist()), np.min_scalar_type(self.n_cuts)).astype(np.intp)
-
-    def pass_down(self, sums: np.ndarray) -> None:
-        """Add, in place along the last axis, what lies beyond each cut to the lower cuts of its feature."""
-        starts = self.tier_starts[::-1]
-        for end, start, below in zip(starts, starts[1:], starts[2:]):
-            sums[..., below : below + end - start] += sums[..., start:end]
-
-
-class Gradients:
-    """The derivatives of the log loss at one fit's ``margins``, for the rows of a block that its stage draws."""
-
-    def __init__(self, block: SparseBlock, stage: Stage, margins: np.ndarray):
-        probabilities = softmax(margins).T
-        is_label = block.labels == np.arange(len(probabilities))[:, None]
-        derivatives = np.stack([probabilities - is_label, probabilities * (1 - probabilities)], axis=1)
-        is_drawn = uniform(scramble(scramble(block.keys, stage.seed), stage.number)) < stage.row_share
-        self._block = block
-        self._derivatives = np.ascontiguousarray(np.rint(derivatives / GRADIENT_STEP))
-        self._members = {(): np.flatnonzero(is_drawn & (block.folds != stage.held_out))}
-
-    def answer(self, requests: Sequence[TreeRequest]) -> np.ndarray:
-        """The wanted columns of all requested nodes side by side, as integers."""
-        nodes, answers = [(request.label, *node) for request in requests for node in request.nodes], []
-        for first in range(0, len(nodes), NODES_PER_STEP):
-            labels, paths, bitmaps = zip(*nodes[first : first + NODES_PER_STEP])
-            for histogram, bitmap in zip(self._histograms(labels, paths), bitmaps):
-                wanted = np.flatnonzero(np.unpackbits(np.frombuffer(bitmap, np.uint8)).view(bool))
-                answers.append(histogram.take(wanted, axis=1))
-        return np.concatenate(answers, axis=1, dtype=np.int64, casting="unsafe")
-
-    def _histograms(self, labels: Sequence[int], paths: Sequence[Path]) -> np.ndarray:
-        """The histogram of each node. Neighbouring nodes with the same rows, such as roots, share a gather."""
-        histograms = np.zeros((len(paths), 3, self._block.n_cuts + 1))
-        for path, places in groupby(range(len(paths)), paths.__getitem__):
-            nodes, members = [(labels[place], histograms[place]) for place in places], self._rows_after(path)
-            for start in range(0, len(members), ROWS_PER_STEP):
-                self._add_rows(members[start : start + ROWS_PER_STEP], nodes)
-        self._block.pass_down(histograms)
-        return histograms
-
-    def _add_rows(self, rows: np.ndarray, nodes: list[tuple[int, np.ndarray]]) -> None:
-        """Add rows to the nodes' totals, and to the highest cut that they pass in each feature."""
-        cuts, lengths = self._block.cuts_of(rows), self._block.lengths[rows]
-        row_counts = nodes[0][1][ROWS]
-        np.add.at(row_counts, cuts, 1.0)
-        row_counts[-1] += len(rows)
-        for label, histogram in nodes:
-            for line, values in zip(histogram, self._derivatives[label].take(rows, axis=1)):
-                np.add.at(line, cuts, values.repeat(lengths))
-                line[-1] += values.sum()
-        for _, histogram in nodes[1:]:
-            histogram[ROWS] = row_counts
-
-    def _rows_after(self, path: Path) -> np.ndarray:
-        """The stage's rows that follow the steps from a root."""
-        if path not in self._members:
-            rows, (feature, code, beyond) = self._rows_after(path[:-1]), path[-1]
-            codes = self._block.columns[feature].take(rows)
-            self._members[path] = rows.compress(codes > code if beyond else codes <= code)
-        return self._members[path]
+    @classmethod
+    def of(cls, totals: np.ndarray, dense: np.ndarray) -> Histogram:
+        """The occupied cells of three full lines, in types that are no wider than they need be."""
+        cells = np.flatnonzero(dense[ROWS] != 0)
+        sums = dense.take(cells, axis=1)
+        narrow = np.int32 if np.abs(sums).max(initial=0) < 1 << 31 else np.int64
+        return cls(totals.copy(), cells.astype(np.min_scalar_type(dense.shape[1])), sums.astype(narrow))
+
+
+class HistogramSum:
+    """A running sum of histograms with ``size`` cells."""
+
+    def __init__(self, size: int):
+        self._totals, self._sums = np.zeros(3, np.int64), np.zeros((3, size), np.int64)
+
+    def add(self, histogram: Histogram, sign: int = 1) -> HistogramSum:
+        self._totals += sign * histogram.totals
+        cells = histogram.cells.astype(np.intp)
+        for line, sums in zip(self._sums, histogram.sums):
+            np.add.at(line, cells, np.multiply(sums, sign, dtype=np.int64))
+        return self
+
+    def result(self) -> Histogram:
+        return Histogram.of(self._totals, self._sums)
+
+
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The concatenation of ``arange(start, start + length)`` over all pairs."""
+    numbers = (starts + lengths - lengths.cumsum()).repeat(lengths)
+    numbers += np.arange(len(numbers))
+    return numbers
+
+
+def running_sums(sums: np.ndarray) -> np.ndarray:
+    """Along the last axis, the sum of everything before each place and before the end."""
+    running = np.empty((*sums.shape[:-1], sums.shape[-1] + 1), np.int64)
+    running[..., 0] = 0
+    sums.cumsum(axis=-1, out=running[..., 1:])
+    return running

@@ -1,60 +1,29 @@
-"""The Spark jobs that advance boosted fits, alone or as the folds and candidates of a search.
+"""Advancing boosted fits, alone or as the folds and candidates of a search.
 
-Rows stay in cached shards, with the current class scores of all fits beside them. Each tree level is one pass over
-the shards, shared by all classes, folds and candidates, and a stage's first pass also moves the scores on by the
-stage before. There is one way of working at every size: no task ever holds the whole table.
-
-Cores that the shards leave idle are put to use in two ways, neither of which changes a tree. The fits are dealt to
-two crews, so that one crew's pass runs while the other's splits are chosen, and a crew's trees are dealt to teams.
+Each tree level is one pass, shared by all classes, folds and candidates, and cuts are chosen on the executors. The
+table is cut into at least two tiles: by features while its measured size allows that, and else by rows. Sums are
+whole numbers and ties have a fixed order, so both give the same trees.
 """
 
 from __future__ import annotations
 
 import dataclasses
-import math
-import threading
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Sequence
 from contextlib import closing
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate, groupby
-from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import functions as F
 
-from tabloom.models.base import softmax
 from tabloom.models.examples import Examples
 from tabloom.models.trees.binning import Coding
-from tabloom.models.trees.boosting_growth import BoostingRule, CutLayout, TreeRequest, as_trees, stage_growers
-from tabloom.models.trees.boosting_histograms import Gradients, SparseBlock
+from tabloom.models.trees.boosting_by_columns import ColumnTiles, column_grid
+from tabloom.models.trees.boosting_by_rows import RowShards
+from tabloom.models.trees.boosting_curves import HeldOutScore
+from tabloom.models.trees.boosting_growth import BoostingRule, NodeTable, Stage
+from tabloom.models.trees.boosting_tiles import Tiles, Workload
 from tabloom.models.trees.nodes import Trees
-from tabloom.operators.metrics import row_log_loss
-from tabloom.operators.ranking_metrics import macro_areas
-from tabloom.runtime.aggregation import Partial, merge_partials
-from tabloom.runtime.frames import cached, concurrently
-from tabloom.runtime.passes import CELLS_PER_PASS, run_together
-from tabloom.runtime.session import core_count
-from tabloom.runtime.tasks import pack, to_arrow, to_vector, unpack
-from tabloom.runtime.tiling import apply_to_tiles
-from tabloom.runtime.workspace import Workspace
-
-STAGES_PER_CHECKPOINT = 10
-# Every shard sends a histogram per node, so a shard should have many more values than a histogram has cuts.
-CELLS_PER_SHARD = 8_000_000
-# Cores that the shards leave idle take a part of the trees each, if that part has this many values to add up.
-CELLS_PER_TEAM = 10_000_000
-# Every crew has jobs of its own, and those of a third cost about as much as their overlap saves.
-MAX_CREWS = 2
-TILE_SCHEMA = "team bigint, block binary, margins binary"
-
-
-class HeldOutScore(NamedTuple):
-    """Log loss and macro trapezoid precision-recall area, which needs a class with both outcomes."""
-
-    log_loss: float
-    pr_auc: float | None
+from tabloom.runtime.frames import concurrently
 
 
 @dataclass(frozen=True)
@@ -67,193 +36,81 @@ class BoostedFit:
     gains: np.ndarray
     stages: tuple[Trees, ...] = ()
 
-    def margins(self, codes: np.ndarray, n_stages: int | None = None) -> np.ndarray:
-        """The class scores of coded rows, after the first ``n_stages`` or after all."""
-        return _after(self.stages[:n_stages], codes, np.tile(self.initial_margins, (len(codes), 1)))
-
-
-def advance_fits(train: Examples, coding: Coding, goals: Sequence[tuple[BoostedFit, int]]) -> list[BoostedFit]:
-    """Each (fit, number of stages) boosted until it has that many."""
-    division = _Division.of(train, len(goals))
-    n_crews, advance = division.n_crews, partial(_advance_crew, train, coding, division, threading.Lock())
-    by_crew = concurrently(train.rows.sparkSession, advance, [goals[crew::n_crews] for crew in range(n_crews)])
-    return [by_crew[number % n_crews][number // n_crews] for number in range(len(goals))]
-
-
-def _advance_crew(
-    train: Examples, coding: Coding, division: _Division, turn: threading.Lock, goals: Sequence[tuple[BoostedFit, int]]
-) -> list[BoostedFit]:
-    """Boost fits that share all their passes. The crews together stay within the size limit of one pass.
-
-    A crew chooses splits only in its ``turn``, since threads that run many small NumPy calls slow each other down.
-    """
-
-    def measure(requests: Sequence[TreeRequest]) -> list[np.ndarray]:
-        turn.release()
-        try:
-            return shards.histograms(requests)
-        finally:
-            turn.acquire()
-
-    fits, layout, n_classes = [fit for fit, _ in goals], CutLayout(coding), len(train.classes)
-    with closing(_Shards(train, coding, layout, fits, division)) as shards:
-        while running := [number for number, (_, until) in enumerate(goals) if len(fits[number].stages) < until]:
-            growers = (
-                grower
-                for number, fit in ((number, fits[number]) for number in running)
-                for grower in stage_growers(number, fit.rule, fit.held_out, len(fit.stages), layout, n_classes)
-            )
-            with turn:
-                grown = run_together(growers, measure, CELLS_PER_PASS // division.n_crews)
-            for place, number in enumerate(running):
-                fit = fits[number]
-                trees, gains = as_trees(fit.rule, layout, grown[place * n_classes : (place + 1) * n_classes])
-                fits[number] = dataclasses.replace(fit, stages=(*fit.stages, trees), gains=fit.gains + gains)
-            shards.add_stage({number: fits[number].stages[-1] for number in running})
-    return fits
+    def margins(self, codes: np.ndarray) -> np.ndarray:
+        """The class scores of coded rows."""
+        roots, start = np.arange(len(self.initial_margins)), np.tile(self.initial_margins, (len(codes), 1))
+        return sum((trees.value[trees.leaves(codes, roots)].T for trees in self.stages), start)
 
 
-def held_out_scores(
-    train: Examples, coding: Coding, wanted: Sequence[tuple[BoostedFit, int]]
-) -> list[list[HeldOutScore]]:
-    """For each (fit, stages already scored), its held-out fold's score after every further stage.
+class BoostingRun:
+    """Fits, without stages at first, whose rows and scores stay on the executors until the run is closed.
 
-    All fits and stages are ranked together, so the number of jobs does not depend on how many there are.
+    From its stage ``first_scored`` on, counted from 0, a fit keeps what :meth:`held_out_scores` needs.
     """
 
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            all_codes, folds, labels = coding.encode(batch), to_vector(batch["fold"]), to_vector(batch["label"])
-            for number, (fit, first) in enumerate(wanted):
-                codes, own = all_codes[folds == fit.held_out], labels[folds == fit.held_out]
-                margins = fit.margins(codes, first)
-                for stage in range(first, len(fit.stages)):
-                    margins = _after(fit.stages[stage : stage + 1], codes, margins)
-                    columns = [np.full_like(own, number), np.full_like(own, stage), own, to_arrow(softmax(margins))]
-                    yield pa.record_batch(columns, names=["fit", "stage", "label", "probability"])
-
-    by, schema = ["fit", "stage"], "fit int, stage int, label int, probability array<double>"
-    with cached(train.rows.select("fold", "label", "features").mapInArrow(score, schema)) as scored:
-        losses = scored.groupBy(*by).agg(F.avg(row_log_loss()).alias("log_loss"))
-        rows = losses.join(macro_areas(scored, by), by, "left").select(*by, "log_loss", "pr_trapezoid").collect()
-    scores: list[list[HeldOutScore]] = [[] for _ in wanted]
-    for number, _, *measures in sorted(rows):
-        scores[number].append(HeldOutScore(*measures))
-    return scores
-
-
-class _Division(NamedTuple):
-    """Into how many shards the rows, crews the fits and teams a crew's trees are divided."""
-
-    n_shards: int
-    n_crews: int
-    n_teams: int
-
-    @classmethod
-    def of(cls, train: Examples, n_fits: int) -> _Division:
-        """A table with a shard for every core has one crew and one team."""
-        n_trees = n_fits * len(train.classes)
-        # A row takes a byte per feature, up to two more for the cuts that it passes, and its scores.
-        shard_rows = train.rows_per_task(3, extra_bytes=8 * n_trees)
-        n_shards = max(2, math.ceil(train.n_rows / shard_rows), train.partitions_for(CELLS_PER_SHARD))
-        worthwhile = train.n_rows * train.width * n_trees // (n_shards * CELLS_PER_TEAM)
-        cores_per_shard = max(1, min(core_count(train.rows.sparkSession) // n_shards, worthwhile, n_trees))
-        n_crews = min(n_fits, cores_per_shard, MAX_CREWS)
-        return cls(n_shards, n_crews, cores_per_shard // n_crews)
-
-
-class _Shards:
-    """One cached row per tile, which is a shard of the rows and the team of trees that it measures.
-
-    The tiles are written to the shared folder every few stages, and the copy before is then removed.
-    """
-
-    def __init__(
-        self, train: Examples, coding: Coding, layout: CutLayout, fits: Sequence[BoostedFit], division: _Division
-    ):
-        self._spark, self._n_classes = train.rows.sparkSession, len(train.classes)
-        self._n_trees = len(fits) * self._n_classes
-        self._n_shards = division.n_shards
-        self._n_teams = n_teams = min(division.n_teams, self._n_trees)
-        members = {(self._team_of(fit, label), fit) for fit in range(len(fits)) for label in range(self._n_classes)}
-
-        def build(tile: int, table: pa.Table) -> pa.Table:
-            block = coding.read_block(table.sort_by("key"))
-            margins = {fit: fits[fit].margins(block.codes) for team, fit in members if team == tile % n_teams}
-            sparse = SparseBlock.of(block, layout)
-            return pa.table({"team": [tile % n_teams], "block": [pack(sparse)], "margins": [pack(margins)]})
-
-        first_tile = F.pmod(F.xxhash64("key"), F.lit(self._n_shards)) * n_teams
-        tile = F.explode(F.sequence(first_tile, first_tile + n_teams - 1))
-        rows = coding.with_codes(train.rows).withColumn("tile", tile)
-        self._tiles = apply_to_tiles(rows, self._n_shards * n_teams, build, TILE_SCHEMA)
-        self._n_stages, self._stale, self._stored = 0, [], None
-        self._store()
-
-    def histograms(self, requests: Sequence[TreeRequest]) -> list[np.ndarray]:
-        """The answers to the requests, from one pass. A team sums three arrays per fit, one per histogram line."""
-        by_job = groupby(requests, lambda request: (self._team_of(request.stage.fit, request.label), request.stage))
-        jobs = [(team, stage, list(own)) for (team, stage), own in by_job]
-        packed = [(team, stage, pack(own)) for team, stage, own in jobs]
-
-        def measure(batch: pa.RecordBatch) -> Iterator[Partial]:
-            for tile_team, block, margins in zip(batch["team"].to_pylist(), batch["block"], batch["margins"]):
-                block, margins = unpack(block.as_buffer()), unpack(margins.as_buffer())
-                for number, (team, stage, own) in enumerate(packed):
-                    if team == tile_team:
-                        sums = Gradients(block, stage, margins[stage.fit]).answer(unpack(own))
-                        yield from (Partial(3 * number + line, values) for line, values in enumerate(sums))
-
-        merged, answers = merge_partials(self._tiles, measure, self._n_shards), []
-        self._forget_stale()
-        for number, (_, _, own) in enumerate(jobs):
-            sums = np.array([merged.pop(3 * number + line) for line in range(3)], np.float64)
-            ends = list(accumulate(request.cells // 3 for request in own))
-            answers += [sums[:, start:end] for start, end in zip([0, *ends], ends)]
-        return answers
-
-    def add_stage(self, stages: Mapping[int, Trees]) -> None:
-        """Move the scores of some fits on by a finished stage each. The next pass does the work."""
-
-        def moved(block: SparseBlock, margins: dict[int, np.ndarray]) -> bytes:
-            codes = np.ascontiguousarray(block.columns.T)
-            return pack({fit: _after([stages[fit]], codes, own) for fit, own in margins.items() if fit in stages})
-
-        def advance(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                tiles = zip(batch["block"], batch["margins"])
-                margins = [moved(unpack(block.as_buffer()), unpack(old.as_buffer())) for block, old in tiles]
-                yield batch.set_column(2, "margins", pa.array(margins, pa.binary()))
-
-        self._stale.append(self._tiles)
-        self._tiles = self._tiles.mapInArrow(advance, self._tiles.schema)
-        self._n_stages += 1
-        if self._n_stages % STAGES_PER_CHECKPOINT:
-            self._tiles.persist()
-        else:
-            self._store()
+    def __init__(self, train: Examples, coding: Coding, fits: Sequence[BoostedFit], first_scored: Sequence[int] = ()):
+        self.fits, self._spark = list(fits), train.rows.sparkSession
+        min_leaf = min(fit.rule.limits.min_leaf for fit in fits)
+        work = Workload(
+            train,
+            coding,
+            top_codes=np.array([np.count_nonzero(beyond >= min_leaf) for beyond in coding.rows_beyond]),
+            initial_margins=np.array([fit.initial_margins for fit in fits]),
+            first_scored=np.array(first_scored or [np.inf] * len(fits)),
+            most_leaves=max(fit.rule.most_leaves(train.n_rows) for fit in fits),
+        )
+        n_groups, n_tiles = column_grid(work) or (1, None)
+        load = partial(ColumnTiles, n_tiles=n_tiles) if n_tiles else RowShards
+        self._groups = concurrently(self._spark, load, [work.group(group, n_groups) for group in range(n_groups)])
+
+    def advance(self, goals: Sequence[int]) -> None:
+        """Boost each fit until it has its goal's number of stages."""
+
+        def advance_group(group: int) -> None:
+            own = slice(group, None, len(self._groups))
+            self.fits[own] = _boosted(self._groups[group], self.fits[own], goals[own])
+
+        concurrently(self._spark, advance_group, range(len(self._groups)))
+
+    def held_out_scores(self, stepwise: bool = False) -> list[list[HeldOutScore]]:
+        """For each fit, its held-out fold's score after every stage that it has gained since the last call.
+
+        They come from the class scores that the tiles have kept, so no tree is applied again. All fits and stages
+        are ranked together, so the number of jobs does not depend on how many there are. The area is the trapezoid
+        one or, if ``stepwise``, the average precision.
+        """
+        by_group = concurrently(self._spark, lambda tiles: tiles.held_out_scores(stepwise), self._groups)
+        scores: list[list[HeldOutScore]] = [[] for _ in self.fits]
+        for group, scored in enumerate(by_group):
+            for stage, score in scored:
+                scores[group + stage.fit * len(self._groups)].append(score)
+        return scores
 
     def close(self) -> None:
-        self._tiles.unpersist()
-        self._forget_stale()
-        self._stored.close()
-
-    def _team_of(self, fit: int, label: int) -> int:
-        return (fit * self._n_classes + label) * self._n_teams // self._n_trees
+        for tiles in self._groups:
+            tiles.close()
 
-    def _store(self) -> None:
-        earlier, self._stored = self._stored, Workspace(self._spark, "boosting")
-        self._tiles = self._stored.save(self._tiles).persist()
-        self._forget_stale()
-        if earlier:
-            earlier.close()
 
-    def _forget_stale(self) -> None:
-        while self._stale:
-            self._stale.pop().unpersist()
-
-
-def _after(stages: Sequence[Trees], codes: np.ndarray, margins: np.ndarray) -> np.ndarray:
-    """The class scores ``margins`` of coded rows after further stages."""
-    roots = np.arange(margins.shape[1])
-    return sum((trees.value[trees.leaves(codes, roots)].T for trees in stages), start=margins)
+def advance_fits(train: Examples, coding: Coding, goals: Sequence[tuple[BoostedFit, int]]) -> list[BoostedFit]:
+    """Each (new fit, number of stages) boosted until it has that many."""
+    fits, n_stages = zip(*goals)
+    with closing(BoostingRun(train, coding, fits)) as run:
+        run.advance(n_stages)
+        return run.fits
+
+
+def _boosted(tiles: Tiles, fits: list[BoostedFit], goals: Sequence[int]) -> list[BoostedFit]:
+    """Fits that share all their passes, advanced stage by stage and level by level."""
+    n_classes, width = len(fits[0].initial_margins), len(fits[0].gains)
+    while running := [(number, fit) for number, fit in enumerate(fits) if len(fit.stages) < goals[number]]:
+        stages = [Stage(number, len(fit.stages), fit.held_out, fit.rule) for number, fit in running]
+        nodes, found = NodeTable(stages, n_classes), tiles.begin(stages)
+        while len(found):
+            level = nodes.divide(found)
+            tiles.divide(level)
+            found = tiles.search(level) if level.may_split.any() else ()
+        values, grown = nodes.finish(width)
+        tiles.finish(values)
+        for (number, fit), (trees, gains) in zip(running, grown):
+            fits[number] = dataclasses.replace(fit, stages=(*fit.stages, trees), gains=fit.gains + gains)
+    return fits

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from tabloom.runtime.storage import SharedPath, fresh_folder
 
 PACKAGE_ROOT = Path(__file__).resolve().parents[1]
+LARGE_BLOCK_BYTES = 16 << 20
 
 _shipping_lock = threading.Lock()
 _shipped_to: set[str] = set()
@@ -42,10 +43,12 @@ def ship_package(spark: SparkSession) -> None:
 
 @cache
 def settle_worker() -> None:
-    """Exempt the modules that this worker has loaded from garbage collection, once.
+    """Prepare this worker for many short tasks, once.
 
-    Spark collects after every task, and walking those modules takes longer than a short task does.
+    Spark collects garbage after every task, and walking the loaded modules takes longer than a short task does, so
+    they are exempted. And once the C library has freed a large block, it keeps smaller ones for reuse.
     """
+    np.empty(LARGE_BLOCK_BYTES, np.uint8)
     gc.collect()
     gc.freeze()
 

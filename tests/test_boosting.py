@@ -1,16 +1,27 @@
 from __future__ import annotations
 
+import pickle
+from collections.abc import Iterator
+from contextlib import closing
+
 import numpy as np
 import pandas as pd
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark import RDD
 
 from tabloom.models.examples import LabelledTable
-from tabloom.models.trees import boosting_training
+from tabloom.models.trees import boosting_histograms, boosting_tiles, boosting_training
 from tabloom.models.trees.binning import Coding
 from tabloom.models.trees.boosting import GradientBoosting, LeafwiseBoosting, SecondOrderBoosting
+from tabloom.models.trees.boosting_bands import BandedColumns
+from tabloom.models.trees.boosting_histograms import HESSIAN, ROWS, CellLayout, Histogram, RowCells
+from tabloom.models.trees.boosting_splits import SplitLimits, best_cut_in
+from tabloom.models.trees.boosting_training import BoostingRun, advance_fits
 from tabloom.plans import digit_models, personality_models
-from tabloom.runtime.aggregation import merge_partials
-from tabloom.runtime.session import TASK_BYTES_SETTING, overridden
+from tabloom.plans.inputs import labelled_digits
+from tabloom.runtime.session import BROADCAST_BYTES_SETTING, TASK_BYTES_SETTING, overridden
 from tabloom.tuning.early_stopping import learning_curves
 from tabloom.workflows.results import ResultStore
 from tests import brute_force
@@ -27,6 +38,31 @@ def noisy() -> pd.DataFrame:
     return pd.DataFrame(values, columns=FEATURES).assign(y=labels, id=np.arange(400))
 
 
+@pytest.fixture(params=["by_columns", "by_rows"])
+def either_tiling(spark, request) -> Iterator[None]:
+    with overridden(spark, {BROADCAST_BYTES_SETTING: 0} if request.param == "by_rows" else {}):
+        yield
+
+
+@pytest.fixture
+def passes(monkeypatch) -> list[tuple[int, int]]:
+    """The tasks of every pass, and the bytes that it brings back. The count that writes a checkpoint is no pass."""
+
+    def collect_and_note(values: RDD) -> list:
+        result = collect(values)
+        if not isinstance(result[0], int):
+            noted.append((values.getNumPartitions(), len(pickle.dumps(result))))
+        return result
+
+    noted, collect = [], RDD.collect
+    monkeypatch.setattr(RDD, "collect", collect_and_note)
+    return noted
+
+
+def trees_of(fits) -> list:
+    return [[[values.tolist() for values in vars(trees).values()] for trees in fit.stages] for fit in fits]
+
+
 def examples_of(spark, table: pd.DataFrame):
     return LabelledTable(spark.createDataFrame(table).repartition(3), "y", "id").examples()
 
@@ -67,7 +103,7 @@ def leaf_steps(x, gradient, hessian, weight, l2, max_depth=99, max_leaves=99, mi
         ),
     ],
 )
-def test_boosters_equal_their_definitions(spark, noisy, booster, step):
+def test_boosters_equal_their_definitions(spark, either_tiling, noisy, booster, step):
     x, truth = noisy[FEATURES].to_numpy(), np.eye(3)[noisy.y]
     margins = np.tile(np.log(truth.mean(axis=0)), (len(x), 1))
     for _ in range(booster.n_estimators):
@@ -78,36 +114,84 @@ def test_boosters_equal_their_definitions(spark, noisy, booster, step):
     np.testing.assert_allclose(np.stack(scored.probability), brute_force.softmax(margins), atol=1e-7)
 
 
-def test_many_shards_and_lost_caches_change_no_score(spark, noisy, monkeypatch):
-    def merge_after_loss(*arguments):
+@settings(max_examples=150, deadline=None, database=None)
+@given(
+    st.integers(0, 1 << 32),
+    st.sampled_from([SplitLimits(ROWS, 1), SplitLimits(HESSIAN, 1, 0.2, 1.0), SplitLimits(HESSIAN, 7, 1e-3)]),
+)
+def test_reading_only_promising_bands_finds_the_cut_of_the_full_histogram(seed, limits):
+    random, n_rows = np.random.default_rng(seed), 400
+    top_codes = random.choice([1, 3, 40, 255], 6)
+    codes = (random.integers(0, top_codes + 1, (n_rows, 6)) * (random.random((n_rows, 6)) < 0.8)).astype(np.uint8)
+    p = random.random((2, n_rows)) ** random.choice([0, 1, 8, 40]) / 2
+    gradients = p - (random.random((2, n_rows)) < random.choice([0, 0.01, 0.4]))
+    derivatives = np.rint(np.stack([gradients, p * (1 - p)], axis=2) * 2**24).astype(np.int32)
+    members, usable = random.random((5, n_rows)) < [[1], [0.6], [0.2], [0.04], [0]], random.random((5, 6)) < 0.8
+    layout, trees = CellLayout(np.arange(6), np.arange(6), np.append(0, top_codes.cumsum())), np.arange(5) % 2
+
+    found = BandedColumns.of(codes, layout).best_cuts(members, trees, derivatives, usable, limits)
+    cells = RowCells.of(n_rows, layout.size, *layout.occupied(codes))
+    for split, tree, rows, features in zip(found, trees, map(np.flatnonzero, members), usable):
+        sums = cells.sums(rows, derivatives[tree, rows], np.zeros_like(rows), 1)[:, 0]
+        assert split == best_cut_in(Histogram.of(sums[:, -1], sums[:, :-1]), layout, features, limits)[0]
+
+
+def test_sums_stay_exact_beyond_the_rows_that_one_number_can_count():
+    rows = np.arange(3 * boosting_histograms.MAX_PACKED_ROWS)
+    extremes, zeros = np.tile([1 - 2**24, 2**22 - 1], (len(rows), 1)), np.zeros_like(rows)
+    sums = RowCells.of(len(rows), 1, rows, zeros).sums(rows, extremes, zeros, 1)
+    assert sums[:, 0].T.tolist() == 2 * [[*extremes.sum(axis=0), len(rows)]]
+
+
+@pytest.mark.parametrize("task_bytes", [10_000, 1 << 20])
+def test_many_shards_and_lost_caches_change_no_score(spark, noisy, monkeypatch, task_bytes):
+    def collect_after_loss(values: RDD) -> list:
         lose_cached_blocks(spark)
-        return merge_partials(*arguments)
+        return collect(values)
 
-    booster = LeafwiseBoosting(3, num_leaves=4, row_share=0.8, feature_share=0.75)
+    booster, collect = LeafwiseBoosting(3, num_leaves=4, row_share=0.8, feature_share=0.75), RDD.collect
     with examples_of(spark, noisy) as examples:
         folded = examples.with_folds(2)
-        monkeypatch.setattr(boosting_training, "CELLS_PER_TEAM", 1)
         expected = learning_curves([booster], folded)
-        monkeypatch.setattr(boosting_training, "merge_partials", merge_after_loss)
-        monkeypatch.setattr(boosting_training, "STAGES_PER_CHECKPOINT", 2)
-        with overridden(spark, {TASK_BYTES_SETTING: 10_000}):
+        monkeypatch.setattr(RDD, "collect", collect_after_loss)
+        monkeypatch.setattr(boosting_tiles, "STAGES_PER_CHECKPOINT", 2)
+        with overridden(spark, {TASK_BYTES_SETTING: task_bytes}):
             np.testing.assert_allclose(learning_curves([booster], folded), expected, atol=1e-11)
 
 
-def test_crews_and_teams_change_no_tree_and_keep_the_order_of_fits(spark, noisy, monkeypatch):
+def test_the_tiling_changes_no_tree_and_keeps_the_order_of_fits(spark, noisy, monkeypatch):
     boosters = [LeafwiseBoosting(1 + n % 2, learning_rate=0.1 * n, num_leaves=3, row_share=0.8) for n in (1, 2, 3)]
 
-    def leaf_values(n_crews: int, n_teams: int) -> list:
-        division = boosting_training._Division(2, n_crews, n_teams)
-        monkeypatch.setattr(boosting_training._Division, "of", lambda *_: division)
-        goals = [(booster.start(examples), booster.n_estimators) for booster in boosters]
-        fits = boosting_training.advance_fits(examples, Coding.by_quantile(examples), goals)
-        return [[trees.value.tolist() for trees in fit.stages] for fit in fits]
+    def grown(grid: tuple[int, int] | None) -> list:
+        monkeypatch.setattr(boosting_training, "column_grid", lambda _: grid)
+        goals = [(booster.start(examples), booster.n_estimators) for booster in [*boosters, GradientBoosting(1)]]
+        return trees_of(advance_fits(examples, Coding.by_quantile(examples), goals))
+
+    with examples_of(spark, noisy) as examples:
+        by_rows = grown(None)
+        assert by_rows == grown((1, 4)) == grown((3, 2))
+    assert list(map(len, by_rows)) == [2, 1, 2, 1]
+
+
+def test_forty_fits_on_all_pixels_take_a_pass_per_level_and_a_small_row_per_node(spark, either_tiling, passes):
+    boosters = [SecondOrderBoosting(1, 0.1 + n / 20, max_depth=4) for n in range(8)]
+    with labelled_digits(spark, data_dir("sf0.01")).examples() as examples:
+        folded = examples.with_folds()
+        goals = [(booster.start(folded, fold), 1) for booster in boosters for fold in range(5)]
+        fits = advance_fits(folded, Coding.by_quantile(folded), goals)
+    tasks, sizes = zip(*passes)
+    side_by_side = spark.sparkContext.defaultParallelism // 2 + 1
+    assert len(passes) <= 4 * side_by_side and min(tasks) > 1
+    assert sum(sizes) < 400 * sum(len(fit.stages[0]) for fit in fits)
 
+
+def test_a_closed_run_leaves_no_cache_behind(spark, either_tiling, noisy):
     with examples_of(spark, noisy) as examples:
-        divided = leaf_values(n_crews=2, n_teams=4)
-        assert divided == leaf_values(n_crews=1, n_teams=1)
-    assert list(map(len, divided)) == [2, 1, 2]
+        coding, fit = Coding.by_quantile(examples), GradientBoosting(max_depth=2).start(examples)
+        before = set(spark.sparkContext._jsc.getPersistentRDDs())
+        with closing(BoostingRun(examples, coding, [fit])) as run:
+            run.advance([2])
+        assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= before
 
 
 def test_learning_curves_equal_the_scores_of_separate_fits(spark, noisy):
@@ -123,22 +207,16 @@ def test_learning_curves_equal_the_scores_of_separate_fits(spark, noisy):
     np.testing.assert_allclose(curve[-1], np.mean(by_fold, axis=0), atol=1e-9)
 
 
-def test_fits_span_several_tasks_and_share_their_jobs(spark, noisy, monkeypatch):
-    def merge_and_note(tiles, *arguments):
-        tasks.append(tiles.rdd.getNumPartitions())
-        return merge_partials(tiles, *arguments)
-
+def test_fits_span_several_tasks_and_share_their_jobs(spark, noisy, passes):
     def jobs_for(n_candidates: int, n_folds: int) -> int:
         folded = examples.with_folds(n_folds)
         with counted_jobs(spark) as count:
             GradientBoosting.out_of_fold([GradientBoosting(2, 0.1 / n) for n in range(1, n_candidates + 1)], folded)
             return count()
 
-    tasks = []
-    monkeypatch.setattr(boosting_training, "merge_partials", merge_and_note)
     with examples_of(spark, noisy) as examples:
         assert jobs_for(1, 2) == jobs_for(4, 5)
-    assert len(tasks) == 2 * 2 * 3 and min(tasks) > 1
+    assert len(passes) == 2 * 2 * 3 and min(tasks for tasks, _ in passes) > 1
 
 
 def test_a_depth_of_minus_one_is_unlimited_and_nonsense_is_refused():
