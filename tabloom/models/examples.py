@@ -63,6 +63,11 @@ class Examples:
     def n_rows(self) -> int:
         return int(self.sizes.sum())
 
+    def fingerprint(self) -> str:
+        """A short text that changes with any row's key, label or features, but not with the order of the rows."""
+        (digest,) = self.rows.agg(F.hex(F.bit_xor(F.xxhash64("key", "label", "features")))).first()
+        return f"{self.n_rows} rows with digest {digest}"
+
     def class_sizes(self, held_out: int = NO_FOLD) -> np.ndarray:
         """Training rows per class for a fit that leaves out one fold."""
         sizes = self.sizes[np.arange(self.n_folds) != held_out].sum(axis=0)

@@ -43,6 +43,7 @@ class SharedPath:
     """A path on any file system that Spark can use."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -79,3 +80,13 @@ class SharedPath:
         finally:
             stream.close()
         return self._files.makeQualified(self._path).toString()
+
+    def hidden_sibling(self) -> SharedPath:
+        """An unused path beside this one that readers skip, to write to before the content gets its name."""
+        return SharedPath(self._spark, f"{self._path.getParent().toString() or '.'}/_staging-{uuid.uuid4().hex}")
+
+    def publish(self, content: bytes) -> None:
+        """Write a new file that readers see whole or not at all, wherever the writer is stopped."""
+        staged = self.hidden_sibling()
+        staged.create(content)
+        staged.move_to(self)

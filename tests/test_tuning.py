@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 
 from tabloom.models.base import MajorityClass
 from tabloom.models.examples import LabelledTable
+from tabloom.models.trees.boosting import SecondOrderBoosting
 from tabloom.models.trees.forests import DecisionTree
 from tabloom.plans import digit_studies, personality_models
 from tabloom.plans.inputs import labelled_digits
 from tabloom.sources.snapshots import read_snapshot
-from tabloom.tuning.cross_validation import LOG_LOSS, Scorer, fold_report
+from tabloom.tuning.cross_validation import LOG_LOSS, PR_AUC, Scorer, fold_report
+from tabloom.tuning.early_stopping import final_precisions
 from tabloom.tuning.search import BATCH_SIZE, Choice, Interval, adaptive_search
+from tabloom.tuning.trial_log import TrialLog, logged_trials
 from tabloom.workflows import tuning
 from tabloom.workflows.classification import compare_classifiers, register_classifier
 from tabloom.workflows.results import ResultStore
@@ -40,6 +43,52 @@ def test_later_trials_learn_from_earlier_ones():
         assert 0.01 <= params["rate"] <= 10 and params["size"] in range(10, 101, 10)
 
 
+@pytest.mark.parametrize("n_finished", [0, 3, 8, 13, 19])
+def test_a_search_that_breaks_off_resumes_as_if_unbroken(spark, tmp_path, n_finished):
+    def score_each(batch: list[dict]):
+        for params, score in zip(batch, distance_from_ideal(batch)):
+            if len(scored) == breaks_at:
+                raise InterruptedError
+            scored.append(params)
+            yield score
+
+    def search():
+        log = TrialLog(spark, str(tmp_path), "sizes")
+        return adaptive_search(SPACE, score_each, 20, LOG_LOSS, duration=lambda params: params["size"], log=log)
+
+    scored, breaks_at = [], n_finished
+    with pytest.raises(InterruptedError):
+        search()
+    # A file that was cut off while being written, made up for the test.
+    (tmp_path / "_staging-0").write_text('{"search": "siz')
+    before, breaks_at = logged_trials(spark, str(tmp_path)), None
+    assert search() == search() == adaptive_search(SPACE, distance_from_ideal, 20, LOG_LOSS)
+    after = logged_trials(spark, str(tmp_path))
+    assert len(before) == n_finished and len(scored) == len(after) == 20
+    assert all(trial in after for trial in before)
+
+
+def test_the_log_of_another_search_is_refused(spark, tmp_path):
+    adaptive_search(SPACE, distance_from_ideal, 4, log=TrialLog(spark, str(tmp_path), "sizes"), stop_after=1)
+    with pytest.raises(ValueError, match="sizes"):
+        adaptive_search(SPACE, distance_from_ideal, 4, log=TrialLog(spark, str(tmp_path), "rates"))
+
+
+def test_boosters_scored_one_by_one_from_their_cached_scores_equal_their_out_of_fold_scores(spark):
+    columns = ["id", "pmod(hash(id), 9) AS x", "pmod(hash(id, 1), 9) AS z", "(x + z + id % 5) DIV 8 AS y"]
+    candidates = [SecondOrderBoosting(n, max_depth=2) for n in (1, 3, 2)]
+    with LabelledTable(spark.range(300).selectExpr(*columns), "y", "id").examples() as examples:
+        folded = examples.with_folds(3)
+        expected = PR_AUC.fold_means(SecondOrderBoosting.out_of_fold(candidates, folded), 3)
+        assert list(final_precisions(candidates, folded)) == pytest.approx(expected, abs=1e-11)
+
+
+def test_the_resumed_digit_search_keeps_its_finished_trial(spark):
+    rows = digit_studies.digit_search_resume(spark, data_dir(), n_trials=2, stop_after=1).toPandas()
+    assert rows.iloc[:, :3].values.tolist() == [[1, 0, 1], [2, 0, 1], [2, 1, 2], [3, 0, 1], [3, 1, 2]]
+    assert len(rows.drop(columns="run_no").drop_duplicates()) == 2
+
+
 def test_a_caller_can_supply_the_scorer(spark):
     errors = Scorer.of_aggregate("errors", lambda: F.expr("double(count_if(label != prediction))"), False)
     with LabelledTable(spark.range(9).selectExpr("id", "1 AS x", "id < 3 AS y"), "y", "id").examples() as examples:
