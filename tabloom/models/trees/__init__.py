@@ -1,6 +1,6 @@
 """Tree ensembles that MLlib lacks: multiclass boosting, extra trees, out-of-bag votes and isolation.
 
-Splits are chosen from histograms that are summed over the partitions of the data (Panda et al., 2009), in passes
-that all trees, folds and candidates share. Boosted trees grow that way throughout. Forests, whose trees grow with
-the data, do so until a node is small, and then finish it in a task.
+Splits are chosen on the executors, from histograms that are summed over the partitions of the data (Panda et al.,
+2009) in passes that all trees, folds and candidates share. Boosted trees grow that way throughout. Forests, whose
+trees grow with the data, do so until a node is small, and then finish it in a task.
 """

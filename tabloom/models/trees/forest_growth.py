@@ -7,7 +7,7 @@ merge exactly across partitions, so the same trees grow wherever their rows happ
 from __future__ import annotations
 
 import math
-from collections.abc import Generator
+from collections.abc import Generator, Iterable, Sequence
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 
@@ -18,6 +18,8 @@ from tabloom.models.trees.nodes import LEAF, Trees, scramble, uniform
 
 POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(16)])
 VALUES_PER_STEP = 1 << 16
+# Rows are routed through trees this many pairs of a row and a tree at a time.
+ENTRIES_PER_STEP = 1 << 18
 FEATURE_MASK = (1 << 24) - 1
 
 
@@ -39,11 +41,14 @@ class GrowthRule:
     first_tree: int = 0
 
     def sample_counts(self, keys: np.ndarray, trees: np.ndarray) -> np.ndarray:
-        """How often each tree (one per line) samples each row: a Poisson bootstrap, or once."""
+        """How often each tree (one per line) samples each row."""
+        return self.times_sampled(keys, trees[:, None])
+
+    def times_sampled(self, keys: np.ndarray, trees: np.ndarray) -> np.ndarray:
+        """For pairs of a row and a tree: a Poisson bootstrap, or once."""
         if not self.bootstrap:
-            return np.ones((len(trees), len(keys)), np.int64)
-        draws = uniform(scramble(scramble(keys, self.seed), self.first_tree + trees[:, None]))
-        return np.searchsorted(POISSON_CDF, draws)
+            return np.ones(np.broadcast_shapes(keys.shape, trees.shape), np.int64)
+        return np.searchsorted(POISSON_CDF, uniform(scramble(scramble(keys, self.seed), self.first_tree + trees)))
 
     @property
     def cells_per_node(self) -> int:
@@ -76,25 +81,79 @@ class Frontier(NamedTuple):
 
 
 class NodeRequest(NamedTuple):
-    """Asks for the extremes in some leaves or, once their ``features`` are drawn, for their class counts."""
+    """Asks for the candidate features and cuts of some leaves or, once those are drawn, for their splits.
+
+    The first takes the extremes in the leaves, and the second their class counts.
+    """
 
     rule: GrowthRule
     routes: Trees
     leaves: Frontier
-    cells: int
+    cells_per_node: int
     features: np.ndarray | None = None
     cuts: np.ndarray | None = None
 
+    @property
+    def cells(self) -> int:
+        """How many numbers the decisions have, at most."""
+        return len(self.leaves.nodes) * (2 * self.rule.n_candidates + 3 * len(self.rule.class_weights))
+
+    def divided(self, max_cells: int) -> list[NodeRequest]:
+        """Requests for consecutive leaves whose measurements have at most ``max_cells``, or for single ones."""
+        step = max(1, max_cells // self.cells_per_node)
+        return [self._subset(slice(start, start + step)) for start in range(0, len(self.leaves.nodes), step)]
+
+    def merged(self, first: tuple[np.ndarray, ...], second: tuple[np.ndarray, ...]) -> tuple[np.ndarray, ...]:
+        """The measurement of the rows of two measurements."""
+        if self.features is None:
+            return np.minimum(first[0], second[0]), np.maximum(first[1], second[1])
+        return (np.add(first[0], second[0], dtype=np.int64),)
+
+    def decide(self, measured: tuple[np.ndarray, ...]) -> tuple:
+        """From the measurement of all rows: features and cuts, or each leaf's counts and the :class:`Splits`."""
+        if self.features is None:
+            return _draw_candidates(self.rule, self.leaves.seeds, *measured)
+        counts = measured[0].astype(np.float64, copy=False)
+        return counts[:, 0].sum(axis=1), _best_splits(self.rule, counts, self.features, self.cuts)
+
+    def assembled(self, decisions: Sequence[tuple]) -> tuple:
+        """The decision on this request from those on its :meth:`divided` parts."""
+        first, second = zip(*decisions)
+        if self.features is None:
+            return _stacked(first), _stacked(second) if self.rule.random_cuts else None
+        starts = np.cumsum([0, *map(len, first)])
+        moved = [splits._replace(lines=splits.lines + start) for splits, start in zip(second, starts)]
+        return np.concatenate(first), Splits(*map(np.concatenate, zip(*moved)))
+
+    def _subset(self, lines: slice) -> NodeRequest:
+        features, cuts = (None if values is None else values[lines] for values in (self.features, self.cuts))
+        return self._replace(leaves=self.leaves.subset(lines), features=features, cuts=cuts)
+
+
+def _stacked(candidates: Sequence[np.ndarray]) -> np.ndarray:
+    """Matrices of candidates as one. The narrower ones repeat their last candidate, which changes no split."""
+    width = max(part.shape[1] for part in candidates)
+    return np.concatenate([part.take(np.arange(width), axis=1, mode="clip") for part in candidates])
+
+
+def tree_steps(trees: np.ndarray, n_rows: int) -> list[np.ndarray]:
+    """The trees in groups through which that many rows can be routed at once."""
+    step = max(1, ENTRIES_PER_STEP // max(n_rows, 1))
+    return np.split(trees, range(step, len(trees), step))
+
 
 class BlockMeasures:
     """Measurements of one block's training rows. It keeps one entry per sampled row and tree, sorted by node."""
 
-    def __init__(self, block: Block, rule: GrowthRule, trees: np.ndarray, nodes: np.ndarray):
-        """``nodes`` has the node of every row in each of the ``trees``, or a negative number for none."""
-        counts = rule.sample_counts(block.keys, trees)
-        entered = (nodes >= 0) & (counts > 0) & (block.folds != rule.held_out)
+    def __init__(self, block: Block, rule: GrowthRule, reached: Iterable[tuple[np.ndarray, np.ndarray]]):
+        """``reached`` gives groups of trees, each with the node of every row by tree, or -1 for none."""
+        entries = []
+        for trees, nodes in reached:
+            lines, rows = np.nonzero((nodes >= 0) & (block.folds != rule.held_out))
+            counts = rule.times_sampled(block.keys[rows], trees[lines])
+            entries.append([values[counts > 0] for values in (rows, nodes[lines, rows], counts.astype(np.float64))])
         self._block, self._rule = block, rule
-        self._keep(np.nonzero(entered)[1], nodes[entered], counts[entered].astype(np.float64))
+        self._keep(*map(np.concatenate, zip(*entries)))
 
     def follow(self, trees: Trees, frontier: np.ndarray) -> None:
         """Move the entries down to their leaves, and forget those that end outside the frontier."""
@@ -102,11 +161,16 @@ class BlockMeasures:
         still_open = np.bincount(frontier, minlength=len(trees))[nodes] > 0
         self._keep(self._rows[still_open], nodes[still_open], self._counts[still_open])
 
-    def answer(self, request: NodeRequest) -> tuple[np.ndarray, ...]:
+    def answer(self, request: NodeRequest) -> tuple:
+        """The decision on leaves all of whose rows are in this block."""
+        return request.decide(self.measure(request, np.float64))
+
+    def measure(self, request: NodeRequest, count_type: type = np.int32) -> tuple[np.ndarray, ...]:
         """The extremes, or the class counts alone."""
         if request.features is None:
             return self.extremes(request.leaves.nodes)
-        return (self.class_counts(request.leaves.nodes, request.features, request.cuts),)
+        counts = self.class_counts(request.leaves.nodes, request.features, request.cuts)
+        return (counts.astype(count_type, copy=False),)
 
     def extremes(self, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The lowest and the highest code of every feature, with one line for each of the ascending nodes."""
@@ -196,19 +260,18 @@ class Grove:
         feature = np.where(beyond | (self.depths == max_depth), LEAF, self.trees.feature)
         return Trees(feature, self.trees.threshold, self.trees.left, self.trees.value * ~beyond[:, None])
 
-    def grow_level(self, rule: GrowthRule, frontier: Frontier, max_cells: int) -> Generator[NodeRequest, Any, Frontier]:
-        """Split the frontier where possible, asking for at most ``max_cells`` at a time, and return the next one."""
+    def grow_level(
+        self, rule: GrowthRule, frontier: Frontier, max_cells: int | None = None
+    ) -> Generator[NodeRequest, Any, Frontier]:
+        """Split the frontier where possible, measuring at most ``max_cells`` at a time, and return the next one."""
         found, width = [], len(self.gains)
         routes = Trees(self.trees.feature, self.trees.threshold, self.trees.left, value=np.zeros(0))
-        step = max(1, max_cells // max(rule.cells_per_node, 2 * width))
+        step = max(1, max_cells // max(rule.cells_per_node, 2 * width)) if max_cells else len(frontier.nodes)
         for start in range(0, len(frontier.nodes), step):
             part = frontier.subset(slice(start, start + step))
-            extremes = yield NodeRequest(rule, routes, part, 2 * width * len(part.nodes))
-            features, cuts = _draw_candidates(rule, part.seeds, *extremes)
-            (counts,) = yield NodeRequest(rule, routes, part, rule.cells_per_node * len(part.nodes), features, cuts)
-            totals = counts[:, 0].sum(axis=1)
+            candidates = yield NodeRequest(rule, routes, part, 2 * width)
+            totals, splits = yield NodeRequest(rule, routes, part, rule.cells_per_node, *candidates)
             self.trees.value[part.nodes], self.counts[part.nodes] = _class_shares(rule, totals), totals[:, :-1]
-            splits = _best_splits(rule, counts, features, cuts)
             found.append(splits._replace(lines=splits.lines + start))
         splits = Splits(*map(np.concatenate, zip(*found)))
         np.add.at(self.gains, splits.features, splits.gains)

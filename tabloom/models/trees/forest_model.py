@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +19,8 @@ from tabloom.models.base import Model
 from tabloom.models.examples import Examples
 from tabloom.models.trees.binning import Block, Coding
 from tabloom.models.trees.explanations import NODE_SCHEMA, importance_table, node_paths, node_rows
-from tabloom.models.trees.forest_growth import Grove, GrowthRule
-from tabloom.models.trees.forest_training import MAX_TILE_ENTRIES, Trunks, leaf_votes
+from tabloom.models.trees.forest_growth import Grove, GrowthRule, tree_steps
+from tabloom.models.trees.forest_training import Trunks, leaf_votes
 from tabloom.models.trees.nodes import Trees
 from tabloom.operators.cells import stack
 from tabloom.operators.metrics import accuracy
@@ -77,6 +77,7 @@ class ForestModel(Model):
     coding: Coding
     rule: GrowthRule
     groups: Sequence[DataFrame]
+    compares_only: ClassVar[bool] = True
 
     @cached_property
     def _sizes(self) -> list[int]:
@@ -191,7 +192,7 @@ def _with_votes(rows: DataFrame, coding: Coding, forests: Sequence[tuple[GrowthR
         ballots = (
             leaf_votes(rule, trees, trees.leaves(codes, roots), roots, keys)
             for rule, trees in forests
-            for roots in np.array_split(np.arange(rule.n_trees), math.ceil(rule.n_trees * len(keys) / MAX_TILE_ENTRIES))
+            for roots in tree_steps(np.arange(rule.n_trees), len(keys))
         )
         return [sum(ballots)]
 

@@ -1,10 +1,11 @@
 """The Spark jobs that grow classification forests.
 
-A tree's trunk, the nodes with more rows than a tile may hold, grows by passes over all partitions, which all trees
-share. A tile never holds more than half of the table. The leaves of the trunk are then packed into tiles; rows are
-shuffled to the tiles they reach, and each tile's task grows the branches below its leaves.
+A tree's trunk, its large nodes, grows by passes over all partitions, which all trees share and in which no row
+moves. The leaves of the trunks are then packed into tiles of at most half of the table; rows are shuffled to the
+tiles they reach, and each tile's task grows the branches below its leaves.
 
-Every tree divides the rows in its own way, so it needs its own copy of them. Trees are therefore grown in groups,
+A row goes to a tile once, however many of the tile's trees need it, and leaves are packed by the rows they share.
+How much that saves depends on the data and fades on tables of very many tiles. Trees are therefore grown in groups,
 one after the other, and only one group's shuffle and trunks exist at a time.
 """
 
@@ -25,10 +26,19 @@ from pyspark.sql import functions as F
 
 from tabloom.models.examples import Examples
 from tabloom.models.trees.binning import Block, Coding
-from tabloom.models.trees.forest_growth import POISSON_CDF, BlockMeasures, Frontier, Grove, GrowthRule, NodeRequest
+from tabloom.models.trees.forest_growth import (
+    POISSON_CDF,
+    BlockMeasures,
+    Frontier,
+    Grove,
+    GrowthRule,
+    NodeRequest,
+    tree_steps,
+)
+from tabloom.models.trees.forest_tiles import shared_tiles
+from tabloom.models.trees.forest_trunks import decide_on_cluster
 from tabloom.models.trees.nodes import Trees
-from tabloom.runtime.aggregation import MAX_UNSHUFFLED_TASKS, Partial, merge_partials
-from tabloom.runtime.passes import CELLS_PER_PASS, run_together
+from tabloom.runtime.passes import run_together
 from tabloom.runtime.session import DEFAULT_BROADCAST_BYTES, ample_tasks, core_count
 from tabloom.runtime.tasks import to_vector, with_batch_columns
 from tabloom.runtime.tiling import apply_to_tiles
@@ -36,13 +46,19 @@ from tabloom.runtime.tiling import apply_to_tiles
 # Histogram cells per step inside a task, where they should stay in cache.
 CELLS_PER_STEP = 1 << 17
 CELLS_PER_TASK = 8_000_000
-# A task tracks this many pairs of a row and a tree at a time.
-MAX_TILE_ENTRIES = 1 << 19
+MIN_TASKS = 4
+KEY_AND_LABEL_BYTES = 12
+# A tile's task tracks this many pairs of a row and a tree.
+MAX_TILE_ENTRIES = 1 << 21
+# Leaves of a quarter of a tile leave room to share rows, as long as enough of the sampled rows fall into them.
+LEAVES_PER_TILE = 4
+SAMPLED_ROWS = 2048
+SAMPLED_ROWS_PER_LEAF = 8
 # A group's shuffle holds this many copies of the table, or as many as fill this many tasks per core.
 MIN_GROUP_TREES = 4
 GROUP_TASKS_PER_CORE = 2
-# A trunk has about this many nodes for each tile's worth of rows.
-NODES_PER_TILE = 4
+# A trunk has about this many nodes for each leaf's worth of rows.
+NODES_PER_LEAF = 4
 
 
 def leaf_votes(
@@ -94,11 +110,9 @@ class Trunks:
         def tiles_reached(batch: pa.RecordBatch) -> list[pa.Array]:
             codes, reached = self.coding.read_codes(batch), []
             for tile_of_leaf, grove, rule in zip(tile_at, self.groves, self.rules):
-                trees = np.arange(rule.n_trees)
-                tiles = tile_of_leaf[grove.trees.leaves(codes, trees)]
-                if to_train and rule.bootstrap:
-                    is_unsampled = rule.sample_counts(to_vector(batch["key"]), trees) == 0
-                    tiles[is_unsampled & (to_vector(batch["fold"]) != rule.held_out)] = -1
+                tiles = tile_of_leaf[grove.trees.leaves(codes, np.arange(rule.n_trees))]
+                if to_train:
+                    tiles[_is_unused(rule, to_vector(batch["key"]), to_vector(batch["fold"]))] = -1
                 reached.append(_distinct_pairs(tiles))
             pairs = np.sort(np.concatenate(reached))
             offsets = np.searchsorted(pairs >> 32, np.arange(len(batch) + 1)).astype(np.int32)
@@ -112,7 +126,7 @@ class Trunks:
         def grow(number: int, table: pa.Table) -> pa.Table:
             tile = self.tiles[number]
             block, rule = self.coding.read_block(table), self.rules[tile.fit]
-            measures = BlockMeasures(block, rule, *self._branch_roots(tile, block.codes))
+            measures = BlockMeasures(block, rule, self._branch_roots(tile, block.codes))
             frontier = tile.leaves._replace(nodes=np.arange(len(tile.leaves.nodes)))
             branches = Grove.of_roots(frontier, len(rule.class_weights), block.codes.shape[1])
             while len(frontier.nodes):
@@ -125,19 +139,20 @@ class Trunks:
 
     def branch_votes(self, number: int, branches: Trees, keys: np.ndarray, codes: np.ndarray) -> np.ndarray:
         """The :func:`leaf_votes` of one tile's branches for rows that were routed to it."""
-        tile = self.tiles[number]
-        trees, leaves = self._branch_roots(tile, codes)
-        inside = leaves >= 0
-        leaves[inside] = branches.descend(codes, np.nonzero(inside)[1], leaves[inside])
-        return leaf_votes(self.rules[tile.fit], branches, leaves, trees, keys)
-
-    def _branch_roots(self, tile: Tile, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The tile's trees, and for each of them which of the tile's leaves every row reaches, or -1."""
+        tile, votes = self.tiles[number], 0
+        for trees, leaves in self._branch_roots(tile, codes):
+            inside = leaves >= 0
+            leaves[inside] = branches.descend(codes, np.nonzero(inside)[1], leaves[inside])
+            votes += leaf_votes(self.rules[tile.fit], branches, leaves, trees, keys)
+        return votes
+
+    def _branch_roots(self, tile: Tile, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Groups of the tile's trees, and for each tree which of the tile's leaves every row reaches, or -1."""
         trunk = self.groves[tile.fit].trees
-        trees = np.unique(tile.leaves.trees)
         position = np.full(len(trunk), -1)
         position[tile.leaves.nodes] = np.arange(len(tile.leaves.nodes))
-        return trees, position[trunk.leaves(codes, trees)]
+        for trees in tree_steps(np.unique(tile.leaves.trees), len(codes)):
+            yield trees, position[trunk.leaves(codes, trees)]
 
 
 def trunk_groups(
@@ -149,81 +164,81 @@ def trunk_groups(
     where even one tree would be too large, by larger tiles.
     """
     spark, task_rows = coded.sparkSession, train.rows_per_task(coding.dtype.itemsize)
-    max_tiles = DEFAULT_BROADCAST_BYTES // (NODES_PER_TILE * (32 + 12 * len(train.classes)))
-    tile_rows = max(min(task_rows, MAX_TILE_ENTRIES, train.n_rows / 2), train.n_rows / max_tiles)
+    n_tasks = min(max(MIN_TASKS, train.partitions_for(CELLS_PER_TASK)), ample_tasks(spark))
+    max_leaves = DEFAULT_BROADCAST_BYTES // (NODES_PER_LEAF * (32 + 12 * len(train.classes)))
+    tile_rows = max(min(task_rows, MAX_TILE_ENTRIES, train.n_rows / 2), train.n_rows / max_leaves)
+    # A node whose counts from all tasks would outweigh its rows is cheaper to move than to measure.
+    outweighed = n_tasks * max(rule.cells_per_node for rule in rules) / (train.width + KEY_AND_LABEL_BYTES)
+    too_fine = train.n_rows * SAMPLED_ROWS_PER_LEAF / SAMPLED_ROWS
+    leaf_rows = min(tile_rows, max(tile_rows / LEAVES_PER_TILE, outweighed, too_fine))
     copies = max(MIN_GROUP_TREES, GROUP_TASKS_PER_CORE * core_count(spark) * task_rows // train.n_rows)
-    group_size = max(1, min(copies, math.floor(max_tiles * tile_rows / train.n_rows)))
-    n_tasks = min(max(MAX_UNSHUFFLED_TASKS, train.partitions_for(CELLS_PER_TASK)), ample_tasks(spark))
-    measure = partial(_measure_on_cluster, coded.coalesce(n_tasks), n_tasks, coding)
+    group_size = max(1, min(copies, math.floor(max_leaves * leaf_rows / train.n_rows)))
 
-    def capacity(rule: GrowthRule) -> float:
-        """The size of a tile in the unit of node sizes, which count only the rows that a tree trains on."""
-        sampled = 1 - POISSON_CDF[0] if rule.bootstrap else 1
-        return tile_rows * sampled * train.class_sizes(rule.held_out).sum() / train.n_rows
+    n_sampled = min(SAMPLED_ROWS, math.ceil(train.n_rows / 2))
+    sample = coding.read_block(coded.orderBy(F.hash("key"), "key").limit(n_sampled).toArrow())
+    decide = partial(decide_on_cluster, coded.coalesce(n_tasks), n_tasks, coding)
 
     trees = [(fit, tree) for fit, rule in enumerate(rules) for tree in range(rule.n_trees)]
     for start in range(0, len(trees), group_size):
         members = {fit: list(own) for fit, own in groupby(trees[start : start + group_size], itemgetter(0))}
         parts = [replace(rules[fit], n_trees=len(own), first_tree=own[0][1]) for fit, own in members.items()]
-        groves, leaves = zip(*run_together((_grow_trunk(train, part, capacity(part)) for part in parts), measure))
-        tiles = [Tile(fit, own) for fit, part in enumerate(parts) for own in _packed(leaves[fit], capacity(part))]
-        yield list(members), Trunks(coding, parts, groves, tiles)
+        grown = run_together((_grow_trunk(train, part, leaf_rows, tile_rows) for part in parts), decide)
+        tiles = _packed(train, parts, grown, sample, tile_rows)
+        for trunk, leaves in grown:
+            trunk.trees.value[leaves.nodes] = 0
+        yield list(members), Trunks(coding, parts, [trunk for trunk, _ in grown], tiles)
+
+
+def _trained_share(train: Examples, rule: GrowthRule) -> float:
+    """Of the rows that travel for a tree, the share that it trains on. Node sizes count only those."""
+    n_trained = train.class_sizes(rule.held_out).sum()
+    n_sampled = n_trained * (1 - POISSON_CDF[0] if rule.bootstrap else 1)
+    return n_sampled / (n_sampled + train.n_rows - n_trained)
+
+
+def _is_unused(rule: GrowthRule, keys: np.ndarray, folds: np.ndarray) -> np.ndarray:
+    """By tree and row, whether the tree neither trains on the row nor has to vote on it."""
+    return (rule.sample_counts(keys, np.arange(rule.n_trees)) == 0) & (folds != rule.held_out)
 
 
 def _grow_trunk(
-    train: Examples, rule: GrowthRule, capacity: float
+    train: Examples, rule: GrowthRule, leaf_rows: float, tile_rows: float
 ) -> Generator[NodeRequest, Any, tuple[Grove, Frontier]]:
-    """Split all nodes with more than ``capacity`` rows; return the trunk and the open leaves of the rest."""
-    frontier, small = Frontier.of_roots(rule, train.n_rows), []
+    """Split the nodes with more than ``leaf_rows``; return the trunk and its open leaves.
+
+    Lopsided splits leave a few large nodes far down. Those are not worth passes of their own once they fit a tile.
+    """
+    frontier, small, share = Frontier.of_roots(rule, train.n_rows), [], _trained_share(train, rule)
     trunk = Grove.of_roots(frontier, len(train.classes), train.width)
+    far_down = 2 * math.log2(train.n_rows / leaf_rows)
     while len(frontier.nodes):
-        children = yield from trunk.grow_level(rule, frontier, CELLS_PER_PASS)
-        small.append(children.subset(children.sizes <= capacity))
-        frontier = children.subset(children.sizes > capacity)
-    open_leaves = Frontier.joined(small)
-    trunk.trees.value[open_leaves.nodes] = 0
-    return trunk, open_leaves
-
-
-def _measure_on_cluster(coded: DataFrame, n_tasks: int, coding: Coding, requests: Sequence[NodeRequest]) -> list[tuple]:
-    """Route every batch through the requests' trees, measure it, and merge the results."""
-
-    def measure(batch: pa.RecordBatch) -> Iterator[Partial]:
-        block = coding.read_block(batch)
-        for number, request in enumerate(requests):
-            roots = np.unique(request.leaves.trees)
-            found = BlockMeasures(block, request.rule, roots, request.routes.leaves(block.codes, roots)).answer(request)
-            if request.features is None:
-                yield from map(Partial, (2 * number, 2 * number + 1), found, (np.minimum, np.maximum))
-            else:
-                yield Partial(2 * number, found[0].astype(np.int64))
-
-    def answer(number: int, request: NodeRequest) -> tuple[np.ndarray, ...]:
-        if request.features is None:
-            return tuple(merged[2 * number + side].reshape(len(request.leaves.nodes), -1) for side in (0, 1))
-        return (merged[2 * number].reshape(*request.features.shape, request.rule.n_bins, -1).astype(np.float64),)
-
-    merged = merge_partials(coded, measure, n_tasks)
-    return [answer(number, request) for number, request in enumerate(requests)]
-
-
-def _packed(leaves: Frontier, capacity: float) -> list[Frontier]:
-    """The leaves, tree by tree, in groups of at most ``capacity`` rows; a larger leaf stands alone."""
-    groups, load = [], 0
-    for line in np.argsort(leaves.trees, kind="stable"):
-        if not groups or load + leaves.sizes[line] > capacity:
-            groups.append([])
-            load = 0
-        groups[-1].append(line)
-        load += leaves.sizes[line]
-    return [leaves.subset(np.array(group)) for group in groups]
+        children = yield from trunk.grow_level(rule, frontier)
+        is_small = children.sizes <= share * np.where(children.depths < far_down, leaf_rows, tile_rows)
+        small.append(children.subset(is_small))
+        frontier = children.subset(~is_small)
+    return trunk, Frontier.joined(small)
+
+
+def _packed(
+    train: Examples,
+    rules: Sequence[GrowthRule],
+    grown: Sequence[tuple[Grove, Frontier]],
+    sample: Block,
+    tile_rows: float,
+) -> list[Tile]:
+    """The open leaves of a group's trunks in tiles, of which there are enough to keep all cores busy."""
+    fair_share = sum(leaves.sizes.sum() for _, leaves in grown) / core_count(train.rows.sparkSession)
+    max_entries, tiles = min(MAX_TILE_ENTRIES, fair_share / GROUP_TASKS_PER_CORE), []
+    for fit, (rule, (trunk, leaves)) in enumerate(zip(rules, grown)):
+        sampled = trunk.trees.leaves(sample.codes, np.arange(rule.n_trees, dtype=np.int32))
+        sampled[_is_unused(rule, sample.keys, sample.folds)] = -1
+        classes, max_rows = trunk.counts[leaves.nodes].argmax(axis=1), tile_rows * _trained_share(train, rule)
+        tiles += [Tile(fit, own) for own in shared_tiles(leaves, classes, sampled, max_rows, max_entries)]
+    return tiles
 
 
 def _distinct_pairs(tiles: np.ndarray) -> np.ndarray:
-    """``row << 32 | tile`` for each tile that a row reaches, from tile numbers by tree and row (-1: none).
-
-    Tiles are numbered tree by tree, so a row meets a tile for the first time when it exceeds all before.
-    """
-    highest_before = np.maximum.accumulate(np.vstack([np.full_like(tiles[:1], -1), tiles[:-1]]))
-    trees, rows = np.nonzero(tiles > highest_before)
-    return rows << 32 | tiles[trees, rows]
+    """``row << 32 | tile`` for each tile that a row reaches, from tile numbers by tree and row (-1: none)."""
+    by_row = np.sort(tiles.T, axis=1)
+    rows, places = np.nonzero(np.diff(by_row, axis=1, prepend=-1))
+    return rows << 32 | by_row[rows, places]

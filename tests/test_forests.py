@@ -1,12 +1,14 @@
 from __future__ import annotations
 
+import pickle
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from tabloom.models.base import Classifier
 from tabloom.models.examples import LabelledTable
-from tabloom.models.trees import forest_training
+from tabloom.models.trees import forest_training, forest_trunks
 from tabloom.models.trees.binning import DEFAULT_BINS, Coding
 from tabloom.models.trees.forests import DecisionTree, ExtraTrees, RandomForest
 from tabloom.models.trees.isolation import IsolationForest, expected_path_length
@@ -87,6 +89,29 @@ def test_no_tile_has_the_whole_table_and_no_shuffle_all_trees(spark, clustered,
     assert max(tiles.max() for tiles in shuffles) <= len(clustered) / 2
 
 
+@pytest.mark.parametrize("forest", [RandomForest(100), ExtraTrees(100, min_samples_leaf=5)])
+def test_trees_share_their_rows_and_report_only_their_splits(spark, monkeypatch, forest):
+    def apply_and_note(rows, *arguments):
+        moved.append(rows.groupBy("tile").count().toPandas()["count"])
+        return apply_to_tiles(rows, *arguments)
+
+    def decide_and_note(*arguments):
+        decisions = forest_trunks.decide_on_cluster(*arguments)
+        per_node.append(len(pickle.dumps(decisions)) / sum(len(request.leaves.nodes) for request in arguments[-1]))
+        return decisions
+
+    moved, per_node, random = [], [], np.random.default_rng(5)
+    labels = random.choice(3, 4000)
+    table = pd.DataFrame(labels[:, None] + random.normal(0, 1.5, (4000, 9)), columns=list("abcdefghi"))
+    monkeypatch.setattr(forest_training, "apply_to_tiles", apply_and_note)
+    monkeypatch.setattr(forest_training, "decide_on_cluster", decide_and_note)
+    with examples_of(spark, table.assign(y=labels, id=table.index)) as examples:
+        forest.fit(examples)
+    (tiles,) = moved
+    assert tiles.sum() < 0.35 * forest.n_estimators * len(table) and tiles.max() <= len(table) / 2
+    assert max(per_node) < 1000
+
+
 def test_a_tree_too_large_to_broadcast_has_the_same_nodes(spark, clustered):
     with examples_of(spark, clustered) as examples:
         expected = DecisionTree().fit(examples).nodes().toArrow()
