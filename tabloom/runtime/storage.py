@@ -5,10 +5,13 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterable
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+COPY_BUFFER_BYTES = 1 << 20
 
 _setup_lock = threading.Lock()
 
@@ -72,21 +75,23 @@ class SharedPath:
         if target.exists() or not self._files.rename(self._path, target._path):
             raise OSError(f"Cannot move {self.uri()} to {target.uri()}")
 
-    def create(self, content: bytes) -> str:
-        """Write a new file, failing if it exists, and return its full URI."""
+    def create(self, content: bytes, followed_by: Iterable[SharedPath] = ()) -> str:
+        """Write a new file, of the content and then of other files, failing if it exists, and return its full URI."""
         stream = self._files.create(self._path, False)
         try:
             stream.write(content)
+            for other in followed_by:
+                with closing(other._files.open(other._path)) as source:
+                    self._spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(source, stream, COPY_BUFFER_BYTES)
         finally:
             stream.close()
         return self._files.makeQualified(self._path).toString()
 
-    def hidden_sibling(self) -> SharedPath:
-        """An unused path beside this one that readers skip, to write to before the content gets its name."""
-        return SharedPath(self._spark, f"{self._path.getParent().toString() or '.'}/_staging-{uuid.uuid4().hex}")
-
-    def publish(self, content: bytes) -> None:
-        """Write a new file that readers see whole or not at all, wherever the writer is stopped."""
-        staged = self.hidden_sibling()
-        staged.create(content)
+    def publish(self, content: bytes, followed_by: Iterable[SharedPath] = ()) -> None:
+        """:meth:`create` a file that readers see whole or not at all, wherever the writer is stopped."""
+        if self.exists():
+            raise FileExistsError(self.uri())
+        folder = self._files.makeQualified(self._path).getParent().toString()
+        staged = SharedPath(self._spark, f"{folder}/_staging-{uuid.uuid4().hex}")
+        staged.create(content, followed_by)
         staged.move_to(self)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from itertools import count
 
@@ -37,9 +37,13 @@ class Workspace:
         self._folder = fresh_folder(spark, purpose)
         self._numbers = count()
 
-    def save(self, frame: DataFrame) -> DataFrame:
+    def fresh_path(self) -> str:
+        """An unused path that goes when the workspace is closed."""
+        return f"{self._folder}/{next(self._numbers)}"
+
+    def save(self, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Compute ``frame`` once into a table that is readable until the workspace is closed."""
-        return _written(frame, f"{self._folder}/{next(self._numbers)}")
+        return _written(frame, self.fresh_path(), partition_by)
 
     def close(self) -> None:
         """Remove the folder, which this object made and named itself."""
@@ -56,10 +60,10 @@ def workspace(spark: SparkSession, purpose: str) -> Iterator[Workspace]:
         tables.close()
 
 
-def _written(frame: DataFrame, path: str) -> DataFrame:
+def _written(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     spark = frame.sparkSession
     with _write_settings(spark):
-        frame.write.parquet(path, compression="zstd")
+        frame.write.parquet(path, partitionBy=list(partition_by) or None, compression="zstd")
     return spark.read.schema(frame.schema).parquet(path)
 
 
