@@ -2,6 +2,9 @@
 
 Parquet tables enforce nothing themselves. Here a table's definition is kept in its store's folder, so whoever opens
 the folder is held to it. A store has one writer at a time.
+
+A delete rewrites no table. It adds one list of the deleted rows' places, in all tables that it reaches, and reads
+leave those rows out. The list counts once it is complete, so a delete takes effect in all tables or in none.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
+from graphlib import TopologicalSorter
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,24 +22,37 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from tabloom.functions.columns import column, columns_of_type, require_columns
+from tabloom.operators.cells import stack
+from tabloom.operators.joins import broadcast_if_small
 from tabloom.runtime.storage import SharedPath
 from tabloom.runtime.workspace import Workspace, materialize, workspace
+from tabloom.sources.snapshots import complete_snapshots, write_snapshot
 from tabloom.sources.warehouse import Warehouse
 
 DEFINITIONS = "definitions"
+DELETIONS = "deletions"
+PLACE = ["_file", "_row"]
 REFUSED_SUFFIX = "_refused"
 STORED = "stored"
 
 
 @dataclass(frozen=True)
 class TableDefinition:
-    """SQL column definitions, perhaps with defaults, and constraints. ``references`` maps columns to tables."""
+    """SQL column definitions, perhaps with defaults, and constraints. ``references`` maps columns to tables.
+
+    A row is deleted with the row that a column of ``on_delete_cascade`` refers to. Other references forbid that delete.
+    """
 
     columns: Mapping[str, str]
     primary_key: str
     not_null: Sequence[str] = ()
     max_length: Mapping[str, int] = field(default_factory=dict)
     references: Mapping[str, str] = field(default_factory=dict)
+    on_delete_cascade: Sequence[str] = ()
+
+    def __post_init__(self) -> None:
+        if loose := set(self.on_delete_cascade) - set(self.references):
+            raise ValueError(f"Only references can cascade, not {sorted(loose)}")
 
     @property
     def constrained_columns(self) -> set[str]:
@@ -65,8 +82,8 @@ class ConstrainedStore:
         path.create(json.dumps(dataclasses.asdict(definition)).encode())
 
     def table(self, name: str) -> DataFrame:
-        """What the table holds now."""
-        return self._warehouse.table(name)
+        """What the table holds now. Its files also have the deleted rows, so they are not for reading directly."""
+        return self._placed_rows(name).drop(*PLACE)
 
     def refused(self, name: str) -> DataFrame:
         """Every row that the table has refused, with the ``reason``."""
@@ -79,9 +96,10 @@ class ConstrainedStore:
         'no_parent' and 'stored'. Of several acceptable rows with one new key, one is stored and the others are
         duplicates. Only columns that ``rows`` lacks take their defaults; it must have all constrained ones.
         """
-        definition, types = self._definitions[name], dict(self.table(name).dtypes)
+        declared = self._warehouse.table(name)
+        definition, types = self._definitions[name], dict(declared.dtypes)
         require_columns(rows, definition.constrained_columns)
-        given = [column(own).cast(types[own]).alias(own) for own in require_columns(self.table(name), rows.columns)]
+        given = [column(own).cast(types[own]).alias(own) for own in require_columns(declared, rows.columns)]
         with workspace(rows.sparkSession, "constraints") as tables:
             checked = self._with_reason(rows.select(*given), name)
             judged = tables.save(_with_repeats_refused(checked, definition.primary_key, tables))
@@ -91,6 +109,51 @@ class ConstrainedStore:
             status = F.coalesce("_reason", F.lit(STORED)).alias("status")
             return materialize(judged.select(column(definition.primary_key), status), "write-outcomes")
 
+    def delete(self, name: str, condition: Column | str) -> dict[str, DataFrame]:
+        """Delete the rows for which the condition is true, and all that depend on them through cascading references.
+
+        Returns the deleted keys of each table that the delete could reach. If a row that would stay refers to a deleted
+        one, nothing is deleted. A deleted key is free for later writes, and repeating a delete changes nothing.
+        """
+        spark = self._warehouse.spark
+        parents = {table: definition.references.values() for table, definition in self._definitions.items()}
+        with workspace(spark, "deletion") as tables:
+            doomed = {name: tables.save(self._keys_and_places(name, self._placed_rows(name).where(condition)))}
+            for table in TopologicalSorter(parents).static_order():
+                if doomed.keys() & parents[table]:
+                    doomed[table] = self._dependants(table, doomed, tables)
+            keys = {table: materialize(rows.drop(*PLACE), "deleted-keys") for table, rows in doomed.items()}
+            if not doomed[name].isEmpty():
+                places = stack(rows.select(F.lit(table).alias("_table"), *PLACE) for table, rows in doomed.items())
+                write_snapshot(places, f"{self._warehouse.folder}/{DELETIONS}")
+        return keys
+
+    def _placed_rows(self, name: str) -> DataFrame:
+        """The rows that have not been deleted, each with its file and its position in it."""
+        spark = self._warehouse.spark
+        rows = self._warehouse.table(name).selectExpr("*", "_metadata.file_name _file", "_metadata.row_index _row")
+        if lists := list(complete_snapshots(spark, f"{self._warehouse.folder}/{DELETIONS}")):
+            deleted = spark.read.parquet(*lists).where(F.col("_table") == name).select(*PLACE)
+            rows = rows.join(broadcast_if_small(deleted), PLACE, "left_anti")
+        return rows
+
+    def _keys_and_places(self, name: str, rows: DataFrame, *others: Column) -> DataFrame:
+        return rows.select(column(self._definitions[name].primary_key), *PLACE, *others)
+
+    def _dependants(self, name: str, doomed: Mapping[str, DataFrame], tables: Workspace) -> DataFrame:
+        """The table's rows that refer to doomed rows. Each must do so through at least one cascading reference."""
+        definition, rows, is_hit = self._definitions[name], self._placed_rows(name), {}
+        for number, (own, parent) in enumerate(definition.references.items()):
+            if parent in doomed:
+                keys = broadcast_if_small(doomed[parent].drop(*PLACE).toDF(f"_doomed_{number}"))
+                rows = rows.join(keys, column(own) == F.col(f"_doomed_{number}"), "left")
+                is_hit[own] = F.col(f"_doomed_{number}").isNotNull()
+        cascades = _any([hit for own, hit in is_hit.items() if own in definition.on_delete_cascade]).alias("_cascades")
+        found = tables.save(self._keys_and_places(name, rows.where(_any(list(is_hit.values()))), cascades))
+        if not found.where("NOT _cascades").isEmpty():
+            raise ValueError(f"Nothing was deleted, because rows of {name} would lose what they refer to")
+        return found.drop("_cascades")
+
     def _open(self, name: str, definition: TableDefinition) -> None:
         self._warehouse.create_table(name, definition.columns)
         self._warehouse.create_table(name + REFUSED_SUFFIX, {**definition.columns, "reason": "STRING"})

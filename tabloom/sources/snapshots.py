@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,10 +30,15 @@ def next_snapshot(spark: SparkSession, folder: str) -> str:
     return f"{folder}/v{newest + 1:06d}"
 
 
+def complete_snapshots(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The paths of all writes that were completed, the newest first."""
+    paths = (f"{folder}/{name}" for name in reversed(_versions(spark, folder)))
+    return (path for path in paths if SharedPath(spark, f"{path}/_SUCCESS").exists())
+
+
 def find_snapshot(spark: SparkSession, folder: str) -> str | None:
     """The path of the newest complete content, if there is any."""
-    paths = (f"{folder}/{name}" for name in reversed(_versions(spark, folder)))
-    return next((path for path in paths if SharedPath(spark, f"{path}/_SUCCESS").exists()), None)
+    return next(complete_snapshots(spark, folder), None)
 
 
 def current_snapshot(spark: SparkSession, folder: str) -> str:
