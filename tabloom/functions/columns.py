@@ -20,8 +20,8 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
-def constant(value: list, data_type: str) -> Column:
-    """A list of any length or depth as one folded literal, rather than one expression per element."""
+def constant(value: list | dict, data_type: str) -> Column:
+    """A list or map of any length or depth as one folded literal, rather than one expression per element."""
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 

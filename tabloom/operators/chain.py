@@ -1,4 +1,7 @@
-"""Chains of named preprocessing steps: fitted on training rows, then applied, saved and loaded."""
+"""Chains of named preprocessing steps: fitted on training rows, then applied, saved and loaded.
+
+Steps that work value by value say which columns they need counted. One scan serves all such steps in a row.
+"""
 
 from __future__ import annotations
 
@@ -8,15 +11,18 @@ import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
-from typing import Any
+from itertools import takewhile
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, NumericType, StringType
 
 from tabloom.functions.columns import columns_of_type, require_columns
 from tabloom.operators.encoding import OneHotEncoder, OrdinalEncoder
-from tabloom.operators.preprocessing import DropColumns, DropDuplicates, Imputer, StandardScaler, Step
+from tabloom.operators.preprocessing import Counted, DropColumns, DropDuplicates, Imputer, StandardScaler, Step
+from tabloom.operators.value_counts import ValueCounts
 from tabloom.runtime.frames import cached, local_frame
+from tabloom.runtime.workspace import workspace
 from tabloom.sources.snapshots import find_snapshot, read_snapshot, write_snapshot
 
 StepList = Mapping[str, Mapping[str, Any]] | Iterable[tuple[str, Mapping[str, Any]]]
@@ -29,6 +35,11 @@ class TrainingTable:
     rows: DataFrame
     key: str
     target: str | None = None
+    counts: ValueCounts | None = None
+
+    def counted(self, columns: Sequence[str]) -> Counted | None:
+        """The value counts of the rows, if they are known for all these columns."""
+        return self.counts.of if self.counts and self.counts.names >= set(columns) else None
 
     def choose(self, columns: Sequence[str] | None, kind: type[DataType] = DataType) -> list[str]:
         """The given columns, checked; by default all of a ``kind`` besides key and target."""
@@ -38,20 +49,45 @@ class TrainingTable:
 
 
 StepFitter = Callable[..., Step]
-_fitters: dict[str, StepFitter] = {}
 
 
-def register_step(name: str) -> Callable[[StepFitter], StepFitter]:
-    """Decorator that makes ``fit(table: TrainingTable, **options) -> Step`` available under ``name``."""
+class _StepKind(NamedTuple):
+    fit: StepFitter
+    counts: Callable[..., Sequence[str]] | None
+
+
+_kinds: dict[str, _StepKind] = {}
+
+
+def register_step(name: str, counts: Callable[..., Sequence[str]] | None = None) -> Callable[[StepFitter], StepFitter]:
+    """Decorator that makes ``fit(table: TrainingTable, **options) -> Step`` available under ``name``.
+
+    A step that only drops columns, or makes each value from the one in its place alone, can declare with
+    ``counts(table, **options)`` the columns whose value counts it needs. It then finds them in ``table.counted``.
+    """
 
     def register(fitter: StepFitter) -> StepFitter:
-        _fitters[name] = fitter
+        _kinds[name] = _StepKind(fitter, counts)
         return fitter
 
     return register
 
 
-@register_step("drop_columns")
+def _no_columns(table: TrainingTable, **options: object) -> list[str]:
+    return []
+
+
+def _columns_to_fill_by_count(
+    table: TrainingTable, strategy: str = "most_frequent", columns: Sequence[str] | None = None, fallback: object = None
+) -> list[str]:
+    return table.choose(columns) if strategy == "most_frequent" else []
+
+
+def _columns_to_encode(table: TrainingTable, columns: Sequence[str] | None = None) -> list[str]:
+    return table.choose(columns, StringType)
+
+
+@register_step("drop_columns", counts=_no_columns)
 def _drop_columns(table: TrainingTable, columns: Sequence[str]) -> Step:
     return DropColumns(table.choose(columns))
 
@@ -61,20 +97,21 @@ def _drop_duplicates(table: TrainingTable) -> Step:
     return DropDuplicates(table.key)
 
 
-@register_step("fill_missing")
+@register_step("fill_missing", counts=_columns_to_fill_by_count)
 def _fill_missing(
     table: TrainingTable,
     strategy: str = "most_frequent",
     columns: Sequence[str] | None = None,
     fallback: object = None,
 ) -> Step:
-    kind = DataType if strategy == "most_frequent" else NumericType
-    return Imputer.fit(table.rows, table.choose(columns, kind), strategy, fallback)
+    columns = table.choose(columns, DataType if strategy == "most_frequent" else NumericType)
+    return Imputer.fit(table.rows, columns, strategy, fallback, table.counted(columns))
 
 
-@register_step("ordinal_encode")
+@register_step("ordinal_encode", counts=_columns_to_encode)
 def _ordinal_encode(table: TrainingTable, columns: Sequence[str] | None = None) -> Step:
-    return OrdinalEncoder.fit(table.rows, table.choose(columns, StringType))
+    columns = _columns_to_encode(table, columns)
+    return OrdinalEncoder.fit(table.rows, columns, table.counted(columns))
 
 
 @register_step("one_hot_encode")
@@ -82,9 +119,10 @@ def _one_hot_encode(table: TrainingTable, columns: Sequence[str] | None = None)
     return OneHotEncoder.fit(table.rows, table.choose(columns, StringType))
 
 
-@register_step("standard_scale")
+@register_step("standard_scale", counts=_no_columns)
 def _standard_scale(table: TrainingTable, columns: Sequence[str] | None = None) -> Step:
-    return StandardScaler.fit(table.rows, table.choose(columns, NumericType))
+    columns = table.choose(columns, NumericType)
+    return StandardScaler.fit(table.rows, columns, table.counted(columns))
 
 
 @dataclass(frozen=True)
@@ -97,18 +135,21 @@ class Chain(Step):
     def fit(cls, table: TrainingTable, steps: StepList) -> Chain:
         """Fit ``(name, options)`` steps in order, each on the output of the one before."""
         steps = list(steps.items() if isinstance(steps, Mapping) else steps)
-        unknown = [name for name, _ in steps if name not in _fitters]
+        unknown = [name for name, _ in steps if name not in _kinds]
         if unknown:
-            raise ValueError(f"Unknown steps {unknown}; registered are {sorted(_fitters)}")
+            raise ValueError(f"Unknown steps {unknown}; registered are {sorted(_kinds)}")
         fitted: list[Step] = []
-        with ExitStack() as caches:
-            for name, options in steps:
-                if fitted:
-                    rows = fitted[-1].transform(table.rows)
+        with workspace(table.rows.sparkSession, "value-counts") as tables, ExitStack() as caches:
+            for position, (name, options) in enumerate(steps):
+                if columns := _columns_to_count(table, steps[position:]):
+                    table = dataclasses.replace(table, counts=ValueCounts.measure(table.rows, columns, tables.save))
+                fitted.append(step := _kinds[name].fit(table, **options))
+                if position + 1 < len(steps):
+                    rows = step.transform(table.rows)
                     # Removing rows takes a shuffle, which every later step would otherwise repeat.
-                    rows = caches.enter_context(cached(rows)) if fitted[-1].training_only else rows
-                    table = dataclasses.replace(table, rows=rows)
-                fitted.append(_fitters[name](table, **options))
+                    rows = caches.enter_context(cached(rows)) if step.training_only else rows
+                    counts = table.counts.after(step.transform) if table.counts and _kinds[name].counts else None
+                    table = dataclasses.replace(table, rows=rows, counts=counts)
         return cls(fitted)
 
     def transform(self, frame: DataFrame, training: bool = False) -> DataFrame:
@@ -119,6 +160,15 @@ class Chain(Step):
         return frame
 
 
+def _columns_to_count(table: TrainingTable, steps: Sequence[tuple[str, Mapping[str, Any]]]) -> list[str]:
+    """If the first step lacks counts, those that it and the value-by-value steps right after it have declared."""
+    in_a_row = takewhile(lambda step: _kinds[step[0]].counts, steps)
+    declared = [_kinds[name].counts(table, **options) for name, options in in_a_row]
+    if not declared or not declared[0] or table.counted(declared[0]):
+        return []
+    return list(dict.fromkeys(name for columns in declared for name in columns))
+
+
 def save_step(spark: SparkSession, step: Step, folder: str) -> None:
     """Save a fitted step, chain or regression model: its tables first, then a JSON manifest naming them."""
 

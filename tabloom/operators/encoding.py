@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,7 @@ from tabloom.functions.columns import column, constant, require_columns
 from tabloom.operators.cells import names_by_type, stack, value_counts
 from tabloom.operators.joins import lookup, total_bytes
 from tabloom.operators.ordering import with_running_totals
-from tabloom.operators.preprocessing import Step
+from tabloom.operators.preprocessing import Counted, Step
 from tabloom.runtime.frames import collect_at_most, local_frame
 from tabloom.runtime.storage import checkpoint
 
@@ -38,11 +39,12 @@ class OrdinalEncoder(Step):
     inlined: dict[str, list[tuple[str, int]]]
 
     @classmethod
-    def fit(cls, frame: DataFrame, columns: Sequence[str]) -> OrdinalEncoder:
+    def fit(cls, frame: DataFrame, columns: Sequence[str], counted: Counted | None = None) -> OrdinalEncoder:
         if not columns:
             raise ValueError("No column to encode")
+        counted = counted or partial(value_counts, frame)
         ranked = (
-            with_running_totals(value_counts(frame, names), ["column_name"], ["value"], {"place": F.lit(1)})
+            with_running_totals(counted(names), ["column_name"], ["value"], {"place": F.lit(1)})
             for names in names_by_type(frame, columns).values()
         )
         entry = ["column_name", "string(value) AS value", "place - 1 AS code", "n AS frequency"]

@@ -3,21 +3,25 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabloom.functions.columns import column, numeric_columns, require_columns
-from tabloom.functions.numbers import finite_or_null
+from tabloom.functions.columns import column, constant, numeric_columns, require_columns
+from tabloom.functions.numbers import finite_or_null, is_finite
 from tabloom.operators.cells import finite_cells, names_by_type, non_finite_to_null, stack, value_counts
 from tabloom.operators.duplicates import drop_duplicates
 from tabloom.operators.quantiles import exact_quantiles
 
 FILL_STRATEGIES = ("mean", "median", "most_frequent")
 
+# Gives (column_name, value, n) for some columns of one type, sparing a step its own scan of the rows.
+Counted = Callable[[Sequence[str]], DataFrame]
+
 
 class Step(ABC):
     """A fitted step. Dataclass subclasses with JSON-like or DataFrame fields can be saved with a chain."""
@@ -60,7 +64,12 @@ class Imputer(Step):
 
     @classmethod
     def fit(
-        cls, frame: DataFrame, columns: Sequence[str], strategy: str = "most_frequent", fallback: object = None
+        cls,
+        frame: DataFrame,
+        columns: Sequence[str],
+        strategy: str = "most_frequent",
+        fallback: object = None,
+        counted: Counted | None = None,
     ) -> Imputer:
         """Learn each column's mean, exact median or most frequent value (ties: the smallest).
 
@@ -71,11 +80,11 @@ class Imputer(Step):
         if not columns:
             learnt = {}
         elif strategy == "mean":
-            learnt = dict(finite_cells(frame, columns).groupBy("column_name").avg("value").collect())
+            learnt = {name: mean for name, mean, *_ in _moments(frame, columns, counted)}
         elif strategy == "median":
             learnt = {name: median for name, (median,) in exact_quantiles(frame, columns, [0.5]).items()}
         else:
-            learnt = _most_frequent(non_finite_to_null(frame), columns)
+            learnt = _most_frequent(frame, columns, counted or partial(value_counts, frame))
         fills = {name: learnt.get(name, fallback) for name in columns}
         texts = {name: None if fill is None else str(fill) for name, fill in fills.items()}
         return cls(texts, as_double=strategy != "most_frequent")
@@ -89,13 +98,27 @@ class Imputer(Step):
         return frame.withColumns(filled)
 
 
-def _most_frequent(frame: DataFrame, columns: Sequence[str]) -> dict[str, str]:
+def _most_frequent(frame: DataFrame, columns: Sequence[str], counted: Counted) -> dict[str, str]:
     """Spark's ``mode`` would gather all of a column's distinct values in one task; two groupings do not."""
     commonest = F.min_by("value", F.struct(-F.col("n"), "value")).cast("string").alias("commonest")
-    per_type = [value_counts(frame, names) for names in names_by_type(frame, columns).values()]
+    per_type = [non_finite_to_null(counted(names)).dropna() for names in names_by_type(frame, columns).values()]
     return dict(stack(counts.groupBy("column_name").agg(commonest) for counts in per_type).collect())
 
 
+def _moments(frame: DataFrame, columns: Sequence[str], counted: Counted | None) -> list[tuple]:
+    """Name, mean, population deviation and extremes of each column's finite values, if it has any."""
+    cells, extremes = finite_cells(frame, columns), (F.min("value"), F.max("value"))
+    if not counted:
+        return cells.groupBy("column_name").agg(F.avg("value"), F.stddev_pop("value"), *extremes).collect()
+    value, n = F.col("value"), F.col("n")
+    per_type = map(counted, names_by_type(frame, columns).values())
+    counts = stack(own.withColumn("value", value.cast("double")) for own in per_type)
+    by_column = counts.where(is_finite(value)).groupBy("column_name")
+    means = dict(by_column.agg(F.sum(n * value) / F.sum(n)).collect())
+    mean = constant(means, "map<string, double>")[F.col("column_name")]
+    return by_column.agg(F.first(mean), F.sqrt(F.sum(n * (value - mean) ** 2) / F.sum(n)), *extremes).collect()
+
+
 @dataclass(frozen=True)
 class StandardScaler(Step):
     """Centres columns and divides them by their population deviation, or by 1 if they are constant.
@@ -107,12 +130,10 @@ class StandardScaler(Step):
     deviations: dict[str, float]
 
     @classmethod
-    def fit(cls, frame: DataFrame, columns: Sequence[str]) -> StandardScaler:
-        by_column = finite_cells(frame, columns).groupBy("column_name")
-        moments = by_column.agg(F.avg("value"), F.stddev_pop("value"), F.min("value"), F.max("value"))
+    def fit(cls, frame: DataFrame, columns: Sequence[str], counted: Counted | None = None) -> StandardScaler:
         means = dict.fromkeys(columns, 0.0)
         deviations = dict.fromkeys(columns, 1.0)
-        for name, mean, deviation, low, high in moments.collect():
+        for name, mean, deviation, low, high in _moments(frame, columns, counted):
             means[name], deviations[name] = (mean, deviation) if low < high and deviation else (low, 1.0)
         return cls(means, deviations)
 

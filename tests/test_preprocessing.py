@@ -102,3 +102,24 @@ def test_the_test_file_is_prepared_with_what_the_train_file_teaches(spark, odd_d
     assert result.n_filled.tolist() == test[list(RETAIL_FEATURES)].isna().sum(axis=1).tolist()
     unseen = sum(test[name].notna() & ~test[name].isin(train[name]) for name in RETAIL_TEXTS)
     assert result.n_unseen.tolist() == unseen.tolist()
+
+
+def test_a_chain_of_value_by_value_steps_reads_its_rows_once(spark):
+    def counting(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    n_read = spark.sparkContext.accumulator(0)
+    columns = ["id", "nullif(id % 7, 3) AS `a b`", "if(id % 5 = 0, double('nan'), 1e6 + id % 11 / 3) AS c"]
+    table = spark.range(200).selectExpr(*columns, "double(null) AS d", "nullif(string(id * id % 13), '1') AS e")
+    steps = {"fill_missing": {}, "ordinal_encode": {}, "standard_scale": {}}
+    imputer, encoder, scaler = Chain.fit(TrainingTable(table.mapInArrow(counting, table.schema), "id"), steps).steps
+    assert n_read.value == 200
+
+    names, filled = table.columns[1:], imputer.transform(table)
+    assert imputer == Imputer.fit(table, names)
+    assert rows_of(encoder.dictionary) == rows_of(OrdinalEncoder.fit(filled, ["e"]).dictionary)
+    alone = StandardScaler.fit(encoder.transform(filled), names)
+    assert scaler.means == pytest.approx(alone.means, rel=1e-12)
+    assert scaler.deviations == pytest.approx(alone.deviations)
