@@ -6,7 +6,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import product
-from typing import Self
+from typing import ClassVar, Self
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,9 @@ OUT_OF_FOLD_COLUMNS = ("candidate", "fold", "label", "probability", "prediction"
 class Model(ABC):
     """A fitted classifier."""
 
+    # Whether it only compares features with thresholds, so that no value is too large for it.
+    compares_only: ClassVar[bool] = False
+
     @abstractmethod
     def score(self, rows: DataFrame) -> DataFrame:
         """Example rows with ``probability`` and ``prediction`` (a class number) in place of ``features``."""

@@ -120,3 +120,12 @@ def test_twelve_models_of_the_reduced_images_are_ranked(spark, tmp_path):
         assert (row.train_rows, confusion.sum(), row.accuracy) == (56, 14, np.trace(confusion) / 14)
     assert read_snapshot(spark, f"{tmp_path}/winner").first().title == ranked.title.iloc[0]
     assert read_snapshot(spark, f"{tmp_path}/leaderboard").count() == 2 * len(ALGORITHMS)
+
+
+def test_huge_features_keep_their_class(spark):
+    columns = ["id", "pmod(hash(id), 9) AS a", "pmod(hash(id, 1), 9) AS b", "a > b AS y"]
+    table = LabelledTable(spark.range(300).selectExpr(*columns).where("a != b"), "y", "id")
+    huge = [(0, 1e300, 1e200), (1, 1e200, 1e300), (2, -1e160, -1.7e308), (3, -1.7e308, -1e160)]
+    (fitted,) = fit_classifiers(table, {"logistic_regression": {}}).values()
+    classified = fitted.classify(local_frame(spark, huge, "id bigint, a double, b double"), "id")
+    assert rows_of(classified.select("id", "prediction")) == [(key, a > b) for key, a, b in huge]
