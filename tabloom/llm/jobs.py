@@ -12,9 +12,12 @@ from tabloom.llm import url_filters
 from tabloom.llm.archives.reader import list_archives, read_index, read_records
 from tabloom.llm.archives.writer import write_archives
 from tabloom.llm.decontamination import find_contamination
+from tabloom.llm.divergence import SourceAudit
 from tabloom.llm.jaccard.join import JaccardJoin
 from tabloom.llm.license_templates import BASE_PHRASES, NOTICES
 from tabloom.llm.licenses import scan_licenses
+from tabloom.llm.lines.dedup import LineDedup
+from tabloom.llm.negatives.mining import NegativeMiner
 from tabloom.llm.packing import cut_into_pieces, pack_pieces
 from tabloom.llm.quality.rules import QualityRules
 from tabloom.llm.sharding import assign_shards, measure_documents, text_tokens
@@ -27,6 +30,7 @@ from tabloom.runtime.workspace import materialize
 
 TOKEN_LIMIT = 1024
 SHARD_COUNT = 16
+ANCHOR_STEP = 100
 # Verdict, host and path of the sites that the crawl is restricted by.
 SITES = (
     ("block", "net", "/"),
@@ -37,7 +41,7 @@ SITES = (
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``documents``, ``pages`` or ``benchmark``, with whatever other columns it has."""
+    """``documents``, ``pages``, ``embeddings`` or ``benchmark``, with whatever other columns it has."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -143,15 +147,35 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_contamination(documents, benchmark)
 
 
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding and its five best matches of the same label, five rivals of other labels."""
+    return NegativeMiner().mine(read_corpus_table(spark, data_dir, "embeddings"), F.col("vec_id") % ANCHOR_STEP == 0)
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines each document loses to a later one because three or more have them, and a digest of the rest."""
+    cut = LineDedup().cut(read_corpus_table(spark, data_dir, "documents"))
+    n_dropped = F.size("dropped").cast("bigint").alias("n_dropped")
+    return cut.select("doc_id", "n_lines", n_dropped, F.sha2("text", 256).alias("kept_sha256"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each source's divergence from the others of its language, and the 200 terms that set it off most."""
+    return SourceAudit().report(read_corpus_table(spark, data_dir, "documents"))
+
+
 JOBS = (
     url_verdicts,
     warc_round_trip,
     quality_rules,
     license_scan,
     near_duplicates,
+    line_dedup,
     substring_dedup,
     benchmark_leaks,
+    source_divergence,
     token_counts,
     best_fit_packing,
     balanced_shards,
+    hard_negatives,
 )

@@ -9,7 +9,7 @@ import pytest
 import corpus_pipeline
 from tabloom.llm import jobs, sql
 from tabloom.runtime.workspace import materialize
-from tests.llm.corpora import documents, edited, prose, write_documents, write_table
+from tests.llm.corpora import documents, edited, prose, write_table
 from tests.support import assert_same_table, data_dir, run_sql
 
 FIRST_COLUMNS = {
@@ -25,10 +25,15 @@ FIRST_COLUMNS = {
     jobs.license_scan: "doc_id n_words n_base first_word last_word base_labels:string labels:string score:double",
     jobs.balanced_shards: "doc_id size text_crc32 law:string shard:int slot grown_shard:int",
     jobs.benchmark_leaks: "doc_id item_id",
+    jobs.hard_negatives: "anchor_id positive_id rank:int negative_id positive_score negative_score",
+    jobs.line_dedup: "doc_id n_lines n_dropped kept_sha256:string",
+    jobs.source_divergence: "lang:string source:string part:string item:string value rank:int",
 }
 
 
-@pytest.mark.parametrize("name", ["substring_dedup", "near_duplicates", "benchmark_leaks"])
+@pytest.mark.parametrize(
+    "name", ["substring_dedup", "near_duplicates", "benchmark_leaks", "line_dedup", "source_divergence"]
+)
 def test_job_equals_its_statement(spark, name):
     folder = data_dir("sf0.01")
     assert_same_table(getattr(jobs, name)(spark, folder).toArrow(), run_sql(folder, sql.statement(name)))
@@ -38,7 +43,9 @@ def test_job_equals_its_statement(spark, name):
 def test_empty_tables_give_no_rows_and_the_usual_columns(spark, tmp_path, job):
     write_table(tmp_path, "pages", [], ["page_id", "url", "html"])
     write_table(tmp_path, "benchmark", [], ["item_id", "text"])
-    result = job(spark, write_documents(tmp_path, []))
+    vectors = spark.range(0).selectExpr("id AS vec_id", "array(float(1)) AS embedding", "1 AS label")
+    vectors.write.parquet(str(tmp_path / "embeddings.parquet"))
+    result = job(spark, write_table(tmp_path, "documents", [], ["doc_id", "text", "lang", "source"]))
     expected = [tuple(f"{column}:bigint".split(":")[:2]) for column in FIRST_COLUMNS[job].split()]
     assert result.dtypes[: len(expected)] == expected
     assert result.collect() == []
