@@ -13,7 +13,6 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabloom.operators.cells import stack
 from tabloom.runtime.session import overridden, shuffle_partitions
 from tabloom.runtime.storage import SharedPath
 
@@ -21,11 +20,8 @@ HASH = ["high", "low"]
 RUN_SCHEMA = "high bigint, low bigint, doc bigint"
 RUN_NAME = re.compile(r"run-([0-9]+)-([0-9]+)-in-([0-9]+)-[0-9a-f]{32}")
 RUNS_PER_LEVEL = 4
-# Spark otherwise sorts a bucket again although it is one sorted file, and reads runs to be merged file by file.
-TRUST_SORTED_BUCKETS = {
-    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
-    "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
-}
+# Spark otherwise sorts a bucket again, although it is a single sorted file.
+TRUST_SORTED_BUCKETS = {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
 
 
 class Run(NamedTuple):
@@ -66,7 +62,7 @@ class SortedRuns:
 
     def entries(self) -> DataFrame:
         """Every hash with its ``doc``."""
-        return self._spark.read.schema(RUN_SCHEMA).parquet(*[f"{self._folder}/{run.name}" for run in self.runs])
+        return self._files(self.runs)
 
     def unseen(self, batch: DataFrame) -> DataFrame:
         """The rows whose hash no run has."""
@@ -91,7 +87,7 @@ class SortedRuns:
         while len(newest := self.runs[-self._runs_per_level :]) == self._runs_per_level:
             if len({run.stop - run.first for run in newest}) > 1:
                 return
-            merged = stack(map(self._read, newest)).repartition(self._n_buckets, *HASH)
+            merged = self._files(newest).repartition(self._n_buckets, *HASH)
             self.runs[-len(newest) :] = [self._write(merged, newest[0].first, newest[-1].stop)]
             for run in newest:
                 self._forget(run)
@@ -105,6 +101,10 @@ class SortedRuns:
         self._written.add(run)
         return run
 
+    def _files(self, runs: list[Run]) -> DataFrame:
+        """Runs as plain files. Spark takes a union of bucketed tables for partitioned, but does not merge them."""
+        return self._spark.read.schema(RUN_SCHEMA).parquet(*[f"{self._folder}/{run.name}" for run in runs])
+
     def _read(self, run: Run) -> DataFrame:
         return self._spark.table(self._table(run))
 
