@@ -1,18 +1,18 @@
 """Packing tokenised documents into training sequences of a fixed length, by bounded-space online best-fit.
 
-Only documents longer than a sequence are cut. The pieces are dealt to partitions by a hash, and each partition is
-packed as a stream, so neither memory nor any task grows with the corpus.
+Only documents longer than a sequence are cut. Each partition of the pieces is packed as a stream, one piece
+after the other, so neither memory nor any task grows with the corpus.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 from pyspark.taskcontext import TaskContext
 
 from tabloom.functions.columns import require_columns
@@ -24,11 +24,11 @@ from tabloom.runtime.tasks import ship_package
 
 SEQUENCE_LENGTH = 2048
 OPEN_BINS = 8192
-LOOKAHEAD = 4096
 # A sequence id holds the number of its partition above this many bits.
 SEQUENCE_BITS = 32
 PIECE_NUMBERS = ("doc_id", "piece", "length")
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
+PLACE_SCHEMA = "sequence_id bigint, offset bigint"
 
 
 def pack_documents(
@@ -45,8 +45,26 @@ def cut_into_pieces(
 
     All pieces of a document but the first are full. Columns: ``doc_id``, ``piece`` (from 0), ``start`` (how many
     of the document's ids come before), ``length`` and ``ids`` (little-endian unsigned 32-bit numbers). A null or
-    empty text is the one id ``end_id``. Repeated rows are cut, and later packed, as often as they occur.
+    empty text is the one id ``end_id``. Repeated rows are cut, and later packed, as often as they occur. A text
+    is tokenised whole, in some tens of times its bytes, and its ids must fit into 2 GB.
     """
+    return map_texts(texts_of(documents), _cutter(documents, capacity, tokenizer_path, end_id), PIECE_SCHEMA)
+
+
+def cut_and_pack(
+    documents: DataFrame, capacity: int = SEQUENCE_LENGTH, tokenizer_path: str | None = None, end_id: int = 0
+) -> DataFrame:
+    """:func:`cut_into_pieces` and :func:`pack_pieces` in one task per input partition, so no token id is shuffled.
+
+    The places depend on the order in which rows arrive, so store the result before reading it twice.
+    """
+    cut = _cutter(documents, capacity, tokenizer_path, end_id)
+    schema = f"{PIECE_SCHEMA}, {PLACE_SCHEMA}"
+    return map_texts(texts_of(documents), lambda batches: _placed(cut(batches), capacity, OPEN_BINS), schema)
+
+
+def _cutter(documents: DataFrame, capacity: int, tokenizer_path: str | None, end_id: int) -> Callable:
+    """A function from batches of texts to batches of ``PIECE_SCHEMA``."""
     if capacity < 1:
         raise ValueError("A sequence must hold at least one token")
     definition = documents.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
@@ -63,40 +81,32 @@ def cut_into_pieces(
             columns = {"doc_id": batch["doc_id"].take(owner), "piece": piece.astype(np.int32), "start": stop - length}
             yield pa.record_batch(columns | {"length": length, "ids": binary_array(ids, offsets_of(length) * ID_BYTES)})
 
-    return map_texts(texts_of(documents), cut, PIECE_SCHEMA)
+    return cut
 
 
-def pack_pieces(
-    pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, open_bins: int = OPEN_BINS, lookahead: int = LOOKAHEAD
-) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, open_bins: int = OPEN_BINS) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with ``doc_id``, ``piece`` and a ``length`` up to ``capacity``.
 
     Offsets within a sequence are gapless from 0. Columns of these two names are replaced; all others are passed
-    on. Pieces arrive in the order of their ids, and each ``lookahead`` of them are placed longest first, which
-    leaves far less padding; with 1 the packing is strictly online.
+    on. The pieces are dealt to partitions by a hash, arrive in the order of their ids, and are placed as they come.
     """
     require_columns(pieces, PIECE_NUMBERS)
-    if min(capacity, open_bins, lookahead) < 1:
-        raise ValueError("capacity, open_bins and lookahead must be positive")
+    if min(capacity, open_bins) < 1:
+        raise ValueError("capacity and open_bins must be positive")
     pieces = pieces.drop("sequence_id", "offset")
-    added = [StructField("sequence_id", LongType()), StructField("offset", LongType())]
-
-    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bins = BestFit(capacity, open_bins, first_id=TaskContext.get().partitionId() << SEQUENCE_BITS)
-        for window in _windows(batches, lookahead):
-            lengths = window["length"].fill_null(0).to_numpy()
-            order = np.argsort(-lengths, kind="stable")
-            places = np.empty((2, len(order)), np.int64)
-            places[:, order] = np.transpose([bins.place(length) for length in lengths[order].tolist()])
-            for field, values in zip(added, places):
-                window = window.append_column(field.name, pa.array(values))
-            yield from window.to_batches()
-
+    schema = StructType(pieces.schema.fields + StructType.fromDDL(PLACE_SCHEMA).fields)
     ship_package(pieces.sparkSession)
     # The dealing depends on the row alone and the order on all its numbers, so a retry packs the same way.
     # Unlike a plain repartition, a rebalance is split where very many rows are equal.
     dealt = pieces.hint("rebalance", *PIECE_NUMBERS).sortWithinPartitions(*PIECE_NUMBERS)
-    return dealt.mapInArrow(pack, StructType(pieces.schema.fields + added))
+    return dealt.mapInArrow(lambda batches: _placed(batches, capacity, open_bins), schema)
+
+
+def _placed(batches: Iterable[pa.RecordBatch], capacity: int, open_bins: int) -> Iterator[pa.RecordBatch]:
+    bins = BestFit(capacity, open_bins, first_id=TaskContext.get().partitionId() << SEQUENCE_BITS)
+    for batch in filter(len, batches):
+        sequences, offsets = zip(*map(bins.place, batch["length"].fill_null(0).to_pylist()))
+        yield batch.append_column("sequence_id", pa.array(sequences)).append_column("offset", pa.array(offsets))
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -157,16 +167,3 @@ class BestFit:
 
 def _lowest_bit(bits: int) -> int:
     return (bits & -bits).bit_length() - 1
-
-
-def _windows(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
-    """The rows in tables of ``size`` rows, however they were batched; the last may be shorter."""
-    waiting = None
-    for batch in batches:
-        arrived = pa.Table.from_batches([batch])
-        waiting = arrived if waiting is None else pa.concat_tables([waiting, arrived])
-        while len(waiting) >= size:
-            yield waiting.slice(0, size)
-            waiting = waiting.slice(size)
-    if waiting:
-        yield waiting

@@ -8,16 +8,18 @@ import os
 import random
 import zlib
 from collections import Counter, defaultdict
+from operator import itemgetter
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 from tabloom.llm import jobs
-from tabloom.llm.packing import BestFit, pack_documents
+from tabloom.llm.packing import BestFit, pack_documents, pack_pieces
 from tabloom.llm.text.chunks import Chunks, read_tokenizer
 from tabloom.llm.text.encoder import ChunkEncoder
 from tabloom.llm.token_counts import TokenCounter, count_merges
+from tabloom.runtime.frames import local_frame
 from tests.llm.corpora import bag, documents, prose, with_odd_rows, write_documents
 
 FRAGMENTS = [*" \n\t\r\v'sa1.é日🙂 \u0085 　 ᠎\x1c\x00àÀ", "  ", " the", "'ll", "<|endoftext|>"]
@@ -32,7 +34,7 @@ def encode():
 def corpus() -> list[tuple]:
     chance = random.Random(3)
     texts = [prose(chance, int(chance.lognormvariate(5, 1.2))) for _ in range(150)]
-    return with_odd_rows([*texts, " a" * 2047, " a" * 4095])
+    return with_odd_rows([*texts, " a" * 2047, " a" * 4095, prose(chance, 250_000)])
 
 
 def test_cutting_into_chunks_changes_no_id_and_no_count(encode):
@@ -76,6 +78,25 @@ def test_best_fit_takes_the_tightest_bin_and_closes_the_fullest():
         bins.place(11)
 
 
+def test_a_stream_that_closes_bins_is_packed_as_with_a_plain_list_of_bins(spark):
+    chance, open_bins, n_bins, n_closed, expected = random.Random(5), [], 0, 0, []
+    lengths = [chance.randint(1, 50) for _ in range(2000)]
+    for length in lengths:
+        # Of bins with equal room, the one filled last counts as the tighter and as the fuller.
+        fitting = [one for one in reversed(open_bins) if one[0] >= length]
+        room, number = min(fitting, key=itemgetter(0), default=(50, n_bins))
+        open_bins, n_bins = [one for one in open_bins if one[1] != number], max(n_bins, number + 1)
+        expected.append((number, 50 - room))
+        if room > length:
+            if len(open_bins) == 4:
+                open_bins.remove(min(reversed(open_bins), key=itemgetter(0)))
+                n_closed += 1
+            open_bins.append((room - length, number))
+    pieces = local_frame(spark, enumerate(lengths), "doc_id bigint, length bigint").selectExpr("*", "0 AS piece")
+    packed = sorted(pack_pieces(pieces, capacity=50, open_bins=4).collect())
+    assert [(row.sequence_id, row.offset) for row in packed] == expected and n_closed > 500
+
+
 def test_pieces_hold_every_token_once_in_nearly_full_sequences(spark, tmp_path, encode):
     rows, expected = corpus(), Counter()
     for key, text in rows:
