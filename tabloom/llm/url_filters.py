@@ -110,15 +110,17 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_column: str = "page_id") -
         candidates.where(F.regexp_like(subject, F.col("regex")))
         .groupBy("url")
         .agg(F.max(F.when(is_site, claim)).alias("site"), F.max(F.when(~is_site, claim)).alias("other"))
+        .select("url", "site.rule", "other.rule", F.coalesce("site.verdict", "other.verdict"))
+        .toDF("url", "site_rule", "pattern_rule", "verdict")
     )
     # Stored first: adaptive execution splits a hot URL only in a join whose sides are both freshly shuffled.
-    return urls.join(materialize(winners, "url-verdicts"), "url", "left").select(
+    return urls.join(broadcast_if_small(materialize(winners, "url-verdicts")), "url", "left").select(
         F.col("id").alias(id_column),
         _host().alias("host"),
         _path().alias("path"),
-        F.col("site.rule").alias("site_rule"),
-        F.col("other.rule").alias("pattern_rule"),
-        F.coalesce("site.verdict", "other.verdict", F.lit(ALLOW)).alias("verdict"),
+        "site_rule",
+        "pattern_rule",
+        F.coalesce("verdict", F.lit(ALLOW)).alias("verdict"),
     )
 
 

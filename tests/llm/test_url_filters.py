@@ -67,6 +67,26 @@ def test_the_index_loses_no_rule(spark, broadcast_limit):
     expected = [(key, *max(own, default=(None, None, "allow"))[1:]) for key, own in enumerate(claims)]
     assert 40 < sum(map(bool, claims)) < 360
     assert bag(judged, "page_id", "pattern_rule", "verdict") == Counter(expected)
+    assert ("Broadcast" in plan_of(judged)) == (broadcast_limit > 0)
+
+
+def test_the_longest_fitting_site_rule_wins(spark):
+    chance = random.Random(4)
+
+    def address(most_labels: int) -> tuple[str, str]:
+        host = ".".join(chance.choices(["a", "ba", "b-a"], k=chance.randint(1, most_labels)))
+        return host, "/" + "".join(chance.choices(["x", "X", "/"], k=chance.randrange(4)))
+
+    sites = {address(2): chance.choice(["allow", "block"]) for _ in range(25)}
+    addresses, expected = [address(4) for _ in range(300)], Counter()
+    for key, (host, path) in enumerate(addresses):
+        fitting = {site: said for site, said in sites.items() if f".{host}".endswith(f".{site[0]}")}
+        claims = [(len(h + p), said == "allow", h + p, said) for (h, p), said in fitting.items() if path.startswith(p)]
+        expected[key, *max(claims, default=(0, True, None, "allow"))[2:]] += 1
+    rows = [(*site, said) for site, said in sites.items()]
+    rules = local_frame(spark, rows, "host string, path string, verdict string")
+    pages = local_frame(spark, enumerate(f"ftp://{h.upper()}{p}" for h, p in addresses), "page_id bigint, url string")
+    assert bag(judge_urls(pages, site_rules(rules)), "page_id", "site_rule", "verdict") == expected
 
 
 def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
