@@ -8,6 +8,7 @@ lanes of bounded size, which fill their own parts of what capacity is left, side
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator
 
@@ -29,6 +30,8 @@ from tabloom.runtime.tasks import ship_package
 from tabloom.runtime.tiling import apply_to_tiles
 from tabloom.runtime.workspace import workspace
 
+logger = logging.getLogger(__name__)
+
 DIMENSIONS = ("bytes", "tokens", "rows")
 DIMENSION_WEIGHTS = np.array([4.0, 1.0, 1.0])
 NEGLIGIBLE_ROOM = 1e-30
@@ -40,7 +43,10 @@ PLACEMENT_SCHEMA = "group binary, rows bigint, shard int"
 
 
 def text_tokens(spark: SparkSession, tokenizer_path: str | None = None) -> Column:
-    """The number of tokens in ``text`` under a byte-level BPE tokenizer file. Null and empty texts have none."""
+    """The number of tokens in ``text`` under a byte-level BPE tokenizer file.
+
+    Null and empty texts have none. A text is tokenised whole, in some tens of times its bytes.
+    """
     definition = spark.sparkContext.broadcast(read_tokenizer(tokenizer_path))
     ship_package(spark)
     prefer_small_batches(spark)
@@ -74,9 +80,10 @@ def measure_documents(documents: DataFrame, group: Column | None = None, tokens:
 def assign_shards(measured: DataFrame, n_shards: int, lane_groups: int = LANE_GROUPS) -> DataFrame:
     """Add, or replace, ``shard`` (from 0) and ``slot`` (gapless from 0 in each shard) for every row.
 
-    A group is never divided, so one that exceeds a fair share makes its shard larger than the others; its rows
-    are still processed by many tasks. Slots follow a hash of ``doc_id``, which mixes sources and copies; null and
-    repeated ids are allowed. The shards depend on the rows alone, not on their order or partitioning.
+    A group is never divided, so one that exceeds a fair share makes its shard larger than the others, which
+    is logged as a warning; its rows are still processed by many tasks. Slots follow a hash of ``doc_id``, which mixes
+    sources and copies; null and repeated ids are allowed. The shards depend on the rows alone, not on their order or
+    partitioning.
     """
     require_columns(measured, ["doc_id", "group", "size", "n_tokens"])
     if n_shards < 1:
@@ -145,7 +152,10 @@ def _place_groups(groups: DataFrame, n_shards: int, lane_groups: int) -> DataFra
 
     room = np.ones((n_shards, len(DIMENSIONS)))
     largest = weighed.where(F.col("share") > LARGE_SHARE / n_lanes).orderBy(F.desc("share"), "group")
-    placed = place(largest.limit(MAX_LARGE_GROUPS).toArrow(), room)
+    largest = largest.limit(MAX_LARGE_GROUPS).toArrow()
+    if (shares := demands_of(largest)[:, 0].max(initial=0)) > 1:
+        logger.warning("One group has %.2f times a shard's share of the bytes, so the shards cannot be equal", shares)
+    placed = place(largest, room)
     large, left = groups.sparkSession.createDataFrame(placed, PLACEMENT_SCHEMA), _levelled(room)
     portions = left / (left.sum(axis=0) + NEGLIGIBLE_ROOM)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tabloom.llm import jobs
-from tabloom.llm.sharding import assign_shards, measure_documents, place_vectors, write_shards
+from tabloom.llm.sharding import DIMENSION_WEIGHTS, assign_shards, measure_documents, place_vectors, write_shards
 from tabloom.llm.text.chunks import read_tokenizer
 from tests.llm.corpora import bag, documents, with_odd_rows, write_documents
 
@@ -28,6 +28,19 @@ def test_a_vector_goes_where_its_dot_product_with_the_room_is_highest():
     assert place_vectors(demands, room).tolist() == [0, 1, 2, 0]
 
 
+def test_placement_equals_a_plain_loop_over_bins_and_dimensions():
+    demands = np.random.default_rng(9).random((400, 3)) ** 3 / 19
+    rooms, expected = [[1.0] * 3 for _ in range(5)], []
+    for demand in demands.tolist():
+        left = [sum(max(room[axis], 0) for room in rooms) or 1 for axis in range(3)]
+        scaled = [weight * need / total**2 for weight, need, total in zip(DIMENSION_WEIGHTS, demand, left)]
+        products = {n: sum(max(free, 0) * need for free, need in zip(room, scaled)) for n, room in enumerate(rooms)}
+        emptiest = max(products, key=lambda n: rooms[n][0])
+        expected.append(max((n for n in products if rooms[n][0] >= demand[0]), key=products.get, default=emptiest))
+        rooms[expected[-1]] = [free - need for free, need in zip(rooms[expected[-1]], demand)]
+    assert place_vectors(demands, np.ones((5, 3))).tolist() == expected
+
+
 def test_the_job_places_every_row_and_keeps_equal_texts_together(spark, tmp_path):
     rows = with_odd_rows(mixed_texts(1500) + ["copy"] * 750)
     sharded = jobs.balanced_shards(spark, write_documents(tmp_path, rows))
@@ -42,7 +55,7 @@ def test_the_job_places_every_row_and_keeps_equal_texts_together(spark, tmp_path
 
 
 def test_the_job_counts_the_tokenizers_tokens(spark, tmp_path):
-    rows, tokenizer = with_odd_rows(mixed_texts(50)), Tokenizer.from_str(read_tokenizer())
+    rows, tokenizer = with_odd_rows([*mixed_texts(50), "a long text " * 100_000]), Tokenizer.from_str(read_tokenizer())
     sharded = jobs.balanced_shards(spark, write_documents(tmp_path, rows))
     expected = Counter((key, len(tokenizer.encode(text or "", add_special_tokens=False))) for key, text in rows)
     assert bag(sharded, "doc_id", "n_tokens") == expected
@@ -65,7 +78,7 @@ def test_lanes_balance_all_dimensions_whatever_the_partitioning(spark, tmp_path,
     assert bag(assign_shards(measured.repartition(7), 5, lane_groups=500)) == bag(sharded)
 
 
-def test_an_oversized_group_gets_its_own_shard_and_shards_can_be_written(spark, tmp_path):
+def test_an_oversized_group_gets_its_own_shard_and_shards_can_be_written(spark, tmp_path, caplog):
     table = documents(spark, tmp_path, list(enumerate(mixed_texts(900))))
     measured = measure_documents(table, group=F.when(F.col("doc_id") >= 300, F.col("doc_id")))
     write_shards(assign_shards(measured, 6, lane_groups=200), str(tmp_path / "shards"))
@@ -73,3 +86,4 @@ def test_an_oversized_group_gets_its_own_shard_and_shards_can_be_written(spark,
     *others, largest = sorted(written.groupBy("shard").agg(F.sum("size"), F.count("*")).drop("shard").collect())
     assert largest[1] == 300 and sum(count for _, count in others) == 600
     assert others[-1][0] < 1.02 * others[0][0]
+    assert "cannot be equal" in caplog.text
