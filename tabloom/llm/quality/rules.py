@@ -41,7 +41,8 @@ class QualityRules:
     count for medians and spreads, and only the lower order, which copying cannot change, rejects a text as too plain.
 
     A null language is a language of its own. A document that the model cannot score, for want of words or of its
-    language, has null perplexities and is judged by the base rules alone.
+    language, has null perplexities and is judged by the base rules alone. A text is scored whole, in some tens of
+    times its bytes.
     """
 
     min_words: int = 20
@@ -51,10 +52,11 @@ class QualityRules:
     model: KneserNeyModel | None = None
 
     def judge(self, documents: DataFrame) -> DataFrame:
-        """For each row ``doc_id``, its counts, ``base_failed``, ``kept``, and both perplexities with their bands' ends.
+        """For each row ``doc_id``, its counts, ``base_failed``, ``kept``, and both perplexities with their limits.
 
         The counts are ``n_words``, ``word_chars`` (code points in words), ``n_symbols`` (any of ``#*$%&|<>``),
-        ``n_dup_lines`` (lines with a word that equal an earlier line) and ``n_repeat_words``.
+        ``n_dup_lines`` (lines with a word that equal an earlier line) and ``n_repeat_words``. ``copy_perplexity``
+        rejects nothing: below it, a text is probably known to the model from its copies.
         """
         keyed = KeyedDocuments(documents, CONTENT)
         return keyed.per_row(self._verdicts(keyed))
@@ -83,7 +85,7 @@ class QualityRules:
                 (~F.col("base_failed") & ~F.coalesce(too_odd | too_plain, F.lit(False))).alias("kept"),
                 F.exp("entropy").alias("perplexity"),
                 F.exp("unigram_entropy").alias("unigram_perplexity"),
-                F.exp(lowest).alias("min_perplexity"),
+                F.exp(lowest).alias("copy_perplexity"),
                 F.exp(highest).alias("max_perplexity"),
                 F.exp(unigram_lowest).alias("min_unigram_perplexity"),
                 F.exp(unigram_highest).alias("max_unigram_perplexity"),

@@ -97,7 +97,7 @@ def test_junk_is_rejected_and_clean_texts_stay_even_if_most_are_copies(spark, tm
         assert row.base_failed == (row.n_words < 20 or 100 * row.n_repeat_words > 30 * row.n_words)
         assert row.kept == (not row.base_failed and row.doc_id not in (450, 451))
     by_id = {row.doc_id: row for row in judged}
-    assert by_id[450].perplexity > by_id[450].max_perplexity and by_id[451].perplexity < by_id[451].min_perplexity
+    assert by_id[450].perplexity > by_id[450].max_perplexity and by_id[451].perplexity < by_id[451].copy_perplexity
 
 
 def test_word_lists_go_while_clean_texts_copies_and_rare_languages_stay(spark, tmp_path):
@@ -112,7 +112,10 @@ def test_word_lists_go_while_clean_texts_copies_and_rare_languages_stay(spark, t
     assert not any(row.base_failed for row in judged.values())
     assert {key for key, row in judged.items() if not row.kept} == set(range(8))
     assert all(judged[key].unigram_perplexity < judged[key].min_unigram_perplexity for key in range(8))
-    assert judged[8].perplexity < judged[8].min_perplexity
+    assert judged[8].perplexity < judged[8].copy_perplexity
+    for row in judged.values():
+        is_usual = row.min_unigram_perplexity <= row.unigram_perplexity <= row.max_unigram_perplexity
+        assert row.kept == (is_usual and row.perplexity <= row.max_perplexity)
 
 
 def test_verdicts_agree_with_labels_that_the_model_never_saw(spark):
