@@ -2,6 +2,10 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)``. It works on all that the stage before it kept, and all but the
 last return the columns of ``documents``. ``sf_dir`` is the folder with ``documents.parquet`` and ``benchmark.parquet``.
+
+Every stage takes nulls in any column, and treats a null text as an empty one. An empty table gives an empty one with
+the stage's columns. Extra columns may have any names: the filters pass them on and packing leaves them out. Texts are
+worked on whole, for which a task needs some tens of times the bytes of its longest.
 """
 
 from __future__ import annotations
@@ -11,24 +15,34 @@ from pyspark.sql import functions as F
 
 from tabloom.llm.decontamination import remove_contaminated
 from tabloom.llm.jaccard.join import JaccardJoin
-from tabloom.llm.jobs import packing_plan, read_corpus_table
+from tabloom.llm.jobs import read_corpus_table
+from tabloom.llm.packing import cut_and_pack
 from tabloom.llm.quality.rules import QualityRules
 from tabloom.llm.substring_dedup import remove_repeats
 from tabloom.runtime.workspace import materialize, workspace
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are null, short, repetitive, or of unusual perplexity for their language."""
+    """Drop documents that are null, short, repetitive, or of unusual perplexity for their language.
+
+    Repeated rows share their verdict, and a null language is a language of its own.
+    """
     return QualityRules().filter(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    Of repeated rows one stays. Texts without words are copies of nothing, and a null id comes last.
+    """
     return JaccardJoin().drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that an earlier document has, drop documents that this empties, and update ``n_chars``."""
+    """Cut passages that an earlier document has, drop documents that this empties, and update ``n_chars``.
+
+    Rows with the same id are not earlier than each other, so repeated rows are cut alike. A null id comes last.
+    """
     cut = remove_repeats(docs)
     if "n_chars" not in docs.columns:
         return cut
@@ -36,13 +50,17 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain a benchmark item."""
+    """Drop documents that contain a benchmark item in the text that is left of them, repeated rows alike."""
     return remove_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a sequence of 2,048 tokens."""
-    return packing_plan(docs)
+    """The token ``ids`` of every piece of every document, with its ``offset`` in a sequence of 2,048 tokens.
+
+    ``tabloom.llm.packing.assemble_sequences`` joins them to one row per ``sequence_id``. Repeated rows are packed as
+    often as they occur, and an empty text is the end token alone.
+    """
+    return cut_and_pack(docs).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [

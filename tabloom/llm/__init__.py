@@ -6,5 +6,6 @@ their names. Unless an operator says otherwise:
 - a null text is an empty text;
 - every input row gets its own result, also if rows or ids are repeated;
 - a null ``doc_id`` sorts after all ids;
-- an empty table gives an empty result with the usual columns.
+- an empty table gives an empty result with the usual columns;
+- a text is never cut short: a task needs some tens of times the bytes of its longest, and 2 GB is the limit.
 """

@@ -48,7 +48,7 @@ class SourceAudit:
     floor((p - q)^2 / q), as in Pearson's chi-squared. All arithmetic is exact.
 
     A null text, language or source is an empty one. Every row counts, also a repeated one; other columns are ignored.
-    A group without terms is compared like any other, and an empty table gives no rows. A task needs about twenty
+    A group without terms is compared like any other, and an empty table gives no rows. A task needs some tens of
     times the bytes of its longest text. The block sizes only shape the work.
     """
 

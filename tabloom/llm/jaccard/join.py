@@ -42,7 +42,7 @@ class JaccardJoin:
 
     Words are separated by ASCII whitespace, with A-Z lower-cased. A text with fewer than ``shingle_words`` words is
     one shingle; a null or wordless text has none and links with nothing. ``lane_weight`` and ``heavy_documents``
-    only size the tasks.
+    only size the tasks. A text is shingled whole, in some tens of times its bytes.
     """
 
     threshold: float = 0.75

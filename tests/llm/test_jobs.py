@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tabloom.llm import jobs, sql
+from tabloom.llm.packing import assemble_sequences
+from tabloom.llm.text.chunks import read_tokenizer
 from tabloom.runtime.workspace import materialize
-from tests.llm.corpora import documents, edited, prose, write_table
+from tests.llm.corpora import bag, documents, edited, prose, write_documents, write_table
 from tests.support import assert_same_table, data_dir, run_sql
 
 FIRST_COLUMNS = {
@@ -74,4 +78,25 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, tmp_path):
 
     survivors = [*enumerate(texts), (104, planted[104]), (105, f"{opening} ")]
     assert sorted(docs.select("doc_id", "text", "n_chars").collect()) == [(*row, len(row[1])) for row in survivors]
-    assert sorted(corpus_pipeline.run(spark, folder).collect()) == sorted(jobs.packing_plan(docs).collect())
+    packed, pieces = corpus_pipeline.run(spark, folder), ("doc_id", "piece", "start", "length", "ids_crc32")
+    assert bag(packed, *pieces) == bag(jobs.packing_plan(docs), *pieces)
+
+    tokenizer, rebuilt = Tokenizer.from_str(read_tokenizer()), []
+    for sequence in assemble_sequences(packed).collect():
+        parts = np.split(np.frombuffer(sequence.ids, "<u4"), sequence.offsets[1:])
+        assert sum(map(len, parts)) <= 2048 and all(ids[-1] == 0 for ids in parts)
+        rebuilt += [(key, tokenizer.decode(ids[:-1].tolist())) for key, ids in zip(sequence.doc_ids, parts)]
+    assert sorted(rebuilt) == survivors
+
+
+def test_a_very_long_text_goes_through_all_stages_whole(spark, tmp_path):
+    text = prose(random.Random(17), 200_000, 20_000)
+    write_documents(tmp_path, [(1, text), (2, f"{text} and one more line")])
+    packed = corpus_pipeline.run(spark, write_table(tmp_path, "benchmark", [], ["item_id", "text"]))
+    ids = np.frombuffer(b"".join(piece.ids for piece in packed.orderBy("doc_id", "piece").collect()), "<u4")
+    assert Tokenizer.from_str(read_tokenizer()).decode(ids[:-1].tolist()) == text
+
+
+def test_an_empty_table_goes_through_all_stages(spark, tmp_path):
+    write_documents(tmp_path, [])
+    assert corpus_pipeline.run(spark, write_table(tmp_path, "benchmark", [(0, "a b")], ["item_id", "text"])).isEmpty()

@@ -31,6 +31,16 @@ def test_base_phrases_equal_a_plain_search(spark, tmp_path):
     assert any("cc-by-nc" in row.labels for row in scanned)
 
 
+def fewest_edits(pattern: list[str], text: list[str]) -> int:
+    """The textbook table of edit distances, in which a match may start and end anywhere in the text."""
+    row = [0] * (len(text) + 1)
+    for wanted in pattern:
+        above, row = row, [row[0] + 1]
+        for place, word in enumerate(text):
+            row.append(min(above[place] + (word != wanted), above[place + 1] + 1, row[-1] + 1))
+    return min(row)
+
+
 def test_alignment_counts_word_edits():
     assert best_alignment(b"a b c".split(), b"x a b c y".split()) == (0, 1, 4)
     assert best_alignment(b"a b c d e".split(), b"x x a b y c d e".split()) == (1, 2, 8)
@@ -46,7 +56,7 @@ def test_voting_finds_every_copy_that_aligning_whole_texts_finds(spark, tmp_path
     with overridden(spark, {BROADCAST_BYTES_SETTING: 0}):
         scanned = scan_licenses(documents(spark, tmp_path, rows), [Template("made-up", notice)])
     found = dict(scanned.select("doc_id", "notices").collect())
-    edits = [best_alignment(notice.encode().split(), text.encode().split())[0] for text in texts]
+    edits = [fewest_edits(notice.split(), text.split()) for text in texts]
     assert {0, 5, 6} <= set(edits)
     assert [[own.score for own in found[key]] for key in range(120)] == [[1 - n / 25] * (n <= 5) for n in edits]
     assert [(own.start_word, own.excerpt) for own in found[120]] == [(0, notice.upper()), (27, notice)]
