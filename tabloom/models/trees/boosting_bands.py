@@ -36,13 +36,14 @@ class BandedColumns(NamedTuple):
     by_row: RowCells
 
     @classmethod
-    def of(cls, codes: np.ndarray, layout: CellLayout) -> BandedColumns:
-        """From a matrix with the layout's features."""
+    def of(cls, codes: np.ndarray, layout: CellLayout, most_leaves: float = math.inf) -> BandedColumns:
+        """From a matrix with the layout's features. If even leaves will occupy most cells, each is its own band."""
         rows, cells = layout.occupied(codes)
         cell_starts = running_sums(np.bincount(cells, minlength=layout.size))
         rows_above = cell_starts[:-1] - cell_starts[layout.starts[:-1]].repeat(np.diff(layout.starts))
         opens_band = np.diff(rows_above // math.ceil(BAND_FACTOR * math.sqrt(len(codes))), prepend=0, append=0) != 0
         opens_band[layout.starts] = True
+        opens_band |= 2 * len(cells) >= most_leaves * layout.size
         bands = opens_band.cumsum() - 1
         by_cell = rows[np.argsort(cells, kind="stable")].astype(np.min_scalar_type(len(codes)))
         by_row = RowCells.of(len(codes), int(bands[-1]), rows, bands[cells])
@@ -70,6 +71,8 @@ class BandedColumns(NamedTuple):
         nodes, rows = _flagged(members)
         measures = self._measure(n_nodes, nodes, rows, derivatives_of(nodes, rows), limits)
         nodes, bands = _flagged(measures.promising(usable.repeat(np.diff(self.first_bands), axis=1), limits))
+        if self.by_row.size == self.layout.size:
+            return best_cuts(measures.totals, nodes, bands, measures.ends[:, nodes, bands], self.layout, limits)
 
         lengths = self.band_starts[bands + 1] - self.band_starts[bands]
         entries = ranges(self.band_starts[bands], lengths)
@@ -141,7 +144,8 @@ class BandMeasures(NamedTuple):
             allowed = np.minimum(np.maximum(weight, lightest), self.both_sides - lightest)
             return allowed * (self.both_sides - allowed)
 
-        first_weight, last_weight = (sums[limits.curvature] + float(limits.penalty) for sums in (self.starts, self.ends))
+        first_weight = self.starts[limits.curvature] + float(limits.penalty)
+        last_weight = self.ends[limits.curvature] + float(limits.penalty)
         first = self.starts[GRADIENT] - self.slopes * first_weight
         last = self.ends[GRADIENT] - self.slopes * last_weight
         at_ends = last**2 / product(last_weight) * (usable & limits.allows(totals, self.ends, self.ends))

@@ -70,13 +70,13 @@ class ColumnTiles(Tiles):
         turns = np.arange(len(densest_first)) % (2 * n_tiles)
         owners = np.minimum(turns, 2 * n_tiles - 1 - turns)
         shares = [np.sort(np.compress(owners == tile, densest_first)) for tile in range(n_tiles)]
-        layouts = list(map(work.layout, shares))
+        layouts, most_leaves = list(map(work.layout, shares)), work.most_leaves
 
         def cut(block: Block) -> list[tuple[int, Block]]:
             return [(tile, block._replace(codes=block.codes[:, features])) for tile, features in enumerate(shares)]
 
         def arrange(tile: int, codes: np.ndarray) -> tuple[BandedColumns, np.ndarray]:
-            return BandedColumns.of(codes, layouts[tile]), np.arange(len(codes)) % n_tiles == tile
+            return BandedColumns.of(codes, layouts[tile], most_leaves), np.arange(len(codes)) % n_tiles == tile
 
         self._load(n_tiles, cut, arrange)
 

@@ -129,7 +129,8 @@ def test_reading_only_promising_bands_finds_the_cut_of_the_full_histogram(seed,
     members, usable = random.random((5, n_rows)) < [[1], [0.6], [0.2], [0.04], [0]], random.random((5, 6)) < 0.8
     layout, trees = CellLayout(np.arange(6), np.arange(6), np.append(0, top_codes.cumsum())), np.arange(5) % 2
 
-    found = BandedColumns.of(codes, layout).best_cuts(members, trees, derivatives, usable, limits)
+    banded = BandedColumns.of(codes, layout, most_leaves=random.choice([1, np.inf, np.inf]))
+    found = banded.best_cuts(members, trees, derivatives, usable, limits)
     cells = RowCells.of(n_rows, layout.size, *layout.occupied(codes))
     for split, tree, rows, features in zip(found, trees, map(np.flatnonzero, members), usable):
         sums = cells.sums(rows, derivatives[tree, rows], np.zeros_like(rows), 1)[:, 0]
