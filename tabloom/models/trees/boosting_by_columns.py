@@ -37,7 +37,7 @@ def column_grid(work: Workload) -> tuple[int, int] | None:
     """Into how many groups to deal the fits, and into how many tiles each group's features: at least two.
 
     Groups run side by side, so that cores do not idle between two short passes. None if a tile would be too large
-    for a task, or the bitmaps for a broadcast.
+    for a task, or all tiles' bitmaps of one level for a broadcast.
     """
     spark, n_rows, n_features = work.train.rows.sparkSession, work.train.n_rows, len(work.features)
     per_level = work.n_trees * sum(work.coding.rows_beyond[feature][0] for feature in work.features)
@@ -45,7 +45,7 @@ def column_grid(work: Workload) -> tuple[int, int] | None:
     n_groups = min(len(work.initial_margins), n_tasks // 2 + 1, MAX_CONCURRENT_JOBS)
     n_tiles = max(2, min(n_tasks // n_groups, n_features, MAX_TILES))
     tile_bytes = n_rows * work.group(0, n_groups).row_bytes(n_features / n_tiles)
-    bitmap_bytes = n_rows / 8 * work.n_trees * work.most_leaves
+    bitmap_bytes = n_rows / 8 * work.n_trees * work.most_leaves * n_tiles / 2
     is_small = tile_bytes <= task_bytes(spark) and bitmap_bytes <= broadcast_bytes(spark)
     return (n_groups, n_tiles) if is_small and n_features >= n_tiles else None
 
