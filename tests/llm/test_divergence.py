@@ -33,7 +33,8 @@ def plain_report(rows: list[tuple], audit: SourceAudit) -> Counter:
         for source, p in of_source.items():
             others = {other: q for other, q in of_source.items() if other != source}
             pairs = {other: sum((p[term] - q[term]) ** 2 // q[term] for term in kept) for other, q in others.items()}
-            terms = {term: (p[term] - q) ** 2 // q for term, q in usual.items() if by_source[source][term] and p[term] > q}
+            above = [term for term in kept if by_source[source][term] and p[term] > usual[term]]
+            terms = {term: (p[term] - usual[term]) ** 2 // usual[term] for term in above}
             for part, values, limit in (("pair", pairs, None), ("term", terms, audit.top_terms)):
                 ranked = sorted(values, key=lambda item: (-values[item], item.encode()))[:limit]
                 report.update((lang, source, part, item, values[item], rank) for rank, item in enumerate(ranked, 1))
@@ -41,7 +42,8 @@ def plain_report(rows: list[tuple], audit: SourceAudit) -> Counter:
 
 
 @pytest.mark.parametrize(
-    ("audit", "broadcast_bytes"), [(SourceAudit(), 1 << 30), (SourceAudit(2, 4, groups_per_block=2, terms_per_block=9), 0)]
+    ("audit", "broadcast_bytes"),
+    [(SourceAudit(), 1 << 30), (SourceAudit(2, 4, groups_per_block=2, terms_per_block=9), 0)],
 )
 def test_the_report_equals_a_plain_version_however_the_cube_is_cut(spark, audit, broadcast_bytes):
     chance = random.Random(13)

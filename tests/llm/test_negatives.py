@@ -63,8 +63,9 @@ def test_mined_triples_equal_those_of_all_pairs(spark, miner, task_bytes):
     vectors = (random.integers(-6, 7, (300, 4)) / 300).tolist()
     vectors[::3] = [[0.01, -0.01, 0.02, 0.0]] * 100
     rows = [(key - 20, "aabc"[random.integers(4)], vector) for key, vector in enumerate(vectors)]
-    rows += [(300, "a", [0.0] * 4), (305, "b", []), (310, "c", [0.02]), (315, "alone", [1.0] * 4), (320, "a", [2e6] * 4)]
-    rows += [(325, "far", [1.0] * 4), (326, "far", [-1.0] * 4), (330, None, [1.0]), (335, "a", None), (None, "a", [1.0])]
+    rows += [(300, "a", [0.0] * 4), (305, "b", []), (310, "c", [0.02]), (315, "alone", [1.0] * 4)]
+    rows += [(320, "a", [2e6] * 4), (325, "far", [1.0] * 4), (326, "far", [-1.0] * 4)]
+    rows += [(330, None, [1.0]), (335, "a", None), (None, "a", [1.0])]
     rows += [(340, "a", [1.0, None]), (345, "a", [math.nan]), (350, "b", [-math.inf]), rows[5], (10, "a", [-0.5] * 4)]
     table = local_frame(spark, rows, SCHEMA).selectExpr("*", "1 AS tile", "'x' AS is_anchor", "2 AS score")
     with overridden(spark, {TASK_BYTES_SETTING: task_bytes}):
