@@ -16,6 +16,7 @@ from tabloom.functions.numbers import finite_or_null, is_finite
 from tabloom.operators.cells import finite_cells, names_by_type, non_finite_to_null, stack, value_counts
 from tabloom.operators.duplicates import drop_duplicates
 from tabloom.operators.quantiles import exact_quantiles
+from tabloom.runtime.frames import cached
 
 FILL_STRATEGIES = ("mean", "median", "most_frequent")
 
@@ -113,10 +114,11 @@ def _moments(frame: DataFrame, columns: Sequence[str], counted: Counted | None)
     value, n = F.col("value"), F.col("n")
     per_type = map(counted, names_by_type(frame, columns).values())
     counts = stack(own.withColumn("value", value.cast("double")) for own in per_type)
-    by_column = counts.where(is_finite(value)).groupBy("column_name")
-    means = dict(by_column.agg(F.sum(n * value) / F.sum(n)).collect())
-    mean = constant(means, "map<string, double>")[F.col("column_name")]
-    return by_column.agg(F.first(mean), F.sqrt(F.sum(n * (value - mean) ** 2) / F.sum(n)), *extremes).collect()
+    with cached(counts.where(is_finite(value))) as finite:
+        by_column = finite.groupBy("column_name")
+        means = dict(by_column.agg(F.sum(n * value) / F.sum(n)).collect())
+        mean = constant(means, "map<string, double>")[F.col("column_name")]
+        return by_column.agg(F.first(mean), F.sqrt(F.sum(n * (value - mean) ** 2) / F.sum(n)), *extremes).collect()
 
 
 @dataclass(frozen=True)
