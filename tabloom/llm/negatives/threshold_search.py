@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 import numpy as np
 
-# The lists are read in rounds, first to this share of their length and then this many times as deep each time.
+# The lists are read in steps, first to this share of their length and then this many times as deep each time.
 FIRST_SHARE = 1 / 256
 GROWTH = 4
 
