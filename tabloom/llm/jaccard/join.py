@@ -6,6 +6,7 @@
 3. A cell is cut into lanes of bounded size, and each lane is joined with itself in a prefix tree.
 4. Across the lanes of a large cell, only sets that are not yet connected to its main component have to be joined.
    A family of a million near copies thus takes linear work, and no connection is lost.
+5. Where many sets of a cell stay unconnected, it is first divided into subtrees by further prefixes (``crowds``).
 
 Shingles are compared by hashes of 57 bits; two texts of 20,000 words share a false one once in 300 million.
 """
@@ -23,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabloom.llm.jaccard.crowds import Crowds
 from tabloom.llm.jaccard.ordered_sets import HEAVY_DOCUMENTS, ordered_sets
 from tabloom.llm.jaccard.prefix_tree import PrefixTree
 from tabloom.llm.shuffle.components import connected_components
@@ -80,7 +82,8 @@ class JaccardJoin:
         keyed = KeyedDocuments(documents)
         with workspace(documents.sparkSession, "jaccard-join") as tables:
             run = _Run(self, keyed, tables)
-            links = run.links_across(run.members.withColumns({"label": F.col("node"), "is_probe": F.lit(True)}), False)
+            members = run.crowds.divided(run.members.withColumn("label", F.col("node")))
+            links = run.links_across(members.withColumn("is_probe", F.lit(True)), False)
             for side in "ab":
                 links = links.join(run.sets.select(F.col("node").alias(side), F.col("doc").alias(f"doc_{side}")), side)
             ordered = links.selectExpr("least(doc_a, doc_b) AS a", "greatest(doc_a, doc_b) AS b", "jaccard")
@@ -107,6 +110,7 @@ class _Run:
         firsts = whole.groupBy("digest").agg(F.min("a").alias("b"))
         self.copies = tables.save(whole.join(tables.save(firsts), "digest").where("a != b").select("a", "b"))
         self.members = self._cell_members()
+        self.crowds = Crowds(self.sets, self._threshold, self._lane_weight, tables)
 
     def _cell_members(self) -> DataFrame:
         """Rows of ``cell``, ``node``, ``weight`` and the cell's ``lanes``. Any two similar sets share a cell."""
@@ -128,7 +132,7 @@ class _Run:
         members = postings.join(useful, "token").where("min_size <= reach AND size <= max_reach")
         members = members.select("cell", "node", (F.col("n_shared") + SET_WEIGHT).alias("weight"))
         members = self._tables.save(members.distinct())
-        return members.join(self._lane_counts(members, "lanes"), "cell")
+        return self._with_lane_counts(members, lanes=F.lit(True))
 
     def roots(self) -> DataFrame:
         """``(node, root)`` for every node that is connected to a smaller one."""
@@ -137,6 +141,7 @@ class _Run:
         divided = self._tables.save(divided.withColumn("label", F.coalesce("root", "node")))
         if divided.isEmpty():
             return roots
+        divided = self.crowds.divided(divided)
         sizes = divided.groupBy("cell", "label").count()
         mains = self._tables.save(sizes.groupBy("cell").agg(F.max(F.struct("count", "label"))["label"].alias("main")))
         outsiders = divided.join(mains, "cell").withColumn("is_probe", F.col("label") != F.col("main"))
@@ -164,16 +169,23 @@ class _Run:
 
     def links_across(self, members: DataFrame, spanning: bool) -> DataFrame:
         """The links between the members that have ``is_probe`` and all members of their cell."""
-        members = members.join(self._lane_counts(members.where("is_probe"), "probe_lanes"), "cell")
+        members = self._with_lane_counts(members, lanes=F.lit(True), probe_lanes=F.col("is_probe"))
+        members = members.where("probe_lanes > 0")
         stored = members.withColumns({"lane": _own_lane("lanes"), "probe_lane": _every_lane("probe_lanes")})
+        stored = stored.withColumn("is_probe", F.col("is_probe") & (F.col("probe_lane") == _own_lane("probe_lanes")))
         probes = members.where("is_probe")
         probes = probes.withColumns({"lane": _every_lane("lanes"), "probe_lane": _own_lane("probe_lanes")})
-        rows = stored.withColumn("is_probe", F.lit(False)).unionByName(probes.withColumn("is_probe", F.lit(True)))
-        return self._join_tiles(rows.withColumn("is_stored", ~F.col("is_probe")), spanning).distinct()
-
-    def _lane_counts(self, members: DataFrame, name: str) -> DataFrame:
-        lanes = F.least(F.ceil(F.sum("weight") / self._lane_weight), F.count("*"))
-        return self._tables.save(members.groupBy("cell").agg(lanes.alias(name)))
+        at_home = F.col("lane") == _own_lane("lanes")
+        rows = stored.unionByName(probes.where(~at_home))
+        return self._join_tiles(rows.withColumn("is_stored", at_home), spanning).distinct()
+
+    def _with_lane_counts(self, members: DataFrame, **counted: Column) -> DataFrame:
+        """Add under each name how many lanes the members of the cell that meet its condition fill."""
+        counts = [
+            F.least(F.ceil(F.sum(F.when(chosen, F.col("weight"))) / self._lane_weight), F.count_if(chosen)).alias(name)
+            for name, chosen in counted.items()
+        ]
+        return members.join(self._tables.save(members.groupBy("cell").agg(*counts)), "cell")
 
     def _join_tiles(self, rows: DataFrame, spanning: bool) -> DataFrame:
         threshold = self._threshold

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
 import pytest
 
+from tabloom.llm.jaccard.crowds import Crowds
 from tabloom.llm.jaccard.join import JaccardJoin
 from tabloom.llm.jaccard.prefix_tree import PrefixTree
+from tabloom.runtime.frames import local_frame
+from tabloom.runtime.workspace import workspace
 from tests.llm.corpora import bag, documents, edited, lower_ascii, prose, with_odd_rows, words_of
 
 SMALL_TASKS = JaccardJoin(lane_weight=4000, heavy_documents=8)
@@ -82,3 +85,46 @@ def test_one_row_of_each_component_stays(spark, tmp_path):
     kept = JaccardJoin().drop_near_duplicates(table)
     assert kept.dtypes == table.dtypes
     assert sorted(row.doc_id for row in kept.collect()) == [3, 7, 8, 9]
+
+
+def stock_pages(count: int) -> list[str]:
+    """Pages of 5 out of 12 paragraphs of uneven length, some with a changed word."""
+    chance = random.Random(9)
+    paragraphs = [prose(chance, chance.randrange(25, 70)) for _ in range(12)]
+    return [edited(chance, " ".join(chance.sample(paragraphs, 5)), chance.randrange(2)) for _ in range(count)]
+
+
+def test_components_of_pages_from_stock_paragraphs_equal_brute_force(spark, tmp_path):
+    rows = list(enumerate(stock_pages(300)))
+    expected = Counter((key, len(shingles(text)), label) for (key, text), label in zip(rows, component_ids(rows)))
+    assert bag(JaccardJoin(lane_weight=15_000).components(documents(spark, tmp_path, rows))) == expected
+
+
+def subtrees_of(spark, sets: list[list[int]], lane_sets: int) -> list[list[int]]:
+    """The cells into which one cell with all these sets, none of them connected yet, is divided."""
+    rows = [(node, len(tokens), tokens) for node, tokens in enumerate(sets)]
+    table = local_frame(spark, rows, "node bigint, size bigint, tokens array<bigint>")
+    members, cells = table.selectExpr("0L AS cell", "node", "node AS label", "1L AS weight"), defaultdict(list)
+    with workspace(spark, "crowds") as tables:
+        for row in Crowds(table, Fraction(3, 4), lane_sets, tables).divided(members).collect():
+            cells[row.cell].append(row.node)
+    return list(cells.values())
+
+
+def test_copies_of_a_crowd_grow_about_as_it_does_and_similar_sets_still_meet(spark):
+    chance, lane_sets = random.Random(10), 50
+    paragraphs = [range(20 * number, 20 * number + chance.randrange(10, 13)) for number in range(24)]
+    sets = [[token for paragraph in chance.sample(paragraphs, 6) for token in paragraph] for _ in range(2400)]
+    few, many = subtrees_of(spark, sets[:600], lane_sets), subtrees_of(spark, sets, lane_sets)
+
+    def copies(cells: list[list[int]]) -> int:
+        return sum(len(cell) * (2 * math.ceil(len(cell) / lane_sets) - 1) for cell in cells)
+
+    assert copies(many) < min(7 * copies(few), copies([sets]) / 10)
+    holds, meet = np.zeros((len(sets), 480)), np.eye(len(sets), dtype=bool)
+    for line, tokens in zip(holds, sets):
+        line[tokens] = 1
+    for cell in many:
+        meet[np.ix_(cell, cell)] = True
+    similar = 7 * holds @ holds.T >= 3 * np.add.outer(holds.sum(axis=1), holds.sum(axis=1))
+    assert similar.sum() > len(sets) and meet[similar].all()
