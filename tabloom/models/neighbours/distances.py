@@ -2,13 +2,26 @@
 
 from __future__ import annotations
 
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 
+from tabloom.models.neighbours.projection import Projection
+
 METRICS = ("euclidean", "manhattan")
 DISTANCE_DECIMALS = 9
+# Distances that differ by less than this can round to a tie.
+TIE_WIDTH = 10.0**-DISTANCE_DECIMALS
 VALUES_PER_STEP = 1 << 18
+# Pairs are measured in pieces that fit the processor's cache.
+VALUES_PER_PIECE = 1 << 15
+# A query's reach comes from this many promising rows per neighbour.
+SEEDS_PER_NEIGHBOUR = 4
+# Far above the relative rounding error of a sketch.
+SKETCH_SLACK = 1e-9
+# If sketches leave a query more than this share of the rows, screening all is cheaper than measuring those.
+CROWDED_SHARE = {"euclidean": 1 / 8, "manhattan": 1 / 4}
 
 
 class Points(NamedTuple):
@@ -18,6 +31,9 @@ class Points(NamedTuple):
     folds: np.ndarray
     values: np.ndarray
 
+    def take(self, chosen: slice | np.ndarray) -> Points:
+        return Points(*(column[chosen] for column in self))
+
 
 def paired_distances(left: np.ndarray, right: np.ndarray, metric: str) -> np.ndarray:
     """The distance of each row of ``left`` to the matching row of ``right``."""
@@ -49,16 +65,28 @@ class Screen:
         self._norms = self._norm(shifted)
         self._precision = 2 * (rows.shape[1] + 8) * np.finfo(np.float32).eps
 
-    def bounds(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Lower and upper bounds, by query and row, in a unit of their own."""
+    def lower_bounds(self, queries: np.ndarray) -> np.ndarray:
+        """By query and row, in a unit of their own. Where single precision overflows, they are not a number."""
         shifted = (queries - self._origin) / self._unit
-        with np.errstate(over="ignore", invalid="ignore"):
-            single = shifted.astype(np.float32)
-            overlap = self._shared_mass(single) if self._manhattan else single @ self._columns
-            sizes = self._norm(shifted)[:, None] + self._norms
-            estimate = sizes - 2 * overlap
-            error = sizes * self._precision + np.finfo(np.float32).tiny
-            return estimate - error, estimate + error
+        single = shifted.astype(np.float32)
+        lower = -2 * self._shared_mass(single) if self._manhattan else (-2 * single) @ self._columns
+        own = self._norm(shifted)
+        lower += (own - self._error(own))[:, None]
+        lower += self._norms - self._error(self._norms)
+        return lower
+
+    def upper_bounds(self, queries: np.ndarray, lower: np.ndarray) -> np.ndarray:
+        """The counterparts of these queries' lower bounds."""
+        own = self._norm((queries - self._origin) / self._unit)
+        return lower + 2 * (self._error(own)[:, None] + self._error(self._norms))
+
+    def widened(self, bounds: np.ndarray | float, distance: np.ndarray | float) -> np.ndarray:
+        """The bounds of rows that lie this much further away."""
+        extra = distance / self._unit
+        return bounds + extra if self._manhattan else np.square(np.sqrt(bounds, dtype=np.float64) + extra)
+
+    def _error(self, norms: np.ndarray) -> np.ndarray:
+        return norms * self._precision + np.finfo(np.float32).tiny
 
     def _norm(self, shifted: np.ndarray) -> np.ndarray:
         return (np.abs(shifted) if self._manhattan else np.square(shifted)).sum(axis=1).astype(np.float32)
@@ -73,24 +101,83 @@ class Screen:
         return shared
 
 
+class TileSearch:
+    """Finds the ``k`` nearest of fixed rows by filtering and refining (Seidl and Kriegel, 1998).
+
+    Sketches give a lower bound for every pair. A query's most promising rows are measured, and the k-th nearest of
+    them is its reach. Only rows whose bound lies within that reach are then compared in all their features.
+    """
+
+    def __init__(self, rows: Points, k: int, metric: str):
+        self._rows, self._k, self._metric = rows, k, metric
+        self._projection = Projection.fit(rows.values, metric)
+        with np.errstate(over="ignore", invalid="ignore"):
+            self._sketches = Screen(self._projection.sketch(rows.values), metric)
+
+    def within_reach(self, queries: Points) -> np.ndarray:
+        """By query and row: whether their sketches leave it open that the row is among the nearest."""
+        barred = queries.folds[:, None] == self._rows.folds
+        with np.errstate(over="ignore", invalid="ignore"):
+            lower = self._sketches.lower_bounds(self._projection.sketch(queries.values))
+            np.putmask(lower, barred, np.inf)
+            reach = self._reach(queries, lower) + TIE_WIDTH
+            reach += SKETCH_SLACK * (reach + paired_distances(queries.values, self._projection.origin, self._metric))
+            limits = np.nextafter(self._sketches.widened(0.0, reach).astype(np.float32), np.inf)
+            return ~(barred | (lower > limits[:, None]))
+
+    def nearest(self, queries: Points) -> tuple[np.ndarray, ...]:
+        """(query position, row position, distance), by query and nearest first."""
+        is_open = self.within_reach(queries)
+        n_open = np.fromiter(map(np.count_nonzero, is_open), int)
+        crowded = n_open > CROWDED_SHARE[self._metric] * len(self._rows.keys) + self._k
+        if crowded.any():
+            is_open[crowded] &= self._screened(queries.take(crowded))
+        query, row = np.divmod(np.flatnonzero(is_open), len(self._rows.keys))
+        distance = self._measured(queries, query, row)
+        order = np.lexsort((self._rows.keys[row], distance, query))
+        best = order[np.arange(len(order)) - np.searchsorted(query, query) < self._k]
+        return query[best], row[best], distance[best]
+
+    def _reach(self, queries: Points, lower: np.ndarray) -> np.ndarray:
+        """A distance within which each query has ``k`` rows. The rows are dealt into stripes, which each offer one."""
+        n_queries, n_rows = lower.shape
+        stripes = min(SEEDS_PER_NEIGHBOUR * self._k, n_rows)
+        if stripes < self._k:
+            return np.full(n_queries, np.inf)
+        striped = lower[:, : n_rows - n_rows % stripes].reshape(n_queries, -1, stripes)
+        row = (striped.argmin(axis=1) * stripes + np.arange(stripes)).ravel()
+        query = np.repeat(np.arange(n_queries), stripes)
+        distance = np.where(queries.folds[query] == self._rows.folds[row], np.inf, self._measured(queries, query, row))
+        return np.partition(distance.reshape(n_queries, stripes), self._k - 1, axis=1)[:, self._k - 1]
+
+    @cached_property
+    def _screen(self) -> Screen:
+        return Screen(self._rows.values, self._metric)
+
+    def _screened(self, queries: Points) -> np.ndarray:
+        """By query and row: whether single-precision distances in all features leave the row among the nearest."""
+        with np.errstate(over="ignore", invalid="ignore"):
+            lower = self._screen.lower_bounds(queries.values)
+            upper = self._screen.upper_bounds(queries.values, lower)
+            upper[queries.folds[:, None] == self._rows.folds] = np.inf
+            reach = np.partition(upper, self._k - 1, axis=1)[:, [self._k - 1]]
+            return ~(lower > self._screen.widened(reach, TIE_WIDTH))
+
+    def _measured(self, queries: Points, query: np.ndarray, row: np.ndarray) -> np.ndarray:
+        stored = self._rows.values
+        pieces = np.array_split(np.arange(len(row)), 1 + len(row) * stored.shape[1] // VALUES_PER_PIECE)
+        measured = [paired_distances(queries.values[query[p]], stored[row[p]], self._metric) for p in pieces]
+        return np.concatenate(measured).round(DISTANCE_DECIMALS)
+
+
 def nearest(queries: Points, rows: Points, k: int, metric: str) -> tuple[np.ndarray, ...]:
     """(query position, row position, distance) for each query's ``k`` nearest rows, ties to the lower key.
 
-    The screen only rules rows out; every row that it cannot is measured in double precision.
+    Bounds only rule rows out; every row that they cannot is measured in double precision.
     """
-    screen, found = Screen(rows.values, metric), []
+    search, found = TileSearch(rows, k, metric), []
     step = max(1, VALUES_PER_STEP // len(rows.keys))
-    last = min(k, len(rows.keys)) - 1
     for start in range(0, len(queries.keys), step):
-        lower, upper = screen.bounds(queries.values[start : start + step])
-        barred = queries.folds[start : start + step, None] == rows.folds
-        upper[barred] = np.inf
-        query, row = np.nonzero(~(barred | (lower > np.partition(upper, last, axis=1)[:, [last]])))
-        query += start
-        pieces = np.array_split(np.arange(len(row)), 1 + len(row) * rows.values.shape[1] // VALUES_PER_STEP)
-        measured = [paired_distances(queries.values[query[p]], rows.values[row[p]], metric) for p in pieces]
-        distance = np.concatenate(measured).round(DISTANCE_DECIMALS)
-        order = np.lexsort((rows.keys[row], distance, query))
-        best = order[np.arange(len(order)) - np.searchsorted(query, query) < k]
-        found.append((query[best], row[best], distance[best]))
+        query, row, distance = search.nearest(queries.take(slice(start, start + step)))
+        found.append((query + start, row, distance))
     return tuple(map(np.concatenate, zip(*found)))

@@ -3,7 +3,8 @@
 Stored rows are grouped by their nearest centre. Queries are shuffled to the cells that matter to them, each
 tile returns only its best ``k`` rows per query, and a top-k window merges those. The exact search visits a
 query's own cell, then every cell that the triangle inequality cannot rule out. The approximate search
-visits the nearest few cells of a two-level index, whose number of cells grows without a limit.
+visits the nearest few cells of a two-level index, whose number of cells grows without a limit. Within a tile,
+a low-dimensional projection rules out most pairs before they are compared in full (``distances.TileSearch``).
 """
 
 from __future__ import annotations

@@ -5,7 +5,8 @@ import pytest
 
 from tabloom.models.examples import LabelledTable
 from tabloom.models.neighbours.classifier import KNearestNeighbours
-from tabloom.models.neighbours.distances import METRICS, Points, nearest
+from tabloom.models.neighbours.distances import METRICS, Points, TileSearch, nearest, paired_distances
+from tabloom.models.neighbours.projection import Projection
 from tabloom.models.neighbours.search import NeighbourIndex, Space
 from tabloom.plans import digit_models, personality_models
 from tabloom.runtime.frames import local_frame
@@ -27,6 +28,41 @@ def test_the_screen_never_loses_a_neighbour(metric):
         assert row[query == position].tolist() == brute_force.neighbours(point, rows, 4, metric)[0].tolist()
 
 
+@pytest.mark.parametrize("metric", METRICS)
+@pytest.mark.parametrize("n_fitted", [1, 3, 900])
+def test_sketches_are_never_further_apart_than_their_rows(metric, n_fitted):
+    random = np.random.default_rng(2)
+    rows = random.normal(size=(2000, 5)) @ random.normal(size=(5, 100)) + random.standard_cauchy((2000, 100)) / 100
+    sketches = Projection.fit(rows[:n_fitted], metric).sketch(rows)
+    assert sketches.shape[1] <= 36
+    shortened, full = (paired_distances(points[:1000], points[1000:], metric) for points in (sketches, rows))
+    assert (shortened <= full * (1 + 1e-12)).all()
+
+
+@pytest.mark.parametrize("metric", METRICS)
+def test_sketches_rule_out_most_pairs_of_images_and_no_neighbour(metric):
+    pixels = brute_force.digits(data_dir("sf0.1"))[1].astype(float)
+    points = Points(np.arange(len(pixels)), np.arange(len(pixels)) < 40, pixels)
+    queries, stored = points.take(points.folds), points.take(~points.folds)
+    is_open = TileSearch(stored, 5, metric).within_reach(queries)
+    assert is_open.mean() < 0.05
+    for line, point in zip(is_open, queries.values):
+        assert line[brute_force.neighbours(point, stored.values, 5, metric)[0]].all()
+
+
+@pytest.mark.parametrize("metric", METRICS)
+@pytest.mark.parametrize(("n_rows", "unit"), [(2, 1), (9, 1), (400, 1), (400, 3e-10), (400, 1e120), (400, 0)])
+def test_wide_rows_with_ties_get_their_exact_neighbours_outside_their_fold(metric, n_rows, unit):
+    random = np.random.default_rng(3)
+    values = np.repeat(random.integers(0, 3, (n_rows, 6)), 10, axis=1) * float(unit)
+    points = Points(np.arange(n_rows), np.arange(n_rows) % 3, values)
+    query, row, _ = nearest(points, points, 7, metric)
+    for position, point in enumerate(values):
+        others = np.flatnonzero(points.folds != points.folds[position])
+        expected = others[brute_force.neighbours(point, values[others], 7, metric)[0]]
+        assert row[query == position].tolist() == expected.tolist()
+
+
 @pytest.mark.parametrize("metric", METRICS)
 def test_pruned_search_over_many_cells_is_exact_with_a_third_of_copies(spark, metric):
     random = np.random.default_rng(1)
