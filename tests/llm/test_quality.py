@@ -6,6 +6,7 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -118,6 +119,36 @@ def test_word_lists_go_while_clean_texts_copies_and_rare_languages_stay(spark, t
         assert row.kept == (is_usual and row.perplexity <= row.max_perplexity)
 
 
+def plain_bands(texts: list[str]) -> np.ndarray:
+    """For each text of one language the lower and upper log perplexity of both orders, the higher order first."""
+    book, bigrams = TextbookModel(texts, min_count=3), list(map(TextbookModel.bigrams, texts))
+    roots = np.sqrt(list(map(len, bigrams)))
+    novelty = [int(1000 * (1 - np.mean([word in book.own[context] for context, word in own]))) + 1 for own in bigrams]
+    unigram = [-np.mean([math.log(book.unigrams.get(word, 0) + book.floor) for _, word in own]) for own in bigrams]
+
+    def median(values: np.ndarray, digits: int = 2) -> float:
+        return np.median(np.repeat(values.round(digits), novelty))
+
+    limits = []
+    for entropies in np.array([list(map(book.entropy, texts)), unigram]):
+        deviations = 1.4826 * abs(entropies - median(entropies))
+        spread = np.maximum(max(median(deviations), 0.1), max(median(deviations * roots, 1), 2) / roots)
+        limits += [median(entropies) + side * 3 * spread * (1 + 3000 / max(sum(novelty), 1000)) for side in (-1, 1)]
+    return np.transpose(limits)
+
+
+def test_each_language_has_the_bands_of_a_plain_computation(spark, tmp_path):
+    chance = random.Random(12)
+    sizes = {"en": (80, 3000), None: (25, 700), "xx": (1, 3000)}
+    texts = {lang: [prose(chance, chance.randrange(25, 300), v) for _ in range(n)] for lang, (n, v) in sizes.items()}
+    texts["en"] += texts["en"][:1] * 40
+    rows = [(key, *row) for key, row in enumerate((text, lang) for lang in texts for text in texts[lang])]
+    judged = jobs.quality_rules(spark, write_documents(tmp_path, rows)).orderBy("doc_id").toPandas()
+    assert not judged.base_failed.any()
+    limits = judged[["copy_perplexity", "max_perplexity", "min_unigram_perplexity", "max_unigram_perplexity"]]
+    np.testing.assert_allclose(np.log(limits), np.vstack(list(map(plain_bands, texts.values()))), atol=1e-3)
+
+
 def test_verdicts_agree_with_labels_that_the_model_never_saw(spark):
     folder = data_dir("sf0.01")
     judged = jobs.quality_rules(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
