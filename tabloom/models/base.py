@@ -70,10 +70,12 @@ def score_held_out(
     train: Examples,
     read_features: Callable[[pa.RecordBatch], np.ndarray],
     predictors: Mapping[tuple[int, int], Callable[[np.ndarray], np.ndarray]],
+    inputs: Sequence[str] = ("features",),
 ) -> DataFrame:
     """Out-of-fold scores from one pass, given each fold job's function from features to logits.
 
-    Rows also get their log ``loss``, which stays exact where a probability is too small for a double.
+    ``read_features`` sees the columns named in ``inputs``. Rows also get their log ``loss``, which stays exact where
+    a probability is too small for a double.
     """
     n_candidates = 1 + max(number for number, _ in predictors)
     n_classes = len(train.classes)
@@ -90,7 +92,7 @@ def score_held_out(
 
     columns = "probabilities array<double>, predictions array<int>, losses array<double>"
     return (
-        with_batch_columns(train.rows.select("fold", "label", "features"), predict, columns, ["features"])
+        with_batch_columns(train.rows.select("fold", "label", *inputs), predict, columns, inputs)
         .select("*", F.posexplode("predictions").alias("candidate", "prediction"))
         .withColumn("probability", F.slice("probabilities", F.col("candidate") * n_classes + 1, n_classes))
         .select(*OUT_OF_FOLD_COLUMNS, F.col("losses")[F.col("candidate")].alias("loss"))

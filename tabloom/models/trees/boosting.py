@@ -5,7 +5,8 @@ from __future__ import annotations
 import math
 from abc import abstractmethod
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 from typing import ClassVar, Self
 
 import numpy as np
@@ -17,6 +18,7 @@ from tabloom.models.examples import NO_FOLD, Examples
 from tabloom.models.trees.binning import DEFAULT_BINS, Coding
 from tabloom.models.trees.boosting_growth import BoostingRule
 from tabloom.models.trees.boosting_histograms import GRADIENT_STEP, HESSIAN, ROWS
+from tabloom.models.trees.boosting_scoring import up_to_last_run
 from tabloom.models.trees.boosting_splits import SplitLimits
 from tabloom.models.trees.boosting_training import BoostedFit, advance_fits
 from tabloom.models.trees.explanations import importance_table
@@ -26,7 +28,7 @@ from tabloom.runtime.tasks import with_batch_columns
 
 @dataclass(frozen=True)
 class BoostedModel(Model):
-    """Its size is bounded by its settings (stages, classes and leaves), so it travels with the tasks."""
+    """It travels with the tasks: whole within the broadcast limit, and else in runs of stages."""
 
     coding: Coding
     fit: BoostedFit
@@ -34,10 +36,12 @@ class BoostedModel(Model):
     compares_only: ClassVar[bool] = True
 
     def score(self, rows: DataFrame) -> DataFrame:
+        rows, last = up_to_last_run(rows, self.coding, {(0, None): self.fit})
+
         def predict(batch: pa.RecordBatch) -> list[np.ndarray]:
-            return with_prediction(softmax(self.fit.margins(self.coding.encode(batch))))
+            return with_prediction(softmax(last.margins(batch)[:, 0]))
 
-        return with_batch_columns(rows, predict, SCORE_COLUMNS, ["features"])
+        return with_batch_columns(rows, predict, SCORE_COLUMNS, last.inputs)
 
     def details(self, scored: DataFrame) -> dict[str, DataFrame]:
         return {"importances": importance_table(scored.sparkSession, self.feature_names, self.fit.gains)}
@@ -83,8 +87,9 @@ class Boosting(Classifier):
         coding = Coding.by_quantile(train, candidates[0].max_bins)
         jobs = fold_jobs(candidates, train)
         goals = [(candidates[n].start(train, fold), candidates[n].n_estimators) for n, fold in jobs]
-        fits = advance_fits(train, coding, goals)
-        return score_held_out(train, coding.encode, {job: fit.margins for job, fit in zip(jobs, fits)})
+        rows, last = up_to_last_run(train.rows, coding, dict(zip(jobs, advance_fits(train, coding, goals))))
+        of_candidate = {(n, fold): partial(np.take, indices=n, axis=1) for n, fold in jobs}
+        return score_held_out(replace(train, rows=rows), last.margins, of_candidate, last.inputs)
 
     def start(self, train: Examples, held_out: int = NO_FOLD) -> BoostedFit:
         """A fit without stages on the rows outside one fold."""

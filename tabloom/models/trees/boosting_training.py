@@ -36,9 +36,10 @@ class BoostedFit:
     gains: np.ndarray
     stages: tuple[Trees, ...] = ()
 
-    def margins(self, codes: np.ndarray) -> np.ndarray:
-        """The class scores of coded rows."""
-        roots, start = np.arange(len(self.initial_margins)), np.tile(self.initial_margins, (len(codes), 1))
+    def margins(self, codes: np.ndarray, so_far: np.ndarray | None = None) -> np.ndarray:
+        """The class scores of coded rows, from the initial ones or from those that they have ``so_far``."""
+        roots = np.arange(len(self.initial_margins))
+        start = np.tile(self.initial_margins, (len(codes), 1)) if so_far is None else so_far
         return sum((trees.value[trees.leaves(codes, roots)].T for trees in self.stages), start)
 
 

@@ -31,6 +31,11 @@ class Trees:
     def __len__(self) -> int:
         return len(self.feature)
 
+    @property
+    def nbytes(self) -> int:
+        """The size of all nodes."""
+        return sum(column.nbytes for column in vars(self).values())
+
     def split(
         self, leaves: np.ndarray, features: np.ndarray, thresholds: np.ndarray, values: np.ndarray
     ) -> np.ndarray:
