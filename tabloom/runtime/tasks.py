@@ -5,12 +5,17 @@ from __future__ import annotations
 import gc
 import io
 import pickle
+import socket
+import sys
 import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import suppress
 from functools import cache
+from ipaddress import ip_address
 from pathlib import Path
 from typing import Any
+from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
@@ -41,16 +46,37 @@ def ship_package(spark: SparkSession) -> None:
         _shipped_to.add(context.applicationId)
 
 
-@cache
 def settle_worker() -> None:
-    """Prepare this worker for many short tasks, once.
+    """Prepare this worker for one of many short tasks. Call it before reading the task's input.
+
+    Unless the session uses Unix sockets, the end of that input is held back until the worker has acknowledged its
+    start, which Linux delays by 40 ms. Asking for prompt acknowledgement lasts only until the worker's next answer.
+    """
+    for connection in _settled_connections():
+        with suppress(OSError):
+            connection.setsockopt(socket.IPPROTO_TCP, socket.TCP_NODELAY, True)
+            connection.setsockopt(socket.IPPROTO_TCP, socket.TCP_QUICKACK, True)
+
+
+@cache
+def _settled_connections() -> WeakSet[socket.socket]:
+    """The worker's connections within its machine, after what has to be prepared only once.
 
     Spark collects garbage after every task, and walking the loaded modules takes longer than a short task does, so
     they are exempted. And once the C library has freed a large block, it keeps smaller ones for reuse.
     """
     np.empty(LARGE_BLOCK_BYTES, np.uint8)
     gc.collect()
+    connections = WeakSet(filter(_is_local_connection, gc.get_objects() if sys.platform == "linux" else ()))
     gc.freeze()
+    return connections
+
+
+def _is_local_connection(thing: object) -> bool:
+    if type(thing) is socket.socket and thing.family in (socket.AF_INET, socket.AF_INET6):
+        with suppress(OSError):
+            return ip_address(thing.getpeername()[0]).is_loopback
+    return False
 
 
 def to_vector(values: pa.Array | pa.ChunkedArray) -> np.ndarray:

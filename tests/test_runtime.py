@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import socket
 from types import SimpleNamespace
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tabloom import cli
 from tabloom.operators.ordering import with_row_number
-from tabloom.runtime import aggregation
+from tabloom.runtime import aggregation, tasks
 from tabloom.runtime.frames import cached, collect_at_most
 from tabloom.runtime.storage import CHECKPOINT_SETTING, fresh_folder, shared_root
 from tabloom.runtime.tasks import to_vector
@@ -45,6 +46,17 @@ def test_arrays_are_summed_once_despite_failed_tasks(spark, max_tasks):
     assert (counts.tolist(), nothing.tolist(), total.tolist()) == ([3] * length, [], [3 * length])
 
 
+@pytest.mark.skipif(not hasattr(socket, "TCP_QUICKACK"), reason="Only Linux has this option")
+def test_every_task_asks_for_prompt_acknowledgement_and_survives_a_closed_connection(monkeypatch):
+    with socket.socket() as closed, socket.socket() as connection:
+        closed.close()
+        monkeypatch.setattr(tasks, "_settled_connections", lambda: [closed, connection])
+        for _ in range(2):
+            connection.setsockopt(socket.IPPROTO_TCP, socket.TCP_QUICKACK, False)
+            tasks.settle_worker()
+            assert connection.getsockopt(socket.IPPROTO_TCP, socket.TCP_QUICKACK)
+
+
 def test_row_numbers_outlive_failed_tasks_and_every_cache(spark, many_partitions):
     numbered = with_row_number(failing_once(spark.range(500)), [F.desc("id")], "number")
     lose_cached_blocks(spark)
