@@ -69,11 +69,12 @@ class BandedColumns(NamedTuple):
             return derivatives.reshape(-1, 2).take((trees * derivatives.shape[1]).take(nodes) + rows, axis=0)
 
         nodes, rows = _flagged(members)
-        measures = self._measure(n_nodes, nodes, rows, derivatives_of(nodes, rows), limits)
-        nodes, bands = _flagged(measures.promising(usable.repeat(np.diff(self.first_bands), axis=1), limits))
+        usable = usable.repeat(np.diff(self.first_bands), axis=1)
         if self.by_row.size == self.layout.size:
-            return best_cuts(measures.totals, nodes, bands, measures.ends[:, nodes, bands], self.layout, limits)
+            return self._best_cells(self.by_row.sums(rows, derivatives_of(nodes, rows), nodes, n_nodes), usable, limits)
 
+        measures = self._measure(n_nodes, nodes, rows, derivatives_of(nodes, rows), limits)
+        nodes, bands = _flagged(measures.promising(usable, limits))
         lengths = self.band_starts[bands + 1] - self.band_starts[bands]
         entries = ranges(self.band_starts[bands], lengths)
         rows = self.rows.take(entries)
@@ -87,6 +88,19 @@ class BandedColumns(NamedTuple):
         (lasts,) = (np.diff(owners * self.layout.size + cells, append=-1) != 0).nonzero()
         return best_cuts(measures.totals, owners[lasts], cells[lasts], beyond.take(lasts, axis=1), self.layout, limits)
 
+    def _best_cells(self, sums: np.ndarray, usable: np.ndarray, limits: SplitLimits) -> np.ndarray:
+        """The ``SPLIT`` rows from sums by line, node and cell. Ties are settled among the features that score best."""
+        firsts, widths = self.layout.starts[:-1], np.diff(self.layout.starts)
+        totals, running = sums[..., -1:], running_sums(sums[..., :-1])
+        beyond = running[..., 1:] - running.take(firsts, axis=2).repeat(widths, axis=2)
+        occupied = usable & (sums[ROWS, :, :-1] > 0)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            scores = np.where(occupied & limits.allows(totals, beyond, beyond), limits.scores(totals, beyond), -1.0)
+        by_feature = np.maximum.reduceat(scores, firsts, axis=1)
+        is_best = by_feature == by_feature.max(axis=1, keepdims=True, initial=0)
+        nodes, cells = _flagged(occupied & is_best.repeat(widths, axis=1))
+        return best_cuts(totals[..., 0], nodes, cells, beyond[:, nodes, cells], self.layout, limits)
+
     def _measure(
         self, n_nodes: int, nodes: np.ndarray, rows: np.ndarray, derivatives: np.ndarray, limits: SplitLimits
     ) -> BandMeasures:

@@ -65,6 +65,12 @@ class SplitLimits(NamedTuple):
         by_line = [(most[line] >= least) & (fewest[line] <= totals[line] - least) for line, least in self.least.items()]
         return np.logical_and(*by_line)
 
+    def scores(self, totals: np.ndarray, beyond: np.ndarray) -> np.ndarray:
+        """G^2 / (D + l2), added up over both sides of cuts with these sums ``beyond`` them."""
+        right, weight = (beyond[line].astype(np.float64) for line in (GRADIENT, self.curvature))
+        total = totals[self.curvature] + float(self.penalty)
+        return right**2 / (weight + self.penalty) + (totals[GRADIENT] - right) ** 2 / (total - weight)
+
 
 def best_cuts(
     totals: np.ndarray,
@@ -84,8 +90,7 @@ def best_cuts(
     (allowed,) = limits.allows(totals.take(nodes, axis=1), beyond, beyond).nonzero()
     owners = nodes[allowed]
     gradient, total = totals[GRADIENT].astype(np.float64), totals[limits.curvature] + float(limits.penalty)
-    right, weight = (beyond[line].take(allowed).astype(np.float64) for line in (GRADIENT, limits.curvature))
-    scores = right**2 / (weight + limits.penalty) + (gradient[owners] - right) ** 2 / (total[owners] - weight)
+    scores = limits.scores(totals.take(owners, axis=1), beyond.take(allowed, axis=1))
     highest = np.zeros(len(splits))
     np.maximum.at(highest, owners, scores)
 
