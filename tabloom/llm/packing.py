@@ -20,12 +20,15 @@ from tabloom.llm.shuffle.documents import map_texts, texts_of
 from tabloom.llm.text.arrays import binary_array, offsets_of, ranges
 from tabloom.llm.text.chunks import read_tokenizer
 from tabloom.llm.text.encoder import ID_BYTES, ChunkEncoder
+from tabloom.llm.text.words import text_slices
 from tabloom.runtime.tasks import ship_package
 
 SEQUENCE_LENGTH = 2048
 OPEN_BINS = 8192
 # A sequence id holds the number of its partition above this many bits.
 SEQUENCE_BITS = 32
+# Every word being tokenised is a Python object, so texts are taken in smaller slices than elsewhere.
+TOKENISED_BYTES = 512 << 10
 PIECE_NUMBERS = ("doc_id", "piece", "length")
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 PLACE_SCHEMA = "sequence_id bigint, offset bigint"
@@ -71,7 +74,7 @@ def _cutter(documents: DataFrame, capacity: int, tokenizer_path: str | None, end
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for batch in batches:
+        for batch in text_slices(batches, TOKENISED_BYTES):
             encoder = encoder or ChunkEncoder(definition.value, end_id)
             ids, sizes = encoder.encode(batch["text"].to_pylist())
             n_pieces = -(-sizes // capacity)

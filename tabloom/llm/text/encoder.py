@@ -7,10 +7,12 @@ from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tabloom.llm.text.arrays import binary_array, offsets_of, segment_sums
-from tabloom.llm.text.chunks import ChunkMemo, Chunks, is_safe_cut
+from tabloom.llm.text.chunks import Chunks, is_safe_cut
+from tabloom.llm.text.packed_memo import PackedMemo
 
 ID_TYPE = np.dtype("<u4")
 ID_BYTES = ID_TYPE.itemsize
@@ -24,8 +26,8 @@ class ChunkEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._end = np.array([end_id], ID_TYPE).tobytes()
-        self._memo = ChunkMemo[bytes]()
+        self._end = pa.array([np.array([end_id], ID_TYPE).tobytes()])
+        self._memo = PackedMemo()
         # The name of an ordinary token has one character for each byte that it stands for.
         sizes = {number: len(name) for name, number in self._tokenizer.get_vocab().items()}
         sizes |= {n: len(token.content.encode()) for n, token in self._tokenizer.get_added_tokens_decoder().items()}
@@ -34,12 +36,12 @@ class ChunkEncoder:
     def encode(self, texts: Sequence[bytes]) -> tuple[pa.Buffer, np.ndarray]:
         """The bytes of all ids, with the end id after each text, and the number of ids of each text."""
         chunks = Chunks.of(texts)
-        ids = [*self._memo.values(chunks.distinct, self._encode_chunks), self._end]
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // ID_BYTES
-        joined = pa.array(ids, pa.binary()).take(np.insert(chunks.codes, chunks.first[1:], len(ids) - 1))
+        ids = pa.concat_arrays([self._memo.values(chunks.distinct, self._encode_chunks), self._end])
+        lengths = pc.binary_length(ids).to_numpy() // ID_BYTES
+        joined = ids.take(np.insert(chunks.codes, chunks.first[1:], len(ids) - 1))
         return joined.buffers()[2], segment_sums(lengths[chunks.codes], chunks.first) + 1
 
-    def _encode_chunks(self, chunks: list[bytes]) -> list[bytes]:
+    def _encode_chunks(self, chunks: list[bytes]) -> pa.Array:
         """Chunks share a call wherever one ends visibly and the next starts with whitespace, as within a text."""
         joined, offsets = b"".join(chunks), offsets_of(np.fromiter(map(len, chunks), np.int64, len(chunks)))
         starts_call = ~is_safe_cut(joined)[offsets]
@@ -47,7 +49,7 @@ class ChunkEncoder:
         calls = offsets[starts_call].tolist()
         ids = np.fromiter(chain.from_iterable(self._ids(joined[a:b]) for a, b in pairwise(calls)), ID_TYPE)
         first_ids = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
-        return binary_array(ids, first_ids * ID_BYTES).to_numpy(zero_copy_only=False).tolist()
+        return binary_array(ids, first_ids * ID_BYTES)
 
     def _ids(self, text: bytes) -> list[int]:
         return self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids

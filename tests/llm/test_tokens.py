@@ -11,6 +11,7 @@ from collections import Counter, defaultdict
 from operator import itemgetter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -18,6 +19,7 @@ from tabloom.llm import jobs
 from tabloom.llm.packing import BestFit, pack_documents, pack_pieces
 from tabloom.llm.text.chunks import Chunks, read_tokenizer
 from tabloom.llm.text.encoder import ChunkEncoder
+from tabloom.llm.text.packed_memo import PackedMemo
 from tabloom.llm.token_counts import TokenCounter, count_merges
 from tabloom.runtime.frames import local_frame
 from tests.llm.corpora import bag, documents, prose, with_odd_rows, write_documents
@@ -50,6 +52,28 @@ def test_cutting_into_chunks_changes_no_id_and_no_count(encode):
     assert [part.sum() for part in np.split(counts, chunks.first[1:-1])] == list(map(len, expected))
 
 
+def test_remembered_chunks_keep_their_ids(encode):
+    chance, encoder = random.Random(1), ChunkEncoder(read_tokenizer(), 0)
+    texts = [prose(chance, 200) for _ in range(5)]
+    for text in [*texts, "", *texts]:
+        ids, (size,) = encoder.encode([text.encode()])
+        assert np.frombuffer(ids, "<u4", size).tolist() == [*encode(text), 0]
+
+
+@pytest.mark.parametrize(("max_entries", "value_copies"), [(1, 1), (20, 0), (20, 40), (5000, 2)])
+def test_the_memo_is_right_through_collisions_and_forgetting(max_entries, value_copies):
+    chance, memo, asked = random.Random(2), PackedMemo(max_entries), Counter()
+
+    def compute(keys):
+        asked.update(keys)
+        return pa.array([key[::-1] * value_copies for key in keys], pa.binary())
+
+    stock = [b"", b"x" * 500, *(str(number).encode() for number in range(300))]
+    for keys in [[], [b"first"], *([*chance.choices(stock, k=chance.randrange(40)), b"first"] for _ in range(200))]:
+        assert memo.values(keys, compute).to_pylist() == [key[::-1] * value_copies for key in keys]
+    assert asked[b"first"] == 1 or max_entries == 1 or value_copies == 40
+
+
 def test_merges_go_by_rank_and_then_from_the_left():
     assert count_merges("abc", {("b", "c"): 0, ("a", "b"): 1, ("ab", "c"): 2}) == 1
     assert count_merges("aaa", {("a", "a"): 0, ("aa", "a"): 1}) == 2
