@@ -54,7 +54,6 @@ def settle_worker() -> None:
     """
     for connection in _settled_connections():
         with suppress(OSError):
-            connection.setsockopt(socket.IPPROTO_TCP, socket.TCP_NODELAY, True)
             connection.setsockopt(socket.IPPROTO_TCP, socket.TCP_QUICKACK, True)
 
 
