@@ -169,7 +169,8 @@ class ConstrainedStore:
         joined, is_held = rows, []
         for number, (own, table) in enumerate([(definition.primary_key, name), *definition.references.items()]):
             held = self.table(table).select(column(self._definitions[table].primary_key).alias(f"_held_{number}"))
-            joined = joined.join(held, column(own) == F.col(f"_held_{number}"), "left")
+            # Stored keys compress so well that Spark would take millions of them for small enough to broadcast.
+            joined = joined.join(held.hint("merge"), column(own) == F.col(f"_held_{number}"), "left")
             is_held.append(column(own).isNull() | F.col(f"_held_{number}").isNotNull())
         reason = (
             F.when(_any(gaps), "not_null")
@@ -186,7 +187,7 @@ def _with_repeats_refused(checked: DataFrame, key: str, tables: Workspace) -> Da
     claims = numbered.where("_reason IS NULL").groupBy(column(key).alias("_key"))
     contested = claims.agg(F.min("_place").alias("_first"), F.count("*").alias("_claims")).where("_claims > 1")
     reason = F.coalesce("_reason", F.when(F.col("_place") > F.col("_first"), "duplicate_key"))
-    joined = numbered.join(contested, column(key) == F.col("_key"), "left")
+    joined = numbered.join(broadcast_if_small(tables.save(contested)), column(key) == F.col("_key"), "left")
     return joined.withColumn("_reason", reason).drop("_place", *contested.columns)
 
 

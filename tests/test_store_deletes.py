@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from tabloom.plans import loading
 from tabloom.runtime.frames import local_frame
 from tabloom.sources.constrained_store import DELETIONS, ConstrainedStore, TableDefinition
-from tests.support import rows_of
+from tests.support import data_dir, plan_of, rows_of
 
 COLUMNS = {"id": "BIGINT", "parent": "BIGINT"}
 TABLES = {
@@ -55,3 +56,10 @@ def test_a_delete_cascades_through_a_reopened_store_wholly_or_not_at_all(spark,
 def test_only_a_reference_can_cascade():
     with pytest.raises(ValueError, match="parent"):
         TableDefinition(COLUMNS, "id", on_delete_cascade=["parent"])
+
+
+def test_stored_keys_and_outcomes_are_never_broadcast(spark, tmp_path):
+    outcomes = loading.user_store_enforcement(spark, data_dir(), str(tmp_path))
+    store = ConstrainedStore(spark, str(tmp_path))
+    checked = store._with_reason(store.table("additional_user_info"), "additional_user_info")
+    assert "Broadcast" not in plan_of(outcomes) + plan_of(checked)
