@@ -210,3 +210,15 @@ def test_identical_rows_are_all_normal(spark, n_rows, score):
     rows = IsolationForest(n_trees=3).detect(spark.range(n_rows).selectExpr("id", "array(1, 2) AS features"), "id")
     assert [tuple(row)[1:] for row in rows.collect()] == [(pytest.approx(score), 1)] * n_rows
     assert expected_path_length(256) == pytest.approx(10.2448, abs=1e-4)
+
+
+def test_the_trunks_of_all_groups_share_their_passes(spark, clustered, monkeypatch):
+    def decide_and_note(*arguments):
+        passes.append(len(arguments[-1]))
+        return forest_trunks.decide_on_cluster(*arguments)
+
+    passes = []
+    monkeypatch.setattr(forest_training, "decide_on_cluster", decide_and_note)
+    with examples_of(spark, clustered) as examples, overridden(spark, SMALL_TASKS):
+        assert len(ExtraTrees(12, max_depth=1).fit(examples).groups) == 3
+    assert passes == [3, 3]
