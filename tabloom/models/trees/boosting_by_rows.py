@@ -30,6 +30,8 @@ from tabloom.runtime.session import core_count, task_bytes
 VALUES_PER_SHARD = 4_000_000
 # Three sums for a cell of a node, and as many for its parent.
 CELL_BYTES = 48
+# Finding a code's cell takes some fifty times the code's own size, so a shard is arranged in steps.
+VALUES_PER_STEP = 1 << 17
 
 
 class ShardCodes(NamedTuple):
@@ -42,7 +44,8 @@ class ShardCodes(NamedTuple):
     @classmethod
     def of(cls, codes: np.ndarray, layout: CellLayout) -> ShardCodes:
         codes = codes.reshape(len(codes), len(layout.features))
-        by_row = RowCells.of(len(codes), layout.size, *layout.occupied(codes))
+        steps = np.array_split(codes, 1 + codes.size // VALUES_PER_STEP)
+        by_row = RowCells.joined([RowCells.of(len(step), layout.size, *layout.occupied(step)) for step in steps])
         return cls(layout.features, np.ascontiguousarray(codes.T), by_row)
 
 

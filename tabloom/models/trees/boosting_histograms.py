@@ -57,6 +57,12 @@ class RowCells(NamedTuple):
         strips.ravel()[ranges(first_strips[:-1] * CELLS_PER_STRIP, lengths)] = cells
         return cls(size, strips, first_strips)
 
+    @classmethod
+    def joined(cls, parts: list[RowCells]) -> RowCells:
+        """The rows of all parts, one part after the other."""
+        lengths = np.concatenate([np.diff(part.first_strips) for part in parts])
+        return cls(parts[0].size, np.concatenate([part.strips for part in parts]), running_sums(lengths))
+
     def sums(self, rows: np.ndarray, derivatives: np.ndarray, groups: np.ndarray, n_groups: int) -> np.ndarray:
         """Add up rows, each with its gradient and Hessian, by line, group and cell. A last cell has the totals."""
         stride = self.size + 1 + CELLS_PER_STRIP
