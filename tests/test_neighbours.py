@@ -9,6 +9,7 @@ from tabloom.models.neighbours.distances import METRICS, Points, TileSearch, nea
 from tabloom.models.neighbours.projection import Projection
 from tabloom.models.neighbours.search import NeighbourIndex, Space
 from tabloom.plans import digit_models, personality_models
+from tabloom.runtime import tiling
 from tabloom.runtime.frames import local_frame
 from tabloom.runtime.session import TASK_BYTES_SETTING, overridden
 from tabloom.sources.datasets import TRAITS
@@ -148,3 +149,20 @@ def test_unknown_settings_are_refused():
     assert KNearestNeighbours(metric="minkowski") == KNearestNeighbours(metric="euclidean")
     with pytest.raises(ValueError, match="metric"):
         KNearestNeighbours(metric="cosine")
+
+
+def test_rows_are_not_copied_for_every_cell_that_they_meet(spark, monkeypatch):
+    def apply_and_note(rows, *arguments):
+        moved.append(rows.count())
+        return apply_to_tiles(rows, *arguments)
+
+    moved, apply_to_tiles, points = [], tiling.apply_to_tiles, np.random.default_rng(4).normal(size=(400, 20))
+    rows = [(key, key % 2, point) for key, point in enumerate(points.tolist())]
+    table = LabelledTable(local_frame(spark, rows, "id bigint, y int, x array<double>"), "y", "id", "x")
+    monkeypatch.setattr(tiling, "apply_to_tiles", apply_and_note)
+    with overridden(spark, {TASK_BYTES_SETTING: 12_000}), table.examples() as examples:
+        index = NeighbourIndex.for_exact_search(examples, Space(), 3)
+        found = dict(index.exact(examples.rows).select("key", "neighbours.neighbour").collect())
+    assert found == {key: brute_force.neighbours(x, points, 3, "euclidean")[0].tolist() for key, x in enumerate(points)}
+    _, *for_other_cells = moved
+    assert for_other_cells == [len(points), len(points)]
