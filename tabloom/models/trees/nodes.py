@@ -8,6 +8,8 @@ from dataclasses import dataclass
 import numpy as np
 
 LEAF = -1
+# From this many rows on, dividing a node's rows as a whole is quicker than looking its test up for each.
+MIN_DIVIDED_ROWS = 1024
 
 
 @dataclass
@@ -74,8 +76,22 @@ class Trees:
     def leaves(self, features: np.ndarray, roots: np.ndarray) -> np.ndarray:
         """The leaves that all rows reach, with one line per root."""
         n_rows = len(features)
-        reached = self.descend(features, np.tile(np.arange(n_rows), len(roots)), np.repeat(roots, n_rows))
-        return reached.reshape(len(roots), n_rows)
+        nodes = np.repeat(roots, n_rows)
+        if n_rows >= MIN_DIVIDED_ROWS:
+            for line in nodes.reshape(len(roots), n_rows):
+                self._divide(features, line)
+        return self.descend(features, np.tile(np.arange(n_rows), len(roots)), nodes).reshape(len(roots), n_rows)
+
+    def _divide(self, features: np.ndarray, nodes: np.ndarray) -> None:
+        """Move all rows down from their common node, in place, as long as many of them stay together."""
+        waiting = [(nodes[0], np.arange(len(nodes)))]
+        while waiting:
+            node, rows = waiting.pop()
+            if len(rows) < MIN_DIVIDED_ROWS or self.feature[node] == LEAF:
+                nodes[rows] = node
+            else:
+                beyond = features[:, self.feature[node]][rows] > self.threshold[node]
+                waiting += [(self.left[node], rows.compress(~beyond)), (self.left[node] + 1, rows.compress(beyond))]
 
     def _extend(self, others: Sequence[Trees]) -> None:
         for name, values in list(vars(self).items()):
