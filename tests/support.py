@@ -88,3 +88,9 @@ def counted_jobs(spark: SparkSession) -> Iterator[Callable[[], int]]:
         yield count
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
+
+
+def shuffles_on_disk(spark: SparkSession) -> set[str]:
+    """The ids of the shuffles that have files in a local session's folders."""
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    return {file.name.split("_")[1] for folder in folders for file in Path(folder).glob("*/shuffle_*.index")}

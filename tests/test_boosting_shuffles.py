@@ -2,18 +2,12 @@
 
 from __future__ import annotations
 
-from pathlib import Path
-
 from tabloom.models.examples import LabelledTable
 from tabloom.models.trees import boosting_by_rows
 from tabloom.models.trees.boosting import SecondOrderBoosting
 from tabloom.runtime.resident import dealt
 from tabloom.runtime.session import BROADCAST_BYTES_SETTING, overridden
-
-
-def shuffles_on_disk(spark) -> set[str]:
-    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
-    return {file.name.split("_")[1] for folder in folders for file in Path(folder).glob("*/shuffle_*.index")}
+from tests.support import shuffles_on_disk
 
 
 def test_the_histograms_of_finished_levels_do_not_pile_up(spark, monkeypatch):

@@ -17,7 +17,7 @@ from tabloom.runtime.session import BROADCAST_BYTES_SETTING, TASK_BYTES_SETTING,
 from tabloom.runtime.tiling import apply_to_tiles
 from tabloom.sources.snapshots import read_snapshot
 from tests import brute_force
-from tests.support import assert_same_table, data_dir
+from tests.support import assert_same_table, data_dir, shuffles_on_disk
 
 # A task may hold about a third of the clustered table, and no forest may be broadcast.
 SMALL_TASKS = {TASK_BYTES_SETTING: 22_000, BROADCAST_BYTES_SETTING: 0}
@@ -222,3 +222,15 @@ def test_the_trunks_of_all_groups_share_their_passes(spark, clustered, monkeypat
     with examples_of(spark, clustered) as examples, overridden(spark, SMALL_TASKS):
         assert len(ExtraTrees(12, max_depth=1).fit(examples).groups) == 3
     assert passes == [3, 3]
+
+
+def test_the_counts_of_finished_passes_do_not_pile_up(spark, clustered, monkeypatch):
+    def decide_and_note(*arguments):
+        on_disk.append(shuffles_on_disk(spark))
+        return forest_trunks.decide_on_cluster(*arguments)
+
+    on_disk = []
+    monkeypatch.setattr(forest_training, "decide_on_cluster", decide_and_note)
+    with examples_of(spark, clustered) as examples:
+        RandomForest(4, max_depth=3).fit(examples)
+    assert len(on_disk) == 6 and max(len(shuffles - on_disk[0]) for shuffles in on_disk) <= 2
