@@ -37,3 +37,7 @@ def test_broadcast_nodes_give_the_same_trees(spark, monkeypatch):
         expected = trees_of([booster.fit(examples).fit])
         monkeypatch.setattr(boosting_by_columns, "MAX_INLINE_BYTES", 0)
         assert trees_of([booster.fit(examples).fit]) == expected
+
+
+def test_scored_folds_of_large_trees_shuffle_no_histograms(spark):
+    assert_cut_by_features(spark, 70_000, 5, 0, 81)
