@@ -41,3 +41,7 @@ def test_broadcast_nodes_give_the_same_trees(spark, monkeypatch):
 
 def test_scored_folds_of_large_trees_shuffle_no_histograms(spark):
     assert_cut_by_features(spark, 70_000, 5, 0, 81)
+
+
+def test_one_fit_of_large_trees_shuffles_no_histograms(spark):
+    assert_cut_by_features(spark, 112_000, 1, np.inf, 81)
