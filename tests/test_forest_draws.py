@@ -46,3 +46,21 @@ def assert_same_trees_from_few_extremes(monkeypatch, width: int, filled: float,
 
 def test_extra_trees_on_sparse_features(monkeypatch):
     assert_same_trees_from_few_extremes(monkeypatch, 100, 0.6, random_cuts=True)
+
+
+def test_bootstrapped_trees_on_sparse_features(monkeypatch):
+    assert_same_trees_from_few_extremes(monkeypatch, 100, 0.6, random_cuts=False)
+
+
+def test_bootstrapped_trees_on_few_dense_features(monkeypatch):
+    assert_same_trees_from_few_extremes(monkeypatch, 29, 1, random_cuts=False)
+
+
+@pytest.mark.parametrize("cut", [-300.0, -0.5, 0.0, 99.5, 255.0, 300.0, 1e12])
+def test_a_block_of_bytes_takes_cuts_of_any_size(cut):
+    keys, root = np.arange(256), np.zeros(1, int)
+    rule = GrowthRule(1, "gini", 30, 1, 1, 2, True, False, np.ones(2), -1, 42)
+    block = Block(keys, keys % 2, np.zeros_like(keys), keys[:, None].astype(np.uint8))
+    measures = BlockMeasures(block, rule, [(root, np.zeros((1, 256), int))])
+    beyond = measures.class_counts(root, root[None], np.array([[cut]]))[0, 0, 1]
+    assert beyond.tolist() == [*np.bincount(block.labels[keys > cut], minlength=2), (keys > cut).sum()]
