@@ -19,7 +19,7 @@ from pyspark import RDD
 
 from tabloom.models.trees.binning import Block
 from tabloom.models.trees.boosting_growth import Level
-from tabloom.models.trees.boosting_histograms import CellLayout, Histogram, HistogramSum, RowCells, row_steps
+from tabloom.models.trees.boosting_histograms import CellLayout, Histogram, HistogramSum, RowCells, code_sums, row_steps
 from tabloom.models.trees.boosting_splits import SPLIT, best_cut_in, leading
 from tabloom.models.trees.boosting_tiles import Gradients, Tiles, TileState, Workload
 from tabloom.models.trees.nodes import scramble
@@ -30,6 +30,8 @@ from tabloom.runtime.session import core_count, task_bytes
 VALUES_PER_SHARD = 4_000_000
 # Three sums for a cell of a node, and as many for its parent.
 CELL_BYTES = 48
+# From this share of non-zero codes on, reading all codes is quicker than listing each row's cells.
+MIN_DENSE_SHARE = 0.5
 
 
 class ShardCodes(NamedTuple):
@@ -46,6 +48,30 @@ class ShardCodes(NamedTuple):
         by_row = RowCells.joined([RowCells.of(len(step), layout.size, *layout.occupied(step)) for step in steps])
         return cls(layout.features, np.ascontiguousarray(codes.T), by_row)
 
+    def sums(self, rows: np.ndarray, derivatives: np.ndarray) -> np.ndarray:
+        """Add up rows, each with its gradient and Hessian, by line and cell. A last cell has the totals."""
+        return self.by_row.sums(rows, derivatives, np.zeros_like(rows), 1)[:, 0]
+
+
+class DenseCodes(NamedTuple):
+    """A shard with few zeros. Its ``columns`` serve both purposes, so a pass reads one byte per code."""
+
+    features: np.ndarray
+    columns: np.ndarray
+    top_codes: np.ndarray
+
+    @classmethod
+    def of(cls, codes: np.ndarray, layout: CellLayout) -> DenseCodes:
+        top_codes = np.diff(layout.starts).astype(np.uint8)
+        codes = np.minimum(codes.reshape(len(codes), len(top_codes)), top_codes)
+        return cls(layout.features, np.ascontiguousarray(codes.T), top_codes)
+
+    def sums(self, rows: np.ndarray, derivatives: np.ndarray) -> np.ndarray:
+        """What :meth:`ShardCodes.sums` gives."""
+        by_code = code_sums(self.columns, rows, derivatives, int(self.top_codes.max()) + 1)
+        by_cell = [by_code[:, feature, top:0:-1] for feature, top in enumerate(self.top_codes.tolist())]
+        return np.hstack([*by_cell, by_code[:, 0].sum(axis=1, keepdims=True)])
+
 
 class NodePart(NamedTuple):
     """One range of features in one node of a tree."""
@@ -55,6 +81,7 @@ class NodePart(NamedTuple):
     range_no: int
 
 
+Shard = ShardCodes | DenseCodes
 OpenNodes = dict[NodePart, Histogram]
 
 
@@ -66,6 +93,8 @@ class RowShards(Tiles):
         train, features, cores, room = work.train, work.features, core_count(self._spark), task_bytes(self._spark)
         needed = math.ceil(train.n_rows * work.row_bytes(len(features)) / room)
         n_shards = max(2, needed, min(cores, train.partitions_for(VALUES_PER_SHARD)))
+        # A few shards more than cores would double the time of a pass.
+        n_shards += -n_shards % min(cores, n_shards)
         layout = work.layout(features)
 
         tasks_per_tree = work.most_leaves * layout.size * CELL_BYTES / room
@@ -81,7 +110,8 @@ class RowShards(Tiles):
             for shard, rows in _grouped(scramble(block.keys, 0) % n_shards):
                 yield shard, Block(*(values[rows] for values in block))
 
-        self._load(n_shards, cut, lambda _, codes: (ShardCodes.of(codes, layout), np.ones(len(codes), bool)))
+        arrange = DenseCodes.of if work.density >= MIN_DENSE_SHARE else ShardCodes.of
+        self._load(n_shards, cut, lambda _, codes: (arrange(codes, layout), np.ones(len(codes), bool)))
 
     def divide(self, level: Level) -> None:
         if len(level.parents):
@@ -94,25 +124,28 @@ class RowShards(Tiles):
         super().close()
 
     def _search_roots(self) -> np.ndarray:
-        roots = np.arange(len(self._stages) * len(self._work.train.classes), dtype=np.int32)
+        n_trees = len(self._stages) * len(self._work.train.classes)
+        roots = np.arange(n_trees, dtype=np.min_scalar_type(n_trees))
         self._reached = derived(lambda codes: roots[:, None].repeat(codes.columns.shape[1], axis=1), self._codes)
-        return self._search(roots, roots, {})
+        return self._search(roots, roots, roots, {})
 
     def _search_children(self, level: Level) -> np.ndarray:
         needed = level.may_split.any(axis=1)
         smaller, larger = np.take_along_axis(level.children, level.sizes.argsort(axis=1), axis=1)[needed].T
         families = dict(zip(smaller.tolist(), zip(level.parents[needed].tolist(), larger.tolist())))
-        return self._search(smaller, level.children[level.may_split], families)
+        return self._search(level.trees[needed], smaller, level.children[level.may_split], families)
 
-    def _search(self, measured: np.ndarray, wanted: np.ndarray, families: dict[int, tuple[int, int]]) -> np.ndarray:
-        """The ``SPLIT`` rows of the wanted nodes. ``families`` gives a measured node's parent and sibling."""
+    def _search(
+        self, trees: np.ndarray, measured: np.ndarray, wanted: np.ndarray, families: dict[int, tuple[int, int]]
+    ) -> np.ndarray:
+        """The ``SPLIT`` rows of the wanted nodes. A measured node has its tree, and a family of parent and sibling."""
         ranges, n_reducers, stages = self._ranges, self._n_reducers, self._stages
         n_classes, width = len(self._work.train.classes), self._work.train.width
         spans = list(pairwise(np.cumsum([0, *(layout.size for layout in ranges)]).tolist()))
         size, wanted = max(layout.size for layout in ranges), set(wanted.tolist())
 
-        def measure(codes: ShardCodes, state: TileState, reached: np.ndarray) -> Iterator[tuple[int, tuple]]:
-            for tree, node, sums in _node_sums(codes, state.gradients, reached, measured):
+        def measure(codes: Shard, state: TileState, reached: np.ndarray) -> Iterator[tuple[int, tuple]]:
+            for tree, node, sums in _node_sums(codes, state.gradients, reached, trees, measured):
                 for range_no, (start, stop) in enumerate(spans):
                     reducer = (tree * len(ranges) + range_no) % n_reducers
                     yield reducer, (NodePart(tree, node, range_no), Histogram.of(sums[:, -1], sums[:, start:stop]))
@@ -151,32 +184,31 @@ class RowShards(Tiles):
     def _steps(self, values: np.ndarray) -> tuple[Callable[..., np.ndarray], list[RDD]]:
         sent = self._send(values)
         self._stale.append(self._reached)
-        return lambda reached: sent.value[reached], [self._reached]
+        return lambda reached: sent.value.take(reached), [self._reached]
 
 
-def _descend(codes: ShardCodes, reached: np.ndarray, level: Level) -> np.ndarray:
+def _descend(codes: Shard, reached: np.ndarray, level: Level) -> np.ndarray:
     """The nodes by tree and row, after the rows of the level's parents have gone one step down."""
-    position = np.full(level.children.max(), -1)
-    position[level.parents] = np.arange(len(level.parents))
-    columns, reached = codes.features.searchsorted(level.features), reached.copy()
-    for tree in np.unique(level.trees):
-        at = position[reached[tree]]
-        rows = np.flatnonzero(at >= 0)
-        at = at[rows]
-        reached[tree, rows] = level.children[at, 0] + (codes.columns[columns[at], rows] > level.codes[at])
+    columns, reached = codes.features.searchsorted(level.features), reached.astype(_node_type(level))
+    shifts = (level.children[:, 0] - level.parents).astype(reached.dtype)
+    for parent, tree, column, code, shift in zip(level.parents.tolist(), level.trees, columns, level.codes, shifts):
+        reached[tree] += (reached[tree] == parent) * ((codes.columns[column] > code) + shift)
     return reached
 
 
+def _node_type(level: Level) -> np.dtype:
+    return np.min_scalar_type(level.children.max())
+
+
 def _node_sums(
-    codes: ShardCodes, gradients: Gradients, reached: np.ndarray, nodes: np.ndarray
+    codes: Shard, gradients: Gradients, reached: np.ndarray, trees: np.ndarray, nodes: np.ndarray
 ) -> Iterator[tuple[int, int, np.ndarray]]:
     """(tree, node, sums by line and cell) for those of the nodes in which the shard has drawn rows."""
-    is_wanted = np.bincount(nodes, minlength=reached.max(initial=0) + 1) > 0
-    for tree, (at, drawn, derivatives) in enumerate(zip(reached, gradients.rows, gradients.derivatives)):
-        inside = np.flatnonzero(is_wanted[at] & np.unpackbits(drawn, count=len(at)).view(bool))
-        for node, members in _grouped(at[inside]):
-            rows = inside[members]
-            yield tree, node, codes.by_row.sums(rows, derivatives[rows], np.zeros_like(rows), 1)[:, 0]
+    is_drawn = np.unpackbits(gradients.rows, axis=1, count=reached.shape[1]).view(bool)
+    for tree, node in zip(trees.tolist(), nodes.tolist()):
+        rows = np.flatnonzero((reached[tree] == node) & is_drawn[tree])
+        if len(rows):
+            yield tree, node, codes.sums(rows, gradients.derivatives[tree].take(rows, axis=0))
 
 
 def _grouped(numbers: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:

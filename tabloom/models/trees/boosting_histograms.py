@@ -1,4 +1,4 @@
-"""Histograms of gradients, Hessians and rows. Only non-zero codes are visited, and only occupied cells travel.
+"""Histograms of gradients, Hessians and rows. Sparse rows skip their zeros, and only occupied cells travel.
 
 All sums are whole numbers, so neither the order of the rows nor their partitioning can change a tree.
 """
@@ -68,15 +68,11 @@ class RowCells(NamedTuple):
     def sums(self, rows: np.ndarray, derivatives: np.ndarray, groups: np.ndarray, n_groups: int) -> np.ndarray:
         """Add up rows, each with its gradient and Hessian, by line, group and cell. A last cell has the totals."""
         stride = self.size + 1 + CELLS_PER_STRIP
-        values = derivatives.astype(np.float64).view(np.complex128).ravel() + 1j * (1 << HESSIAN_BITS)
-        origins, total = groups * stride, None
+        values, origins, total = _packed(derivatives), groups * stride, None
         for start in range(0, max(len(rows), 1), MAX_PACKED_ROWS):
             part, packed = slice(start, start + MAX_PACKED_ROWS), np.zeros((n_groups, stride), np.complex128)
             self._add(packed.ravel(), rows[part], origins[part], values[part])
-            sums = np.empty((3, n_groups, stride), np.int64)
-            sums[GRADIENT], sums[HESSIAN] = packed.real, packed.imag
-            np.right_shift(sums[HESSIAN], HESSIAN_BITS, out=sums[ROWS])
-            sums[HESSIAN] &= (1 << HESSIAN_BITS) - 1
+            sums = _unpacked(packed)
             total = sums if total is None else total + sums
         return total[..., : self.size + 1]
 
@@ -124,6 +120,29 @@ class HistogramSum:
         return Histogram.of(self._totals, self._sums)
 
 
+def code_sums(columns: np.ndarray, rows: np.ndarray, derivatives: np.ndarray, n_codes: int) -> np.ndarray:
+    """Add up some rows of columns of codes, each with its gradient and Hessian, by line, column and code."""
+    total = np.zeros((3, len(columns), n_codes), np.int64)
+    for part in (slice(start, start + MAX_PACKED_ROWS) for start in range(0, len(rows), MAX_PACKED_ROWS)):
+        values, packed = _packed(derivatives[part]), np.zeros(total.shape[1:], np.complex128)
+        for column, sums in zip(columns, packed):
+            np.add.at(sums, column.take(rows[part]).astype(np.intp), values)
+        total += _unpacked(packed)
+    return total
+
+
+def _packed(derivatives: np.ndarray) -> np.ndarray:
+    return derivatives.astype(np.float64).view(np.complex128).ravel() + 1j * (1 << HESSIAN_BITS)
+
+
+def _unpacked(packed: np.ndarray) -> np.ndarray:
+    sums = np.empty((3, *packed.shape), np.int64)
+    sums[GRADIENT], sums[HESSIAN] = packed.real, packed.imag
+    np.right_shift(sums[HESSIAN], HESSIAN_BITS, out=sums[ROWS])
+    sums[HESSIAN] &= (1 << HESSIAN_BITS) - 1
+    return sums
+
+
 def row_steps(codes: np.ndarray) -> list[np.ndarray]:
     """A matrix in runs of rows whose cells can be found at once."""
     return np.array_split(codes, 1 + codes.size // VALUES_PER_STEP)

@@ -22,6 +22,10 @@ from tabloom.runtime.tasks import PackedArray, pack, settle_worker, ship_package
 
 # Nodes travel and are decided on in lots of about this many cells.
 CELLS_PER_LOT = 1 << 18
+# Every tree reads a block anew, so narrow rows are taken in blocks that stay in the processor's cache.
+MAX_BLOCK_ROWS = 1 << 16
+# This many rows of a block mostly suffice to show that dense features vary in all large nodes.
+GLIMPSE_ROWS = 4096
 LOT_SCHEMA = "lot int, content binary"
 
 
@@ -33,12 +37,7 @@ def decide_on_cluster(coded: DataFrame, n_tasks: int, coding: Coding, requests:
 
     def measure(block: Block) -> Iterator[tuple[int, tuple[np.ndarray, ...]]]:
         for number, own in groupby(range(len(lots)), lambda lot_no: lots[lot_no][0]):
-            request = requests[number]
-            steps = tree_steps(np.unique(request.leaves.trees), len(block.keys))
-            is_wanted = np.bincount(request.leaves.nodes, minlength=len(request.routes)) > 0
-            reached = ((trees, request.routes.leaves(block.codes, trees)) for trees in steps)
-            entries = ((trees, np.where(is_wanted[nodes], nodes, -1)) for trees, nodes in reached)
-            measures = BlockMeasures(block, request.rule, entries)
+            measures = _measures_for(requests[number], block)
             yield from ((lot_no, measures.measure(lots[lot_no][1])) for lot_no in own)
 
     def fold(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,12 +73,29 @@ def decide_on_cluster(coded: DataFrame, n_tasks: int, coding: Coding, requests:
     return [requests[number].assembled([unpack(row.content) for row in rows]) for number, rows in by_request]
 
 
+def _measures_for(request: NodeRequest, block: Block) -> BlockMeasures:
+    """The rows that the request needs. Unless cuts are random, extremes only have to tell which features vary."""
+    if request.features is None and not request.rule.random_cuts and len(block.keys) > 2 * GLIMPSE_ROWS:
+        few = _routed(request, Block(*(values[:: len(values) // GLIMPSE_ROWS].copy() for values in block)))
+        if np.less(*few.extremes(request.leaves.nodes)).all():
+            return few
+    return _routed(request, block)
+
+
+def _routed(request: NodeRequest, block: Block) -> BlockMeasures:
+    steps = tree_steps(np.unique(request.leaves.trees), len(block.keys))
+    wanted = np.full(len(request.routes), -1)
+    wanted[request.leaves.nodes] = request.leaves.nodes
+    reached = ((trees, wanted.take(request.routes.leaves(block.codes, trees))) for trees in steps)
+    return BlockMeasures(block, request.rule, reached)
+
+
 def _gathered(batches: Iterable[pa.RecordBatch], room: int) -> Iterator[pa.Table]:
-    """The rows in non-empty tables of about ``room`` bytes."""
+    """The rows in non-empty tables of about ``room`` bytes, or of ``MAX_BLOCK_ROWS`` if those are less."""
     waiting: list[pa.RecordBatch] = []
     for batch in filter(len, batches):
         waiting.append(batch)
-        if sum(own.nbytes for own in waiting) >= room:
+        if sum(own.nbytes for own in waiting) >= room or sum(map(len, waiting)) >= MAX_BLOCK_ROWS:
             yield pa.Table.from_batches(waiting)
             waiting = []
     if waiting:
